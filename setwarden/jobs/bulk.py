@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from setwarden.jobs import _inputs as inputs
 from setwarden.model import ADD, DELETE, MEMBER, REPLACE
 from setwarden.operators import compaction, sets, uploads
-from setwarden.plans.checkpoints import checkpoint
 from setwarden.sources.membership import read_members, snapshot
 from setwarden.sources.store import Store
 from setwarden.sources.tables import read_table
@@ -67,10 +66,9 @@ def merge_staged_uploads(spark: SparkSession, source: str, output: str | None =
     """
     members, staged = inputs.members(spark, source), read_table(spark, source, "staged_values")
     changes = uploads.usable_uploads(staged).withColumnRenamed("upload_id", "seq")
-    marks = checkpoint(compaction.value_marks(changes))
-    merged = compaction.apply_marks(members, marks)
+    merged = compaction.apply_listings(members, changes)
     Store(spark, output).commit({**snapshot(merged), "quarantine": uploads.unusable_uploads(staged)})
-    return compaction.net_difference(members, marks)
+    return compaction.net_difference(members, changes)
 
 
 def promote_dev_buckets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

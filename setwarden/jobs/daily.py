@@ -2,30 +2,25 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from setwarden.functions.times import utc_day
 from setwarden.jobs import _inputs as inputs
 from setwarden.operators import intake
-from setwarden.operators.compaction import apply_marks, value_marks
-from setwarden.sources.membership import SNAPSHOT, read_members, snapshot
+from setwarden.operators.compaction import apply_requests
+from setwarden.sources.membership import read_members, snapshot
 from setwarden.sources.store import Store, Version, append
 
-LEDGER_SCHEMA = (
-    "run_day STRING, first_seq BIGINT, last_seq BIGINT, request_count BIGINT, "
-    "accepted_count BIGINT, member_count BIGINT"
+_LEDGER_ENTRY = (
+    "STRUCT<run_day DATE, first_seq BIGINT, last_seq BIGINT, request_count BIGINT,"
+    " accepted_count BIGINT, member_count BIGINT>"
 )
 
 
-class _RunStart(NamedTuple):
-    day: date
-    first_seq: int
-
-
 def apply_daily_runs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Apply the requests that `output` hasn't seen, one run per day, and return the ledger of runs.
 
@@ -34,48 +29,47 @@ def apply_daily_runs(spark: SparkSession, source: str, output: str | None = None
     entry; after a stop, the job resumes behind the last entry.
     """
     version = Store(spark, output).latest()
-    ledger = list(version.note.get("ledger", []))
-    waiting = inputs.checked_requests(spark, source)
-    earliest_day = date.min
+    waiting = _waiting_by_run(inputs.checked_requests(spark, source), _ledger(version))
+    for run in _summarise_runs(waiting.read("requests")):
+        members = read_members(version) if _ledger(version) else inputs.members(spark, source)
+        requests = intake.accepted(waiting.read("requests", [run.run_day]))
+        staged = version.stage(snapshot(apply_requests(members, requests)))
+        entry = run.asDict()
+        entry.update(run_day=run.run_day.isoformat(), member_count=read_members(staged).count())
+        version = staged.publish(ledger=_with_entry(_ledger(version), entry))
+    entries = F.from_json(F.lit(json.dumps(_ledger(version))), f"ARRAY<{_LEDGER_ENTRY}>")
+    return spark.tvf.inline(entries)
+
+
+def _ledger(version: Version) -> list[dict]:
+    return version.note.get("ledger", [])
+
+
+def _waiting_by_run(checked: DataFrame, ledger: list[dict]) -> Version:
+    """Clean the requests behind the ledger once, into a scratch store that files them by run."""
+    day = utc_day("ts")
     if ledger:
-        waiting = waiting.where(F.col("seq") > ledger[-1]["last_seq"])
-        earliest_day = date.fromisoformat(ledger[-1]["run_day"])
-    starts = _run_starts(waiting, earliest_day)
-    if starts:
-        prepared = _prepare_runs(waiting, starts)
-        members = read_members(version) if ledger else inputs.members(spark, source)
-        for run in sorted(prepared.read("runs").collect()):
-            staged = version.stage(snapshot(apply_marks(members, prepared.read("marks", [run.run_day]))))
-            members = staged.read(SNAPSHOT)
-            entry = {**run.asDict(), "run_day": run.run_day.isoformat(), "member_count": members.count()}
-            ledger = _with_entry(ledger, entry)
-            version = staged.publish(ledger=ledger)
-    return spark.createDataFrame(ledger, LEDGER_SCHEMA).withColumn("run_day", F.to_date("run_day"))
-
-
-def _run_starts(requests: DataFrame, earliest_day: date) -> list[_RunStart]:
-    """The day and first `seq` of each run, latest first. Only one row per day leaves the cluster."""
-    day = F.greatest(utc_day("ts"), F.lit(earliest_day.isoformat()).cast("date"))
-    starts = []
-    for start in sorted(map(_RunStart._make, requests.groupBy(day).min("seq").collect()), reverse=True):
-        if not starts or start.first_seq < starts[-1].first_seq:
-            starts.append(start)
-    return starts
-
-
-def _prepare_runs(checked: DataFrame, starts: list[_RunStart]) -> Version:
-    """Clean the requests of all runs at once, into a scratch store of `marks` by day and `runs`."""
-    cases = " ".join(f"WHEN seq >= {start.first_seq} THEN DATE '{start.day}'" for start in starts)
-    run_day = F.expr(f"CASE {cases} END")
-    listed = intake.listings(intake.accepted(checked)).withColumn("run_day", run_day)
-    runs = checked.groupBy(run_day.alias("run_day")).agg(
+        checked = checked.where(F.col("seq") > ledger[-1]["last_seq"])
+        day = F.greatest(day, F.lit(ledger[-1]["run_day"]).cast("date"))
+    first_seqs = dict(checked.groupBy(day).min("seq").collect())
+    cleaned = checked.select(*intake.ACCEPTED_COLUMNS, "error_id", _run_day(first_seqs))
+    return Store(checked.sparkSession).commit({"requests": append(cleaned, day=F.col("run_day"))})
+
+
+def _run_day(first_seqs: dict[date, int]) -> Column:
+    """The latest day whose first request isn't after this one, given each day's lowest `seq`."""
+    reached = [f"IF(seq >= {first_seq}, DATE '{day}', NULL)" for day, first_seq in first_seqs.items()]
+    return F.expr(f"date(array_max(array({', '.join(reached)}))) AS run_day")
+
+
+def _summarise_runs(requests: DataFrame) -> list[Row]:
+    runs = requests.groupBy("run_day").agg(
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
         F.count("*").alias("request_count"),
         F.count_if(F.isnull("error_id")).alias("accepted_count"),
     )
-    marks = append(value_marks(listed, "run_day"), day=F.col("run_day"))
-    return Store(checked.sparkSession).commit({"marks": marks, "runs": runs})
+    return sorted(runs.collect())
 
 
 def _with_entry(ledger: list[dict], entry: dict) -> list[dict]:

@@ -94,8 +94,8 @@ def apply_requests_ignoring_case(spark: SparkSession, source: str) -> DataFrame:
 
 def compact_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Shrink the request log to one net operation per bucket and value. Writes `operations`."""
-    marks = compaction.request_marks(inputs.accepted_requests(spark, source))
-    return Store(spark, output).save("operations", compaction.net_operations(marks))
+    operations = compaction.net_operations(inputs.accepted_requests(spark, source))
+    return Store(spark, output).save("operations", operations)
 
 
 def request_outcomes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

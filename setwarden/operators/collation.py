@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from setwarden.functions.payloads import has_repeats
 from setwarden.functions.text import match_key
 from setwarden.model import BUCKET, DELETE, REPLACE
+from setwarden.operators.compaction import last_replaces
 from setwarden.operators.intake import listings
 from setwarden.plans.checkpoints import checkpoint
 from setwarden.plans.joins import attach, stack
@@ -39,12 +40,9 @@ def apply_requests_ignoring_case(members: DataFrame, requests: DataFrame) -> Dat
     last_deletes = (
         listed.where(f"action = '{DELETE}'").groupBy(*_KEY).agg(F.max("seq").alias("delete_seq"))
     )
-    last_replaces = (
-        applied.where(f"action = '{REPLACE}'").groupBy(*BUCKET).agg(F.max("seq").alias("cleared_seq"))
-    )
     puts = stack(_keyed(members), listed.where(f"action != '{DELETE}'"))
     return (
-        attach(attach(puts, last_deletes, _KEY), last_replaces, BUCKET)
+        attach(attach(puts, last_deletes, _KEY), last_replaces(applied), BUCKET)
         .where("(delete_seq IS NULL OR seq > delete_seq) AND (cleared_seq IS NULL OR seq >= cleared_seq)")
         .groupBy("match_key", *BUCKET)
         .agg(F.expr("min(struct(seq, bucket_value)).bucket_value AS bucket_value"))

@@ -4,21 +4,26 @@ All that matters about a value are its *marks*: the last `seq` that put it in, t
 deleted it, and the last replace that listed it. A value ends up present if it was put after its
 last delete and not before its bucket's last replace. Marks are maxima, so they combine before the
 shuffle, and marks of different parts of a log merge in any order and any number of times.
+
+`listed` always means one row per `seq`, `action` and member, as `intake.listings` gives them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setwarden.model import BUCKET, DELETE, MEMBER, REPLACE
 from setwarden.operators.intake import listings
-from setwarden.plans.checkpoints import checkpoint
 from setwarden.plans.joins import attach, stack
 
 INSERTED, DELETED = "inserted", "deleted"
 
-_MARKS = ("put_seq", "delete_seq", "replace_seq")
+_MARKS = {
+    "put_seq": f"action != '{DELETE}'",
+    "delete_seq": f"action = '{DELETE}'",
+    "replace_seq": f"action = '{REPLACE}'",
+}
 
 # These also hold for a stored value without marks. Where changes share a seq, they mean that
 # replace comes first, then add, then delete.
@@ -27,17 +32,8 @@ _NOT_CLEARED = "(cleared_seq IS NULL OR put_seq >= cleared_seq) IS TRUE"
 
 
 def value_marks(listed: DataFrame, *also_by: str) -> DataFrame:
-    """The marks of each value in `listed`, which has a row per `seq`, `action` and member."""
-    return listed.groupBy(*MEMBER, *also_by).agg(
-        F.expr(f"max(IF(action != '{DELETE}', seq, NULL)) AS put_seq"),
-        F.expr(f"max(IF(action = '{DELETE}', seq, NULL)) AS delete_seq"),
-        F.expr(f"max(IF(action = '{REPLACE}', seq, NULL)) AS replace_seq"),
-    )
-
-
-def request_marks(requests: DataFrame) -> DataFrame:
-    """The marks of accepted requests, checkpointed so that payloads are cleaned only once."""
-    return checkpoint(value_marks(listings(requests)))
+    """The marks of each listed value."""
+    return listed.groupBy(*MEMBER, *also_by).agg(*_mark_columns())
 
 
 def merge_marks(marks: DataFrame) -> DataFrame:
@@ -45,29 +41,52 @@ def merge_marks(marks: DataFrame) -> DataFrame:
     return marks.groupBy(*MEMBER).agg(*(F.max(name).alias(name) for name in _MARKS))
 
 
-def apply_marks(members: DataFrame, marks: DataFrame, *, merged: bool = True) -> DataFrame:
-    """The membership after the changes that `marks` sum up.
-
-    Unless they are `merged`, the marks may have several rows per value.
-    """
-    unlisted = members.join(marks, list(MEMBER), "left_anti")
-    put = (marks if merged else merge_marks(marks)).where(NOT_DELETED)
-    candidates = stack(unlisted, put.selectExpr(*MEMBER, "put_seq"))
-    return _with_cleared_seq(candidates, marks).where(_NOT_CLEARED).selectExpr(*MEMBER)
+def last_replaces(changes: DataFrame) -> DataFrame:
+    """The `cleared_seq` of each bucket that some requests or listings replace."""
+    replaces = changes.where(f"action = '{REPLACE}'")
+    return replaces.groupBy(*BUCKET).agg(F.max("seq").alias("cleared_seq"))
 
 
 def apply_requests(members: DataFrame, requests: DataFrame) -> DataFrame:
     """The membership after applying accepted requests in the order of their `seq`."""
-    return apply_marks(members, request_marks(requests))
+    marks = value_marks(stack(members, listings(requests)))
+    return _survivors(marks, last_replaces(requests))
+
+
+def apply_listings(members: DataFrame, listed: DataFrame) -> DataFrame:
+    """The same for changes that come as rows rather than as requests."""
+    return _survivors(value_marks(stack(members, listed)), last_replaces(listed))
+
+
+def overlay_marks(members: DataFrame, marks: DataFrame) -> DataFrame:
+    """The membership after the changes that `marks`, merged or not, sum up.
+
+    This joins where the other ways group, so `members` is not shuffled while the marks are few.
+    """
+    unmarked = members.join(marks, list(MEMBER), "left_anti")
+    replaced = marks.where("replace_seq IS NOT NULL")
+    cleared = replaced.groupBy(*BUCKET).agg(F.max("replace_seq").alias("cleared_seq"))
+    return _survivors(stack(unmarked, merge_marks(marks)), cleared)
+
+
+def net_difference(members: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows that `apply_listings` inserts into or deletes from `members`, with that `change`."""
+    stored = F.expr("any(seq IS NULL) AS stored")
+    marks = stack(members, listed).groupBy(*MEMBER).agg(stored, *_mark_columns())
+    return (
+        attach(marks, last_replaces(listed), BUCKET)
+        .where(f"stored != ({NOT_DELETED} AND {_NOT_CLEARED})")
+        .selectExpr(*MEMBER, f"IF(stored, '{DELETED}', '{INSERTED}') AS change")
+    )
 
 
-def net_operations(marks: DataFrame) -> DataFrame:
-    """One operation per value that stands for the whole log, whatever the starting membership.
+def net_operations(requests: DataFrame) -> DataFrame:
+    """One operation per value that stands for all accepted requests, whatever is stored.
 
     To apply them: empty the `cleared` buckets, insert the `present` values and remove the others.
     """
     return (
-        _with_cleared_seq(marks, marks)
+        attach(value_marks(listings(requests)), last_replaces(requests), BUCKET)
         .withColumn("last_seq", F.greatest("put_seq", "delete_seq"))
         .where("cleared_seq IS NULL OR last_seq >= cleared_seq")
         .selectExpr(
@@ -76,9 +95,9 @@ def net_operations(marks: DataFrame) -> DataFrame:
     )
 
 
-def as_one_step(marks: DataFrame, seq: int) -> DataFrame:
-    """Marks with the same effect that all carry `seq`, to order whole logs behind one another."""
-    return net_operations(marks).selectExpr(
+def operation_marks(operations: DataFrame, seq: int) -> DataFrame:
+    """Net operations as marks that all carry one `seq`, to order whole logs behind one another."""
+    return operations.selectExpr(
         *MEMBER,
         f"IF(present, {seq}L, NULL) AS put_seq",
         f"IF(present, NULL, {seq}L) AS delete_seq",
@@ -86,18 +105,9 @@ def as_one_step(marks: DataFrame, seq: int) -> DataFrame:
     )
 
 
-def net_difference(members: DataFrame, marks: DataFrame) -> DataFrame:
-    """The rows that `apply_marks` inserts into or deletes from `members`, with that `change`."""
-    values = members.withColumn("stored", F.lit(True)).join(marks, list(MEMBER), "full")
-    return (
-        _with_cleared_seq(values, marks)
-        .where(f"(stored IS NOT NULL) != ({NOT_DELETED} AND {_NOT_CLEARED})")
-        .selectExpr(*MEMBER, f"IF(stored, '{DELETED}', '{INSERTED}') AS change")
-    )
+def _mark_columns() -> list[Column]:
+    return [F.expr(f"max(IF({applies}, seq, NULL)) AS {name}") for name, applies in _MARKS.items()]
 
 
-def _with_cleared_seq(rows: DataFrame, marks: DataFrame) -> DataFrame:
-    """Add `cleared_seq`, the last replace of each row's bucket, null if it has none."""
-    replaced = marks.where("replace_seq IS NOT NULL")
-    cleared = replaced.groupBy(*BUCKET).agg(F.max("replace_seq").alias("cleared_seq"))
-    return attach(rows, cleared, BUCKET)
+def _survivors(marks: DataFrame, cleared: DataFrame) -> DataFrame:
+    return attach(marks.where(NOT_DELETED), cleared, BUCKET).where(_NOT_CLEARED).selectExpr(*MEMBER)

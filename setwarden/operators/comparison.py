@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,20 +12,14 @@ from setwarden.plans import scans
 from setwarden.plans.joins import stack
 
 
-def occurrences(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
-    """Per distinct key, how many rows each named side has, in a column of that name."""
-    tagged = [rows.selectExpr(*keys, f"true AS {name}") for name, rows in sides.items()]
-    return stack(*tagged).groupBy(*keys).agg(*(F.count(name).alias(name) for name in sides))
-
-
 def copy_problems(members: DataFrame, copy: DataFrame) -> DataFrame:
     """The members that a copy lacks, holds without reason, or holds more than once."""
-    problem = (
-        "CASE WHEN copy_count = 0 THEN 'missing' WHEN original = 0 THEN 'extra' ELSE 'repeated' END"
-    )
+    problem = "CASE WHEN copy_count = 0 THEN 'missing' WHEN is_member THEN 'repeated' ELSE 'extra' END"
     return (
-        occurrences(MEMBER, original=members, copy_count=usable_members(copy))
-        .where("original != copy_count")
+        stack(members, usable_members(copy).withColumn("copied", F.lit(True)))
+        .groupBy(*MEMBER)
+        .agg(F.expr("any(copied IS NULL) AS is_member"), F.count("copied").alias("copy_count"))
+        .where("NOT is_member OR copy_count != 1")
         .selectExpr(*MEMBER, f"{problem} AS problem", "copy_count")
     )
 

@@ -18,8 +18,7 @@ from setwarden.model import (
     REQUEST_TIMEOUT_SECONDS,
 )
 from setwarden.operators import intake
-from setwarden.operators.compaction import apply_marks, value_marks
-from setwarden.operators.comparison import occurrences
+from setwarden.operators.compaction import apply_requests
 from setwarden.operators.lookups import with_last_mention
 from setwarden.operators.replay import STILL_HELD, RequestLog
 from setwarden.plans import scans
@@ -129,31 +128,26 @@ def near_miss_deletes(members: DataFrame, log: RequestLog) -> DataFrame:
 def misrouted_repairs(members: DataFrame, requests: DataFrame) -> DataFrame:
     """The adds and deletes that undo requests which reached prod through a mistyped dev flag.
 
-    The bucket ids that such requests name are replayed twice, as it happened and as it was meant,
-    and the two results are compared. Requests for other ids are not even cleaned.
+    The requests are applied twice, as it happened and as it was meant, and the results compared.
+    Other bucket ids come out the same both times, so they are left out if that is cheap.
     """
-    sent = F.col("params")
-    misrouted = params.has_mistyped_dev_flag(sent)
+    misrouted = params.has_mistyped_dev_flag(F.col("params"))
     routed = intake.route_requests(requests)
-    affected, affected_count = counted_checkpoint(routed.where(misrouted).select("bucket_id").distinct())
-
-    def on_affected_ids(rows: DataFrame) -> DataFrame:
-        return narrow(rows, affected, ["bucket_id"], affected_count)
-
-    both_worlds = (
-        intake.check_requests(on_affected_ids(routed))
-        .selectExpr("*", "explode(array(false, true)) AS as_meant")
-        .withColumn("env", F.when(F.col("as_meant") & misrouted, DEV).otherwise(F.col("env")))
-        .select(*intake.ACCEPTED_COLUMNS, "as_meant")
+    ids, id_count = counted_checkpoint(routed.where(misrouted).select("bucket_id").distinct())
+    stored = narrow(members, ids, ["bucket_id"], id_count)
+    actual = checkpoint(
+        intake.check_requests(narrow(routed, ids, ["bucket_id"], id_count))
+        .where("error_id IS NULL")
+        .select(*intake.ACCEPTED_COLUMNS, misrouted.alias("misrouted"))
     )
-    marks = checkpoint(value_marks(intake.listings(both_worlds), "as_meant"))
-    stored = on_affected_ids(members)
+    meant = actual.withColumn("env", F.expr(f"IF(misrouted, '{DEV}', env)"))
     return (
-        occurrences(
-            MEMBER,
-            actual=apply_marks(stored, marks.where("NOT as_meant")),
-            meant=apply_marks(stored, marks.where("as_meant")),
+        stack(
+            apply_requests(stored, meant).withColumn("balance", F.lit(1)),
+            apply_requests(stored, actual).withColumn("balance", F.lit(-1)),
         )
-        .where("actual != meant")
-        .selectExpr(*MEMBER, "IF(meant > 0, 'add', 'delete') AS repair")
+        .groupBy(*MEMBER)
+        .agg(F.sum("balance").alias("balance"))
+        .where("balance != 0")
+        .selectExpr(*MEMBER, "IF(balance > 0, 'add', 'delete') AS repair")
     )

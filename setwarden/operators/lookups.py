@@ -21,46 +21,45 @@ IS_COMPLETE = f"ts IS NOT NULL AND {NAMES_A_MEMBER}"
 
 def answer_lookups(lookups: DataFrame, members: DataFrame) -> DataFrame:
     """The `result` of each lookup: invalid, empty_bucket, hit or miss."""
-    asked = lookups.select("lookup_id", *MEMBER).distinct()
+    held = members.selectExpr(*MEMBER, "true AS is_hit")
     buckets = members.select(*BUCKET).distinct().selectExpr("*", "true AS has_members")
-    return attach(_with_hits(asked, members), buckets, BUCKET).selectExpr(
-        "lookup_id",
+    result = (
         f"CASE WHEN NOT ({NAMES_A_MEMBER}) THEN 'invalid' WHEN is_hit THEN 'hit'"
-        " WHEN has_members THEN 'miss' ELSE 'empty_bucket' END AS result",
+        " WHEN has_members THEN 'miss' ELSE 'empty_bucket' END"
     )
+    answered = attach(attach(lookups, held, MEMBER), buckets, BUCKET)
+    return answered.selectExpr("lookup_id", f"{result} AS result").distinct()
 
 
 def hourly_hits(lookups: DataFrame, members: DataFrame) -> DataFrame:
     """Lookups and hits per hour and bucket, for complete lookups without repeats."""
     hour = period_start("ts", HOUR_SECONDS).alias("hour_start")
+    # After counting, even the most asked value has only one row per hour.
+    asked = lookups.groupBy(hour, *MEMBER).count()
+    hits = asked.join(members, list(MEMBER), "left_semi")
     return (
-        _with_hits(lookups.groupBy(hour, *MEMBER).count(), members)
+        stack(asked, hits.withColumnRenamed("count", "hits"))
         .groupBy("hour_start", *BUCKET)
-        .agg(F.expr("sum(count) AS lookup_count"), F.expr("sum(IF(is_hit, count, 0)) AS hit_count"))
+        .agg(F.expr("sum(count) AS lookup_count"), F.expr("coalesce(sum(hits), 0) AS hit_count"))
     )
 
 
-def _with_hits(asked: DataFrame, members: DataFrame) -> DataFrame:
-    return attach(asked, members.selectExpr(*MEMBER, "true AS is_hit"), MEMBER)
-
-
 def bucket_usage(lookups: DataFrame, members: DataFrame) -> DataFrame:
     """How much of each stored bucket is ever asked for, so that dead lists can be retired."""
-    asked = (
-        lookups.where(NAMES_A_MEMBER)
-        .distinct()
-        .groupBy(*MEMBER)
-        .agg(F.count("*").alias("asks"), F.max("ts").alias("last_ts"))
-    )
     return (
-        members.selectExpr("*", "true AS stored")
-        .join(asked, list(MEMBER), "full")
+        stack(members, lookups.where(NAMES_A_MEMBER).distinct())
+        .groupBy(*MEMBER)
+        .agg(
+            F.expr("any(lookup_id IS NULL) AS stored"),
+            F.expr("count(lookup_id) AS asks"),
+            F.expr("max(ts) AS last_ts"),
+        )
         .groupBy(*BUCKET)
         .agg(
-            F.expr("count(stored) AS value_count"),
-            F.expr("coalesce(sum(asks), 0) AS lookup_count"),
-            F.expr("coalesce(sum(IF(stored, asks, 0)), 0) AS hit_count"),
-            F.expr("count_if(asks IS NULL) AS unused_count"),
+            F.expr("count_if(stored) AS value_count"),
+            F.expr("sum(asks) AS lookup_count"),
+            F.expr("sum(IF(stored, asks, 0)) AS hit_count"),
+            F.expr("count_if(asks = 0) AS unused_count"),
             F.expr("max(IF(stored, last_ts, NULL)) AS last_hit_ts"),
         )
         .where("value_count > 0")

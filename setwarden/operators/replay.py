@@ -89,15 +89,18 @@ def transitions(members: DataFrame, log: RequestLog) -> DataFrame:
     first_replaces = replaces.groupBy(*BUCKET).agg(
         F.expr("named_struct('seq', min(seq), 'ts', min_by(ts, seq)) AS next_replace")
     )
-    is_dropped = "present AND (next_seq IS NULL OR next_seq > next_replace.seq)"
-    return _scan_mentions(attach(members, first_replaces, BUCKET), log).selectExpr(
+    scanned = _scan_mentions(attach(members, first_replaces, BUCKET), log)
+    is_last = "next_mention IS NULL"
+    is_dropped = f"present AND ({is_last} OR next_mention.seq > next_replace.seq)"
+    # Should a member be stored twice, its last row stands for both.
+    return scanned.where(f"{is_last} OR next_mention.seq IS NOT NULL").selectExpr(
         *MEMBER,
         "seq",
         "ts",
         "was_present",
         "present",
         f"IF({is_dropped}, next_replace, NULL) AS dropped_by",
-        "next_seq IS NULL AS is_last",
+        f"{is_last} AS is_last",
     )
 
 
@@ -105,9 +108,10 @@ def _scan_mentions(members: DataFrame, log: RequestLog) -> DataFrame:
     rows = log.by_value.pin(mentions(log.listings_between_replaces(), members))
     neighbours = {
         "last_mention": scans.previous(F.struct("seq", "present")),
-        "next_seq": scans.following(F.col("seq")),
+        "next_mention": scans.following(F.struct("seq")),
     }
-    return log.by_value.scan(rows, neighbours).withColumn("was_present", F.expr(STILL_HELD))
+    was_present = F.expr(f"seq IS NOT NULL AND {STILL_HELD}")
+    return log.by_value.scan(rows, neighbours).withColumn("was_present", was_present)
 
 
 def request_effects(members: DataFrame, log: RequestLog, sizes: DataFrame | None = None) -> DataFrame:

@@ -29,28 +29,29 @@ COPIES_PER_BLOCK = 256
 
 _SET = ("env", "set_id")
 _VALUE = ("env", "bucket_value")
-_PAIR = ("env", "small_id", "large_id", "small_size", "large_size")
+_SIDES = ("small", "large")
+_PAIR = ("env", *(f"{side}_{fact}" for side in _SIDES for fact in ("id", "size", "copies")))
 _SMALL_COMES_FIRST = "(small_size < large_size OR small_size = large_size AND small_id < large_id)"
 
 
 def group_by_content(members: DataFrame) -> DataFrame:
     """Per bucket: its `size`, and the smallest id (`set_id`) and number (`copies`) of its equals.
 
-    Contents are compared by their size and a 128-bit fingerprint that combines before the shuffle.
-    The odds of any accidental match among ten billion buckets are below 1 in 10^18. `signature`
-    has one of 64 bits set per value, so a subset's bits are among those of its superset.
+    Contents are compared by their size and three sums of 40-bit hashes, which combine before the
+    shuffle. The odds of any accidental match among ten billion buckets are below 1 in 10^16.
+    `signature` has one of 64 bits set per value, so a subset has no bit that its superset lacks.
     """
-    content = ["env", "size", "fingerprint_1", "fingerprint_2"]
+    content = ["env", "size", "fingerprint"]
+    sums = ", ".join(f"sum(shiftright(xxhash64({seed}, bucket_value), 24))" for seed in range(3))
     buckets = checkpoint(
         members.groupBy(*BUCKET).agg(
             F.expr("count(*) AS size"),
-            F.expr("bit_xor(xxhash64(1, bucket_value)) AS fingerprint_1"),
-            F.expr("bit_xor(xxhash64(2, bucket_value)) AS fingerprint_2"),
+            F.expr(f"struct({sums}) AS fingerprint"),
             F.expr("bit_or(shiftleft(1L, int(xxhash64(1, bucket_value) & 63))) AS signature"),
         )
     )
     groups = buckets.groupBy(*content).agg(F.min("bucket_id").alias("set_id"), F.count("*").alias("copies"))
-    return attach(buckets, groups, content, "inner").drop("fingerprint_1", "fingerprint_2")
+    return attach(buckets, groups, content, "inner").drop("fingerprint")
 
 
 def identical_buckets(members: DataFrame) -> DataFrame:
@@ -63,10 +64,10 @@ def identical_buckets(members: DataFrame) -> DataFrame:
 
 
 class DistinctSets:
-    """The distinct contents of the buckets, ignoring the empty string that blank lines leave."""
+    """The distinct contents of the buckets: which set each bucket has, and each set's values."""
 
     def __init__(self, members: DataFrame):
-        members = members.where("bucket_value != ''")
+        members = checkpoint(members.distinct())
         self.buckets = checkpoint(group_by_content(members))
         self.sets = self.buckets.where("bucket_id = set_id").drop("bucket_id")
         self.values = attach(members.withColumnRenamed("bucket_id", "set_id"), self.sets, _SET, "inner")
@@ -91,7 +92,7 @@ class DistinctSets:
         ordering = Ordering.plan(shared, _SET, ["holders", "bucket_value"], row_count)
         return (
             ordering.scan(shared, {"commoner": scans.total(F.lit(1), later=True)})
-            .selectExpr(*_SET, "size", "bucket_value", "commoner + 1 AS rest")
+            .selectExpr(*_SET, "size", "copies", "bucket_value", "commoner + 1 AS rest")
             .where(_at_least("rest", threshold, "size"))
         )
 
@@ -100,23 +101,25 @@ class DistinctSets:
 
         The copies of a set are dealt into blocks, so that many tasks list a large group's pairs.
         """
-        twins = self.sets.where("copies > 1").selectExpr(
-            "env", "set_id AS small_id", "set_id AS large_id", "size AS shared_count", "size AS union_count"
+        twins = _as_side(
+            self.sets.where("copies > 1"),
+            "small",
+            "set_id AS large_id",
+            "copies AS large_copies",
+            "size AS shared_count",
+            "size AS union_count",
         )
-        blocks = f"ceil(copies / {COPIES_PER_BLOCK})"
         pairs = stack(set_pairs, twins)
-        for side in ("small", "large"):
-            in_blocks = self.sets.selectExpr(
-                "env", f"set_id AS {side}_id", f"explode(sequence(0, {blocks} - 1)) AS {side}_block"
-            )
-            pairs = attach(pairs, in_blocks, ["env", f"{side}_id"], "inner")
+        for side in _SIDES:
+            blocks = F.expr(f"sequence(0, {side}_copies DIV {COPIES_PER_BLOCK})")
+            pairs = pairs.withColumn(f"{side}_block", F.explode(blocks))
         partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         pairs = pairs.repartition(partitions, "small_id", "small_block", "large_id", "large_block")
-        for side in ("small", "large"):
+        for side in _SIDES:
             copies = self.buckets.selectExpr(
                 "env",
                 f"set_id AS {side}_id",
-                f"pmod(xxhash64(bucket_id), {blocks}) AS {side}_block",
+                f"pmod(xxhash64(bucket_id), copies DIV {COPIES_PER_BLOCK} + 1) AS {side}_block",
                 f"bucket_id AS {side}_bucket",
             )
             pairs = attach(pairs, copies, ["env", f"{side}_id", f"{side}_block"], "inner")
@@ -136,7 +139,7 @@ def similar_buckets(members: DataFrame, threshold: Fraction = HALF) -> DataFrame
     Candidates come from the prefix, length and position filters of PPJoin (Xiao, Wang, Lin and Yu,
     WWW 2008). These miss no pair, and keep popular values out of the join.
     """
-    sets = DistinctSets(members)
+    sets = DistinctSets(_non_blank(members))
     small, large = _prefix_sides(checkpoint(sets.prefixes(threshold)), threshold)
     meetings = attach(large, small, _VALUE, "inner")
     return sets.bucket_pairs(_verified(_plausible(meetings, threshold), sets.shared_values, threshold))
@@ -148,25 +151,24 @@ def near_duplicate_buckets(members: DataFrame, threshold: Fraction = Fraction(4,
     Unlike the exact search, this needs neither value counts nor a sort of each bucket: signatures
     combine before the shuffle. Candidates are still verified, so every reported pair is real.
     """
-    sets = DistinctSets(members)
-    hashed = checkpoint(sets.values.selectExpr(*_SET, "size", "xxhash64(bucket_value) AS bucket_value"))
+    sets = DistinctSets(_non_blank(members).withColumn("bucket_value", F.xxhash64("bucket_value")))
     seeds = range(BANDS * HASHES_PER_BAND)
     bands = [", ".join(f"min(xxhash64(bucket_value, {seed}))" for seed in seeds[band::BANDS]) for band in range(BANDS)]
     band_keys = ", ".join(f"xxhash64({minima})" for minima in bands)
     # A set so small that one more value takes it below the threshold can only match its own copies.
     banded = checkpoint(
-        hashed.where(_at_least("size", threshold, "size + 1"))
-        .groupBy(*_SET, "size")
+        sets.values.where(_at_least("size", threshold, "size + 1"))
+        .groupBy(*_SET, "size", "copies")
         .agg(F.expr(f"array({band_keys}) AS bands"))
     )
-    small, large = (_as_side(banded, side, "explode(bands) AS band") for side in ("small", "large"))
+    small, large = (_as_side(banded, side, "explode(bands) AS band") for side in _SIDES)
     candidates = (
         attach(large, small, ["env", "band"], "inner")
         .where(f"{_SMALL_COMES_FIRST} AND {_at_least('small_size', threshold, 'large_size')}")
         .select(*_PAIR)
         .distinct()
     )
-    return sets.bucket_pairs(_verified(candidates, hashed, threshold))
+    return sets.bucket_pairs(_verified(candidates, sets.values, threshold))
 
 
 def contained_buckets(members: DataFrame) -> DataFrame:
@@ -174,25 +176,25 @@ def contained_buckets(members: DataFrame) -> DataFrame:
 
     Only sets that hold a set's rarest value can cover it.
     """
-    sets = DistinctSets(members)
+    sets = DistinctSets(_non_blank(members))
     shared = sets.shared_values
     rarest = (
-        shared.groupBy(*_SET, "size", "signature")
+        shared.groupBy(*_SET, "size", "copies", "signature")
         .agg(F.count("*").alias("shared"), F.expr("min(struct(holders, bucket_value)) AS rarest"))
         .where("shared = size")
     )
     small = _as_side(rarest, "small", "signature AS small_signature", "rarest.bucket_value")
-    large = _as_side(shared, "large", "signature AS large_signature", "bucket_value", "copies")
+    large = _as_side(shared, "large", "signature AS large_signature", "bucket_value")
     candidates = (
         attach(small, large, _VALUE, "inner")
         .where("small_size < large_size AND small_signature & ~large_signature = 0")
-        .select(*_PAIR, "copies")
+        .select(*_PAIR)
     )
     covered = (
         _with_shared_count(candidates, shared)
         .where("shared_count = small_size")
         .groupBy("env", F.col("small_id").alias("set_id"))
-        .agg(F.sum("copies").alias("superset_count"), F.expr("min(struct(large_size, large_id)) AS parent"))
+        .agg(F.sum("large_copies").alias("superset_count"), F.expr("min(struct(large_size, large_id)) AS parent"))
     )
     return attach(sets.buckets, covered, _SET, "inner").selectExpr(
         *BUCKET,
@@ -210,7 +212,7 @@ def bucket_families(members: DataFrame, threshold: Fraction = HALF, crowd: int =
     each is first compared with just one of them, and sets found to be related in that way are
     never compared with each other. A large group of near-copies thus costs linear work.
     """
-    sets = DistinctSets(members)
+    sets = DistinctSets(_non_blank(members))
     links = _family_links(sets, threshold, crowd)
     kin = checkpoint(_with_component(sets.sets, links).select(*_SET, "copies", "component"))
     family = ["env", "component"]
@@ -230,6 +232,11 @@ def bucket_families(members: DataFrame, threshold: Fraction = HALF, crowd: int =
     )
 
 
+def _non_blank(members: DataFrame) -> DataFrame:
+    """Blank lines leave the empty string in many buckets, which says nothing about kinship."""
+    return members.where("bucket_value != ''")
+
+
 def _family_links(sets: DistinctSets, threshold: Fraction, crowd: int) -> DataFrame:
     """Similar pairs of sets that connect everything that all similar pairs would connect."""
 
@@ -290,7 +297,7 @@ def _verified(candidates: DataFrame, values: DataFrame, threshold: Fraction) ->
 def _with_shared_count(candidates: DataFrame, values: DataFrame) -> DataFrame:
     """Count each pair's common values row by row, so that no set has to fit into one task."""
     small, large = (
-        values.selectExpr("env", f"set_id AS {side}_id", "bucket_value") for side in ("small", "large")
+        values.selectExpr("env", f"set_id AS {side}_id", "bucket_value") for side in _SIDES
     )
     offered = attach(candidates, small, ["env", "small_id"], "inner")
     common = attach(offered, large, ["env", "large_id", "bucket_value"], "left_semi")
@@ -298,7 +305,8 @@ def _with_shared_count(candidates: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def _as_side(rows: DataFrame, side: str, *others: str) -> DataFrame:
-    return rows.selectExpr("env", f"set_id AS {side}_id", f"size AS {side}_size", *others)
+    facts = f"set_id AS {side}_id", f"size AS {side}_size", f"copies AS {side}_copies"
+    return rows.selectExpr("env", *facts, *others)
 
 
 def _at_least(part: str, share: Fraction, whole: str) -> str:

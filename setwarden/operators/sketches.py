@@ -64,6 +64,8 @@ def hot_values(lookups: DataFrame, share: float = 0.002) -> DataFrame:
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(bucket_value, {tracked}) AS summary"), F.count("*").alias("n"))
+        # Without a grouping key Spark would combine zero summaries in an empty task, which fails.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"{top} AS top"), F.sum("n").alias("total_lookups"))
         .selectExpr("inline(top) AS (bucket_value, estimated_count)", "total_lookups")
         .where(F.col("estimated_count") >= F.col("total_lookups") * share * 0.75)

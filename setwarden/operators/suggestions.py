@@ -35,9 +35,10 @@ class Holdings:
         self.popularity, self.value_count = counted_checkpoint(
             ranked.selectExpr("ahead + 1 AS rank", "bucket_value", "-rarity AS holders")
         )
+        with_ranks = attach(held, self.popularity, ["bucket_value"], "inner")
         self.ranks = checkpoint(
             scans.scan(
-                attach(held, self.popularity, ["bucket_value"], "inner").select("bucket_id", "rank"),
+                with_ranks.select("bucket_id", "rank").distinct(),
                 ["bucket_id"],
                 ["rank"],
                 {"held_ahead": scans.total(F.lit(1)), "next_rank": scans.following(F.col("rank"))},

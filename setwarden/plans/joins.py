@@ -39,7 +39,7 @@ def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count
     if wanted_count > limit:
         return rows
     key_hash = F.xxhash64(*keys)
-    hashes = F.broadcast(wanted.select(key_hash.alias(_HASH)).distinct())
+    hashes = F.broadcast(wanted.select(key_hash.alias(_HASH)))
     return rows.join(hashes, key_hash == F.col(_HASH), "left_semi")
 
 

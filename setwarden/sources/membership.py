@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from setwarden.operators.compaction import apply_marks
+from setwarden.operators.compaction import overlay_marks
 from setwarden.plans.joins import stack
 from setwarden.sources.store import Changes, Version, replace
 
@@ -38,4 +38,4 @@ def read_members(
     marks = [version.read(PENDING)] if version.folders(PENDING) else []
     if more_marks is not None:
         marks.append(more_marks)
-    return apply_marks(members, stack(*marks), merged=False) if marks else members
+    return overlay_marks(members, stack(*marks)) if marks else members

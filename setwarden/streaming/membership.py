@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from setwarden.model import BUCKET, MEMBER
 from setwarden.operators import intake
-from setwarden.operators.compaction import as_one_step, merge_marks, value_marks
+from setwarden.operators.compaction import merge_marks, net_operations, operation_marks, value_marks
 from setwarden.operators.replay import RequestLog, request_outcomes
 from setwarden.operators.sets import bucket_sizes
 from setwarden.plans.checkpoints import checkpoint
@@ -43,8 +43,7 @@ def apply_request_stream(
     answering a batch never counts or shuffles a large bucket. Every `compact_after` batches the
     pending marks are folded into a new snapshot.
     """
-    if SNAPSHOT not in store.latest().tables:
-        store.commit(snapshot(members))
+    _seed(store, members)
     return commit_batches(requests, store, partial(_apply_batch, compact_after), every=every)
 
 
@@ -63,7 +62,7 @@ def _apply_batch(compact_after: int, batch: DataFrame, version: Version) -> Chan
         .groupBy(*BUCKET)
         .agg(F.max_by("size_after", "seq").alias("value_count"), F.lit(version.number).alias("as_of"))
     )
-    marks = as_one_step(value_marks(log.listings), version.number)
+    marks = operation_marks(net_operations(log.accepted), version.number)
     records = {OUTCOMES: append(outcomes), **QUARANTINE.append(log.rejected)}
     all_sizes = _newest_sizes(stack(known_sizes, new_sizes))
     if len(version.folders(PENDING)) + 1 >= compact_after:
@@ -90,8 +89,7 @@ def apply_call_stream(
     Marks carry the call ids and merge in any order, so a late call finds its place. For that they
     are never folded into the snapshot, only merged with each other every `compact_after` batches.
     """
-    if SNAPSHOT not in store.latest().tables:
-        store.commit(snapshot(members))
+    _seed(store, members)
     return commit_batches(calls, store, partial(_merge_batch, compact_after), every=every)
 
 
@@ -102,3 +100,9 @@ def _merge_batch(compact_after: int, batch: DataFrame, version: Version) -> Chan
     is_due = len(version.folders(PENDING)) >= compact_after
     pending = merge_marks(stack(version.read(PENDING), marks)) if is_due else append(marks)
     return {PENDING: pending, **QUARANTINE.append(newly_rejected)}
+
+
+def _seed(store: Store, members: DataFrame) -> None:
+    """Give a new store its first snapshot. Later batches trust it to hold no member twice."""
+    if SNAPSHOT not in store.latest().tables:
+        store.commit(snapshot(members.distinct()))
