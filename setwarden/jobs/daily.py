@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import json
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from setwarden.functions.times import utc_day
 from setwarden.jobs import _inputs as inputs
-from setwarden.operators import intake
-from setwarden.operators.compaction import apply_requests
-from setwarden.sources.membership import read_members, snapshot
-from setwarden.sources.store import Store, Version, append
+from setwarden.operators.compaction import value_marks
+from setwarden.operators.replay import RequestLog, request_outcomes
+from setwarden.sources import membership
+from setwarden.sources.store import Store
 
 _LEDGER_ENTRY = (
     "STRUCT<run_day DATE, first_seq BIGINT, last_seq BIGINT, request_count BIGINT,"
@@ -25,51 +24,47 @@ def apply_daily_runs(spark: SparkSession, source: str, output: str | None = None
     """Apply the requests that `output` hasn't seen, one run per day, and return the ledger of runs.
 
     A run begins with the first request stamped on a later day than all before it, so late-stamped
-    requests keep their place in the order. Each run publishes `members` together with its ledger
-    entry; after a stop, the job resumes behind the last entry.
+    requests keep their place in the order. Each run publishes the membership together with its
+    ledger entry; after a stop, the job resumes behind the last entry.
     """
-    version = Store(spark, output).latest()
-    waiting = _waiting_by_run(inputs.checked_requests(spark, source), _ledger(version))
-    for run in _summarise_runs(waiting.read("requests")):
-        members = read_members(version) if _ledger(version) else inputs.members(spark, source)
-        requests = intake.accepted(waiting.read("requests", [run.run_day]))
-        staged = version.stage(snapshot(apply_requests(members, requests)))
+    version = membership.seeded(Store(spark, output), inputs.members(spark, source))
+    members, ledger = membership.read_members(version), version.note.get("ledger", [])
+    waiting = inputs.checked_requests(spark, source)
+    log = RequestLog(waiting.where(F.col("seq") > ledger[-1]["last_seq"]) if ledger else waiting)
+    member_count = ledger[-1]["member_count"] if ledger else members.count()
+    for run in _waiting_runs(members, log, ledger):
         entry = run.asDict()
-        entry.update(run_day=run.run_day.isoformat(), member_count=read_members(staged).count())
-        version = staged.publish(ledger=_with_entry(_ledger(version), entry))
-    entries = F.from_json(F.lit(json.dumps(_ledger(version))), f"ARRAY<{_LEDGER_ENTRY}>")
-    return spark.tvf.inline(entries)
-
-
-def _ledger(version: Version) -> list[dict]:
-    return version.note.get("ledger", [])
-
-
-def _waiting_by_run(checked: DataFrame, ledger: list[dict]) -> Version:
-    """Clean the requests behind the ledger once, into a scratch store that files them by run."""
-    day = utc_day("ts")
-    if ledger:
-        checked = checked.where(F.col("seq") > ledger[-1]["last_seq"])
-        day = F.greatest(day, F.lit(ledger[-1]["run_day"]).cast("date"))
-    first_seqs = dict(checked.groupBy(day).min("seq").collect())
-    cleaned = checked.select(*intake.ACCEPTED_COLUMNS, "error_id", _run_day(first_seqs))
-    return Store(checked.sparkSession).commit({"requests": append(cleaned, day=F.col("run_day"))})
+        member_count += entry.pop("growth")
+        ledger = _with_entry(ledger, {**entry, "member_count": member_count})
+        marks = value_marks(log.listings.where(F.col("seq").between(run.first_seq, run.last_seq)))
+        version = version.commit(membership.amended(version, marks), ledger=ledger)
+    return spark.tvf.inline(F.from_json(F.lit(json.dumps(ledger)), f"ARRAY<{_LEDGER_ENTRY}>"))
+
+
+def _waiting_runs(members: DataFrame, log: RequestLog, ledger: list[dict]) -> list[Row]:
+    """Sum up all runs that are due from a single replay. One row per day leaves the cluster."""
+    last_run_day = F.lit(ledger[-1]["run_day"] if ledger else None).cast("date")
+    first_seqs = log.requests.groupBy(F.greatest(utc_day("ts"), last_run_day)).min("seq").collect()
+    if not first_seqs:
+        return []
+    runs = (
+        request_outcomes(members, log)
+        .groupBy(_run_day(first_seqs))
+        .agg(
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            F.count("*").alias("request_count"),
+            F.sum("status").alias("accepted_count"),
+            F.expr("coalesce(sum(size_after - size_before), 0) AS growth"),
+        )
+    )
+    return sorted(runs.collect(), key=lambda run: run.first_seq)
 
 
-def _run_day(first_seqs: dict[date, int]) -> Column:
+def _run_day(first_seqs: list[Row]) -> Column:
     """The latest day whose first request isn't after this one, given each day's lowest `seq`."""
-    reached = [f"IF(seq >= {first_seq}, DATE '{day}', NULL)" for day, first_seq in first_seqs.items()]
-    return F.expr(f"date(array_max(array({', '.join(reached)}))) AS run_day")
-
-
-def _summarise_runs(requests: DataFrame) -> list[Row]:
-    runs = requests.groupBy("run_day").agg(
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
-        F.count("*").alias("request_count"),
-        F.count_if(F.isnull("error_id")).alias("accepted_count"),
-    )
-    return sorted(runs.collect())
+    reached = [f"IF(seq >= {first_seq}, '{day}', NULL)" for day, first_seq in first_seqs]
+    return F.expr(f"array_max(array({', '.join(reached)})) AS run_day")
 
 
 def _with_entry(ledger: list[dict], entry: dict) -> list[dict]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setwarden.jobs import _inputs as inputs
-from setwarden.operators import intake, similarity, suggestions
+from setwarden.operators import contents, families, intake, similarity, suggestions
 from setwarden.plans.checkpoints import checkpoint
 from setwarden.plans.joins import stack
 from setwarden.sources.store import Store
@@ -14,7 +14,7 @@ from setwarden.sources.store import Store
 
 def identical_buckets(spark: SparkSession, source: str) -> DataFrame:
     """Find buckets with exactly the same content, so that duplicates can be merged."""
-    return similarity.identical_buckets(inputs.members(spark, source))
+    return contents.identical_buckets(inputs.members(spark, source))
 
 
 def similar_buckets(spark: SparkSession, source: str) -> DataFrame:
@@ -35,7 +35,7 @@ def contained_buckets(spark: SparkSession, source: str) -> DataFrame:
 
 def bucket_families(spark: SparkSession, source: str) -> DataFrame:
     """Group buckets that descend from one another through any chain of copies and edits."""
-    return similarity.bucket_families(inputs.members(spark, source))
+    return families.bucket_families(inputs.members(spark, source))
 
 
 def suggest_bucket_values(

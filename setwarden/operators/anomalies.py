@@ -74,7 +74,7 @@ def _foreignness(members: DataFrame, log: RequestLog) -> DataFrame:
     """Per request, the root of the G statistic of its value kinds against the rest of its bucket."""
     kinds = list(VALUE_KINDS)
     mixes = checkpoint(
-        stack(log.listings, members)
+        stack(log.listings, log.maybe_edited(members))
         .withColumn("kind", _value_kind(F.lower("bucket_value")))
         .groupBy(*BUCKET, "seq")
         .agg(F.count("*").alias("n"), *(F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in kinds))
@@ -82,7 +82,8 @@ def _foreignness(members: DataFrame, log: RequestLog) -> DataFrame:
     totals = mixes.groupBy(*BUCKET).agg(*(F.sum(name).alias(f"all_{name}") for name in ["n", *kinds]))
     terms = []
     for kind in kinds:
-        expected = f"n * (all_{kind} - {kind} + 1) / (all_n - n + {len(kinds)})"
+        # One imaginary value of the request's own mix keeps a small bucket from proving much.
+        expected = f"n * (all_{kind} - {kind} + {kind} / n) / (all_n - n + 1)"
         terms.append(f"IF({kind} = 0, 0, {kind} * ln({kind} / ({expected})))")
     return attach(mixes.where("seq IS NOT NULL"), totals, BUCKET, "inner").selectExpr(
         "seq", f"sqrt(greatest(0, 2 * ({' + '.join(terms)}))) AS foreign_values"

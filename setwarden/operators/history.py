@@ -11,7 +11,7 @@ from setwarden.operators.compaction import DELETED, INSERTED, NOT_DELETED, value
 from setwarden.operators.replay import RequestLog, request_effects, transitions
 from setwarden.plans import scans
 from setwarden.plans.checkpoints import checkpoint
-from setwarden.plans.joins import attach, narrow, stack
+from setwarden.plans.joins import attach, stack
 
 
 def change_feed(members: DataFrame, log: RequestLog) -> DataFrame:
@@ -19,7 +19,7 @@ def change_feed(members: DataFrame, log: RequestLog) -> DataFrame:
 
     A replace shows only its difference to the old content, so a replica can apply the feed as is.
     """
-    edited = narrow(members, log.accepted, BUCKET, log.accepted_count)
+    edited = log.maybe_edited(members)
     own = f"struct(seq, ts, IF(present, '{INSERTED}', '{DELETED}') AS change)"
     dropped = f"struct(dropped_by.seq, dropped_by.ts, '{DELETED}' AS change)"
     return (
@@ -152,7 +152,7 @@ def _present_spans(members: DataFrame, log: RequestLog) -> DataFrame:
     Stored members have no `day` and no `put_seq`.
     """
     daily_marks = value_marks(log.listings.withColumn("day", utc_day("ts")), "day")
-    edited = narrow(members, log.accepted, BUCKET, log.accepted_count)
+    edited = log.maybe_edited(members)
     by_day = Window.partitionBy("bucket_value", *BUCKET).orderBy("day")
     so_far = {name: F.max(name).over(by_day) for name in ("put_seq", "delete_seq")}
     return (

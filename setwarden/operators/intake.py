@@ -45,8 +45,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 def check_requests(requests: DataFrame) -> DataFrame:
     """Resolve, route and judge each request, keeping all its columns.
 
-    A rejected request gets an `error_id` and `error_msg`. An accepted one gets `values`, with one
-    decoded value per token. One bad line rejects the whole request.
+    A rejected request gets an `error_id` and `error_msg`; one bad line rejects it whole. `values`
+    has one decoded value per token, and means something only if the request is accepted.
     """
     payload = F.col("payload")
     collides = (
@@ -64,7 +64,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     return (
         route_requests(resolve_actions(requests))
         .withColumn("error", error)
-        .withColumn("values", F.when(F.isnull("error"), payloads.values(payload)))
+        .withColumn("values", payloads.values(payload))
         .select("*", "error.*")
         .drop("error")
     )
@@ -106,7 +106,7 @@ def check_calls(calls: DataFrame) -> DataFrame:
             "bucket_id": F.expr("IF(routed, bucket_id, NULL)"),
             "error_id": F.expr(f"IF(routed, error_id, '{NOT_ROUTED}')"),
             "error_msg": F.expr("IF(routed, error_msg, 'the path names no action')"),
-            "token_count": F.array_size("values"),
+            "token_count": F.expr("IF(error_id IS NULL, array_size(values), NULL)"),
         }
     )
     return checked.dropDuplicates(["seq"])

@@ -125,19 +125,29 @@ def stale_lookups(
     affected by the changes up to its offset in its own cell, and by those past that offset in the
     cell before. Both are running totals, so lookups and changes are never paired.
     """
-    offset = F.pmod(F.unix_micros("ts"), F.lit(seconds * MICROS_PER_SECOND))
-    probes = lookups.selectExpr("lookup_id", "ts", *BUCKET, "explode(array(bucket_value, NULL)) AS bucket_value")
-    changes = invalidations.selectExpr("*", "explode(array(0, 1)) AS cells_ago")
-    events = stack(probes, changes).select(
-        *BUCKET,
-        "lookup_id",
-        F.isnull("bucket_value").alias("whole_bucket"),
-        F.expr("coalesce(bucket_value, '') AS bucket_value"),
-        (period_number("ts", seconds) + F.expr("coalesce(cells_ago, 0)")).alias("cell"),
-        offset.alias("offset"),
-        F.expr("IF(cells_ago = 0, seq, NULL) AS own_seq"),
-        F.expr("IF(cells_ago = 1, seq, NULL) AS older_seq"),
+    cell_micros = seconds * MICROS_PER_SECOND
+    place = [*MEMBER, "whole_bucket", "cell"]
+
+    def placed(rows: DataFrame, cells_ago: int) -> DataFrame:
+        return rows.withColumns(
+            {
+                "whole_bucket": F.isnull("bucket_value"),
+                "bucket_value": F.expr("coalesce(bucket_value, '')"),
+                "cell": period_number("ts", seconds) + cells_ago,
+                "offset": F.expr(f"pmod(unix_micros(ts), {cell_micros})"),
+            }
+        )
+
+    own_value_and_whole_bucket = F.expr("explode(array(bucket_value, NULL))")
+    probes, probe_count = counted_checkpoint(
+        placed(lookups.withColumn("bucket_value", own_value_and_whole_bucket), cells_ago=0)
+    )
+    changes = stack(
+        placed(invalidations.withColumnRenamed("seq", "own_seq"), cells_ago=0),
+        placed(invalidations.withColumnRenamed("seq", "older_seq"), cells_ago=1),
     )
+    changes, change_count = counted_checkpoint(narrow(changes, probes, place, probe_count))
+    events = stack(narrow(probes, changes, place, change_count), changes)
     in_reach = {
         "own_count": scans.total(F.expr("int(own_seq IS NOT NULL)")),
         "own_last": scans.greatest(F.col("own_seq")),
@@ -146,12 +156,11 @@ def stale_lookups(
     }
     order = ["offset", "lookup_id", "own_seq", "older_seq"]
     return (
-        scans.scan(events, [*MEMBER, "whole_bucket", "cell"], order, in_reach)
+        scans.scan(events, place, order, in_reach)
         .where("lookup_id IS NOT NULL AND own_count + older_count > 0")
-        .groupBy("lookup_id", *BUCKET)
+        .groupBy("lookup_id", "ts", *BUCKET)
         .agg(
             F.expr("sum(own_count + older_count) AS request_count"),
             F.expr("max(greatest(own_last, older_last)) AS last_seq"),
-            F.expr(f"timestamp_micros(max(cell * {seconds * MICROS_PER_SECOND} + offset)) AS ts"),
         )
     )

@@ -26,12 +26,12 @@ class RequestLog:
 
     def __init__(self, checked: DataFrame):
         needed = {*intake.ACCEPTED_COLUMNS, *intake.ERROR_COLUMNS}
-        raw_only_if_rejected = [
-            name if name in needed else f"IF(error_id IS NULL, NULL, `{name}`) AS `{name}`"
-            for name in checked.columns
-        ]
+        # Only rejected requests keep what was sent, and only accepted ones have values.
+        kept_if = {name: "error_id IS NOT NULL" for name in checked.columns if name not in needed}
+        kept_if["values"] = "error_id IS NULL"
+        slimmed = {name: F.expr(f"IF({kept}, `{name}`, NULL)") for name, kept in kept_if.items()}
         self.requests, counts = measured_checkpoint(
-            checked.selectExpr(*raw_only_if_rejected),
+            checked.withColumns(slimmed),
             accepted=F.count("values"),
             listed=F.sum(F.array_size("values")),
         )
@@ -53,6 +53,14 @@ class RequestLog:
             return Ordering(MEMBER, ["seq"])
         return Ordering.plan(self.listings, MEMBER, ["seq"], self.listed_count)
 
+    def maybe_edited(self, rows: DataFrame) -> DataFrame:
+        """At least those rows whose bucket an accepted request names."""
+        return narrow(rows, self.accepted, BUCKET, self.accepted_count)
+
+    def maybe_listed(self, members: DataFrame) -> DataFrame:
+        """At least those members that an accepted request lists."""
+        return narrow(members, self.listings, MEMBER, self.listed_count)
+
     def listings_between_replaces(self) -> DataFrame:
         """The listings, with the bucket's replaces before (`cleared_seq`) and after their request."""
         neighbours = {
@@ -118,11 +126,12 @@ def request_effects(members: DataFrame, log: RequestLog, sizes: DataFrame | None
     """Each accepted request with `listed_count`, `held_count`, `size_before` and `size_after`.
 
     `held_count` is how many of its distinct values the bucket already held. If the `sizes` of the
-    stored buckets are given, `members` need only hold the values that the requests list.
+    stored buckets are given, `members` should be cut down to `log.maybe_listed` beforehand.
     """
-    sizes = bucket_sizes(members) if sizes is None else sizes
+    if sizes is None:
+        members, sizes = log.maybe_listed(members), bucket_sizes(members)
     held = (
-        _scan_mentions(narrow(members, log.listings, MEMBER, log.listed_count), log)
+        _scan_mentions(members, log)
         .where("was_present")
         .groupBy("seq")
         .agg(F.count("*").alias("held_count"))

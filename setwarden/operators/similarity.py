@@ -1,174 +1,103 @@
-"""Buckets that are copies, edits or subsets of one another.
+"""Buckets that are edits or subsets of one another.
 
-Identical buckets are first reduced to one *set*, so that a large group of copies is compared only
-once. Each search then finds candidate pairs of sets through an equi-join on something rare that
-they must have in common, and counts the true overlap of the candidates alone.
+Each search finds candidate pairs through an equi-join on something rare that a pair must have in
+common, and counts the true overlap of the candidates alone. Similarity is the Jaccard index.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setwarden.model import BUCKET
+from setwarden.operators.contents import (
+    PAIR,
+    SET,
+    SIDES,
+    SMALL_COMES_FIRST,
+    VALUE,
+    DistinctSets,
+    as_side,
+    non_blank,
+    with_shared_count,
+)
 from setwarden.plans import scans
-from setwarden.plans.checkpoints import checkpoint, counted_checkpoint
-from setwarden.plans.components import connected_components
-from setwarden.plans.joins import attach, stack
+from setwarden.plans.checkpoints import checkpoint
+from setwarden.plans.joins import attach
 from setwarden.plans.scans import Ordering
 
 HALF = Fraction(1, 2)
 
-# With these, a pair of similarity 0.8 shares a band with a probability of 99.2%.
+# A pair whose similarity is just NEAR_DUPLICATE shares one of these bands with a chance of 99.2%.
+NEAR_DUPLICATE = Fraction(4, 5)
 BANDS, HASHES_PER_BAND = 16, 6
 
-COPIES_PER_BLOCK = 256
 
-_SET = ("env", "set_id")
-_VALUE = ("env", "bucket_value")
-_SIDES = ("small", "large")
-_PAIR = ("env", *(f"{side}_{fact}" for side in _SIDES for fact in ("id", "size", "copies")))
-_SMALL_COMES_FIRST = "(small_size < large_size OR small_size = large_size AND small_id < large_id)"
+class PrefixSearch:
+    """The prefix and position filters of PPJoin (Xiao, Wang, Lin and Yu, WWW 2008).
 
-
-def group_by_content(members: DataFrame) -> DataFrame:
-    """Per bucket: its `size`, and the smallest id (`set_id`) and number (`copies`) of its equals.
-
-    Contents are compared by their size and three sums of 40-bit hashes, which combine before the
-    shuffle. The odds of any accidental match among ten billion buckets are below 1 in 10^16.
-    `signature` has one of 64 bits set per value, so a subset has no bit that its superset lacks.
+    With each set's values ordered from rare to common, two sets that reach `threshold` must meet
+    on one of their first values. Only these `prefixes` are joined, which misses no pair and keeps
+    popular values out of the join.
     """
-    content = ["env", "size", "fingerprint"]
-    sums = ", ".join(f"sum(shiftright(xxhash64({seed}, bucket_value), 24))" for seed in range(3))
-    buckets = checkpoint(
-        members.groupBy(*BUCKET).agg(
-            F.expr("count(*) AS size"),
-            F.expr(f"struct({sums}) AS fingerprint"),
-            F.expr("bit_or(shiftleft(1L, int(xxhash64(1, bucket_value) & 63))) AS signature"),
-        )
-    )
-    groups = buckets.groupBy(*content).agg(F.min("bucket_id").alias("set_id"), F.count("*").alias("copies"))
-    return attach(buckets, groups, content, "inner").drop("fingerprint")
-
-
-def identical_buckets(members: DataFrame) -> DataFrame:
-    """The buckets that have exactly the same values as another bucket of their env."""
-    return (
-        group_by_content(members)
-        .where("copies > 1")
-        .selectExpr(*BUCKET, "set_id AS first_bucket_id", "copies AS group_size", "size AS value_count")
-    )
-
-
-class DistinctSets:
-    """The distinct contents of the buckets: which set each bucket has, and each set's values."""
-
-    def __init__(self, members: DataFrame):
-        members = checkpoint(members.distinct())
-        self.buckets = checkpoint(group_by_content(members))
-        self.sets = self.buckets.where("bucket_id = set_id").drop("bucket_id")
-        self.values = attach(members.withColumnRenamed("bucket_id", "set_id"), self.sets, _SET, "inner")
-
-    @cached_property
-    def _shared(self) -> tuple[DataFrame, int]:
-        holders = self.values.groupBy(*_VALUE).agg(F.count("*").alias("holders"))
-        return counted_checkpoint(attach(self.values, holders.where("holders > 1"), _VALUE, "inner"))
-
-    @property
-    def shared_values(self) -> DataFrame:
-        """The values that several sets hold, with the number of these `holders`."""
-        return self._shared[0]
-
-    def prefixes(self, threshold: Fraction) -> DataFrame:
-        """Each set's rarest values, one of which any sufficiently similar set must hold too.
 
-        `rest` counts the set's values from this one to its most common, and so bounds the overlap
-        of two sets whose rarest common value this is.
-        """
-        shared, row_count = self._shared
-        ordering = Ordering.plan(shared, _SET, ["holders", "bucket_value"], row_count)
-        return (
-            ordering.scan(shared, {"commoner": scans.total(F.lit(1), later=True)})
-            .selectExpr(*_SET, "size", "copies", "bucket_value", "commoner + 1 AS rest")
+    def __init__(self, sets: DistinctSets, threshold: Fraction):
+        self.threshold = threshold
+        self._values = sets.shared_values
+        by_rarity = Ordering.plan(self._values, SET, ["holders", "bucket_value"], sets.member_count)
+        # `rest` counts a set's values from this one on, and so bounds what a pair can still share.
+        self.prefixes = checkpoint(
+            by_rarity.scan(self._values, {"commoner": scans.total(F.lit(1), later=True)})
+            .selectExpr(*SET, "size", "copies", "bucket_value", "commoner + 1 AS rest")
             .where(_at_least("rest", threshold, "size"))
         )
 
-    def bucket_pairs(self, set_pairs: DataFrame) -> DataFrame:
-        """Turn counted pairs of sets into pairs of buckets, adding the pairs of identical buckets.
+    def sides(self, prefixes: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame]:
+        """The prefixes for a pair's small set, which needs a shorter one, and for its large set."""
 
-        The copies of a set are dealt into blocks, so that many tasks list a large group's pairs.
-        """
-        twins = _as_side(
-            self.sets.where("copies > 1"),
-            "small",
-            "set_id AS large_id",
-            "copies AS large_copies",
-            "size AS shared_count",
-            "size AS union_count",
-        )
-        pairs = stack(set_pairs, twins)
-        for side in _SIDES:
-            blocks = F.expr(f"sequence(0, {side}_copies DIV {COPIES_PER_BLOCK})")
-            pairs = pairs.withColumn(f"{side}_block", F.explode(blocks))
-        partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        pairs = pairs.repartition(partitions, "small_id", "small_block", "large_id", "large_block")
-        for side in _SIDES:
-            copies = self.buckets.selectExpr(
-                "env",
-                f"set_id AS {side}_id",
-                f"pmod(xxhash64(bucket_id), copies DIV {COPIES_PER_BLOCK} + 1) AS {side}_block",
-                f"bucket_id AS {side}_bucket",
-            )
-            pairs = attach(pairs, copies, ["env", f"{side}_id", f"{side}_block"], "inner")
-        return pairs.where("small_id != large_id OR small_bucket < large_bucket").selectExpr(
-            "env",
-            "least(small_bucket, large_bucket) AS bucket_a",
-            "greatest(small_bucket, large_bucket) AS bucket_b",
-            "shared_count",
-            "union_count",
-            "shared_count / union_count AS similarity",
-        )
+        def side(rows: DataFrame, name: str) -> DataFrame:
+            renamed = [f"{column} AS {name}_{column}" for column in ("rest", *carried)]
+            return as_side(rows, name, "bucket_value", *renamed)
 
+        is_early = _at_least("rest", 2 * self.threshold / (1 + self.threshold), "size")
+        return side(prefixes.where(is_early), "small"), side(prefixes, "large")
 
-def similar_buckets(members: DataFrame, threshold: Fraction = HALF) -> DataFrame:
-    """Every pair of buckets whose Jaccard similarity reaches `threshold`, exactly.
+    def similar_pairs(self, small: DataFrame, large: DataFrame, *also_on: str) -> DataFrame:
+        """The pairs that meet on a value of the two sides and do reach the threshold."""
+        needed = self.threshold / (1 + self.threshold)
+        can_reach = _at_least("least(small_rest, large_rest)", needed, "small_size + large_size")
+        meetings = attach(large, small, [*VALUE, *also_on], "inner").where(can_reach)
+        return _verified(meetings, self._values, self.threshold)
 
-    Candidates come from the prefix, length and position filters of PPJoin (Xiao, Wang, Lin and Yu,
-    WWW 2008). These miss no pair, and keep popular values out of the join.
-    """
-    sets = DistinctSets(_non_blank(members))
-    small, large = _prefix_sides(checkpoint(sets.prefixes(threshold)), threshold)
-    meetings = attach(large, small, _VALUE, "inner")
-    return sets.bucket_pairs(_verified(_plausible(meetings, threshold), sets.shared_values, threshold))
+
+def similar_buckets(members: DataFrame, threshold: Fraction = HALF) -> DataFrame:
+    """Every pair of buckets whose similarity reaches `threshold`, exactly."""
+    sets = DistinctSets(non_blank(members))
+    search = PrefixSearch(sets, threshold)
+    return sets.bucket_pairs(search.similar_pairs(*search.sides(search.prefixes)))
 
 
-def near_duplicate_buckets(members: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
+def near_duplicate_buckets(members: DataFrame) -> DataFrame:
     """Nearly all pairs of buckets with a similarity of 0.8 or more, found by MinHash banding.
 
-    Unlike the exact search, this needs neither value counts nor a sort of each bucket: signatures
-    combine before the shuffle. Candidates are still verified, so every reported pair is real.
+    Unlike the exact search, this moves only hashes, and needs neither value counts nor a sort of
+    each bucket. Candidates are still verified, so every reported pair is real.
     """
-    sets = DistinctSets(_non_blank(members).withColumn("bucket_value", F.xxhash64("bucket_value")))
-    seeds = range(BANDS * HASHES_PER_BAND)
-    bands = [", ".join(f"min(xxhash64(bucket_value, {seed}))" for seed in seeds[band::BANDS]) for band in range(BANDS)]
-    band_keys = ", ".join(f"xxhash64({minima})" for minima in bands)
-    # A set so small that one more value takes it below the threshold can only match its own copies.
+    sets = DistinctSets(non_blank(members).withColumn("bucket_value", F.xxhash64("bucket_value")))
+    minima = [f"min(xxhash64({seed}, bucket_value))" for seed in range(BANDS * HASHES_PER_BAND)]
+    bands = [f"xxhash64({', '.join(minima[band::BANDS])})" for band in range(BANDS)]
+    # A set so small that one more value takes it below the threshold can only match its copies.
     banded = checkpoint(
-        sets.values.where(_at_least("size", threshold, "size + 1"))
-        .groupBy(*_SET, "size", "copies")
-        .agg(F.expr(f"array({band_keys}) AS bands"))
-    )
-    small, large = (_as_side(banded, side, "explode(bands) AS band") for side in _SIDES)
-    candidates = (
-        attach(large, small, ["env", "band"], "inner")
-        .where(f"{_SMALL_COMES_FIRST} AND {_at_least('small_size', threshold, 'large_size')}")
-        .select(*_PAIR)
-        .distinct()
+        sets.values.where(_at_least("size", NEAR_DUPLICATE, "size + 1"))
+        .groupBy(*SET, "size", "copies")
+        .agg(F.expr(f"array({', '.join(bands)}) AS bands"))
     )
-    return sets.bucket_pairs(_verified(candidates, sets.values, threshold))
+    small, large = (as_side(banded, side, "explode(bands) AS band") for side in SIDES)
+    of_like_size = _at_least("small_size", NEAR_DUPLICATE, "large_size")
+    meetings = attach(large, small, ["env", "band"], "inner").where(of_like_size)
+    return sets.bucket_pairs(_verified(meetings, sets.values, NEAR_DUPLICATE))
 
 
 def contained_buckets(members: DataFrame) -> DataFrame:
@@ -176,27 +105,33 @@ def contained_buckets(members: DataFrame) -> DataFrame:
 
     Only sets that hold a set's rarest value can cover it.
     """
-    sets = DistinctSets(_non_blank(members))
+    sets = DistinctSets(non_blank(members))
     shared = sets.shared_values
+    # The value is picked by its hash, because a minimum of numbers needs no sort to aggregate.
+    rarity = "shiftleft(least(holders, 32767), 48) + shiftrightunsigned(xxhash64(bucket_value), 16)"
     rarest = (
-        shared.groupBy(*_SET, "size", "copies", "signature")
-        .agg(F.count("*").alias("shared"), F.expr("min(struct(holders, bucket_value)) AS rarest"))
+        shared.groupBy(*SET, "size", "copies", "signature")
+        .agg(F.count("*").alias("shared"), F.expr(f"min({rarity}) AS rarity"))
         .where("shared = size")
     )
-    small = _as_side(rarest, "small", "signature AS small_signature", "rarest.bucket_value")
-    large = _as_side(shared, "large", "signature AS large_signature", "bucket_value")
+    small = as_side(rarest, "small", "signature AS small_signature", "rarity")
+    large = as_side(shared, "large", "signature AS large_signature", f"{rarity} AS rarity")
     candidates = (
-        attach(small, large, _VALUE, "inner")
+        attach(small, large, ["env", "rarity"], "inner")
         .where("small_size < large_size AND small_signature & ~large_signature = 0")
-        .select(*_PAIR)
+        .select(*PAIR)
+        .distinct()
     )
     covered = (
-        _with_shared_count(candidates, shared)
+        with_shared_count(candidates, shared)
         .where("shared_count = small_size")
         .groupBy("env", F.col("small_id").alias("set_id"))
-        .agg(F.sum("large_copies").alias("superset_count"), F.expr("min(struct(large_size, large_id)) AS parent"))
+        .agg(
+            F.expr("sum(large_copies) AS superset_count"),
+            F.expr("min(struct(large_size, large_id)) AS parent"),
+        )
     )
-    return attach(sets.buckets, covered, _SET, "inner").selectExpr(
+    return attach(sets.buckets, covered, SET, "inner").selectExpr(
         *BUCKET,
         "size AS value_count",
         "superset_count",
@@ -205,110 +140,15 @@ def contained_buckets(members: DataFrame) -> DataFrame:
     )
 
 
-def bucket_families(members: DataFrame, threshold: Fraction = HALF, crowd: int = 200) -> DataFrame:
-    """Group buckets that are connected by any chain of pairs whose similarity reaches `threshold`.
-
-    Families need only enough links to connect them. Where over `crowd` sets meet on one value,
-    each is first compared with just one of them, and sets found to be related in that way are
-    never compared with each other. A large group of near-copies thus costs linear work.
-    """
-    sets = DistinctSets(_non_blank(members))
-    links = _family_links(sets, threshold, crowd)
-    kin = checkpoint(_with_component(sets.sets, links).select(*_SET, "copies", "component"))
-    family = ["env", "component"]
-    values = attach(sets.values.drop("copies"), kin, _SET, "inner").select(*family, "bucket_value")
-    families = (
-        stack(kin, values.distinct())
-        .groupBy(*family)
-        .agg(
-            F.min("set_id").alias("family_id"),
-            F.sum("copies").alias("family_size"),
-            F.count("bucket_value").alias("family_value_count"),
-        )
-    )
-    placed = attach(sets.buckets.drop("copies"), kin, _SET, "inner")
-    return attach(placed, families, family, "inner").select(
-        *BUCKET, "family_id", "family_size", "family_value_count"
-    )
-
-
-def _non_blank(members: DataFrame) -> DataFrame:
-    """Blank lines leave the empty string in many buckets, which says nothing about kinship."""
-    return members.where("bucket_value != ''")
-
-
-def _family_links(sets: DistinctSets, threshold: Fraction, crowd: int) -> DataFrame:
-    """Similar pairs of sets that connect everything that all similar pairs would connect."""
-
-    def links_among(meetings: DataFrame) -> DataFrame:
-        return _verified(_plausible(meetings, threshold), sets.shared_values, threshold)
-
-    prefixes = checkpoint(sets.prefixes(threshold))
-    small, large = _prefix_sides(prefixes, threshold)
-    hubs, hub_count = counted_checkpoint(
-        small.groupBy(*_VALUE)
-        .agg(F.count("*").alias("sets"), F.expr("min(struct(small_size, small_id, small_rest)) AS hub"))
-        .where(f"sets > {crowd}")
-        .select(*_VALUE, "hub.*")
-    )
-    if not hub_count:
-        return links_among(attach(large, small, _VALUE, "inner"))
-    spokes = checkpoint(links_among(attach(large, hubs, _VALUE, "inner")))
-    small, large = _prefix_sides(checkpoint(_with_component(prefixes, spokes)), threshold, "component")
-    other_components = attach(large, small.select(*_VALUE, "small_component").distinct(), _VALUE, "inner")
-    strangers = other_components.where("small_component != large_component")
-    return stack(spokes, links_among(attach(strangers, small, [*_VALUE, "small_component"], "inner")))
-
-
-def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the `component` that `links` put each row's set in. A set without links is its own."""
-    components = connected_components(links.selectExpr("env", "small_id AS a", "large_id AS b"), "env")
-    labelled = attach(rows, components.withColumnRenamed("node", "set_id"), _SET)
-    return labelled.withColumn("component", F.coalesce("component", "set_id"))
-
-
-def _prefix_sides(prefixes: DataFrame, threshold: Fraction, *carried: str) -> tuple[DataFrame, DataFrame]:
-    """The prefixes in the roles of a pair's smaller set, which needs a shorter one, and its larger."""
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        renamed = [f"{column} AS {name}_{column}" for column in ("rest", *carried)]
-        return _as_side(rows, name, "bucket_value", *renamed)
-
-    shorter = prefixes.where(_at_least("rest", 2 * threshold / (1 + threshold), "size"))
-    return side(shorter, "small"), side(prefixes, "large")
-
-
-def _plausible(meetings: DataFrame, threshold: Fraction) -> DataFrame:
-    """The distinct pairs that met on a value with enough values after it to reach the threshold."""
-    enough_left = _at_least(
-        "least(small_rest, large_rest)", threshold / (1 + threshold), "small_size + large_size"
-    )
-    return meetings.where(f"{_SMALL_COMES_FIRST} AND {enough_left}").select(*_PAIR).distinct()
-
-
-def _verified(candidates: DataFrame, values: DataFrame, threshold: Fraction) -> DataFrame:
+def _verified(meetings: DataFrame, values: DataFrame, threshold: Fraction) -> DataFrame:
+    candidates = meetings.where(SMALL_COMES_FIRST).select(*PAIR).distinct()
     return (
-        _with_shared_count(candidates, values)
+        with_shared_count(candidates, values)
         .withColumn("union_count", F.expr("small_size + large_size - shared_count"))
         .where(_at_least("shared_count", threshold, "union_count"))
     )
 
 
-def _with_shared_count(candidates: DataFrame, values: DataFrame) -> DataFrame:
-    """Count each pair's common values row by row, so that no set has to fit into one task."""
-    small, large = (
-        values.selectExpr("env", f"set_id AS {side}_id", "bucket_value") for side in _SIDES
-    )
-    offered = attach(candidates, small, ["env", "small_id"], "inner")
-    common = attach(offered, large, ["env", "large_id", "bucket_value"], "left_semi")
-    return common.groupBy(*candidates.columns).agg(F.count("*").alias("shared_count"))
-
-
-def _as_side(rows: DataFrame, side: str, *others: str) -> DataFrame:
-    facts = f"set_id AS {side}_id", f"size AS {side}_size", f"copies AS {side}_copies"
-    return rows.selectExpr("env", *facts, *others)
-
-
 def _at_least(part: str, share: Fraction, whole: str) -> str:
     """The SQL for `part >= share * whole`, in integers so that borderline pairs are exact."""
     return f"({part}) * {share.denominator} >= ({whole}) * {share.numerator}"

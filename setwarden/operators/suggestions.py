@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from setwarden.model import ADD, PROD
 from setwarden.plans import scans
-from setwarden.plans.checkpoints import checkpoint, counted_checkpoint
+from setwarden.plans.checkpoints import checkpoint, measured_checkpoint
 from setwarden.plans.joins import attach, stack
 
 ANCHORS_PER_BUCKET = 8
@@ -32,9 +32,12 @@ class Holdings:
         held = members.where(f"env = '{PROD}' AND bucket_value != ''")
         counted = held.groupBy("bucket_value").agg(F.expr("-count(*) AS rarity"))
         ranked = scans.scan(counted, [], ["rarity", "bucket_value"], {"ahead": scans.total(F.lit(1))})
-        self.popularity, self.value_count = counted_checkpoint(
-            ranked.selectExpr("ahead + 1 AS rank", "bucket_value", "-rarity AS holders")
+        self.popularity, counts = measured_checkpoint(
+            ranked.selectExpr("ahead + 1 AS rank", "bucket_value", "-rarity AS holders"),
+            values=F.count("*"),
+            shared=F.expr("count_if(holders > 1)"),
         )
+        self.value_count, self.shared_count = counts["values"], counts["shared"]
         with_ranks = attach(held, self.popularity, ["bucket_value"], "inner")
         self.ranks = checkpoint(
             scans.scan(
@@ -49,12 +52,17 @@ class Holdings:
 
 
 def learn_companions(holdings: Holdings) -> DataFrame:
-    """The model: per `anchor`, the `rank` and `weight` of its likeliest companions."""
+    """The model: per `anchor`, the `rank` and `weight` of its likeliest companions.
+
+    Values that meet in just one bucket are no evidence of anything.
+    """
+    shared = holdings.ranks.where(f"rank <= {holdings.shared_count}")
     together = (
-        attach(holdings.ranks, holdings.anchors, ["bucket_id"], "inner")
+        attach(shared, holdings.anchors, ["bucket_id"], "inner")
         .where("rank != anchor")
         .groupBy("anchor", "rank")
         .agg(F.count("*").alias("together"))
+        .where("together > 1")
     )
     likeliest = _best(together, "anchor", F.col("together"), COMPANIONS_PER_ANCHOR)
     return likeliest.join(holdings.anchors.groupBy("anchor").count(), "anchor").selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_KEYS_SETTING = "spark.setwarden.maxBroadcastKeys"
-DEFAULT_BROADCAST_KEYS = 2_000_000
+DEFAULT_BROADCAST_KEYS = 8_000_000
 
 _HASH = "_join_hash"
 
@@ -29,18 +29,30 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int) -> DataFrame:
-    """Drop rows whose key isn't in `wanted` right at the scan, if that can be done cheaply.
+    """Drop most rows whose key isn't in `wanted` right at the scan, if that can be done cheaply.
 
-    `wanted_count` is an upper bound on the wanted keys. Up to the limit, their 8-byte hashes are
-    broadcast; beyond it all rows are kept. This is only an optimisation, so the caller's result
-    must not depend on unwanted rows being gone.
+    `wanted_count` is an upper bound on the wanted keys. Up to the limit, a Bloom filter with one
+    byte per key is broadcast, which lets about 3% of the other rows through. Beyond it, all rows
+    are kept. The caller's result must therefore not depend on unwanted rows being gone.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
     if wanted_count > limit:
         return rows
     key_hash = F.xxhash64(*keys)
-    hashes = F.broadcast(wanted.select(key_hash.alias(_HASH)))
-    return rows.join(hashes, key_hash == F.col(_HASH), "left_semi")
+    word = f"pmod({_HASH}, {wanted_count // 8 + 1}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(({_HASH} >> {at}) & 63))" for at in (40, 46, 52, 58))
+    words = (
+        wanted.select(key_hash.alias(_HASH))
+        .groupBy(F.expr(word))
+        .agg(F.expr(f"bit_or({bits}) AS _bits"))
+    )
+    return (
+        rows.withColumn(_HASH, key_hash)
+        .selectExpr("*", word)
+        .join(F.broadcast(words), "_word")
+        .where(f"({bits}) & ~_bits = 0")
+        .drop(_HASH, "_word", "_bits")
+    )
 
 
 def stack(*parts: DataFrame) -> DataFrame:

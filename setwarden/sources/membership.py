@@ -1,7 +1,7 @@
 """The membership as a store keeps it: a snapshot by env, and the marks of changes made since.
 
-Batch jobs write a new snapshot. A stream can't afford that for every batch, so it only appends
-the batch's marks, and `read_members` applies whatever marks are pending.
+One-off jobs write a new snapshot. Streams and daily runs can't afford that for every step, so
+they only append the step's marks, and `read_members` applies whatever marks are pending.
 """
 
 from __future__ import annotations
@@ -12,30 +12,47 @@ from pyspark.sql import DataFrame
 
 from setwarden.operators.compaction import overlay_marks
 from setwarden.plans.joins import stack
-from setwarden.sources.store import Changes, Version, replace
+from setwarden.sources.store import Changes, Store, Version, append, replace
 
 SNAPSHOT = "members"
 PENDING = "pending_marks"
+# A writer may keep the buckets' sizes too. Any change that doesn't renew them drops them.
+SIZES = "bucket_sizes"
 
-
-def snapshot(members: DataFrame) -> Changes:
-    """The changes that make `members` a store's whole membership."""
-    return {SNAPSHOT: replace(members, partition_by="env"), PENDING: None}
+STEPS_PER_COMPACTION = 20
 
 
 def read_members(
-    version: Version,
-    more_marks: DataFrame | None = None,
-    prefilter: Callable[[DataFrame], DataFrame] | None = None,
+    version: Version, prefilter: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> DataFrame:
-    """The membership of a version, after `more_marks` if there are any.
+    """The membership of a version.
 
     A reader that needs few values can `prefilter` the snapshot, so that the rest is never joined.
     """
-    members = version.read(SNAPSHOT)
-    if prefilter is not None:
-        members = prefilter(members)
-    marks = [version.read(PENDING)] if version.folders(PENDING) else []
-    if more_marks is not None:
-        marks.append(more_marks)
-    return overlay_marks(members, stack(*marks)) if marks else members
+    members = prefilter(version.read(SNAPSHOT))
+    return overlay_marks(members, version.read(PENDING)) if version.folders(PENDING) else members
+
+
+def snapshot(members: DataFrame) -> Changes:
+    """The changes that make `members` a store's whole membership."""
+    return {SNAPSHOT: replace(members, partition_by="env"), PENDING: None, SIZES: None}
+
+
+def seeded(store: Store, members: DataFrame) -> Version:
+    """The store's newest version, which holds `members` if the store had no membership yet."""
+    version = store.latest()
+    return version if SNAPSHOT in version.tables else version.commit(snapshot(members.distinct()))
+
+
+def amended(
+    version: Version, marks: DataFrame, compact_after: int = STEPS_PER_COMPACTION
+) -> Changes:
+    """The changes that apply `marks`, whose seqs must be above those of all pending marks.
+
+    Every `compact_after` steps, the pending marks are folded into a new snapshot.
+    """
+    pending_steps = len(version.folders(PENDING))
+    if pending_steps + 1 < compact_after:
+        return {PENDING: append(marks), SIZES: None}
+    all_marks = stack(version.read(PENDING), marks) if pending_steps else marks
+    return snapshot(overlay_marks(version.read(SNAPSHOT), all_marks))

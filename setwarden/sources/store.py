@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from setwarden.plans.checkpoints import fresh_folder
+from setwarden.sources.tables import escape_glob
 
 _DAY = "utc_day"
 
@@ -85,7 +86,7 @@ class Version:
         folders = [each for each in table["folders"] if days is None or _day_of(each) in days]
         if not folders:
             return spark.createDataFrame([], schema).limit(0)
-        paths = [f"{self.store.root}/{folder}" for folder in folders]
+        paths = [escape_glob(f"{self.store.root}/{folder}") for folder in folders]
         rows = spark.read.load(paths, format=table["format"], schema=schema)
         if table["partition_by"]:
             # Spark reads a partition column last, and reads the empty string back as null.
@@ -148,7 +149,7 @@ class Store:
 
     def latest(self) -> Version:
         """The newest published version."""
-        published = self._files.globStatus(self._path("versions/*.json"))
+        published = self._glob("versions/*.json")
         if not published:
             return Version(self)
         newest = published[len(published) - 1].getPath().getName()
@@ -185,7 +186,10 @@ class Store:
 
     def list_names(self, pattern: str) -> list[str]:
         """The names of the files and folders under the root that match a glob pattern."""
-        return [each.getPath().getName() for each in self._files.globStatus(self._path(pattern))]
+        return [each.getPath().getName() for each in self._glob(pattern)]
+
+    def _glob(self, pattern: str) -> Any:
+        return self._files.globStatus(self._hadoop_path(f"{escape_glob(self.root)}/{pattern}"))
 
     def _version_path(self, number: int) -> Any:
         return self._path(f"versions/{number:08d}.json")

@@ -34,6 +34,11 @@ BATCH_BYTES_SETTING = "spark.setwarden.maxBatchBytes"
 DEFAULT_BATCH_BYTES = 256 * 1024**3
 
 
+def escape_glob(path: str) -> str:
+    """Keep Spark's readers from taking brackets and the like in a path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def table_path(source: str, name: str) -> str:
     """Where a source folder keeps a table: in one Parquet file, or in a folder of them."""
     return f"{source.rstrip('/')}/{name}.parquet"
@@ -46,7 +51,7 @@ def read_files(spark: SparkSession, path: str, name: str, file_format: str = "pa
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read a table of the source folder."""
-    return read_files(spark, table_path(source, name), name)
+    return read_files(spark, table_path(escape_glob(source), name), name)
 
 
 def stream_table(
@@ -62,5 +67,4 @@ def stream_table(
         batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A stream's path must be a folder or a pattern; as a pattern, it can match a single file too.
-    literal_source = re.sub(r"([\\*?\[\]{}])", r"\\\1", source)
-    return reader.parquet(table_path(literal_source, "{" + name + "}"))
+    return reader.parquet(table_path(escape_glob(source), "{" + name + "}"))

@@ -11,22 +11,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from setwarden.model import BUCKET, MEMBER
+from setwarden.model import BUCKET
 from setwarden.operators import intake
 from setwarden.operators.compaction import merge_marks, net_operations, operation_marks, value_marks
 from setwarden.operators.replay import RequestLog, request_outcomes
 from setwarden.operators.sets import bucket_sizes
 from setwarden.plans.checkpoints import checkpoint
-from setwarden.plans.joins import narrow, stack
-from setwarden.sources.membership import PENDING, SNAPSHOT, read_members, snapshot
+from setwarden.plans.joins import stack
+from setwarden.sources.membership import (
+    PENDING,
+    SIZES,
+    SNAPSHOT,
+    STEPS_PER_COMPACTION,
+    amended,
+    read_members,
+    seeded,
+)
 from setwarden.sources.store import Changes, Store, Version, append
 from setwarden.streaming.batches import DailyTable, commit_batches
 
 OUTCOMES = "outcomes"
 QUARANTINE = DailyTable("quarantine", "ts")
-SIZES = "bucket_sizes"
-
-BATCHES_PER_COMPACTION = 20
 
 
 def apply_request_stream(
@@ -35,7 +40,7 @@ def apply_request_stream(
     store: Store,
     *,
     every: str | None = None,
-    compact_after: int = BATCHES_PER_COMPACTION,
+    compact_after: int = STEPS_PER_COMPACTION,
 ) -> StreamingQuery:
     """Apply and answer requests: batch after batch, and by `seq` within a batch.
 
@@ -43,34 +48,40 @@ def apply_request_stream(
     answering a batch never counts or shuffles a large bucket. Every `compact_after` batches the
     pending marks are folded into a new snapshot.
     """
-    _seed(store, members)
+    seeded(store, members)
     return commit_batches(requests, store, partial(_apply_batch, compact_after), every=every)
 
 
 def _apply_batch(compact_after: int, batch: DataFrame, version: Version) -> Changes:
     log = RequestLog(intake.check_requests(batch))
-    listed = read_members(version, prefilter=lambda rows: narrow(rows, log.listings, MEMBER, log.listed_count))
-    has_sizes = SIZES in version.tables
-    if has_sizes:
-        known_sizes = version.read(SIZES)
-    else:
-        known_sizes = checkpoint(bucket_sizes(read_members(version)).withColumn("as_of", F.lit(0)))
-    sizes = _newest_sizes(narrow(known_sizes, log.accepted, BUCKET, log.accepted_count))
+    listed = read_members(version, log.maybe_listed)
+    old_sizes = _stored_sizes(version)
+    sizes = _newest(log.maybe_edited(old_sizes))
     outcomes = checkpoint(request_outcomes(listed, log, sizes))
     new_sizes = (
         outcomes.where("status = 1")
         .groupBy(*BUCKET)
-        .agg(F.max_by("size_after", "seq").alias("value_count"), F.lit(version.number).alias("as_of"))
+        .agg(F.max_by("size_after", "seq").alias("value_count"))
+        .withColumn("as_of", F.lit(version.number))
     )
     marks = operation_marks(net_operations(log.accepted), version.number)
-    records = {OUTCOMES: append(outcomes), **QUARANTINE.append(log.rejected)}
-    all_sizes = _newest_sizes(stack(known_sizes, new_sizes))
-    if len(version.folders(PENDING)) + 1 >= compact_after:
-        return {**records, **snapshot(read_members(version, marks)), SIZES: all_sizes}
-    return {**records, PENDING: append(marks), SIZES: append(new_sizes) if has_sizes else all_sizes}
+    membership = amended(version, marks, compact_after)
+    rewrites_sizes = SNAPSHOT in membership or SIZES not in version.tables
+    return {
+        **membership,
+        **QUARANTINE.append(log.rejected),
+        OUTCOMES: append(outcomes),
+        SIZES: _newest(stack(old_sizes, new_sizes)) if rewrites_sizes else append(new_sizes),
+    }
+
+
+def _stored_sizes(version: Version) -> DataFrame:
+    if SIZES in version.tables:
+        return version.read(SIZES)
+    return checkpoint(bucket_sizes(read_members(version)).withColumn("as_of", F.lit(0)))
 
 
-def _newest_sizes(sizes: DataFrame) -> DataFrame:
+def _newest(sizes: DataFrame) -> DataFrame:
     return sizes.groupBy(*BUCKET).agg(
         F.max_by("value_count", "as_of").alias("value_count"), F.max("as_of").alias("as_of")
     )
@@ -82,14 +93,14 @@ def apply_call_stream(
     store: Store,
     *,
     every: str | None = None,
-    compact_after: int = BATCHES_PER_COMPACTION,
+    compact_after: int = STEPS_PER_COMPACTION,
 ) -> StreamingQuery:
     """Apply logged calls in the order of their ids, however late or often they arrive.
 
     Marks carry the call ids and merge in any order, so a late call finds its place. For that they
     are never folded into the snapshot, only merged with each other every `compact_after` batches.
     """
-    _seed(store, members)
+    seeded(store, members)
     return commit_batches(calls, store, partial(_merge_batch, compact_after), every=every)
 
 
@@ -100,9 +111,3 @@ def _merge_batch(compact_after: int, batch: DataFrame, version: Version) -> Chan
     is_due = len(version.folders(PENDING)) >= compact_after
     pending = merge_marks(stack(version.read(PENDING), marks)) if is_due else append(marks)
     return {PENDING: pending, **QUARANTINE.append(newly_rejected)}
-
-
-def _seed(store: Store, members: DataFrame) -> None:
-    """Give a new store its first snapshot. Later batches trust it to hold no member twice."""
-    if SNAPSHOT not in store.latest().tables:
-        store.commit(snapshot(members.distinct()))

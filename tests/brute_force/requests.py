@@ -209,7 +209,7 @@ def render_responses(tables):
     return rows
 
 
-def sizes_around(tables, ordered):
+def _sizes_around(tables, ordered):
     """The size of each request's bucket before and after it, or two Nones."""
     sizes = defaultdict(lambda: (None, None))
     for r, before, after in service.replay(service.buckets(tables["members"]), ordered):
@@ -217,9 +217,15 @@ def sizes_around(tables, ordered):
     return sizes
 
 
+def stream_request_outcomes(tables):
+    ordered = requests(tables)
+    sizes = _sizes_around(tables, ordered)
+    return [(r.seq, int(not r.error_id), r.error_id, *sizes[r.seq]) for r in ordered]
+
+
 def serve_call_log(tables):
     calls = service.calls(tables)
-    sizes = sizes_around(tables, [r for _, r in calls if r])
+    sizes = _sizes_around(tables, [r for _, r in calls if r])
     return [
         (r.seq, 400 if r.error_id else 200, r.env, r.action, r.bucket_id, r.error_id, *sizes[r.seq])
         if r

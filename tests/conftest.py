@@ -21,8 +21,12 @@ class Source:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    shared = str(tmp_path_factory.mktemp("shared"))
-    session = local_session(4, memory="4g", settings={"spark.checkpoint.dir": shared})
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Many short queries gain nothing from the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = local_session(4, memory="4g", settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

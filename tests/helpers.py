@@ -4,14 +4,17 @@ from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from setwarden.plans.joins import BROADCAST_KEYS_SETTING
 from setwarden.plans.scans import SLICE_ROWS_SETTING
 from setwarden.sources.tables import SCHEMAS, table_path
+from tests.awkward import NOON
 
 # Small inputs take the paths that huge ones would: hot keys are sliced and nothing is broadcast
 # for being small. The time zone is one that no UTC day or hour lines up with.
@@ -55,7 +58,9 @@ def add_file(source, name, rows):
     """Add one more file to a table of a source folder."""
     folder = Path(table_path(str(source), name))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_arrow(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    # Spark ignores names that start with a dot, so a running stream never sees half a file.
+    pq.write_table(as_arrow(name, rows), folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def write_source(folder, tables):
@@ -69,13 +74,47 @@ def read_source(source):
 
 
 def rows_of(result):
-    """A DataFrame's rows as tuples, with times that know they are in UTC."""
-    return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+    """The rows of a DataFrame, Arrow table or list as tuples, with times that know their zone."""
+    if isinstance(result, DataFrame):
+        result = result.toArrow()
+    if isinstance(result, pa.Table):
+        result = zip(*(column.to_pylist() for column in result.columns))
+    return list(result)
+
+
+def run_sql(source, statement):
+    """Run DuckDB SQL over the tables of a source folder."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for name in SCHEMAS:
+            connection.register(name, pq.read_table(table_path(source, name)))
+        return connection.sql(statement).to_arrow_table()
+
+
+def final_plan(result):
+    """The physical plan of a DataFrame as it really ran."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def request(seq, action, payload, bucket_id="1", ts=NOON, **params):
+    """A row of the requests table."""
+    params = params if bucket_id is None else {"bucket_id": bucket_id, **params}
+    return {"seq": seq, "ts": ts, "action": action, "params": params, "payload": payload}
+
+
+def member_rows(contents, env="prod"):
+    """Rows of the members table, from the values of each bucket id."""
+    return [
+        {"env": env, "bucket_id": bucket_id, "bucket_value": str(value)}
+        for bucket_id, values in contents.items()
+        for value in values
+    ]
 
 
 def assert_rows(result, expected):
     """Compare in any order, and floats to nine significant digits."""
-    found, wanted = Counter(map(_frozen, rows_of(result))), Counter(map(_frozen, expected))
+    found, wanted = (Counter(map(_frozen, rows_of(rows))) for rows in (result, expected))
     surplus, missing = list((found - wanted).elements()), list((wanted - found).elements())
     if surplus or missing:
         raise AssertionError(
