@@ -1,7 +1,9 @@
-"""The inputs that most jobs start from."""
+"""The inputs that jobs start from."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from setwarden.operators import intake
@@ -9,17 +11,24 @@ from setwarden.operators.replay import RequestLog
 from setwarden.sources.tables import read_table
 
 
-def members(spark: SparkSession, source: str) -> DataFrame:
-    return read_table(spark, source, "members")
+@dataclass(frozen=True)
+class Inputs:
+    """The tables of a source folder, and its requests at each stage of preparation."""
 
+    spark: SparkSession
+    source: str
 
-def checked_requests(spark: SparkSession, source: str) -> DataFrame:
-    return intake.check_requests(read_table(spark, source, "requests"))
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.source, name)
 
+    def members(self) -> DataFrame:
+        return self.table("members")
 
-def accepted_requests(spark: SparkSession, source: str) -> DataFrame:
-    return intake.accepted(checked_requests(spark, source))
+    def checked_requests(self) -> DataFrame:
+        return intake.check_requests(self.table("requests"))
 
+    def accepted_requests(self) -> DataFrame:
+        return intake.accepted(self.checked_requests())
 
-def request_log(spark: SparkSession, source: str) -> RequestLog:
-    return RequestLog(checked_requests(spark, source))
+    def request_log(self) -> RequestLog:
+        return RequestLog(self.checked_requests())

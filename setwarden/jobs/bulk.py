@@ -4,38 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from setwarden.jobs import _inputs as inputs
+from setwarden.jobs._inputs import Inputs
 from setwarden.model import ADD, DELETE, MEMBER, REPLACE
 from setwarden.operators import compaction, sets, uploads
 from setwarden.sources.membership import read_members, snapshot
 from setwarden.sources.store import Store
-from setwarden.sources.tables import read_table
 
 
 def scan_members(spark: SparkSession, source: str) -> DataFrame:
     """Read the stored values of the picked buckets."""
-    return sets.select_buckets(inputs.members(spark, source), read_table(spark, source, "bucket_picks"))
+    inputs = Inputs(spark, source)
+    return sets.select_buckets(inputs.members(), inputs.table("bucket_picks"))
 
 
 def bucket_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the values of each picked bucket, giving 0 for one that has none."""
-    return sets.count_buckets(inputs.members(spark, source), read_table(spark, source, "bucket_picks"))
+    inputs = Inputs(spark, source)
+    return sets.count_buckets(inputs.members(), inputs.table("bucket_picks"))
 
 
 def bucket_add(spark: SparkSession, source: str) -> DataFrame:
     """The membership after inserting all staged adds."""
-    return sets.add_values(inputs.members(spark, source), _staged(spark, source, ADD))
+    return sets.add_values(Inputs(spark, source).members(), _staged(spark, source, ADD))
 
 
 def bucket_delete(spark: SparkSession, source: str) -> DataFrame:
     """The membership after removing all staged deletes."""
-    return sets.delete_values(inputs.members(spark, source), _staged(spark, source, DELETE))
+    return sets.delete_values(Inputs(spark, source).members(), _staged(spark, source, DELETE))
 
 
 def bucket_replace(spark: SparkSession, source: str) -> DataFrame:
-    """The membership after giving each bucket the replacement list that was last uploaded for it."""
+    """The membership after giving each bucket the replacement that was last uploaded for it."""
     latest = uploads.latest_uploads(_staged(spark, source, REPLACE))
-    return sets.replace_values(inputs.members(spark, source), latest)
+    return sets.replace_values(Inputs(spark, source).members(), latest)
 
 
 def add_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -44,18 +45,18 @@ def add_report(spark: SparkSession, source: str, output: str | None = None) -> D
     Writes every submitted value as `echo`, in rows because one bucket's list can be huge.
     """
     echo = Store(spark, output).save("echo", _staged(spark, source, ADD).select(*MEMBER).distinct())
-    return sets.add_report(inputs.members(spark, source), echo)
+    return sets.add_report(Inputs(spark, source).members(), echo)
 
 
 def delete_report(spark: SparkSession, source: str) -> DataFrame:
     """Per bucket, its size before the staged deletes, the rows they delete, and its size after."""
-    return sets.delete_report(inputs.members(spark, source), _staged(spark, source, DELETE))
+    return sets.delete_report(Inputs(spark, source).members(), _staged(spark, source, DELETE))
 
 
 def replace_report(spark: SparkSession, source: str) -> DataFrame:
     """Per bucket, its size before its latest staged replacement, and the size of that list."""
     latest = uploads.latest_uploads(_staged(spark, source, REPLACE))
-    return sets.replace_report(inputs.members(spark, source), latest, "upload_id")
+    return sets.replace_report(Inputs(spark, source).members(), latest, "upload_id")
 
 
 def merge_staged_uploads(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -64,16 +65,19 @@ def merge_staged_uploads(spark: SparkSession, source: str, output: str | None =
     Within one upload, replace comes first, then add, then delete. Writes `members`, and the
     unusable rows as `quarantine`.
     """
-    members, staged = inputs.members(spark, source), read_table(spark, source, "staged_values")
+    inputs = Inputs(spark, source)
+    members, staged = inputs.members(), inputs.table("staged_values")
     changes = uploads.usable_uploads(staged).withColumnRenamed("upload_id", "seq")
     merged = compaction.apply_listings(members, changes)
-    Store(spark, output).commit({**snapshot(merged), "quarantine": uploads.unusable_uploads(staged)})
+    unusable = uploads.unusable_uploads(staged)
+    Store(spark, output).commit({**snapshot(merged), "quarantine": unusable})
     return compaction.net_difference(members, changes)
 
 
 def promote_dev_buckets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Release the picked dev buckets by copying them over their prod twins. Writes `members`."""
-    promoted = sets.promote_buckets(inputs.members(spark, source), read_table(spark, source, "bucket_picks"))
+    inputs = Inputs(spark, source)
+    promoted = sets.promote_buckets(inputs.members(), inputs.table("bucket_picks"))
     return read_members(Store(spark, output).commit(snapshot(promoted)))
 
 
@@ -82,11 +86,11 @@ def restore_from_copy(spark: SparkSession, source: str, output: str | None = Non
 
     Writes `members`, and the unusable rows as `quarantine`.
     """
-    copy = read_table(spark, source, "member_copy")
+    copy = Inputs(spark, source).table("member_copy")
     restored = uploads.usable_members(copy).distinct()
     changes = {**snapshot(restored), "quarantine": uploads.unusable_members(copy)}
     return read_members(Store(spark, output).commit(changes))
 
 
 def _staged(spark: SparkSession, source: str, action: str) -> DataFrame:
-    return uploads.usable_uploads(read_table(spark, source, "staged_values"), action)
+    return uploads.usable_uploads(Inputs(spark, source).table("staged_values"), action)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from setwarden.functions.times import utc_day
-from setwarden.jobs import _inputs as inputs
+from setwarden.jobs._inputs import Inputs
 from setwarden.operators.compaction import value_marks
 from setwarden.operators.replay import RequestLog, request_outcomes
 from setwarden.sources import membership
@@ -27,9 +27,10 @@ def apply_daily_runs(spark: SparkSession, source: str, output: str | None = None
     requests keep their place in the order. Each run publishes the membership together with its
     ledger entry; after a stop, the job resumes behind the last entry.
     """
-    version = membership.seeded(Store(spark, output), inputs.members(spark, source))
+    inputs = Inputs(spark, source)
+    version = membership.seeded(Store(spark, output), inputs.members())
     members, ledger = membership.read_members(version), version.note.get("ledger", [])
-    waiting = inputs.checked_requests(spark, source)
+    waiting = inputs.checked_requests()
     log = RequestLog(waiting.where(F.col("seq") > ledger[-1]["last_seq"]) if ledger else waiting)
     member_count = ledger[-1]["member_count"] if ledger else members.count()
     for run in _waiting_runs(members, log, ledger):

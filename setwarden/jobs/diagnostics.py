@@ -4,36 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from setwarden.jobs import _inputs as inputs
+from setwarden.jobs._inputs import Inputs
 from setwarden.operators import anomalies, diagnostics
-from setwarden.sources.tables import read_table
 
 
 def failed_line_diagnosis(spark: SparkSession, source: str) -> DataFrame:
     """Point to the payload lines that made a request fail."""
-    return diagnostics.failed_lines(inputs.checked_requests(spark, source))
+    return diagnostics.failed_lines(Inputs(spark, source).checked_requests())
 
 
 def repeated_requests(spark: SparkSession, source: str) -> DataFrame:
     """Find retries: requests that say the same as the one just before them on their bucket."""
-    return diagnostics.repeated_requests(inputs.accepted_requests(spark, source))
+    return diagnostics.repeated_requests(Inputs(spark, source).accepted_requests())
 
 
 def racing_requests(spark: SparkSession, source: str) -> DataFrame:
     """Find adds and deletes of one value so close in time that their order may be an accident."""
-    return diagnostics.racing_requests(inputs.request_log(spark, source))
+    return diagnostics.racing_requests(Inputs(spark, source).request_log())
 
 
 def near_miss_deletes(spark: SparkSession, source: str) -> DataFrame:
     """Find deletes that missed their target because it is stored with other case or padding."""
-    return diagnostics.near_miss_deletes(inputs.members(spark, source), inputs.request_log(spark, source))
+    inputs = Inputs(spark, source)
+    return diagnostics.near_miss_deletes(inputs.members(), inputs.request_log())
 
 
 def misrouted_dev_repair(spark: SparkSession, source: str) -> DataFrame:
     """List the changes that undo requests which were meant for dev but reached prod."""
-    return diagnostics.misrouted_repairs(inputs.members(spark, source), read_table(spark, source, "requests"))
+    inputs = Inputs(spark, source)
+    return diagnostics.misrouted_repairs(inputs.members(), inputs.table("requests"))
 
 
 def unusual_changes(spark: SparkSession, source: str, min_score: float = 3.0) -> DataFrame:
     """Rank the requests that depart from their bucket's habits, such as mass deletes."""
-    return anomalies.unusual_changes(inputs.members(spark, source), inputs.request_log(spark, source), min_score)
+    inputs = Inputs(spark, source)
+    return anomalies.unusual_changes(inputs.members(), inputs.request_log(), min_score)

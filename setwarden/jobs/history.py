@@ -4,33 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from setwarden.jobs import _inputs as inputs
+from setwarden.jobs._inputs import Inputs
 from setwarden.operators import history
 from setwarden.sources.store import Store
 
 
-def membership_change_feed(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def membership_change_feed(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """List the inserts and deletes that each request really caused. Writes `change_feed`."""
-    feed = history.change_feed(inputs.members(spark, source), inputs.request_log(spark, source))
+    inputs = Inputs(spark, source)
+    feed = history.change_feed(inputs.members(), inputs.request_log())
     return Store(spark, output).save("change_feed", feed)
 
 
 def membership_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """List every period in which a value was in a bucket. Writes `history`."""
-    periods = history.presence_periods(inputs.members(spark, source), inputs.request_log(spark, source))
+    inputs = Inputs(spark, source)
+    periods = history.presence_periods(inputs.members(), inputs.request_log())
     return Store(spark, output).save("history", periods)
 
 
 def daily_bucket_sizes(spark: SparkSession, source: str) -> DataFrame:
     """Give the size of every edited bucket at the end of each day, for growth charts."""
-    return history.daily_sizes(inputs.members(spark, source), inputs.request_log(spark, source))
+    inputs = Inputs(spark, source)
+    return history.daily_sizes(inputs.members(), inputs.request_log())
 
 
 def bucket_churn(spark: SparkSession, source: str) -> DataFrame:
     """Measure how much each bucket really changes, and count idle requests and flapping values."""
-    return history.bucket_churn(inputs.members(spark, source), inputs.request_log(spark, source))
+    inputs = Inputs(spark, source)
+    return history.bucket_churn(inputs.members(), inputs.request_log())
 
 
 def replace_impact(spark: SparkSession, source: str) -> DataFrame:
     """Say what each replace kept, dropped and gained, flagging those that wiped a bucket."""
-    return history.replace_impact(inputs.members(spark, source), inputs.request_log(spark, source))
+    inputs = Inputs(spark, source)
+    return history.replace_impact(inputs.members(), inputs.request_log())

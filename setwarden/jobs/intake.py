@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setwarden.functions.params import raw_params
+from setwarden.jobs._inputs import Inputs
 from setwarden.model import BUCKET, MEMBER
-from setwarden.jobs import _inputs as inputs
 from setwarden.operators import intake, spool
 from setwarden.plans.checkpoints import checkpoint
 from setwarden.sources.store import Store
-from setwarden.sources.tables import read_table
 
 
 def read_requests(spark: SparkSession, source: str) -> DataFrame:
     """Turn logged HTTP calls into typed requests, leaving out calls to other paths."""
-    requests = intake.routed_calls(read_table(spark, source, "call_log"))
+    requests = intake.routed_calls(Inputs(spark, source).table("call_log"))
     return requests.select("seq", "ts", "action", *raw_params(F.col("params")), "payload")
 
 
@@ -25,37 +24,37 @@ def load_request_files(spark: SparkSession, source: str, output: str | None = No
 
     Writes `requests`, and the corrupt and repeated lines as `quarantine`.
     """
-    lines = spool.judge_lines(checkpoint(spool.parse_lines(read_table(spark, source, "request_lines"))))
+    parsed = spool.parse_lines(Inputs(spark, source).table("request_lines"))
+    lines = checkpoint(spool.judge_lines(checkpoint(parsed)))
     is_loaded = F.col("verdict") == spool.LOADED
-    Store(spark, output).commit(
-        {
-            "requests": lines.where(is_loaded).select("seq", "ts", "action", "params", "payload"),
-            "quarantine": lines.where(~is_loaded).select("line_id", "file_name", "raw_line", "verdict"),
-        }
-    )
-    return lines.select("line_id", "verdict", "seq", "ts", "action", *raw_params(F.col("params")), "payload")
+    requests = lines.where(is_loaded).select(*spool.REQUEST_COLUMNS)
+    set_aside = lines.where(~is_loaded).drop(*spool.REQUEST_COLUMNS)
+    Store(spark, output).commit({"requests": requests, "quarantine": set_aside})
+    flat_request = ["seq", "ts", "action", *raw_params(F.col("params")), "payload"]
+    return lines.select("line_id", "verdict", *flat_request)
 
 
 def resolve_actions(spark: SparkSession, source: str) -> DataFrame:
     """Match each request's action name, ignoring case, to add, delete or replace."""
-    resolved = intake.resolve_actions(read_table(spark, source, "requests"))
+    resolved = intake.resolve_actions(Inputs(spark, source).table("requests"))
     return resolved.selectExpr("seq", "raw_action", "action", "action IS NOT NULL AS known")
 
 
 def route_environment(spark: SparkSession, source: str) -> DataFrame:
     """Say which env and bucket each request goes to, beside the parameters that it sent."""
-    routed = intake.route_requests(read_table(spark, source, "requests"))
+    routed = intake.route_requests(Inputs(spark, source).table("requests"))
     return routed.select("seq", *raw_params(F.col("params")), *BUCKET)
 
 
 def validate_requests(spark: SparkSession, source: str) -> DataFrame:
     """Check that each request has a known action, a bucket id and at least one value."""
-    return intake.validate_requests(read_table(spark, source, "requests"))
+    return intake.validate_requests(Inputs(spark, source).table("requests"))
 
 
 def extract_values(spark: SparkSession, source: str) -> DataFrame:
     """Turn the payloads of accepted requests into rows of clean, distinct values."""
-    return intake.listings(inputs.accepted_requests(spark, source)).select("seq", "action", *MEMBER)
+    listed = intake.listings(Inputs(spark, source).accepted_requests())
+    return listed.select("seq", "action", *MEMBER)
 
 
 def classify_errors(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -63,6 +62,6 @@ def classify_errors(spark: SparkSession, source: str, output: str | None = None)
 
     Writes them, with their raw parameters and payload, as `quarantine`.
     """
-    rejected = intake.rejected(inputs.checked_requests(spark, source))
+    rejected = intake.rejected(Inputs(spark, source).checked_requests())
     version = Store(spark, output).commit({"quarantine": rejected})
     return version.read("quarantine").select("seq", "ts", "action", *BUCKET, *intake.ERROR_COLUMNS)

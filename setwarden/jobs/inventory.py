@@ -4,43 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from setwarden.jobs import _inputs as inputs
+from setwarden.jobs._inputs import Inputs
 from setwarden.operators import collation, comparison, profiling
 from setwarden.sources.store import Store
-from setwarden.sources.tables import read_table
 
 
 def bucket_size_profile(spark: SparkSession, source: str) -> DataFrame:
     """Show how buckets, rows and bytes are spread over size classes, to plan storage and caches."""
-    return profiling.size_profile(inputs.members(spark, source))
+    return profiling.size_profile(Inputs(spark, source).members())
 
 
 def value_reach(spark: SparkSession, source: str) -> DataFrame:
     """Count the buckets that hold each value, and rank the values by that."""
-    return profiling.value_reach(inputs.members(spark, source))
+    return profiling.value_reach(Inputs(spark, source).members())
 
 
 def stored_value_audit(spark: SparkSession, source: str) -> DataFrame:
     """List stored values that slipped past cleaning and will probably never match."""
-    return profiling.value_flaws(inputs.members(spark, source))
+    return profiling.value_flaws(Inputs(spark, source).members())
 
 
 def collation_collisions(spark: SparkSession, source: str) -> DataFrame:
     """Find the values that would collide under a key that ignores case and trailing spaces."""
-    return collation.collisions(inputs.members(spark, source))
+    return collation.collisions(Inputs(spark, source).members())
 
 
 def env_drift(spark: SparkSession, source: str) -> DataFrame:
     """Compare each bucket's dev and prod content before a release."""
-    return comparison.env_drift(inputs.members(spark, source))
+    return comparison.env_drift(Inputs(spark, source).members())
 
 
 def copy_diff(spark: SparkSession, source: str) -> DataFrame:
     """Find the rows in which a copy of the membership has drifted from the original."""
-    return comparison.copy_problems(inputs.members(spark, source), read_table(spark, source, "member_copy"))
+    inputs = Inputs(spark, source)
+    return comparison.copy_problems(inputs.members(), inputs.table("member_copy"))
 
 
 def copy_sync_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write the add and delete requests that bring a drifted copy back in line, as `sync_requests`."""
-    requests = comparison.sync_requests(inputs.members(spark, source), read_table(spark, source, "member_copy"))
+    """Write the adds and deletes that bring a drifted copy back in line, as `sync_requests`."""
+    inputs = Inputs(spark, source)
+    requests = comparison.sync_requests(inputs.members(), inputs.table("member_copy"))
     return Store(spark, output).save("sync_requests", requests)

@@ -4,35 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from setwarden.jobs import _inputs as inputs
+from setwarden.jobs._inputs import Inputs
 from setwarden.operators import lookups, sketches
 from setwarden.sources.store import Store
-from setwarden.sources.tables import read_table
 
 
 def lookup_members(spark: SparkSession, source: str) -> DataFrame:
     """Check a batch of values against the stored lists."""
-    return lookups.answer_lookups(read_table(spark, source, "lookups"), inputs.members(spark, source))
+    inputs = Inputs(spark, source)
+    return lookups.answer_lookups(inputs.table("lookups"), inputs.members())
 
 
 def lookup_as_of(spark: SparkSession, source: str) -> DataFrame:
-    """Say whether each value was in its bucket when it was asked for, and which request decided it."""
-    return lookups.answer_as_of(
-        read_table(spark, source, "lookups"), inputs.members(spark, source), inputs.request_log(spark, source)
-    )
+    """Say whether each value was a member when it was asked for, and which request decided it."""
+    inputs = Inputs(spark, source)
+    return lookups.answer_as_of(inputs.table("lookups"), inputs.members(), inputs.request_log())
 
 
 def bucket_usage(spark: SparkSession, source: str) -> DataFrame:
     """Show which buckets and values are ever looked up, so that dead ones can be retired."""
-    return lookups.bucket_usage(read_table(spark, source, "lookups"), inputs.members(spark, source))
+    inputs = Inputs(spark, source)
+    return lookups.bucket_usage(inputs.table("lookups"), inputs.members())
 
 
 def approx_hot_lookups(spark: SparkSession, source: str, share: float = 0.002) -> DataFrame:
     """Find the values that at least `share` of the lookups ask for, as candidates for a cache."""
-    return sketches.hot_values(read_table(spark, source, "lookups"), share)
+    return sketches.hot_values(Inputs(spark, source).table("lookups"), share)
 
 
 def approx_member_filter(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write a compact `member_filter` for readers, and screen the lookups with what was written."""
-    stored = Store(spark, output).save("member_filter", sketches.build_filter(inputs.members(spark, source)))
-    return sketches.screen_lookups(read_table(spark, source, "lookups"), stored)
+    inputs = Inputs(spark, source)
+    stored = Store(spark, output).save("member_filter", sketches.build_filter(inputs.members()))
+    return sketches.screen_lookups(inputs.table("lookups"), stored)

@@ -6,45 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setwarden.functions.answers import NUMBER_COLUMNS, UNREADABLE_KIND
-from setwarden.jobs import _inputs as inputs
+from setwarden.jobs._inputs import Inputs
 from setwarden.operators import answers, counters, intake, sketches, traffic
 from setwarden.plans.checkpoints import checkpoint
 from setwarden.sources.store import Store
-from setwarden.sources.tables import read_table
 
 
 def action_counters(spark: SparkSession, source: str) -> DataFrame:
     """Total the eight counters over all requests."""
-    return counters.count_requests(inputs.checked_requests(spark, source))
+    return counters.count_requests(Inputs(spark, source).checked_requests())
 
 
 def outcome_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Report requests and errors by day, env and action, with subtotals."""
-    return traffic.outcome_rollup(inputs.checked_requests(spark, source))
+    return traffic.outcome_rollup(Inputs(spark, source).checked_requests())
 
 
-def approx_distinct_values(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def approx_distinct_values(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Estimate how many different values callers submit per day and so far.
 
     Writes one mergeable summary per env and day as `value_sketches`.
     """
-    daily = sketches.daily_value_sketches(intake.listings(inputs.accepted_requests(spark, source)))
+    daily = sketches.daily_value_sketches(
+        intake.listings(Inputs(spark, source).accepted_requests())
+    )
     return sketches.distinct_by_day(Store(spark, output).save("value_sketches", daily))
 
 
 def caller_report(spark: SparkSession, source: str) -> DataFrame:
     """Show which calling tools send the traffic, and which send requests that fail."""
-    return traffic.caller_report(intake.check_calls(read_table(spark, source, "call_log")))
+    return traffic.caller_report(intake.check_calls(Inputs(spark, source).table("call_log")))
 
 
 def approx_latency_p90(spark: SparkSession, source: str) -> DataFrame:
     """Give the 90th percentile and the maximum of response time per minute."""
-    return traffic.latency_p90(read_table(spark, source, "call_log"))
+    return traffic.latency_p90(Inputs(spark, source).table("call_log"))
 
 
 def call_cost_model(spark: SparkSession, source: str) -> DataFrame:
     """Fit response time to payload length per action, to predict which lists will time out."""
-    return traffic.cost_model(intake.check_calls(read_table(spark, source, "call_log")))
+    return traffic.cost_model(intake.check_calls(Inputs(spark, source).table("call_log")))
 
 
 def parse_response_log(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -70,8 +73,10 @@ def response_size_gaps(spark: SparkSession, source: str) -> DataFrame:
 
 def reconcile_counters(spark: SparkSession, source: str) -> DataFrame:
     """Find the minutes in which a server's flushed counters disagree with its logged answers."""
-    return counters.reconcile(_parsed_answers(spark, source), read_table(spark, source, "counter_flushes"))
+    return counters.reconcile(
+        _parsed_answers(spark, source), Inputs(spark, source).table("counter_flushes")
+    )
 
 
 def _parsed_answers(spark: SparkSession, source: str) -> DataFrame:
-    return answers.parse_answers(read_table(spark, source, "response_log"))
+    return answers.parse_answers(Inputs(spark, source).table("response_log"))

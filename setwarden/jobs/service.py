@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setwarden.jobs import _inputs as inputs
+from setwarden.jobs._inputs import Inputs
 from setwarden.model import ADD, BUCKET, DELETE, REPLACE, VERBS
 from setwarden.operators import collation, compaction, counters, intake, replay
 from setwarden.operators.answers import HTTP_BAD_REQUEST, HTTP_NOT_FOUND, HTTP_OK, render_answers
@@ -65,36 +65,42 @@ def apply_requests(spark: SparkSession, source: str, output: str | None = None)
 
     Writes `members`, and the rejected requests as `quarantine`.
     """
-    checked = inputs.checked_requests(spark, source)
-    result = compaction.apply_requests(inputs.members(spark, source), intake.accepted(checked))
+    inputs = Inputs(spark, source)
+    checked = inputs.checked_requests()
+    result = compaction.apply_requests(inputs.members(), intake.accepted(checked))
     changes = {**snapshot(result), "quarantine": intake.rejected(checked)}
     return read_members(Store(spark, output).commit(changes))
 
 
 def restore_members_as_of(
-    spark: SparkSession, source: str, output: str | None = None, instant: str = "2025-03-06T12:00:00Z"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    instant: str = "2025-03-06T12:00:00Z",
 ) -> DataFrame:
     """Rebuild the membership from the requests stamped up to `instant`, to roll back later ones.
 
     `instant` is in ISO 8601, and in UTC unless it names an offset. Writes `members`.
     """
+    inputs = Inputs(spark, source)
     moment = datetime.fromisoformat(instant)
     moment = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    requests = inputs.accepted_requests(spark, source).where(F.col("ts") <= moment)
-    result = compaction.apply_requests(inputs.members(spark, source), requests)
+    requests = inputs.accepted_requests().where(F.col("ts") <= moment)
+    result = compaction.apply_requests(inputs.members(), requests)
     return read_members(Store(spark, output).commit(snapshot(result)))
 
 
 def apply_requests_ignoring_case(spark: SparkSession, source: str) -> DataFrame:
     """Apply all requests as a database would whose key ignores case and trailing spaces."""
+    inputs = Inputs(spark, source)
     return collation.apply_requests_ignoring_case(
-        inputs.members(spark, source), inputs.accepted_requests(spark, source)
+        inputs.members(), inputs.accepted_requests()
     )
 
 
 def compact_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Shrink the request log to one net operation per bucket and value. Writes `operations`."""
-    operations = compaction.net_operations(inputs.accepted_requests(spark, source))
+    operations = compaction.net_operations(Inputs(spark, source).accepted_requests())
     return Store(spark, output).save("operations", operations)
 
 
@@ -103,13 +109,19 @@ def request_outcomes(spark: SparkSession, source: str, output: str | None = None
 
     Writes `outcomes`, which also holds each error's message.
     """
-    outcomes = replay.request_outcomes(inputs.members(spark, source), inputs.request_log(spark, source))
-    return Store(spark, output).save("outcomes", outcomes).drop("error_msg", "size_before", "size_after")
+    inputs = Inputs(spark, source)
+    outcomes = replay.request_outcomes(inputs.members(), inputs.request_log())
+    stored = Store(spark, output).save("outcomes", outcomes)
+    return stored.drop("error_msg", "size_before", "size_after")
 
 
 def render_responses(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Render every request's outcome as an HTTP status and JSON body. Writes `answers` as JSON lines."""
-    outcomes = replay.request_outcomes(inputs.members(spark, source), inputs.request_log(spark, source))
+    """Render every request's outcome as an HTTP status and a valid JSON body.
+
+    Writes `answers` as JSON lines.
+    """
+    inputs = Inputs(spark, source)
+    outcomes = replay.request_outcomes(inputs.members(), inputs.request_log())
     answers = render_answers(checkpoint(outcomes))
     Store(spark, output).commit({"answers": _as_json_lines(answers)})
     return answers
@@ -128,7 +140,8 @@ def bucket_delete_job(spark: SparkSession, source: str, output: str | None = Non
 
     Writes `members`, `outcomes`, `quarantine` and the delete `counters`.
     """
-    return _run_action(spark, source, output, DELETE, "old_values_count", "new_values_count", "deleted_count")
+    answer = "old_values_count", "new_values_count", "deleted_count"
+    return _run_action(spark, source, output, DELETE, *answer)
 
 
 def bucket_replace_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -139,9 +152,12 @@ def bucket_replace_job(spark: SparkSession, source: str, output: str | None = No
     return _run_action(spark, source, output, REPLACE, "old_values_count", "new_values_count")
 
 
-def _run_action(spark: SparkSession, source: str, output: str | None, action: str, *answer: str) -> DataFrame:
-    members = inputs.members(spark, source)
-    log = RequestLog(inputs.checked_requests(spark, source).where(F.col("action") == action))
+def _run_action(
+    spark: SparkSession, source: str, output: str | None, action: str, *answer: str
+) -> DataFrame:
+    inputs = Inputs(spark, source)
+    members = inputs.members()
+    log = RequestLog(inputs.checked_requests().where(F.col("action") == action))
     outcomes = replay.request_outcomes(members, log)
     own_counters = F.col("counter").startswith(f"{VERBS[action]}_")
     changes = {
@@ -153,7 +169,8 @@ def _run_action(spark: SparkSession, source: str, output: str | None, action: st
 
 
 def _applied(members: DataFrame, log: RequestLog) -> Changes:
-    return {**snapshot(compaction.apply_requests(members, log.accepted)), "quarantine": log.rejected}
+    result = compaction.apply_requests(members, log.accepted)
+    return {**snapshot(result), "quarantine": log.rejected}
 
 
 def _as_json_lines(answers: DataFrame) -> Write:

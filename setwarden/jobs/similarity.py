@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setwarden.jobs import _inputs as inputs
-from setwarden.operators import contents, families, intake, similarity, suggestions
+from setwarden.jobs._inputs import Inputs
+from setwarden.operators import contents, families, intake, near_duplicates, similarity, suggestions
 from setwarden.plans.checkpoints import checkpoint
 from setwarden.plans.joins import stack
 from setwarden.sources.store import Store
@@ -14,28 +14,27 @@ from setwarden.sources.store import Store
 
 def identical_buckets(spark: SparkSession, source: str) -> DataFrame:
     """Find buckets with exactly the same content, so that duplicates can be merged."""
-    return contents.identical_buckets(inputs.members(spark, source))
+    return contents.identical_buckets(Inputs(spark, source).members())
 
 
 def similar_buckets(spark: SparkSession, source: str) -> DataFrame:
     """List all pairs of buckets that share at least half of their combined values."""
-    return similarity.similar_buckets(inputs.members(spark, source))
+    return similarity.similar_buckets(Inputs(spark, source).members())
 
 
 def approx_similar_buckets(spark: SparkSession, source: str) -> DataFrame:
     """Find near-duplicate buckets cheaply, missing fewer than one pair in a hundred on average."""
-    pairs = similarity.near_duplicate_buckets(inputs.members(spark, source))
-    return pairs.selectExpr("env", "bucket_a", "bucket_b", "similarity AS estimated_similarity")
+    return near_duplicates.near_duplicate_buckets(Inputs(spark, source).members())
 
 
 def contained_buckets(spark: SparkSession, source: str) -> DataFrame:
     """Find buckets that a larger one covers wholly, and name the closest such bucket."""
-    return similarity.contained_buckets(inputs.members(spark, source))
+    return similarity.contained_buckets(Inputs(spark, source).members())
 
 
 def bucket_families(spark: SparkSession, source: str) -> DataFrame:
     """Group buckets that descend from one another through any chain of copies and edits."""
-    return families.bucket_families(inputs.members(spark, source))
+    return families.bucket_families(Inputs(spark, source).members())
 
 
 def suggest_bucket_values(
@@ -46,13 +45,14 @@ def suggest_bucket_values(
     The model learns from the members alone. Writes it as `companions` and `popularity`, and its
     hits, beside those of simply suggesting the most widely held values, as `evaluation`.
     """
-    holdings = suggestions.Holdings(inputs.members(spark, source))
+    inputs = Inputs(spark, source)
+    holdings = suggestions.Holdings(inputs.members())
     companions = checkpoint(suggestions.learn_companions(holdings))
     picks = stack(
         suggestions.suggest(holdings, companions, count).withColumn("method", F.lit("companions")),
         suggestions.most_held_lacking(holdings, count).withColumn("method", F.lit("most_held")),
     )
-    listed = intake.listings(inputs.accepted_requests(spark, source))
+    listed = intake.listings(inputs.accepted_requests())
     checked = checkpoint(suggestions.check_against_adds(picks, holdings, listed))
     evaluation = checked.groupBy("method").agg(
         F.count("*").alias("suggestion_count"), F.count_if("later_added").alias("hit_count")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from setwarden.jobs import _inputs as inputs
+from setwarden.jobs._inputs import Inputs
 from setwarden.sources.membership import read_members
 from setwarden.sources.store import Store
 from setwarden.sources.tables import stream_table
@@ -19,7 +19,7 @@ def stream_requests(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the membership current as requests arrive, and record their `outcomes`."""
-    store, members = Store(spark, output), inputs.members(spark, source)
+    store, members = Store(spark, output), Inputs(spark, source).members()
     requests = stream_table(spark, source, "requests", whole_backlog=True)
     membership.apply_request_stream(requests, members, store, every=every).awaitTermination()
     return read_members(store.latest())
@@ -30,7 +30,7 @@ def stream_calls(
 ) -> DataFrame:
     """Keep the membership right when logged calls arrive late, out of order or more than once."""
     store, calls = Store(spark, output), stream_table(spark, source, "call_log")
-    members = inputs.members(spark, source)
+    members = Inputs(spark, source).members()
     membership.apply_call_stream(calls, members, store, every=every).awaitTermination()
     return read_members(store.latest())
 
@@ -56,7 +56,7 @@ def stream_error_alerts(
 def stream_edit_sessions(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Group each bucket's changes into editing `sessions`, so that owners get one notice for each."""
+    """Group each bucket's changes into editing `sessions`, to send its owner one notice each."""
     store, requests = Store(spark, output), stream_table(spark, source, "requests")
     metrics.track_edit_sessions(requests, store, every=every).awaitTermination()
     return metrics.SESSIONS.read(store)
@@ -76,15 +76,17 @@ def stream_lookup_hits(
 ) -> DataFrame:
     """Check arriving lookups against the members, and keep `hourly_hits` per bucket."""
     store, asked = Store(spark, output), stream_table(spark, source, "lookups")
-    lookups.count_hits(asked, inputs.members(spark, source), store, every=every).awaitTermination()
+    lookups.count_hits(
+        asked, Inputs(spark, source).members(), store, every=every
+    ).awaitTermination()
     return lookups.HOURLY_HITS.read(store)
 
 
 def stream_stale_lookups(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the `stale_lookups`, which came so soon after a change that a cache may have missed it."""
-    store = Store(spark, output)
-    asked, requests = stream_table(spark, source, "lookups"), stream_table(spark, source, "requests")
+    """Keep the `stale_lookups`: those so soon after a change that a cache may have missed it."""
+    store, asked = Store(spark, output), stream_table(spark, source, "lookups")
+    requests = stream_table(spark, source, "requests")
     lookups.flag_stale_lookups(asked, requests, store, every=every).awaitTermination()
     return lookups.STALE_LOOKUPS.read(store).drop("ts")

@@ -52,36 +52,37 @@ def unusual_changes(members: DataFrame, log: RequestLog, min_score: float = 3.0)
 
 
 def _measure(members: DataFrame, log: RequestLog) -> DataFrame:
-    removed = f"CASE action WHEN '{ADD}' THEN 0 WHEN '{DELETE}' THEN held_count ELSE size_before - held_count END"
-    return (
-        request_effects(members, log)
-        .selectExpr(
-            "seq",
-            "ts",
-            *BUCKET,
-            "action",
-            "size_before",
-            "listed_count",
-            f"{removed} AS removed_count",
-            "log1p(removed_count) * removed_count / greatest(size_before, 1) AS mass_removal",
-            "ln(listed_count) AS oversized_list",
-        )
-        .join(_foreignness(members, log), "seq")
+    removed = (
+        f"CASE action WHEN '{ADD}' THEN 0 WHEN '{DELETE}' THEN held_count"
+        " ELSE size_before - held_count END"
+    )
+    sizes = request_effects(members, log).selectExpr(
+        "seq",
+        "ts",
+        *BUCKET,
+        "action",
+        "size_before",
+        "listed_count",
+        f"{removed} AS removed_count",
+        "log1p(removed_count) * removed_count / greatest(size_before, 1) AS mass_removal",
+        "ln(listed_count) AS oversized_list",
     )
+    return sizes.join(_foreignness(members, log), "seq")
 
 
 def _foreignness(members: DataFrame, log: RequestLog) -> DataFrame:
-    """Per request, the root of the G statistic of its value kinds against the rest of its bucket."""
-    kinds = list(VALUE_KINDS)
+    """Per request, the root of the G statistic of its kinds against the rest of its bucket."""
+    kind_counts = [F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in VALUE_KINDS]
     mixes = checkpoint(
         stack(log.listings, log.maybe_edited(members))
-        .withColumn("kind", _value_kind(F.lower("bucket_value")))
+        .withColumn("kind", _value_kind(F.col("bucket_value")))
         .groupBy(*BUCKET, "seq")
-        .agg(F.count("*").alias("n"), *(F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in kinds))
+        .agg(F.count("*").alias("n"), *kind_counts)
     )
-    totals = mixes.groupBy(*BUCKET).agg(*(F.sum(name).alias(f"all_{name}") for name in ["n", *kinds]))
+    sums = [F.sum(name).alias(f"all_{name}") for name in ("n", *VALUE_KINDS)]
+    totals = mixes.groupBy(*BUCKET).agg(*sums)
     terms = []
-    for kind in kinds:
+    for kind in VALUE_KINDS:
         # One imaginary value of the request's own mix keeps a small bucket from proving much.
         expected = f"n * (all_{kind} - {kind} + {kind} / n) / (all_n - n + 1)"
         terms.append(f"IF({kind} = 0, 0, {kind} * ln({kind} / ({expected})))")
@@ -91,31 +92,41 @@ def _foreignness(members: DataFrame, log: RequestLog) -> DataFrame:
 
 
 def _value_kind(value: Column) -> Column:
-    return F.coalesce(
-        *(F.when(value.rlike(rf"(?s)\A(?:{pattern})\z"), kind) for kind, pattern in VALUE_KINDS.items())
-    )
+    matches = {kind: value.rlike(rf"(?is)\A(?:{shape})\z") for kind, shape in VALUE_KINDS.items()}
+    return F.coalesce(*(F.when(applies, kind) for kind, applies in matches.items()))
 
 
 def _with_scores(measured: DataFrame) -> DataFrame:
     """Swap the signals for the `score` and `reason` of the one that is furthest above its norm."""
-    moments = {f"{signal}_{power}": f"pow({signal}, {power})" for signal in SIGNALS for power in (1, 2)}
-    overall = measured.groupBy("action").agg(
-        *(F.expr(f"avg({moment}) AS mean_{name}") for name, moment in moments.items())
-    )
-    own = measured.groupBy(*BUCKET, "action").agg(
-        F.count("*").alias("n"), *(F.expr(f"sum({moment}) AS sum_{name}") for name, moment in moments.items())
-    )
-
-    def expected(name: str) -> str:
-        return f"((sum_{name} - {moments[name]} + {PRIOR_REQUESTS} * mean_{name}) / (n - 1 + {PRIOR_REQUESTS}))"
 
-    def departure(signal: str) -> str:
-        mean, mean_square = expected(f"{signal}_1"), expected(f"{signal}_2")
-        spread = f"sqrt(greatest({mean_square} - pow({mean}, 2), {MIN_SPREAD**2}))"
-        return f"struct(round(({signal} - {mean}) / {spread}, 3) AS score, '{signal}' AS reason)"
+    def moments(aggregate: str) -> list[Column]:
+        return [
+            F.expr(f"{aggregate}(pow({signal}, {power})) AS {aggregate}_{signal}_{power}")
+            for signal in SIGNALS
+            for power in (1, 2)
+        ]
 
+    own = measured.groupBy(*BUCKET, "action").agg(F.count("*").alias("n"), *moments("sum"))
     # There are only three actions, so the overall norms are three rows.
-    with_norms = attach(measured, own, [*BUCKET, "action"], "inner").join(F.broadcast(overall), "action")
+    overall = F.broadcast(measured.groupBy("action").agg(*moments("avg")))
     facts = [name for name in measured.columns if name not in SIGNALS]
-    worst = f"greatest({', '.join(map(departure, SIGNALS))}) AS worst"
-    return with_norms.selectExpr(*facts, worst).select(*facts, "worst.*")
+    return (
+        attach(measured, own, [*BUCKET, "action"], "inner")
+        .join(overall, "action")
+        .withColumn("worst", F.greatest(*map(_departure, SIGNALS)))
+        .select(*facts, "worst.*")
+    )
+
+
+def _departure(signal: str) -> Column:
+    """How many spreads a request's signal lies above the norm of all the other requests."""
+
+    def expected(power: int) -> Column:
+        others = F.col(f"sum_{signal}_{power}") - F.pow(signal, power)
+        prior = PRIOR_REQUESTS * F.col(f"avg_{signal}_{power}")
+        return (others + prior) / (F.col("n") - 1 + PRIOR_REQUESTS)
+
+    mean = expected(1)
+    spread = F.sqrt(F.greatest(expected(2) - mean**2, F.lit(MIN_SPREAD**2)))
+    score = F.round((F.col(signal) - mean) / spread, 3)
+    return F.struct(score.alias("score"), F.lit(signal).alias("reason"))

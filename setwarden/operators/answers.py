@@ -31,15 +31,18 @@ def parse_answers(responses: DataFrame) -> DataFrame:
 
     Only unreadable answers keep their `body`, so the other bodies are not shuffled.
     """
-    numbers = f"slice(fields, 2, {len(NUMBER_COLUMNS)})"
-    all_fit = f"forall({numbers}, text -> text = '' OR try_cast(text AS BIGINT) IS NOT NULL)"
+    texts = f"slice(fields, 2, {len(NUMBER_COLUMNS)})"
+    all_fit = f"forall({texts}, text -> text = '' OR try_cast(text AS BIGINT) IS NOT NULL)"
+    numbers = [
+        f"bigint(nullif(fields[{at}], '')) AS {name}" for at, name in enumerate(NUMBER_COLUMNS, 1)
+    ]
     return (
         responses.withColumn("fields", answers.logged_answer_fields(F.col("body")))
         .withColumn("fields", F.expr(f"IF({all_fit}, fields, NULL)"))
         .selectExpr(
             "* EXCEPT (fields, body)",
             f"coalesce(fields[0], '{UNREADABLE_KIND}') AS kind",
-            *(f"bigint(nullif(fields[{at}], '')) AS {name}" for at, name in enumerate(NUMBER_COLUMNS, 1)),
+            *numbers,
             "nullif(element_at(fields, -1), '') AS error_id",
             "IF(fields IS NULL, body, NULL) AS body",
         )

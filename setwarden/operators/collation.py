@@ -17,7 +17,7 @@ _KEY = (*BUCKET, "match_key")
 
 
 def collisions(members: DataFrame) -> DataFrame:
-    """The keys that several spellings in one bucket would share, and the spelling that would stay."""
+    """The keys that several spellings in one bucket would share, and the one that would stay."""
     return (
         _keyed(members)
         .groupBy("match_key", *BUCKET)
@@ -36,17 +36,27 @@ def apply_requests_ignoring_case(members: DataFrame, requests: DataFrame) -> Dat
     """
     violates_key = (F.col("action") == REPLACE) & has_repeats(F.transform("values", match_key))
     applied = checkpoint(requests.where(~violates_key).drop("ts"))
-    listed = _keyed(listings(applied))
+    listed, cleared = _keyed(listings(applied)), last_replaces(applied)
     last_deletes = (
         listed.where(f"action = '{DELETE}'").groupBy(*_KEY).agg(F.max("seq").alias("delete_seq"))
     )
-    puts = stack(_keyed(members), listed.where(f"action != '{DELETE}'"))
-    return (
-        attach(attach(puts, last_deletes, _KEY), last_replaces(applied), BUCKET)
-        .where("(delete_seq IS NULL OR seq > delete_seq) AND (cleared_seq IS NULL OR seq >= cleared_seq)")
+    lasting_puts = (
+        attach(attach(listed.where(f"action != '{DELETE}'"), last_deletes, _KEY), cleared, BUCKET)
+        .where("delete_seq IS NULL OR seq > delete_seq")
+        .where("cleared_seq IS NULL OR seq >= cleared_seq")
+        .selectExpr(*_KEY, "struct(seq, bucket_value) AS put")
+    )
+    stored = _keyed(members).withColumnRenamed("bucket_value", "stored")
+    contenders = (
+        stack(stored, lasting_puts, last_deletes)
         .groupBy("match_key", *BUCKET)
-        .agg(F.expr("min(struct(seq, bucket_value)).bucket_value AS bucket_value"))
-        .select(*_KEY, "bucket_value")
+        .agg(*(F.min(name).alias(name) for name in ("stored", "put", "delete_seq")))
+    )
+    never_removed = "IF(delete_seq IS NULL AND cleared_seq IS NULL, stored, NULL)"
+    return (
+        attach(contenders, cleared, BUCKET)
+        .selectExpr(*_KEY, f"coalesce({never_removed}, put.bucket_value) AS bucket_value")
+        .where("bucket_value IS NOT NULL")
     )
 
 

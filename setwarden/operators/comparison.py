@@ -14,7 +14,7 @@ from setwarden.plans.joins import stack
 
 def copy_problems(members: DataFrame, copy: DataFrame) -> DataFrame:
     """The members that a copy lacks, holds without reason, or holds more than once."""
-    problem = "CASE WHEN copy_count = 0 THEN 'missing' WHEN is_member THEN 'repeated' ELSE 'extra' END"
+    problem = "IF(is_member, IF(copy_count = 0, 'missing', 'repeated'), 'extra')"
     return (
         stack(members, usable_members(copy).withColumn("copied", F.lit(True)))
         .groupBy(*MEMBER)
@@ -38,7 +38,8 @@ def sync_requests(members: DataFrame, copy: DataFrame, values_per_request: int =
     position = {"position": scans.total(F.lit(1))}
     return (
         scans.scan(repairs, [*BUCKET, "action"], ["bucket_value"], position)
-        .groupBy(*BUCKET, "action", F.expr(f"int(position DIV {values_per_request}) + 1 AS chunk_no"))
+        .withColumn("chunk_no", F.expr(f"int(position DIV {values_per_request}) + 1"))
+        .groupBy(*BUCKET, "action", "chunk_no")
         .agg(F.sort_array(F.collect_list("bucket_value")).alias("values"))
         .select(
             *BUCKET,

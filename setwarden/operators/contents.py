@@ -6,13 +6,11 @@ copies is compared only once. A *pair* of sets names the `small` one first, then
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setwarden.model import BUCKET
-from setwarden.plans.checkpoints import checkpoint, counted_checkpoint
+from setwarden.plans.checkpoints import checkpoint
 from setwarden.plans.joins import attach, stack
 
 SET = ("env", "set_id")
@@ -63,18 +61,12 @@ class DistinctSets:
     """Which set each of the `buckets` has, the `sets` themselves, and their `values`."""
 
     def __init__(self, members: DataFrame):
-        self.members, self.member_count = counted_checkpoint(members.distinct())
-        self.buckets = checkpoint(group_by_content(self.members))
+        self.members = members
+        self.buckets = checkpoint(group_by_content(members))
         self.sets = self.buckets.where("bucket_id = set_id").drop("bucket_id")
-        as_sets = self.members.withColumnRenamed("bucket_id", "set_id")
+        as_sets = members.withColumnRenamed("bucket_id", "set_id")
         self.values = attach(as_sets, self.sets, SET, "inner")
 
-    @cached_property
-    def shared_values(self) -> DataFrame:
-        """The values that several sets hold, with the number of these `holders`."""
-        holders = self.values.groupBy(*VALUE).agg(F.count("*").alias("holders"))
-        return checkpoint(attach(self.values, holders.where("holders > 1"), VALUE, "inner"))
-
     def bucket_pairs(self, set_pairs: DataFrame) -> DataFrame:
         """Turn counted pairs of sets into pairs of buckets, adding the pairs of identical buckets.
 
@@ -116,11 +108,3 @@ def as_side(rows: DataFrame, side: str, *others: str) -> DataFrame:
     """Name the columns that describe a set for one side of a pair, and select `others` too."""
     facts = f"set_id AS {side}_id", f"size AS {side}_size", f"copies AS {side}_copies"
     return rows.selectExpr("env", *facts, *others)
-
-
-def with_shared_count(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Count each pair's common values row by row, so that no set has to fit into one task."""
-    small, large = (values.selectExpr("env", f"set_id AS {s}_id", "bucket_value") for s in SIDES)
-    offered = attach(pairs, small, ["env", "small_id"], "inner")
-    common = attach(offered, large, ["env", "large_id", "bucket_value"], "left_semi")
-    return common.groupBy(*PAIR).agg(F.count("*").alias("shared_count"))

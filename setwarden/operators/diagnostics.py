@@ -25,12 +25,15 @@ from setwarden.plans import scans
 from setwarden.plans.checkpoints import checkpoint, counted_checkpoint
 from setwarden.plans.joins import attach, narrow, stack
 
+_SUSPECT = ("seq", *BUCKET, "requested_value", "stored_value")
+
 
 def failed_lines(checked: DataFrame) -> DataFrame:
-    """The payload lines that made a request fail: malformed escapes, and collisions in a replace."""
+    """The lines that made a request fail: malformed escapes, and collisions in a replace."""
+    numbered = F.posexplode(payloads.lines(F.col("payload"))).alias("at", "raw_line")
     lines = checkpoint(
         checked.where(F.col("error_id") == FAILED_CHANGE)
-        .select("seq", "action", F.posexplode(payloads.lines(F.col("payload"))).alias("at", "raw_line"))
+        .select("seq", "action", numbered)
         .withColumn("token", loose_key("raw_line"))
         .withColumn("value", url_decode(F.col("token")))
     )
@@ -55,8 +58,8 @@ def repeated_requests(requests: DataFrame) -> DataFrame:
     `first_seq` began the run of equal requests, and `repeat_no` counts from it. Requests are
     compared by a SHA-256 digest of their sorted values, so payloads are never shuffled.
     """
-    content = "to_json(struct(action, sort_array(array_distinct(values))))"
-    digests = requests.selectExpr("seq", *BUCKET, "action", f"unhex(sha2({content}, 256)) AS digest")
+    digest = "unhex(sha2(to_json(struct(action, sort_array(array_distinct(values)))), 256))"
+    digests = requests.selectExpr("seq", *BUCKET, "action", f"{digest} AS digest")
     run_start = F.expr("IF(digest <=> last_digest, NULL, struct(seq, position))")
     runs = scans.scan(
         digests,
@@ -92,24 +95,8 @@ def near_miss_deletes(members: DataFrame, log: RequestLog) -> DataFrame:
     Each deleted value is first matched with the other spellings that its bucket ever held. Only
     those few suspects are then checked against the state around their request.
     """
-    loose = {"loose_key": loose_key("bucket_value")}
-    key = [*BUCKET, "loose_key"]
-    is_delete = F.col("action") == DELETE
-    ever_put = log.listings.where(~is_delete).select(*MEMBER).distinct()
-    spellings = stack(members, ever_put).withColumns(loose)
-    spellings = narrow(spellings, log.listings.where(is_delete).withColumns(loose), key, log.listed_count)
-    deletes = log.listings_between_replaces().where(is_delete).withColumns(loose)
-    suspect = ["seq", *BUCKET, "requested_value", "stored_value"]
     probes, probe_count = counted_checkpoint(
-        attach(
-            deletes.withColumnRenamed("bucket_value", "requested_value"),
-            spellings.withColumnRenamed("bucket_value", "stored_value"),
-            key,
-            "inner",
-        )
-        .where("requested_value != stored_value")
-        .select(*suspect, "cleared_seq")
-        .distinct()
+        _other_spellings(members, log)
         .selectExpr("*", "explode(array(requested_value, stored_value)) AS bucket_value")
         .withColumn("after", F.expr("IF(bucket_value = stored_value, true, NULL)"))
     )
@@ -117,11 +104,30 @@ def near_miss_deletes(members: DataFrame, log: RequestLog) -> DataFrame:
     order = ["seq", "after", "action"]
     return (
         with_last_mention(probes, probes, probe_count, members, log, order)
-        .where(f"({STILL_HELD}) = (after IS NOT NULL)")
-        .groupBy(*suspect)
-        .count()
-        .where("count = 2")
-        .drop("count")
+        .groupBy(*_SUSPECT)
+        .agg(F.expr(f"every(({STILL_HELD}) = (after IS NOT NULL)) AS missed"))
+        .where("missed")
+        .drop("missed")
+    )
+
+
+def _other_spellings(members: DataFrame, log: RequestLog) -> DataFrame:
+    """Each value of each delete, with every other spelling of it that its bucket ever held."""
+
+    def loosely(rows: DataFrame, name: str) -> DataFrame:
+        keyed = rows.withColumn("loose_key", loose_key("bucket_value"))
+        return keyed.withColumnRenamed("bucket_value", name)
+
+    key, is_delete = [*BUCKET, "loose_key"], F.col("action") == DELETE
+    ever_held = stack(members, log.listings.where(~is_delete).select(*MEMBER).distinct())
+    wanted = loosely(log.listings.where(is_delete), "requested_value")
+    spellings = narrow(loosely(ever_held, "stored_value"), wanted, key, log.listed_count)
+    deletes = loosely(log.listings_between_replaces().where(is_delete), "requested_value")
+    return (
+        attach(deletes, spellings, key, "inner")
+        .where("requested_value != stored_value")
+        .select(*_SUSPECT, "cleared_seq")
+        .distinct()
     )
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setwarden.model import BUCKET
-from setwarden.operators.contents import SET, VALUE, DistinctSets, non_blank
-from setwarden.operators.similarity import HALF, PrefixSearch
+from setwarden.operators.contents import SET, VALUE
+from setwarden.operators.similarity import HALF, PrefixSearch, SharedValues
 from setwarden.plans.checkpoints import checkpoint, counted_checkpoint
 from setwarden.plans.components import connected_components
 from setwarden.plans.joins import attach, stack
@@ -24,7 +24,7 @@ def bucket_families(members: DataFrame, threshold: Fraction = HALF, crowd: int =
     each is first compared with just one of them, and sets found to be related in that way are
     never compared with each other. A large group of near-copies thus costs linear work.
     """
-    sets = DistinctSets(non_blank(members))
+    sets = SharedValues(members)
     links = _connecting_links(PrefixSearch(sets, threshold), crowd)
     placed = checkpoint(_with_component(sets.buckets, links).select(*BUCKET, "component"))
     values = attach(sets.members, placed, BUCKET, "inner").select(*_FAMILY, "bucket_value")
@@ -55,7 +55,8 @@ def _connecting_links(search: PrefixSearch, crowd: int) -> DataFrame:
     spokes = checkpoint(search.similar_pairs(hubs, large))
     small, large = search.sides(checkpoint(_with_component(search.prefixes, spokes)), "component")
     components = small.select(*VALUE, "small_component").distinct()
-    strangers = attach(large, components, VALUE, "inner").where("small_component != large_component")
+    met = attach(large, components, VALUE, "inner")
+    strangers = met.where("small_component != large_component")
     return stack(spokes, search.similar_pairs(small, strangers, "small_component"))
 
 

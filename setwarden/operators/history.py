@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from setwarden.functions.times import utc_day
 from setwarden.model import BUCKET, MEMBER, REPLACE
 from setwarden.operators.compaction import DELETED, INSERTED, NOT_DELETED, value_marks
-from setwarden.operators.replay import RequestLog, request_effects, transitions
+from setwarden.operators.replay import BRINGS_VALUE_IN, RequestLog, request_effects, transitions
 from setwarden.plans import scans
 from setwarden.plans.checkpoints import checkpoint
 from setwarden.plans.joins import attach, stack
@@ -35,26 +35,22 @@ def presence_periods(members: DataFrame, log: RequestLog) -> DataFrame:
 
     A period that began in `members` has no start, and one that still lasts has no end.
     """
-    opening = "IF(present AND NOT was_present, struct(seq, ts), NULL) AS opening"
-    closing = "IF(present, dropped_by, struct(seq, ts)) AS closing"
-    ends_period = "IF(present, dropped_by IS NOT NULL OR is_last, was_present) AS ends_period"
-    bounds = (
-        transitions(members, log)
-        .selectExpr(*MEMBER, "seq", opening, closing, ends_period)
-        .where("opening IS NOT NULL OR ends_period")
-    )
-    openings = {
-        "earlier_opening": scans.greatest(F.col("opening")),
-        "earlier_periods": scans.total(F.expr("int(opening IS NOT NULL)")),
+    opening = F.expr(f"IF({BRINGS_VALUE_IN}, struct(seq, ts), NULL)")
+    earlier = {
+        "earlier_opening": scans.greatest(opening),
+        "earlier_periods": scans.total(F.expr(f"int({BRINGS_VALUE_IN})")),
     }
+    ends_period = "IF(present, dropped_by IS NOT NULL OR is_last, was_present)"
     return (
-        log.by_value.scan(log.by_value.pin(bounds), openings)
-        .where("ends_period")
+        transitions(members, log, earlier)
+        .where(ends_period)
+        .withColumn("opening", F.coalesce(opening, "earlier_opening"))
+        .withColumn("closing", F.expr("IF(present, dropped_by, struct(seq, ts))"))
         .selectExpr(
             *MEMBER,
-            "int(earlier_periods + int(opening IS NOT NULL)) AS period_no",
-            "coalesce(opening, earlier_opening).seq AS from_seq",
-            "coalesce(opening, earlier_opening).ts AS from_ts",
+            f"int(earlier_periods + int({BRINGS_VALUE_IN})) AS period_no",
+            "opening.seq AS from_seq",
+            "opening.ts AS from_ts",
             "closing.seq AS to_seq",
             "closing.ts AS to_ts",
         )
@@ -97,7 +93,7 @@ def bucket_churn(members: DataFrame, log: RequestLog, flapping_changes: int = 3)
 
 
 def replace_impact(members: DataFrame, log: RequestLog) -> DataFrame:
-    """What each replace kept, dropped and gained, and whether a blank payload `wiped` the bucket."""
+    """What each replace kept, dropped and gained, and whether a blank list `wiped` the bucket."""
     return (
         request_effects(members, log)
         .where(f"action = '{REPLACE}'")

@@ -6,6 +6,8 @@ therefore runs row by row in the scan, before anything is shuffled.
 
 from __future__ import annotations
 
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,13 +56,15 @@ def check_requests(requests: DataFrame) -> DataFrame:
         & payloads.is_encoded(payload)
         & payloads.has_repeats(payloads.values(payload))
     )
-    error = (
-        F.when(F.isnull("action"), _error(UNKNOWN_ACTION, "unknown action type"))
-        .when(F.isnull("bucket_id"), _error(INVALID_PARAMETERS, "bucket_id must be a 64-bit integer"))
-        .when(~payloads.has_values(payload), _error(INVALID_PARAMETERS, "the payload has no values"))
-        .when(has_malformed_escape(payload), _error(FAILED_CHANGE, "a line has a malformed % escape"))
-        .when(collides, _error(FAILED_CHANGE, "two different lines decode to the same value"))
-    )
+    # In order of precedence.
+    rejections = [
+        (F.isnull("action"), UNKNOWN_ACTION, "unknown action type"),
+        (F.isnull("bucket_id"), INVALID_PARAMETERS, "bucket_id must be a 64-bit integer"),
+        (~payloads.has_values(payload), INVALID_PARAMETERS, "the payload has no values"),
+        (has_malformed_escape(payload), FAILED_CHANGE, "a line has a malformed % escape"),
+        (collides, FAILED_CHANGE, "two different lines decode to the same value"),
+    ]
+    error = F.coalesce(*starmap(_error_if, rejections))
     return (
         route_requests(resolve_actions(requests))
         .withColumn("error", error)
@@ -70,8 +74,8 @@ def check_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _error(error_id: str, message: str) -> Column:
-    return F.expr(f"named_struct('error_id', '{error_id}', 'error_msg', '{message}')")
+def _error_if(applies: Column, error_id: str, message: str) -> Column:
+    return F.when(applies, F.expr(f"struct('{error_id}' AS error_id, '{message}' AS error_msg)"))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -86,7 +90,9 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 def listings(requests: DataFrame) -> DataFrame:
     """One row per accepted request and distinct `bucket_value` that it lists."""
-    return requests.selectExpr("* EXCEPT (values)", "explode(array_distinct(values)) AS bucket_value")
+    return requests.selectExpr(
+        "* EXCEPT (values)", "explode(array_distinct(values)) AS bucket_value"
+    )
 
 
 def routed_calls(calls: DataFrame) -> DataFrame:

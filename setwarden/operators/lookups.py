@@ -104,7 +104,8 @@ def with_last_mention(
     `outline` has the keys and order columns of the probes and is cheap to read; it may be `probes`.
     """
     history = narrow(mentions(log.listings, members), outline, MEMBER, probe_count)
-    ordering = Ordering.plan(stack(outline, log.listings), MEMBER, order, probe_count + log.listed_count)
+    row_count = probe_count + log.listed_count
+    ordering = Ordering.plan(stack(outline, log.listings), MEMBER, order, row_count)
     mention = F.expr("IF(present IS NULL, NULL, struct(seq, present))")
     rows = ordering.pin(stack(probes, history))
     return ordering.scan(rows, {"last_mention": scans.greatest(mention)}).where("present IS NULL")

@@ -18,7 +18,16 @@ from setwarden.operators.sets import bucket_sizes
 from setwarden.plans import scans
 from setwarden.plans.checkpoints import measured_checkpoint
 from setwarden.plans.joins import attach, narrow, stack
-from setwarden.plans.scans import Ordering
+from setwarden.plans.scans import Ordering, Stage
+
+# Whether a value is still there, given its `last_mention` and the bucket's last replace.
+STILL_HELD = (
+    "(last_mention.present AND (cleared_seq IS NULL OR last_mention.seq >= cleared_seq)) IS TRUE"
+)
+_WAS_PRESENT = f"(seq IS NOT NULL AND {STILL_HELD})"
+# Should a member be stored twice, its last row stands for both.
+_IS_NO_DUPLICATE = "(next_mention IS NULL OR next_mention.seq IS NOT NULL)"
+BRINGS_VALUE_IN = f"(present AND NOT {_WAS_PRESENT} AND {_IS_NO_DUPLICATE})"
 
 
 class RequestLog:
@@ -62,7 +71,7 @@ class RequestLog:
         return narrow(members, self.listings, MEMBER, self.listed_count)
 
     def listings_between_replaces(self) -> DataFrame:
-        """The listings, with the bucket's replaces before (`cleared_seq`) and after their request."""
+        """The listings, with the replaces around their request: `cleared_seq`, `next_replace`."""
         neighbours = {
             "cleared_seq": scans.greatest(_of_replace("seq")),
             "next_replace": scans.least(_of_replace("struct(seq, ts)"), later=True),
@@ -82,47 +91,40 @@ def mentions(listed: DataFrame, members: DataFrame) -> DataFrame:
     return stack(listed, members).withColumn("present", F.expr(f"NOT action <=> '{DELETE}'"))
 
 
-# Whether a value is still there, given its `last_mention` and the bucket's last replace.
-STILL_HELD = "(last_mention.present AND (cleared_seq IS NULL OR last_mention.seq >= cleared_seq)) IS TRUE"
-
-
-def transitions(members: DataFrame, log: RequestLog) -> DataFrame:
+def transitions(members: DataFrame, log: RequestLog, *stages: Stage) -> DataFrame:
     """Every mention of a value, with what came before it and what ends it.
 
     `was_present` and `present` are the value's state around the mention. `dropped_by` is the
     replace (`seq`, `ts`) that next removes the value by not listing it, if one does so before the
-    value is mentioned again. `is_last` marks a value's final mention.
+    value is mentioned again. `is_last` marks a value's final mention. Further `stages` of the scan
+    per value may build on `BRINGS_VALUE_IN`.
     """
     replaces = log.accepted.where(f"action = '{REPLACE}'")
     first_replaces = replaces.groupBy(*BUCKET).agg(
-        F.expr("named_struct('seq', min(seq), 'ts', min_by(ts, seq)) AS next_replace")
+        F.expr("struct(min(seq) AS seq, min_by(ts, seq) AS ts) AS next_replace")
     )
-    scanned = _scan_mentions(attach(members, first_replaces, BUCKET), log)
-    is_last = "next_mention IS NULL"
-    is_dropped = f"present AND ({is_last} OR next_mention.seq > next_replace.seq)"
-    # Should a member be stored twice, its last row stands for both.
-    return scanned.where(f"{is_last} OR next_mention.seq IS NOT NULL").selectExpr(
-        *MEMBER,
-        "seq",
-        "ts",
-        "was_present",
-        "present",
-        f"IF({is_dropped}, next_replace, NULL) AS dropped_by",
-        f"{is_last} AS is_last",
+    is_dropped = "present AND (next_mention IS NULL OR next_mention.seq > next_replace.seq)"
+    return (
+        _scan_mentions(attach(members, first_replaces, BUCKET), log, *stages)
+        .where(_IS_NO_DUPLICATE)
+        .withColumn("dropped_by", F.expr(f"IF({is_dropped}, next_replace, NULL)"))
+        .withColumn("is_last", F.isnull("next_mention"))
     )
 
 
-def _scan_mentions(members: DataFrame, log: RequestLog) -> DataFrame:
-    rows = log.by_value.pin(mentions(log.listings_between_replaces(), members))
+def _scan_mentions(members: DataFrame, log: RequestLog, *stages: Stage) -> DataFrame:
+    rows = mentions(log.listings_between_replaces(), members)
     neighbours = {
         "last_mention": scans.previous(F.struct("seq", "present")),
         "next_mention": scans.following(F.struct("seq")),
     }
-    was_present = F.expr(f"seq IS NOT NULL AND {STILL_HELD}")
-    return log.by_value.scan(rows, neighbours).withColumn("was_present", was_present)
+    scanned = log.by_value.scan(rows, neighbours, *stages)
+    return scanned.withColumn("was_present", F.expr(_WAS_PRESENT))
 
 
-def request_effects(members: DataFrame, log: RequestLog, sizes: DataFrame | None = None) -> DataFrame:
+def request_effects(
+    members: DataFrame, log: RequestLog, sizes: DataFrame | None = None
+) -> DataFrame:
     """Each accepted request with `listed_count`, `held_count`, `size_before` and `size_after`.
 
     `held_count` is how many of its distinct values the bucket already held. If the `sizes` of the
@@ -164,7 +166,9 @@ def request_effects(members: DataFrame, log: RequestLog, sizes: DataFrame | None
     )
 
 
-def request_outcomes(members: DataFrame, log: RequestLog, sizes: DataFrame | None = None) -> DataFrame:
+def request_outcomes(
+    members: DataFrame, log: RequestLog, sizes: DataFrame | None = None
+) -> DataFrame:
     """One row per request with the counts or the error that it is answered with.
 
     Columns that don't apply to a request are null. `added_values` echoes every value of an add,

@@ -35,8 +35,8 @@ def select_buckets(members: DataFrame, picks: DataFrame) -> DataFrame:
 
 def promote_buckets(members: DataFrame, picks: DataFrame) -> DataFrame:
     """Copy the picked dev buckets over their prod twins. An empty dev bucket leaves prod alone."""
-    tested = select_buckets(members.where(F.col("env") == DEV), picks).withColumn("env", F.lit(PROD))
-    return replace_values(members, tested)
+    tested = select_buckets(members.where(F.col("env") == DEV), picks)
+    return replace_values(members, tested.withColumn("env", F.lit(PROD)))
 
 
 def bucket_sizes(members: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def count_buckets(members: DataFrame, picks: DataFrame) -> DataFrame:
 
 
 def add_report(members: DataFrame, values: DataFrame) -> DataFrame:
-    """Per bucket in `values`: how many were submitted, how many are new, and the size afterwards."""
+    """Per bucket in `values`: how many were submitted, how many are new, and the size after."""
     return _overlap(members, values).selectExpr(
         *BUCKET,
         "listed AS submitted_count",

@@ -21,18 +21,24 @@ from setwarden.operators.contents import (
     DistinctSets,
     as_side,
     non_blank,
-    with_shared_count,
 )
 from setwarden.plans import scans
-from setwarden.plans.checkpoints import checkpoint
+from setwarden.plans.checkpoints import checkpoint, counted_checkpoint
 from setwarden.plans.joins import attach
 from setwarden.plans.scans import Ordering
 
 HALF = Fraction(1, 2)
 
-# A pair whose similarity is just NEAR_DUPLICATE shares one of these bands with a chance of 99.2%.
-NEAR_DUPLICATE = Fraction(4, 5)
-BANDS, HASHES_PER_BAND = 16, 6
+
+class SharedValues(DistinctSets):
+    """The distinct sets, and the `shared_values` that have several of them as `holders`."""
+
+    def __init__(self, members: DataFrame):
+        super().__init__(checkpoint(non_blank(members).distinct()))
+        holders = self.values.groupBy(*VALUE).agg(F.count("*").alias("holders"))
+        self.shared_values, self.shared_count = counted_checkpoint(
+            attach(self.values, holders.where("holders > 1"), VALUE, "inner")
+        )
 
 
 class PrefixSearch:
@@ -43,10 +49,10 @@ class PrefixSearch:
     popular values out of the join.
     """
 
-    def __init__(self, sets: DistinctSets, threshold: Fraction):
+    def __init__(self, sets: SharedValues, threshold: Fraction):
         self.threshold = threshold
         self._values = sets.shared_values
-        by_rarity = Ordering.plan(self._values, SET, ["holders", "bucket_value"], sets.member_count)
+        by_rarity = Ordering.plan(self._values, SET, ["holders", "bucket_value"], sets.shared_count)
         # `rest` counts a set's values from this one on, and so bounds what a pair can still share.
         self.prefixes = checkpoint(
             by_rarity.scan(self._values, {"commoner": scans.total(F.lit(1), later=True)})
@@ -68,44 +74,28 @@ class PrefixSearch:
         """The pairs that meet on a value of the two sides and do reach the threshold."""
         needed = self.threshold / (1 + self.threshold)
         can_reach = _at_least("least(small_rest, large_rest)", needed, "small_size + large_size")
-        meetings = attach(large, small, [*VALUE, *also_on], "inner").where(can_reach)
-        return _verified(meetings, self._values, self.threshold)
+        meetings = attach(large, small, [*VALUE, *also_on], "inner")
+        candidates = meetings.where(f"{SMALL_COMES_FIRST} AND {can_reach}").select(*PAIR).distinct()
+        return (
+            _with_shared_count(candidates, self._values)
+            .withColumn("union_count", F.expr("small_size + large_size - shared_count"))
+            .where(_at_least("shared_count", self.threshold, "union_count"))
+        )
 
 
 def similar_buckets(members: DataFrame, threshold: Fraction = HALF) -> DataFrame:
     """Every pair of buckets whose similarity reaches `threshold`, exactly."""
-    sets = DistinctSets(non_blank(members))
+    sets = SharedValues(members)
     search = PrefixSearch(sets, threshold)
     return sets.bucket_pairs(search.similar_pairs(*search.sides(search.prefixes)))
 
 
-def near_duplicate_buckets(members: DataFrame) -> DataFrame:
-    """Nearly all pairs of buckets with a similarity of 0.8 or more, found by MinHash banding.
-
-    Unlike the exact search, this moves only hashes, and needs neither value counts nor a sort of
-    each bucket. Candidates are still verified, so every reported pair is real.
-    """
-    sets = DistinctSets(non_blank(members).withColumn("bucket_value", F.xxhash64("bucket_value")))
-    minima = [f"min(xxhash64({seed}, bucket_value))" for seed in range(BANDS * HASHES_PER_BAND)]
-    bands = [f"xxhash64({', '.join(minima[band::BANDS])})" for band in range(BANDS)]
-    # A set so small that one more value takes it below the threshold can only match its copies.
-    banded = checkpoint(
-        sets.values.where(_at_least("size", NEAR_DUPLICATE, "size + 1"))
-        .groupBy(*SET, "size", "copies")
-        .agg(F.expr(f"array({', '.join(bands)}) AS bands"))
-    )
-    small, large = (as_side(banded, side, "explode(bands) AS band") for side in SIDES)
-    of_like_size = _at_least("small_size", NEAR_DUPLICATE, "large_size")
-    meetings = attach(large, small, ["env", "band"], "inner").where(of_like_size)
-    return sets.bucket_pairs(_verified(meetings, sets.values, NEAR_DUPLICATE))
-
-
 def contained_buckets(members: DataFrame) -> DataFrame:
     """The buckets that a larger one covers wholly, with the number of these and the closest one.
 
     Only sets that hold a set's rarest value can cover it.
     """
-    sets = DistinctSets(non_blank(members))
+    sets = SharedValues(members)
     shared = sets.shared_values
     # The value is picked by its hash, because a minimum of numbers needs no sort to aggregate.
     rarity = "shiftleft(least(holders, 32767), 48) + shiftrightunsigned(xxhash64(bucket_value), 16)"
@@ -123,7 +113,7 @@ def contained_buckets(members: DataFrame) -> DataFrame:
         .distinct()
     )
     covered = (
-        with_shared_count(candidates, shared)
+        _with_shared_count(candidates, shared)
         .where("shared_count = small_size")
         .groupBy("env", F.col("small_id").alias("set_id"))
         .agg(
@@ -140,13 +130,12 @@ def contained_buckets(members: DataFrame) -> DataFrame:
     )
 
 
-def _verified(meetings: DataFrame, values: DataFrame, threshold: Fraction) -> DataFrame:
-    candidates = meetings.where(SMALL_COMES_FIRST).select(*PAIR).distinct()
-    return (
-        with_shared_count(candidates, values)
-        .withColumn("union_count", F.expr("small_size + large_size - shared_count"))
-        .where(_at_least("shared_count", threshold, "union_count"))
-    )
+def _with_shared_count(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Count each pair's common values row by row, so that no set has to fit into one task."""
+    small, large = (values.selectExpr(*VALUE, f"set_id AS {side}_id") for side in SIDES)
+    offered = attach(pairs, small, ["env", "small_id"], "inner")
+    common = attach(offered, large, [*VALUE, "large_id"], "left_semi")
+    return common.groupBy(*PAIR).agg(F.count("*").alias("shared_count"))
 
 
 def _at_least(part: str, share: Fraction, whole: str) -> str:

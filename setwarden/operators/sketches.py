@@ -56,6 +56,7 @@ def hot_values(lookups: DataFrame, share: float = 0.002) -> DataFrame:
     estimates are off by less than a quarter of `share`, times the number of lookups.
     """
     tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
+    summary = f"approx_top_k_accumulate(bucket_value, {tracked})"
     top = f"approx_top_k_estimate(approx_top_k_combine(summary, {tracked}), {reported})"
     return (
         lookups.select("lookup_id", "bucket_value")
@@ -63,7 +64,7 @@ def hot_values(lookups: DataFrame, share: float = 0.002) -> DataFrame:
         .distinct()
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(bucket_value, {tracked}) AS summary"), F.count("*").alias("n"))
+        .agg(F.expr(f"{summary} AS summary"), F.count("*").alias("n"))
         # Without a grouping key Spark would combine zero summaries in an empty task, which fails.
         .groupBy(F.lit("all"))
         .agg(F.expr(f"{top} AS top"), F.sum("n").alias("total_lookups"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LOADED, REPEAT, CORRUPT = "loaded", "repeat", "corrupt"
+REQUEST_COLUMNS = ("seq", "ts", "action", "params", "payload")
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -42,8 +43,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "seq IS NOT NULL AND ts IS NOT NULL"
         " AND (sent.params IS NULL OR (entries IS NOT NULL AND startswith(sent.params, '{')))"
     )
-    request = ("seq", "ts", "action", "params", "payload")
-    return typed.select(*lines.columns, *(F.when(sound, F.col(name)).alias(name) for name in request))
+    request = [F.when(sound, F.col(name)).alias(name) for name in REQUEST_COLUMNS]
+    return typed.select(*lines.columns, *request)
 
 
 def judge_lines(parsed: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ class Holdings:
     def __init__(self, members: DataFrame):
         held = members.where(f"env = '{PROD}' AND bucket_value != ''")
         counted = held.groupBy("bucket_value").agg(F.expr("-count(*) AS rarity"))
-        ranked = scans.scan(counted, [], ["rarity", "bucket_value"], {"ahead": scans.total(F.lit(1))})
+        ahead = {"ahead": scans.total(F.lit(1))}
+        ranked = scans.scan(counted, [], ["rarity", "bucket_value"], ahead)
         self.popularity, counts = measured_checkpoint(
             ranked.selectExpr("ahead + 1 AS rank", "bucket_value", "-rarity AS holders"),
             values=F.count("*"),
@@ -73,7 +74,7 @@ def learn_companions(holdings: Holdings) -> DataFrame:
 def most_held_lacking(holdings: Holdings, count: int) -> DataFrame:
     """Per bucket, the `rank` of the `count` most widely held values that it lacks.
 
-    These are the first gaps between the ranks that it holds, so no bucket meets the whole catalogue.
+    These are the first gaps between the ranks that it holds, so no bucket meets all values.
     """
     before_first = "IF(held_ahead = 0, struct(0L AS after, rank AS until, 0L AS lacking), NULL)"
     after_this = (
@@ -116,6 +117,6 @@ def check_against_adds(picks: DataFrame, holdings: Holdings, listed: DataFrame)
 
 
 def _best(rows: DataFrame, key: str, merit: Column, count: int) -> DataFrame:
-    """The top rows per key. Spark applies the limit before the shuffle too, so a hot key is cheap."""
+    """The top rows per key. Spark also limits them before the shuffle, so a hot key is cheap."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(merit.desc(), "rank"))
     return rows.withColumn("place", place).where(f"place <= {count}")

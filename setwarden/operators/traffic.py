@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from setwarden.functions.times import MICROS_PER_SECOND, period_number, period_start, utc_day
@@ -44,7 +44,7 @@ def outcome_rollup(checked: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(count) AS request_count"),
             F.expr("sum(IF(error_id IS NULL, count, 0)) AS accepted_count"),
-            *(F.expr(f"sum(IF(error_id = '{id_}', count, 0)) AS {name}") for name, id_ in _ERROR_COUNTS.items()),
+            *_count_each("error_id", _ERROR_COUNTS, weight="count"),
             F.count_distinct("bucket").alias("bucket_count"),
         )
         .fillna("all", subset=levels)
@@ -53,7 +53,9 @@ def outcome_rollup(checked: DataFrame) -> DataFrame:
 
 def caller_report(calls: DataFrame) -> DataFrame:
     """Per calling tool, how its checked calls fared and which error it runs into most."""
-    errors = ", ".join(f"struct(-{name} AS rank, '{id_}' AS id)" for name, id_ in _ERROR_COUNTS.items())
+    errors = ", ".join(
+        f"struct(-{name} AS rarity, '{error_id}' AS id)" for name, error_id in _ERROR_COUNTS.items()
+    )
     return (
         calls.selectExpr("coalesce(caller, 'unknown') AS caller", "error_id", _ACCEPTED_BUCKET)
         .groupBy("caller")
@@ -61,7 +63,7 @@ def caller_report(calls: DataFrame) -> DataFrame:
             F.expr("count(*) AS call_count"),
             F.expr(f"count_if(error_id = '{NOT_ROUTED}') AS unrouted_count"),
             F.expr("count_if(error_id IS NULL) AS accepted_count"),
-            *(F.expr(f"count_if(error_id = '{id_}') AS {name}") for name, id_ in _ERROR_COUNTS.items()),
+            *_count_each("error_id", _ERROR_COUNTS),
             F.count_distinct("bucket").alias("bucket_count"),
         )
         .selectExpr(
@@ -76,7 +78,9 @@ def caller_report(calls: DataFrame) -> DataFrame:
     )
 
 
-def error_rates(checked: DataFrame, length: str = "10 minutes", step: str = "5 minutes") -> DataFrame:
+def error_rates(
+    checked: DataFrame, length: str = "10 minutes", step: str = "5 minutes"
+) -> DataFrame:
     """The share of rejected requests in sliding windows of their own `ts`. Works on streams too."""
     return (
         checked.groupBy(F.window("ts", length, step))
@@ -101,7 +105,7 @@ def edit_bursts(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
         .agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
-            *(F.expr(f"count_if(action = '{action}') AS {name}") for name, action in _ACTION_COUNTS.items()),
+            *_count_each("action", _ACTION_COUNTS),
             F.max("seq").alias("last_seq"),
         )
         .drop("period")
@@ -111,7 +115,8 @@ def edit_bursts(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
 def merge_sessions(parts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Unite a bucket's bursts or sessions that overlap or lie at most `gap_seconds` apart."""
     in_order = Window.partitionBy("bucket_id", "env").orderBy("first_ts", "last_seq")
-    reached = F.max(F.unix_micros("last_ts")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max(F.unix_micros("last_ts")).over(earlier)
     starts_session = F.unix_micros("first_ts") - reached > gap_seconds * MICROS_PER_SECOND
     return (
         parts.withColumn("session", F.count_if(starts_session).over(in_order))
@@ -177,3 +182,11 @@ def cost_model(calls: DataFrame, timeout_seconds: int = REQUEST_TIMEOUT_SECONDS)
             f"IF(slope > 0, ({timeout_seconds * 1000} - base_ms) / slope, NULL) AS timeout_tokens",
         )
     )
+
+
+def _count_each(column: str, names: dict[str, str], weight: str = "1") -> list[Column]:
+    """Aggregates that count the rows with each value of `column`, under the name given for it."""
+    return [
+        F.expr(f"sum(IF({column} = '{value}', {weight}, 0)) AS {name}")
+        for name, value in names.items()
+    ]

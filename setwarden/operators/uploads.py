@@ -1,4 +1,4 @@
-"""Rows from unchecked sources, such as staged uploads and copies: which can be used, and why not."""
+"""Sort the rows of unchecked sources, such as uploads and copies, into usable and unusable."""
 
 from __future__ import annotations
 

@@ -40,6 +40,10 @@ class Running:
     descending: bool = False
 
 
+# Running columns that are computed together, by name.
+Stage = Mapping[str, Running]
+
+
 def total(value: Column, *, later: bool = False) -> Running:
     """The sum of `value` over the earlier rows (or the `later` ones), 0 if there are none."""
     return Running(
@@ -128,7 +132,7 @@ class Ordering:
         """Checkpoint costly `rows` if scanning them will read them more than once."""
         return checkpoint(rows) if self.has_hot_keys else rows
 
-    def scan(self, rows: DataFrame, *stages: Mapping[str, Running]) -> DataFrame:
+    def scan(self, rows: DataFrame, *stages: Stage) -> DataFrame:
         """Add the named running columns. A stage may use the columns of the stages before it.
 
         All stages share one shuffle.
@@ -154,7 +158,7 @@ class Ordering:
             rows = rows.withColumn(_SLICE, F.when(is_past_cut, further).otherwise(current))
         return rows.drop(_CUTS)
 
-    def _scan_slices(self, rows: DataFrame, stage: Mapping[str, Running]) -> DataFrame:
+    def _scan_slices(self, rows: DataFrame, stage: Stage) -> DataFrame:
         group, position = [_KEY, *self.keys], F.struct(*self.order)
         outside = {f"_outside_{name}": running for name, running in stage.items()}
         parts = [each.summarise(each.value, position).alias(name) for name, each in outside.items()]
@@ -173,9 +177,7 @@ class Ordering:
         )
 
 
-def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *stages: Mapping[str, Running]
-) -> DataFrame:
+def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *stages: Stage) -> DataFrame:
     """Checkpoint `rows`, plan an `Ordering` for them and scan them with it."""
     stored, row_count = counted_checkpoint(rows)
     return Ordering.plan(stored, keys, order, row_count).scan(stored, *stages)
@@ -192,9 +194,7 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def _windowed(
-    stage: Mapping[str, Running], group: Sequence[str], order: Sequence[str]
-) -> dict[str, Column]:
+def _windowed(stage: Stage, group: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
     partition = Window.partitionBy(*group)
     windows = {
         descending: partition.orderBy(*map(F.desc if descending else F.asc, order))

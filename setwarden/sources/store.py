@@ -43,7 +43,9 @@ class Write:
     file_format: str = "parquet"
 
 
-def replace(rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet") -> Write:
+def replace(
+    rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
+) -> Write:
     """Make `rows` the table's whole content."""
     return Write(rows, lambda folder: False, partition_by, file_format=file_format)
 
@@ -81,6 +83,8 @@ class Version:
 
     def read(self, name: str, days: Collection[date] | None = None) -> DataFrame:
         """A table's rows, or those of some days only."""
+        if name not in self.tables:
+            raise LookupError(f"version {self.number} of {self.store.root} has no table {name}")
         spark, table = self.store.spark, self.tables[name]
         schema = StructType.fromJson(table["schema"])
         folders = [each for each in table["folders"] if days is None or _day_of(each) in days]
@@ -100,16 +104,18 @@ class Version:
     def stage(self, changes: Changes) -> Version:
         """Write the next version's files, all tables at once, without publishing them."""
         attempt = f"data/{self.number + 1:08d}-{uuid.uuid4().hex[:12]}"
-        written = [name for name, change in changes.items() if change is not None]
-
-        @inheritable_thread_target(self.store.spark)
-        def write(name: str) -> dict:
-            change = changes[name]
-            return self._write(name, replace(change) if isinstance(change, DataFrame) else change, attempt)
-
+        writes = {
+            name: replace(change) if isinstance(change, DataFrame) else change
+            for name, change in changes.items()
+            if change is not None
+        }
         tables = {name: table for name, table in self.tables.items() if name not in changes}
         with ThreadPoolExecutor() as pool:
-            tables.update(zip(written, pool.map(write, written)))
+            running = {}
+            for name, write in writes.items():
+                in_callers_job_group = inheritable_thread_target(self.store.spark)(self._write)
+                running[name] = pool.submit(in_callers_job_group, name, write, attempt)
+        tables.update({name: written.result() for name, written in running.items()})
         return Version(self.store, self.number + 1, tables, self.note)
 
     def publish(self, **note: Any) -> Version:
@@ -125,7 +131,8 @@ class Version:
             write.rows.write.save(path, write.file_format, partitionBy=write.partition_by)
             added = [folder]
         else:
-            write.rows.withColumn(_DAY, write.day).write.save(path, write.file_format, partitionBy=_DAY)
+            dated = write.rows.withColumn(_DAY, write.day)
+            dated.write.save(path, write.file_format, partitionBy=_DAY)
             added = [f"{folder}/{day}" for day in self.store.list_names(f"{folder}/{_DAY}=*")]
         return {
             "format": write.file_format,

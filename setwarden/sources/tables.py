@@ -44,7 +44,9 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
-def read_files(spark: SparkSession, path: str, name: str, file_format: str = "parquet") -> DataFrame:
+def read_files(
+    spark: SparkSession, path: str, name: str, file_format: str = "parquet"
+) -> DataFrame:
     """Read the files at `path` with the schema of the table `name`."""
     return spark.read.load(path, format=file_format, schema=SCHEMAS[name])
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from setwarden.functions.times import utc_day
 from setwarden.plans.checkpoints import checkpoint
+from setwarden.plans.joins import narrow
 from setwarden.sources.store import Changes, Store, Version, Write, append, replace_days
 
 Step = Callable[[DataFrame, Version], Changes]
@@ -29,7 +30,10 @@ def commit_batches(
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         version = store.latest()
-        if batch_id <= version.note.get("batch_id", -1):
+        last_id = version.note.get("batch_id", -1)
+        if batch_id < last_id:
+            raise RuntimeError(f"{store.root} is past batch {batch_id}; was its progress reset?")
+        if batch_id == last_id:
             # Stateful operators only save their state when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
@@ -87,8 +91,9 @@ class DailyTable:
     def upserted(
         self, version: Version, rows: DataFrame, keys: Sequence[str], days: Collection[date]
     ) -> DataFrame:
-        """The content of `days` once `rows` have taken the place of the stored rows of their keys."""
-        return rows.unionByName(self.stored(version, days, rows).join(rows, list(keys), "left_anti"))
+        """The content of `days` once `rows` have replaced the stored rows of their `keys`."""
+        others = self.stored(version, days, rows).join(rows, list(keys), "left_anti")
+        return rows.unionByName(others)
 
     def increased(
         self, version: Version, rows: DataFrame, keys: Sequence[str], days: Collection[date]
@@ -107,6 +112,6 @@ class DailyTable:
         distinct, days = self.pin(rows.dropDuplicates([id_column]))
         if days.isdisjoint(version.days(self.name)):
             return distinct, days
-        known = version.read(self.name, days)
+        known = narrow(version.read(self.name, days), distinct, [id_column], distinct.count())
         unseen = distinct.join(known, id_column, "left_anti").select(*rows.columns)
         return checkpoint(unseen), days

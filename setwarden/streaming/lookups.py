@@ -1,4 +1,4 @@
-"""Follow a stream of lookups: how often they hit, and which may have been answered from old data."""
+"""Follow a stream of lookups: how often they hit, and which may have got a stale answer."""
 
 from __future__ import annotations
 
@@ -54,7 +54,8 @@ def flag_stale_lookups(
     and each batch judges anew the lookups that lie near its own rows in time.
     """
     changes = cache_invalidations(intake.accepted(intake.check_requests(requests)))
-    return commit_batches(stack(lookups.where(IS_COMPLETE), changes), store, _judge_batch, every=every)
+    events = stack(lookups.where(IS_COMPLETE), changes)
+    return commit_batches(events, store, _judge_batch, every=every)
 
 
 def _judge_batch(batch: DataFrame, version: Version) -> Changes:
@@ -77,5 +78,6 @@ def _judge_batch(batch: DataFrame, version: Version) -> Changes:
 def _near(events: DataFrame, others: DataFrame, cells: tuple[int, ...]) -> DataFrame:
     """The events that lie one of `cells` refresh periods after some other row of their bucket."""
     cell = period_number("ts", CACHE_REFRESH_SECONDS)
-    wanted = others.select(*BUCKET, F.explode(F.array(*(cell + shift for shift in cells))).alias("cell"))
-    return attach(events.withColumn("cell", cell), wanted.distinct(), [*BUCKET, "cell"], "left_semi").drop("cell")
+    later_cells = F.explode(F.array(*(cell + shift for shift in cells)))
+    wanted = others.select(*BUCKET, later_cells.alias("cell")).distinct()
+    return attach(events.withColumn("cell", cell), wanted, wanted.columns, "left_semi").drop("cell")

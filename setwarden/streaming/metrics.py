@@ -65,16 +65,20 @@ def raise_error_alerts(
 
 
 def _checked(requests: DataFrame, max_lateness: str | None) -> DataFrame:
-    return intake.check_requests(requests.withWatermark("ts", max_lateness) if max_lateness else requests)
+    if max_lateness:
+        requests = requests.withWatermark("ts", max_lateness)
+    return intake.check_requests(requests)
 
 
-def roll_up_flushes(flushes: DataFrame, store: Store, *, every: str | None = None) -> StreamingQuery:
+def roll_up_flushes(
+    flushes: DataFrame, store: Store, *, every: str | None = None
+) -> StreamingQuery:
     """Keep hourly totals of the servers' counter flushes, counting each flush once."""
 
     def add_batch(batch: DataFrame, version: Version) -> Changes:
         new, days = SEEN_FLUSHES.first_deliveries(version, batch, "flush_id")
-        key = ["hour_start", "counter", "node"]
-        per_node = checkpoint(NODE_HOURS.increased(version, counters.hourly_per_node(new), key, days))
+        added, key = counters.hourly_per_node(new), ["hour_start", "counter", "node"]
+        per_node = checkpoint(NODE_HOURS.increased(version, added, key, days))
         return {
             **SEEN_FLUSHES.append(new.select("flush_id", "window_start")),
             **NODE_HOURS.replace_days(per_node, days),
@@ -84,7 +88,9 @@ def roll_up_flushes(flushes: DataFrame, store: Store, *, every: str | None = Non
     return commit_batches(flushes, store, add_batch, every=every)
 
 
-def track_edit_sessions(requests: DataFrame, store: Store, *, every: str | None = None) -> StreamingQuery:
+def track_edit_sessions(
+    requests: DataFrame, store: Store, *, every: str | None = None
+) -> StreamingQuery:
     """Keep one row per bucket and editing session. A late request may unite two sessions.
 
     Spark's session windows would hold each bucket in one task, and either drop late requests or
@@ -92,7 +98,8 @@ def track_edit_sessions(requests: DataFrame, store: Store, *, every: str | None
     """
 
     def merge_batch(batch: DataFrame, version: Version) -> Changes:
-        bursts, days = SESSIONS.pin(traffic.edit_bursts(intake.accepted(intake.check_requests(batch))))
+        edits = intake.accepted(intake.check_requests(batch))
+        bursts, days = SESSIONS.pin(traffic.edit_bursts(edits))
         # Only sessions that ended on the day before the earliest new request, or later, can grow.
         earliest = min(days, default=date.max)
         days |= {day for day in version.days(SESSIONS.name) if (earliest - day).days <= 1}

@@ -31,7 +31,9 @@ SPOOLED_LINES = [
     *["{" + _HEAD + "}" + tail for tail in ("", " \t", " x", "}", ",", ",{}", "{}", "] x", ",{}]")],
     *[
         '{"seq":' + seq + ',"ts":"2025-03-10T10:00:00Z"}'
-        for seq in ('"2"', "2.0", "2e0", "02", "null", "true", "[2]", "-2", str(2**63), str(2**63 - 1))
+        for seq in (
+            '"2"', "2.0", "2e0", "02", "null", "true", "[2]", "-2", str(2**63), str(2**63 - 1)
+        )
     ],
     *[
         '{"seq":3,"ts":' + json.dumps(ts) + "}"
@@ -110,7 +112,9 @@ class _Maker(random.Random):
         held["prod", HOT_BUCKET] = {*VALUES, *map(str, range(150))}
         held["prod", 98] = held["prod", 99] = held["dev", 99] = {""}
         for bucket_id in range(100, 160):
-            fresh = {f"site-{self.randrange(120)}.test" for _ in range(self.choice([0, 0, 1, 2, 5]))}
+            fresh = {
+                f"site-{self.randrange(120)}.test" for _ in range(self.choice([0, 0, 1, 2, 5]))
+            }
             source = sorted(self.choice(list(held.values())))[: self.choice([0, 2, 9, 12])]
             held[self.choice(["prod", "prod", "dev"]), bucket_id] = {*source, *fresh}
         return [
@@ -174,7 +178,9 @@ class _Maker(random.Random):
         return {**upload, **self.loose_member()}
 
     def lookup(self, number):
-        return {"lookup_id": number, "ts": self.rarely([None], self.moment()), **self.loose_member()}
+        return {
+            "lookup_id": number, "ts": self.rarely([None], self.moment()), **self.loose_member()
+        }
 
     def response(self, number):
         a, b = self.randrange(3), self.rarely([-1, 2**63, "1.0"], self.randrange(3))
@@ -191,7 +197,9 @@ class _Maker(random.Random):
             "node": self.choice("mn"),
             "env": self.choice([None, "prod", "prod", "dev"]),
             "action": self.choice(ACTION_NAMES),
-            "body": self.rarely([None, body[:-1], body + "x", f" {body}\n", body + "\f"], body, 0.2),
+            "body": self.rarely(
+                [None, body[:-1], body + "x", f" {body}\n", body + "\f"], body, 0.2
+            ),
         }
 
     def flush(self, number):

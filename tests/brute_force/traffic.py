@@ -212,7 +212,9 @@ def _read_answer(body):
         return re.fullmatch("[ \t\r\n]*".join(["", *parts, ""]), body or "", re.DOTALL)
 
     error_id = '"errorId"', ":", '"([A-Z_]+)"'
-    if found := match("{", '"status"', ":", "0", ",", *error_id, ",", '"errorMsg"', ":", '".*"', "}"):
+    if found := match(
+        "{", '"status"', ":", "0", ",", *error_id, ",", '"errorMsg"', ":", '".*"', "}"
+    ):
         return "error", {"errorId": found[1]}
     for kind, names in _LAYOUTS.items():
         parts = [part for name in names for part in (",", f'"{name}"', ":", "(-?[0-9]+)")][1:]

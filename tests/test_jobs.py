@@ -31,7 +31,7 @@ INEXACT = {name for name in JOBS if name.startswith("approx_")} | {
 
 @pytest.fixture(scope="module")
 def results(request, spark, sample, odd, empty):
-    """Start the runs that the selected tests need, several at a time, since each is mostly waiting."""
+    """Start the runs that the selected tests need, several at a time to fill the cores."""
     large = spark.newSession()
     for setting, value in helpers.LARGE_DATA_SETTINGS.items():
         large.conf.set(setting, value)

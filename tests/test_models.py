@@ -72,7 +72,10 @@ def test_unusual_changes_are_judged_by_their_own_buckets_habits(spark):
         return "\n".join(rng.sample(values, count))
 
     usual = [
-        *((rng.choice([ADD, DELETE]), some(sites, rng.randint(1, 4)), str(n % 8)) for n in range(480)),
+        *(
+            (rng.choice([ADD, DELETE]), some(sites, rng.randint(1, 4)), str(n % 8))
+            for n in range(480)
+        ),
         *((ADD, some(sites, 150), "8") for _ in range(40)),
         *((ADD, some(addresses, 4), "9") for _ in range(40)),
     ]
@@ -82,7 +85,9 @@ def test_unusual_changes_are_judged_by_their_own_buckets_habits(spark):
         request(1_003, ADD, some(addresses, 4), "2"),
     ]
     contents = {**dict.fromkeys(range(9), sites[:200]), 9: addresses, 10: sites[:4]}
-    requests = frame(spark, "requests", [request(seq, *sent) for seq, sent in enumerate(usual)] + planted)
+    requests = frame(
+        spark, "requests", [request(seq, *sent) for seq, sent in enumerate(usual)] + planted
+    )
     log = RequestLog(intake.check_requests(requests))
     ranked = anomalies.unusual_changes(frame(spark, "members", member_rows(contents)), log)
     rows = ranked.orderBy("place").collect()

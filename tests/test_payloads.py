@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from setwarden.functions import params, payloads
 from setwarden.model import ADD, FAILED_CHANGE, INVALID_PARAMETERS, REPLACE
 from setwarden.operators import intake
-from tests.helpers import assert_rows, frame, request, rows_of
+from tests.helpers import assert_rows, frame, request
 
 CLEANED = {
     "A\r\nb\rC\n": ["a", "b", "c"],
@@ -26,9 +26,9 @@ CLEANED = {
     "a%0Ab": ["a\nb"],
     "a+b\na%20b": ["a b", "a b"],
     "%2520": ["%20"],
-    "%C3%89\n%FF": ["É", "�"],
+    "%C3%89\n%FF": ["É", "\ufffd"],
     "ΟΔΟΣ\nΣ": ["οδος", "σ"],
-    "a b\x85c": ["a b\x85c"],
+    "a\u2028b\x85c": ["a\u2028b\x85c"],
 }
 REFUSED = {
     None: INVALID_PARAMETERS,
@@ -42,7 +42,9 @@ REFUSED = {
 @pytest.fixture(scope="module")
 def checked(spark):
     rows = [request(seq, ADD, payload) for seq, payload in enumerate([*CLEANED, *REFUSED])]
-    return {row.payload: row for row in intake.check_requests(frame(spark, "requests", rows)).collect()}
+    return {
+        row.payload: row for row in intake.check_requests(frame(spark, "requests", rows)).collect()
+    }
 
 
 @pytest.mark.parametrize("payload", CLEANED, ids=ascii)
@@ -58,12 +60,12 @@ def test_refused_payloads_have_an_error_and_no_values(checked, payload):
 def test_a_very_long_payload_is_cleaned_whole(spark):
     payload = "\r\n".join(f" Site+{number} " for number in range(100_000)) + "\n" * 100_000
     checked = intake.check_requests(frame(spark, "requests", [request(1, REPLACE, payload)]))
-    assert rows_of(checked.select(F.size("values"), F.array_max("values"))) == [(100_000, "site 99999")]
+    assert_rows(checked.select(F.size("values"), F.array_max("values")), [(100_000, "site 99999")])
 
 
 def test_bucket_ids_are_plain_64_bit_integers(spark):
     good = {"7": 7, "+7": 7, "007": 7, "-0": 0, str(-(2**63)): -(2**63), "0" * 40 + "1": 1}
-    bad = ["", " 7", "7\n", "7.0", "1e3", "7L", "0x7", "+", "٧", str(2**63), None]
+    bad = ["", " 7", "7\n", "7.0", "1e3", "7L", "0x7", "+", "\u0667", str(2**63), None]
     sent = frame(spark, "requests", [request(1, ADD, "a", text) for text in [*good, *bad]])
     ids = sent.select(F.col("params")["bucket_id"], params.target_bucket_id(F.col("params")))
     assert_rows(ids, [*good.items(), *((text, None) for text in bad)])

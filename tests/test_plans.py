@@ -35,7 +35,9 @@ def skewed(spark, size):
 @pytest.mark.parametrize("slice_rows", [3, 40, 10_000])
 def test_scans_are_exact_wherever_keys_are_cut(spark, slice_rows):
     rng = random.Random(slice_rows)
-    rows = [(rng.choice("aaaabc"), at, rng.choice([None, None, rng.randrange(99)])) for at in range(400)]
+    rows = [
+        (rng.choice("aaaabc"), at, rng.choice([None, None, rng.randrange(99)])) for at in range(400)
+    ]
     rows += [("a", None, 5), ("alone", 0, None)]
     amount, position = F.col("amount"), F.struct("at")
     first = {
@@ -62,13 +64,19 @@ def test_scans_are_exact_wherever_keys_are_cut(spark, slice_rows):
     with settings(spark, {SLICE_ROWS_SETTING: slice_rows, "spark.sql.shuffle.partitions": 32}):
         table = frame(spark, "key STRING, at BIGINT, amount BIGINT", rows)
         scanned = scans.scan(table, ["key"], ["at"], first, second)
-        assert_rows(scanned.withColumns({"last": F.col("last.at"), "next": F.col("next.at")}), expected)
+        assert_rows(
+            scanned.withColumns({"last": F.col("last.at"), "next": F.col("next.at")}), expected
+        )
 
 
 def test_a_hot_key_is_spread_over_many_tasks(spark):
     rows, size = skewed(spark, 90_000), 90_000
-    spread = {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    with settings(spark, {SLICE_ROWS_SETTING: 500, **spread}):
+    spread = {
+        SLICE_ROWS_SETTING: 500,
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with settings(spark, spread):
         ordering = Ordering.plan(rows, ["key"], ["position"], size)
         scanned = ordering.scan(rows, {"nth": scans.total(F.lit(1))})
         per_task = scanned.select(F.spark_partition_id().alias("task"), "nth").groupBy("task")
@@ -116,7 +124,9 @@ def test_narrow_broadcasts_only_within_its_limit(spark):
 def test_components_of_a_long_chain_a_star_and_separate_scopes(spark):
     chain = [("x", node, node + 1) for node in range(300)]
     star = [("x", 1_000, leaf) for leaf in range(1_001, 1_200)]
-    edges = frame(spark, "env STRING, a BIGINT, b BIGINT", [*chain, *star, ("y", 5, 1_000), ("y", 7, 7)])
+    edges = frame(
+        spark, "env STRING, a BIGINT, b BIGINT", [*chain, *star, ("y", 5, 1_000), ("y", 7, 7)]
+    )
     labelled = rows_of(connected_components(edges, "env"))
     groups = grouped(labelled, lambda row: (row[0], row[2])).values()
     found = sorted(sorted(node for _, node, _ in group) for group in groups)

@@ -63,7 +63,9 @@ def test_scenario_answers(scenario):
 
 def test_scenario_end_state(scenario):
     members, log = scenario
-    assert_rows(compaction.apply_requests(members, log.accepted), [("prod", 1, ""), ("dev", 1, "b")])
+    assert_rows(
+        compaction.apply_requests(members, log.accepted), [("prod", 1, ""), ("dev", 1, "b")]
+    )
 
 
 def test_scenario_counters(scenario):
@@ -103,7 +105,9 @@ def test_net_operations_stand_for_the_log_on_another_membership(spark, awkward,
 @given(
     stored=st.dictionaries(st.integers(0, 3), st.sets(st.sampled_from(["", "a", "b", "A"]))),
     sent=st.lists(
-        st.tuples(st.sampled_from(ACTIONS), st.text("aAb+ \n\n\r", max_size=6), st.sampled_from("0123")),
+        st.tuples(
+            st.sampled_from(ACTIONS), st.text("aAb+ \n\n\r", max_size=6), st.sampled_from("0123")
+        ),
         min_size=25,
     ),
 )
@@ -114,4 +118,6 @@ def test_any_log_is_answered_as_if_one_request_at_a_time(spark, stored, sent):
     }
     log = RequestLog(intake.check_requests(frame(spark, "requests", tables["requests"])))
     outcomes = request_outcomes(frame(spark, "members", tables["members"]), log)
-    assert_rows(outcomes.drop("error_msg", "size_before", "size_after"), expected.request_outcomes(tables))
+    assert_rows(
+        outcomes.drop("error_msg", "size_before", "size_after"), expected.request_outcomes(tables)
+    )

@@ -11,14 +11,23 @@ from setwarden.jobs.similarity import approx_similar_buckets
 from setwarden.operators import similarity
 from setwarden.operators.contents import COPIES_PER_BLOCK
 from setwarden.operators.families import bucket_families
+from setwarden.operators.near_duplicates import near_duplicate_buckets
 from tests.brute_force import members as expected
 from tests.helpers import assert_rows, frame, member_rows, rows_of
 
 
+def many_buckets(spark, count, values):
+    """Buckets numbered by `id`, whose `values` are an SQL array."""
+    columns = "'prod' AS env", "id AS bucket_id", f"explode({values}) AS bucket_value"
+    return spark.range(count).selectExpr(*columns)
+
+
 @pytest.fixture(scope="module")
 def overlapping():
     rng = random.Random(1)
-    contents = {n: rng.sample(range(n // 12 * 6, n // 12 * 6 + 12), rng.randint(1, 8)) for n in range(150)}
+    contents = {
+        n: rng.sample(range(n // 12 * 6, n // 12 * 6 + 12), rng.randint(1, 8)) for n in range(150)
+    }
     return {"members": member_rows(contents)}
 
 
@@ -34,31 +43,27 @@ def test_families_are_the_same_when_crowds_take_the_short_cut(spark, overlapping
 
 
 def test_a_crowd_of_near_copies_is_one_family_without_comparing_all_pairs(spark):
-    members = spark.range(30_000).selectExpr(
-        "'prod' AS env", "id AS bucket_id", "explode(array('a', 'b', 'c', 'd', string(id))) AS bucket_value"
-    )
+    members = many_buckets(spark, 30_000, "array('a', 'b', 'c', 'd', string(id))")
     families = bucket_families(members).groupBy("family_id", "family_size", "family_value_count")
     assert_rows(families.count(), [(0, 30_000, 30_004, 30_000)])
 
 
 def test_a_value_in_every_bucket_produces_no_candidates(spark):
-    members = spark.range(50_000).selectExpr(
-        "'prod' AS env", "id AS bucket_id", "explode(array('everywhere', string(id))) AS bucket_value"
-    )
+    members = many_buckets(spark, 50_000, "array('everywhere', string(id))")
     assert similarity.similar_buckets(members).count() == 0
 
 
 def test_many_copies_count_as_supersets_without_being_paired(spark):
-    members = spark.range(40_000).selectExpr(
-        "'prod' AS env", "id AS bucket_id", "explode(slice(array('a', 'b'), 1, int(id % 2) + 1)) AS bucket_value"
-    )
+    members = many_buckets(spark, 40_000, "slice(array('a', 'b'), 1, int(id % 2) + 1)")
     covered = similarity.contained_buckets(members).groupBy("superset_count", "parent_bucket_id")
     assert_rows(covered.count(), [(20_000, 1, 20_000)])
 
 
 def test_pairs_of_a_group_of_copies_that_spans_several_blocks(spark):
     copies = 2 * COPIES_PER_BLOCK + 9
-    members = frame(spark, "members", member_rows({**dict.fromkeys(range(copies), "ab"), -1: "abc"}))
+    members = frame(
+        spark, "members", member_rows({**dict.fromkeys(range(copies), "ab"), -1: "abc"})
+    )
     pairs = similarity.similar_buckets(members).groupBy("union_count")
     counted = pairs.agg(F.count("*"), F.count_distinct("bucket_a", "bucket_b"))
     assert_rows(counted, [(2, math.comb(copies, 2), math.comb(copies, 2)), (3, copies, copies)])
@@ -80,3 +85,12 @@ def test_approximate_search_finds_nearly_all_close_pairs_and_only_real_ones(spar
     missed = [close[pair] for pair in close.keys() - found.keys()]
     assert len(missed) <= math.ceil(0.02 * len(close))
     assert 1.0 not in missed
+
+
+def test_large_buckets_are_compared_on_samples_even_across_a_sampling_level(spark):
+    sizes = [1_900, 2_200, 4_000, 4_090, 30_000, 36_000, 60_000]
+    values = f"CAST(sequence(1, array{tuple(sizes)}[id]) AS ARRAY<STRING>)"
+    rows = rows_of(near_duplicate_buckets(many_buckets(spark, len(sizes), values)))
+    assert sorted(rows) == [
+        ("prod", a, a + 1, pytest.approx(sizes[a] / sizes[a + 1], abs=0.04)) for a in (0, 2, 4)
+    ]

@@ -74,7 +74,10 @@ def test_member_filter_is_small_and_never_misses_a_member(spark, data, tmp_path)
 
 def test_false_positive_rate_of_the_member_filter(spark):
     rows = spark.range(150_000).selectExpr(
-        "id AS lookup_id", "'prod' AS env", "id % 3 AS bucket_id", "string(id DIV 3) AS bucket_value"
+        "id AS lookup_id",
+        "'prod' AS env",
+        "id % 3 AS bucket_id",
+        "string(id DIV 3) AS bucket_value",
     )
     screened = sketches.screen_lookups(rows, sketches.build_filter(rows.where("bucket_id = 0")))
     rates = dict(rows_of(screened.groupBy("bucket_id").agg(F.expr("avg(int(maybe_member))"))))

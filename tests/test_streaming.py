@@ -40,9 +40,10 @@ def crash(monkeypatch):
                 record(self, staged)
             raise RuntimeError("power cut")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        with monkeypatch.context() as patch:
             patch.setattr(Store, "record", record_and_die)
-            start()
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                start()
 
     return run
 
@@ -80,7 +81,8 @@ def test_requests_take_effect_once_across_stops_and_compactions(spark, odd, inbo
 
     def run():
         requests = stream_table(spark, inbox, "requests")
-        membership.apply_request_stream(requests, members, store, compact_after=3).awaitTermination()
+        query = membership.apply_request_stream(requests, members, store, compact_after=3)
+        query.awaitTermination()
 
     for batch, (start, end) in enumerate([(0, 100), (100, 101), (101, 300), (300, None)]):
         add_file(inbox, "requests", ordered[start:end][::-1])
@@ -130,7 +132,11 @@ def test_an_alert_is_withdrawn_when_late_requests_bring_the_rate_down(spark, inb
 
 def test_a_late_request_unites_two_sessions_across_midnight(spark, inbox, store):
     midnight, gap = NOON + timedelta(hours=12), timedelta(minutes=30)
-    add_file(inbox, "requests", [request(1, ADD, "a", ts=midnight - gap), request(2, ADD, "b", ts=midnight + gap)])
+    add_file(
+        inbox,
+        "requests",
+        [request(1, ADD, "a", ts=midnight - gap), request(2, ADD, "b", ts=midnight + gap)],
+    )
     assert streams.stream_edit_sessions(spark, inbox, store.root).count() == 2
     add_file(inbox, "requests", [request(3, DELETE, "a", ts=midnight)])
     united = ("prod", 1, midnight - gap, midnight + gap, 2, 1, 0, 3)

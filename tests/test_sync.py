@@ -27,10 +27,13 @@ def test_sending_the_requests_turns_the_copy_into_the_members(spark, request, so
 
 @pytest.mark.usefixtures("large_data_paths")
 def test_a_large_bucket_is_cut_into_sorted_requests_of_a_thousand(spark):
-    values = sorted(["", "￮", "🎲", *(f"Site {number}" for number in range(2_400))])
+    values = sorted(["", "\uffee", "🎲", *(f"Site {number}" for number in range(2_400))])
     members = frame(spark, "members", member_rows({1: values[::-1]}))
     chunks = [values[start : start + 1_000] for start in range(0, len(values), 1_000)]
     assert_rows(
         sync_requests(members, members.limit(0)).drop("payload"),
-        [("prod", 1, ADD, no, len(chunk), chunk[0], chunk[-1]) for no, chunk in enumerate(chunks, 1)],
+        [
+            ("prod", 1, ADD, no, len(chunk), chunk[0], chunk[-1])
+            for no, chunk in enumerate(chunks, 1)
+        ],
     )
