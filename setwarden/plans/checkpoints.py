@@ -51,3 +51,14 @@ def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint `rows` and count them in the same pass."""
     stored, measures = measured_checkpoint(rows, row_count=F.count("*"))
     return stored, measures["row_count"]
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Write `rows` to shared storage and read them back, for use inside loops.
+
+    A checkpoint inherits the size estimate of its plan. Each join multiplies such estimates, until
+    planning stalls on numbers with millions of digits. A written table has its true size.
+    """
+    folder = fresh_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

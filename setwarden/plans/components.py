@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setwarden.plans.checkpoints import checkpoint, counted_checkpoint
+from setwarden.plans.checkpoints import checkpoint, scratch_table
 from setwarden.plans.joins import attach
 
+# Keeping a hash for a few steps finishes stars and other compact shapes; changing it then breaks up
+# the long slopes that it leaves in chains.
+STEPS_PER_HASH = 3
+
 
 def connected_components(edges: DataFrame, scope: str) -> DataFrame:
     """Label the nodes of an undirected graph so that connected nodes share a `component`.
@@ -19,13 +23,14 @@ def connected_components(edges: DataFrame, scope: str) -> DataFrame:
     by a constant factor whatever its shape, so even a long chain takes few steps. A node's
     neighbours are only ever aggregated, never gathered.
     """
-    edges, edge_count = counted_checkpoint(edges.select(scope, "a", "b").where("a != b"))
-    if not edge_count:
-        return edges.toDF(scope, "node", "component")
+    edges = scratch_table(edges.select(scope, "a", "b").where("a != b"))
     merges = []
-    while edge_count:
-        merges.append(checkpoint(_lowest_neighbours(edges, scope, seed=len(merges))))
-        edges, edge_count = counted_checkpoint(_contract(edges, merges[-1], scope))
+    while not edges.isEmpty():
+        seed = len(merges) // STEPS_PER_HASH
+        merges.append(checkpoint(_lowest_neighbours(edges, scope, seed)))
+        edges = scratch_table(_contract(edges, merges[-1], scope))
+    if not merges:
+        return edges.toDF(scope, "node", "component")
     labels = merges.pop()
     for merged in reversed(merges):
         later = labels.selectExpr(scope, "node AS component", "component AS root")

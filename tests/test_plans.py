@@ -122,15 +122,15 @@ def test_narrow_broadcasts_only_within_its_limit(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_separate_scopes(spark):
-    chain = [("x", node, node + 1) for node in range(300)]
-    star = [("x", 1_000, leaf) for leaf in range(1_001, 1_200)]
+    chain = [("x", node, node + 1) for node in range(900)]
+    star = [("x", 1_000, leaf) for leaf in range(1_001, 9_000)]
     edges = frame(
         spark, "env STRING, a BIGINT, b BIGINT", [*chain, *star, ("y", 5, 1_000), ("y", 7, 7)]
     )
     labelled = rows_of(connected_components(edges, "env"))
     groups = grouped(labelled, lambda row: (row[0], row[2])).values()
     found = sorted(sorted(node for _, node, _ in group) for group in groups)
-    assert found == [list(range(301)), [5, 1_000], list(range(1_000, 1_200))]
+    assert found == [list(range(901)), [5, 1_000], list(range(1_000, 9_000))]
 
 
 def test_checkpoints_go_to_the_shared_folder(spark):
