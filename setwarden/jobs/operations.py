@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from setwarden.functions.answers import NUMBER_COLUMNS, UNREADABLE_KIND
 from setwarden.jobs._inputs import Inputs
+from setwarden.model import METRICS_INTERVAL_SECONDS
 from setwarden.operators import answers, counters, intake, sketches, traffic
 from setwarden.plans.checkpoints import checkpoint
 from setwarden.sources.store import Store
@@ -17,6 +18,13 @@ def action_counters(spark: SparkSession, source: str) -> DataFrame:
     return counters.count_requests(Inputs(spark, source).checked_requests())
 
 
+def counters_per_interval(
+    spark: SparkSession, source: str, seconds: int = METRICS_INTERVAL_SECONDS
+) -> DataFrame:
+    """Give the eight counters per interval in one batch, to backfill or check a metrics table."""
+    return counters.count_per_interval(Inputs(spark, source).checked_requests(), seconds)
+
+
 def outcome_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Report requests and errors by day, env and action, with subtotals."""
     return traffic.outcome_rollup(Inputs(spark, source).checked_requests())

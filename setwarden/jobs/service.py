@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setwarden.jobs._inputs import Inputs
@@ -15,7 +15,9 @@ from setwarden.operators.replay import RequestLog
 from setwarden.plans.checkpoints import checkpoint
 from setwarden.sources.membership import read_members, snapshot
 from setwarden.sources.store import Changes, Store, Write, replace
-from setwarden.sources.tables import read_files, table_path
+from setwarden.sources.tables import escape_glob, read_files, table_path
+
+DEFAULT_INSTANT = "2025-03-06T12:00:00Z"
 
 
 def serve_calls(
@@ -57,7 +59,8 @@ def serve_calls(
 
 def serve_call_log(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Run `serve_calls` on the call log and members of a source folder."""
-    return serve_calls(spark, table_path(source, "call_log"), table_path(source, "members"), output)
+    folder = escape_glob(source)
+    return serve_calls(spark, table_path(folder, "call_log"), table_path(folder, "members"), output)
 
 
 def apply_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -73,29 +76,33 @@ def apply_requests(spark: SparkSession, source: str, output: str | None = None)
 
 
 def restore_members_as_of(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    instant: str = "2025-03-06T12:00:00Z",
+    spark: SparkSession, source: str, output: str | None = None, instant: str = DEFAULT_INSTANT
 ) -> DataFrame:
     """Rebuild the membership from the requests stamped up to `instant`, to roll back later ones.
 
     `instant` is in ISO 8601, and in UTC unless it names an offset. Writes `members`.
     """
     inputs = Inputs(spark, source)
-    moment = datetime.fromisoformat(instant)
-    moment = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    requests = inputs.accepted_requests().where(F.col("ts") <= moment)
+    requests = inputs.accepted_requests().where(_stamped_until(instant))
     result = compaction.apply_requests(inputs.members(), requests)
     return read_members(Store(spark, output).commit(snapshot(result)))
 
 
+def rollback_changes(spark: SparkSession, source: str, instant: str = DEFAULT_INSTANT) -> DataFrame:
+    """List the adds and deletes that take the present membership back to that of `instant`.
+
+    This is `restore_members_as_of` for copies that can be edited but not overwritten.
+    """
+    inputs = Inputs(spark, source)
+    log = inputs.request_log()
+    kept = log.accepted.where(_stamped_until(instant))
+    return compaction.repairs(log.maybe_edited(inputs.members()), actual=log.accepted, meant=kept)
+
+
 def apply_requests_ignoring_case(spark: SparkSession, source: str) -> DataFrame:
     """Apply all requests as a database would whose key ignores case and trailing spaces."""
     inputs = Inputs(spark, source)
-    return collation.apply_requests_ignoring_case(
-        inputs.members(), inputs.accepted_requests()
-    )
+    return collation.apply_requests_ignoring_case(inputs.members(), inputs.accepted_requests())
 
 
 def compact_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -168,6 +175,11 @@ def _run_action(
     return Store(spark, output).commit(changes).read("outcomes")
 
 
+def _stamped_until(instant: str) -> Column:
+    moment = datetime.fromisoformat(instant)
+    return F.col("ts") <= (moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+
+
 def _applied(members: DataFrame, log: RequestLog) -> Changes:
     result = compaction.apply_requests(members, log.accepted)
     return {**snapshot(result), "quarantine": log.rejected}

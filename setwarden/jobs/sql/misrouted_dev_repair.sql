@@ -1,16 +1,6 @@
 WITH {{requests}},
-actual AS (
-    WITH applied AS (FROM accepted),
-    {{replay}}
-    FROM final_members
+intended AS (
+    SELECT * REPLACE (if(isdev_raw NOT IN ('0', 'false', ''), 'dev', env) AS env) FROM accepted
 ),
-meant AS (
-    WITH applied AS (
-        SELECT * REPLACE (if(isdev_raw NOT IN ('0', 'false', ''), 'dev', env) AS env) FROM accepted
-    ),
-    {{replay}}
-    FROM final_members
-)
-SELECT *, 'add' AS repair FROM (FROM meant EXCEPT FROM actual)
-UNION ALL
-SELECT *, 'delete' FROM (FROM actual EXCEPT FROM meant)
+{{repairs}}
+FROM repairs

@@ -80,6 +80,20 @@ def net_difference(members: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
+def repairs(members: DataFrame, actual: DataFrame, meant: DataFrame) -> DataFrame:
+    """What to add or delete so that the `actual` requests' result becomes that of the `meant`."""
+    return (
+        stack(
+            apply_requests(members, meant).withColumn("balance", F.lit(1)),
+            apply_requests(members, actual).withColumn("balance", F.lit(-1)),
+        )
+        .groupBy(*MEMBER)
+        .agg(F.sum("balance").alias("balance"))
+        .where("balance != 0")
+        .selectExpr(*MEMBER, "IF(balance > 0, 'add', 'delete') AS repair")
+    )
+
+
 def net_operations(requests: DataFrame) -> DataFrame:
     """One operation per value that stands for all accepted requests, whatever is stored.
 

@@ -18,7 +18,7 @@ from setwarden.model import (
     REQUEST_TIMEOUT_SECONDS,
 )
 from setwarden.operators import intake
-from setwarden.operators.compaction import apply_requests
+from setwarden.operators.compaction import repairs
 from setwarden.operators.lookups import with_last_mention
 from setwarden.operators.replay import STILL_HELD, RequestLog
 from setwarden.plans import scans
@@ -147,13 +147,4 @@ def misrouted_repairs(members: DataFrame, requests: DataFrame) -> DataFrame:
         .select(*intake.ACCEPTED_COLUMNS, misrouted.alias("misrouted"))
     )
     meant = actual.withColumn("env", F.expr(f"IF(misrouted, '{DEV}', env)"))
-    return (
-        stack(
-            apply_requests(stored, meant).withColumn("balance", F.lit(1)),
-            apply_requests(stored, actual).withColumn("balance", F.lit(-1)),
-        )
-        .groupBy(*MEMBER)
-        .agg(F.sum("balance").alias("balance"))
-        .where("balance != 0")
-        .selectExpr(*MEMBER, "IF(balance > 0, 'add', 'delete') AS repair")
-    )
+    return repairs(stored, actual, meant)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from setwarden.plans.checkpoints import checkpoint, counted_checkpoint, measured_checkpoint
 
 SLICE_ROWS_SETTING = "spark.setwarden.minSliceRows"
-DEFAULT_SLICE_ROWS = 200_000
+DEFAULT_SLICE_ROWS = 50_000
 
 # Slices grow with the input so that their number, and with it the sample, the cuts and the
 # broadcast summaries, stays below a fixed bound.

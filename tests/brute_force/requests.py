@@ -106,6 +106,11 @@ def restore_members_as_of(tables):
     return flatten(service.state_after(tables, [r for r in requests(tables) if r.ts <= instant]))
 
 
+def rollback_changes(tables):
+    actual, meant = apply_requests(tables), restore_members_as_of(tables)
+    return [(*member, "add" if member in meant else "delete") for member in actual ^ meant]
+
+
 def apply_requests_ignoring_case(tables):
     def by_key(values):
         return {value.lower().rstrip(" "): value for value in sorted(values, reverse=True)}

@@ -118,6 +118,9 @@ def stream_counters(tables):
     return [(start, *count) for start, within in minutes.items() for count in _counters(within)]
 
 
+counters_per_interval = stream_counters
+
+
 def stream_error_alerts(tables):
     total, errors = Counter(), Counter()
     for r in requests(tables):
