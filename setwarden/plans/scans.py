@@ -156,7 +156,9 @@ class Ordering:
             further = current + (1 << bit)
             is_past_cut = F.try_element_at(_CUTS, further) <= position
             rows = rows.withColumn(_SLICE, F.when(is_past_cut, further).otherwise(current))
-        return rows.drop(_CUTS)
+        # The optimiser traces a join key back to its source by inlining, which would triple this
+        # one with every step of the search. It doesn't look behind an explode.
+        return rows.drop(_CUTS).withColumn(_SLICE, F.explode(F.array(current)))
 
     def _scan_slices(self, rows: DataFrame, stage: Stage) -> DataFrame:
         group, position = [_KEY, *self.keys], F.struct(*self.order)

@@ -92,6 +92,16 @@ def test_cuts_stay_few_however_many_rows_there_are(spark):
     assert 8 <= ordering.most_cuts <= 24
 
 
+def test_a_key_with_as_many_cuts_as_on_a_large_cluster(spark):
+    rows = spark.range(scans.MAX_SLICES)
+    with settings(spark, {SLICE_ROWS_SETTING: 1, "spark.sql.shuffle.partitions": 5_000}):
+        ordering = Ordering.plan(rows, [], ["id"], scans.MAX_SLICES)
+    assert ordering.most_cuts == scans.MAX_SLICES
+    stages = {"nth": scans.total(F.lit(1))}, {"last_nth": scans.previous(F.col("nth"))}
+    scanned = ordering.scan(rows, *stages)
+    assert scanned.where("nth = id AND coalesce(last_nth, -1) = id - 1").count() == scans.MAX_SLICES
+
+
 def test_without_hot_keys_a_scan_is_one_shuffle(spark):
     stages = {"a": scans.total(F.lit(1))}, {"b": scans.greatest(F.col("a"), later=True)}
     plan = final_plan(scans.scan(skewed(spark, 100), ["key"], ["position"], *stages))
