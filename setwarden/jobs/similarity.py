@@ -23,7 +23,7 @@ def similar_buckets(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_similar_buckets(spark: SparkSession, source: str) -> DataFrame:
-    """Find near-duplicate buckets cheaply, missing fewer than one pair in a hundred on average."""
+    """Find near-duplicate buckets cheaply, missing at most about one pair in a hundred."""
     return near_duplicates.near_duplicate_buckets(Inputs(spark, source).members())
 
 

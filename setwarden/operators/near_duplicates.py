@@ -1,14 +1,17 @@
 """Near-duplicate buckets from one bounded sample per bucket, by MinHash banding.
 
-Unlike the exact search, this never groups or joins by value. After one pass over the members it
-works on a single row per set.
+Unlike the exact search, this doesn't group or join the members by value. Once the samples are
+drawn it works on a single row per set.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from setwarden.model import BUCKET
 from setwarden.operators.contents import (
     PAIR,
     SET,
@@ -18,38 +21,48 @@ from setwarden.operators.contents import (
     as_side,
     non_blank,
 )
-from setwarden.plans.checkpoints import checkpoint
-from setwarden.plans.joins import attach
+from setwarden.operators.similarity import similar_buckets
+from setwarden.plans.checkpoints import checkpoint, counted_checkpoint
+from setwarden.plans.joins import attach, stack
 
-# A pair that is just this similar shares one of these bands with a chance of 99.2%.
+# A pair that is just this similar shares one of these bands with a chance of 99%.
 THRESHOLD = 0.8
-BANDS, HASHES_PER_BAND = 16, 6
+BANDS, HASHES_PER_BAND = 15, 6
 
 # Sets up to this size are compared whole. Larger ones are compared on about 800 to 2,000 values,
 # and may fall short of the threshold by some 3.5 standard errors.
 SAMPLE_SIZE = 2_048
 SAMPLING_ALLOWANCE = 0.05
 
+_BAND = ("env", "level", "band")
+_BUCKET_PAIR = ("env", "bucket_a", "bucket_b")
+
 
-def near_duplicate_buckets(members: DataFrame) -> DataFrame:
+def near_duplicate_buckets(members: DataFrame, crowd: int = 1_000) -> DataFrame:
     """Nearly all pairs of buckets with a similarity of 0.8 or more, and all identical pairs.
 
-    `estimated_similarity` is exact unless one of the buckets is larger than `SAMPLE_SIZE`.
+    `estimated_similarity` is exact unless one of the buckets is larger than `SAMPLE_SIZE`. A very
+    popular value can put over `crowd` unrelated sets into one band. Rather than being paired up,
+    these are left to the exact search, which popular values don't slow down.
     """
     sets = DistinctSets(non_blank(members).withColumn("bucket_value", F.xxhash64("bucket_value")))
     samples = checkpoint(_samples(sets))
-    pairs = _candidates(samples)
-    for side in SIDES:
-        own = samples.selectExpr("env", f"set_id AS {side}_id", "level", f"sample AS {side}")
-        pairs = attach(pairs, own, ["env", f"{side}_id", "level"], "inner")
-    compared = pairs.selectExpr(
-        *PAIR,
-        "size(array_intersect(small, large)) AS shared_count",
-        "size(small) + size(large) - shared_count AS union_count",
+    bands = _bands(samples)
+    crowded, crowd_count = counted_checkpoint(
+        bands.groupBy(*_BAND).count().where(F.col("count") > crowd)
     )
-    needed = f"{THRESHOLD} - IF(level > 0, {SAMPLING_ALLOWANCE}, 0)"
-    found = sets.bucket_pairs(compared.where(f"shared_count >= union_count * ({needed})"))
-    return found.selectExpr("env", "bucket_a", "bucket_b", "similarity AS estimated_similarity")
+    if not crowd_count:
+        found = sets.bucket_pairs(_close_pairs(bands, samples))
+        return found.selectExpr(*_BUCKET_PAIR, "similarity AS estimated_similarity")
+    in_crowds = attach(bands, crowded, _BAND, "left_semi")
+    their_buckets = attach(sets.buckets, in_crowds, SET, "left_semi")
+    found = stack(
+        sets.bucket_pairs(_close_pairs(attach(bands, crowded, _BAND, "left_anti"), samples)),
+        similar_buckets(
+            attach(members, their_buckets, BUCKET, "left_semi"), Fraction(str(THRESHOLD))
+        ),
+    )
+    return found.groupBy(*_BUCKET_PAIR).agg(F.max("similarity").alias("estimated_similarity"))
 
 
 def _samples(sets: DistinctSets) -> DataFrame:
@@ -60,7 +73,7 @@ def _samples(sets: DistinctSets) -> DataFrame:
     """
     own, of_largest_match = (
         f"greatest(0, int(ceil(log2({size} / {SAMPLE_SIZE}))))"
-        for size in ("size", f"size / {THRESHOLD}")
+        for size in ("size", f"double(size) / {THRESHOLD}")
     )
     return (
         # A set so small that one more value takes it below the threshold matches only its copies.
@@ -72,19 +85,34 @@ def _samples(sets: DistinctSets) -> DataFrame:
     )
 
 
-def _candidates(samples: DataFrame) -> DataFrame:
-    """The pairs of like size that share a band, with the finest `level` at which they do."""
+def _bands(samples: DataFrame) -> DataFrame:
+    """One row per sample and `band`, a hash of several of its MinHash values."""
     minima = [f"min(xxhash64(value ^ {seed}))" for seed in range(BANDS * HASHES_PER_BAND)]
     bands = [f"xxhash64({', '.join(minima[band::BANDS])})" for band in range(BANDS)]
-    banded = checkpoint(
+    signatures = checkpoint(
         samples.selectExpr("*", "explode(sample) AS value")
         .groupBy(*SET, "size", "copies", "level")
         .agg(F.expr(f"array({', '.join(bands)}) AS bands"))
     )
-    small, large = (as_side(banded, side, "level", "explode(bands) AS band") for side in SIDES)
-    return (
-        attach(large, small, ["env", "level", "band"], "inner")
+    return signatures.selectExpr("* EXCEPT (bands)", "explode(bands) AS band")
+
+
+def _close_pairs(bands: DataFrame, samples: DataFrame) -> DataFrame:
+    """The pairs that share a band and, on their finest such samples, reach the threshold."""
+    small, large = (as_side(bands, side, "level", "band") for side in SIDES)
+    pairs = (
+        attach(large, small, _BAND, "inner")
         .where(f"{SMALL_COMES_FIRST} AND small_size >= large_size * {THRESHOLD}")
         .groupBy(*PAIR)
         .agg(F.min("level").alias("level"))
     )
+    for side in SIDES:
+        own = samples.selectExpr("env", f"set_id AS {side}_id", "level", f"sample AS {side}")
+        pairs = attach(pairs, own, ["env", f"{side}_id", "level"], "inner")
+    compared = pairs.selectExpr(
+        *PAIR,
+        f"{THRESHOLD} - IF(level > 0, {SAMPLING_ALLOWANCE}, 0) AS needed",
+        "size(array_intersect(small, large)) AS shared_count",
+        "size(small) + size(large) - shared_count AS union_count",
+    )
+    return compared.where("shared_count >= needed * union_count")

@@ -94,3 +94,11 @@ def test_large_buckets_are_compared_on_samples_even_across_a_sampling_level(spar
     assert sorted(rows) == [
         ("prod", a, a + 1, pytest.approx(sizes[a] / sizes[a + 1], abs=0.04)) for a in (0, 2, 4)
     ]
+
+
+def test_crowded_bands_are_left_to_the_exact_search(spark):
+    crowd = {n: [*range(10), f"own {n // 2}"] for n in range(40)}
+    members = member_rows({**crowd, 50: range(20, 40), 51: range(20, 41)})
+    close = expected.similar_buckets({"members": members}, Fraction(4, 5))
+    found = near_duplicate_buckets(frame(spark, "members", members), crowd=5)
+    assert_rows(found, [(*row[:3], row[-1]) for row in close])
