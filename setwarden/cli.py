@@ -35,7 +35,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     name, cores, result_root = options.pop("job"), options.pop("local"), options.pop("result")
-    spark = local_session(cores) if cores else build_session()
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf") or [])
+    spark = local_session(cores, settings=settings) if cores else build_session(settings)
     result = jobs[name](spark, **options)
     if result_root:
         Store(spark, result_root).save(name, result)
@@ -54,6 +55,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
             _add_option(command, parameter)
         command.add_argument("--result", metavar="DIR", help="save the returned rows in this store")
         command.add_argument("--local", metavar="CORES", type=int, help="run on this machine")
+        command.add_argument("--conf", metavar="KEY=VALUE", action="append", help="a Spark setting")
     return parser
 
 

@@ -37,9 +37,8 @@ def approx_distinct_values(
 
     Writes one mergeable summary per env and day as `value_sketches`.
     """
-    daily = sketches.daily_value_sketches(
-        intake.listings(Inputs(spark, source).accepted_requests())
-    )
+    listed = intake.listings(Inputs(spark, source).accepted_requests())
+    daily = sketches.daily_value_sketches(listed)
     return sketches.distinct_by_day(Store(spark, output).save("value_sketches", daily))
 
 
