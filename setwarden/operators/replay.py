@@ -35,12 +35,13 @@ class RequestLog:
 
     def __init__(self, checked: DataFrame):
         needed = {*intake.ACCEPTED_COLUMNS, *intake.ERROR_COLUMNS}
-        # Only rejected requests keep what was sent, and only accepted ones have values.
-        kept_if = {name: "error_id IS NOT NULL" for name in checked.columns if name not in needed}
-        kept_if["values"] = "error_id IS NULL"
-        slimmed = {name: F.expr(f"IF({kept}, `{name}`, NULL)") for name, kept in kept_if.items()}
+        raw_only_if_rejected = {
+            name: F.expr(f"IF(error_id IS NULL, NULL, `{name}`)")
+            for name in checked.columns
+            if name not in needed
+        }
         self.requests, counts = measured_checkpoint(
-            checked.withColumns(slimmed),
+            checked.withColumns(raw_only_if_rejected),
             accepted=F.count("values"),
             listed=F.sum(F.array_size("values")),
         )

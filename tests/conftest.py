@@ -23,8 +23,9 @@ class Source:
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # Many short queries gain nothing from the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # The tests write thousands of tiny files, for which checksum files double the cost.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
     session = local_session(4, memory="4g", settings=settings)
     session.sparkContext.setLogLevel("OFF")
