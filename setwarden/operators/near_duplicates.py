@@ -76,9 +76,7 @@ def _samples(sets: DistinctSets) -> DataFrame:
         for size in ("size", f"double(size) / {THRESHOLD}")
     )
     return (
-        # A set so small that one more value takes it below the threshold matches only its copies.
-        sets.values.where(f"size >= (size + 1) * {THRESHOLD}")
-        .selectExpr("*", f"explode(sequence({own}, {of_largest_match})) AS level")
+        sets.values.selectExpr("*", f"explode(sequence({own}, {of_largest_match})) AS level")
         .where("pmod(bucket_value, shiftleft(1L, level)) = 0")
         .groupBy("set_id", "env", "size", "copies", "level")
         .agg(F.collect_set("bucket_value").alias("sample"))
@@ -89,10 +87,13 @@ def _bands(samples: DataFrame) -> DataFrame:
     """One row per sample and `band`, a hash of several of its MinHash values."""
     minima = [f"min(xxhash64(value ^ {seed}))" for seed in range(BANDS * HASHES_PER_BAND)]
     bands = [f"xxhash64({', '.join(minima[band::BANDS])})" for band in range(BANDS)]
+    # A set so small that one more value takes it below the threshold can only match its equals.
+    is_tiny = f"count(*) < (count(*) + 1) * {THRESHOLD}"
     signatures = checkpoint(
-        samples.selectExpr("*", "explode(sample) AS value")
+        samples.withColumn("size", F.expr("IF(level = 0, size(sample), size)"))
+        .selectExpr("*", "explode(sample) AS value")
         .groupBy(*SET, "size", "copies", "level")
-        .agg(F.expr(f"array({', '.join(bands)}) AS bands"))
+        .agg(F.expr(f"IF({is_tiny}, array(bit_xor(value)), array({', '.join(bands)})) AS bands"))
     )
     return signatures.selectExpr("* EXCEPT (bands)", "explode(bands) AS band")
 

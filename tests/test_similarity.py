@@ -74,6 +74,11 @@ def test_a_member_that_is_stored_twice_counts_once(spark, overlapping):
     assert_rows(similarity.similar_buckets(members), expected.similar_buckets(overlapping))
 
 
+def test_identical_buckets_are_near_duplicates_even_if_one_stores_members_twice(spark):
+    members = frame(spark, "members", member_rows({1: "ab", 2: "aab", 3: "vwxyz", 4: "vvwwxyz"}))
+    assert_rows(near_duplicate_buckets(members), [("prod", 1, 2, 1.0), ("prod", 3, 4, 1.0)])
+
+
 @pytest.mark.parametrize("source", ["sample", "odd"])
 def test_approximate_search_finds_nearly_all_close_pairs_and_only_real_ones(spark, request, source):
     data = request.getfixturevalue(source)
