@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,48 +15,48 @@ from setwarden.plans.joins import attach
 STEPS_PER_HASH = 3
 
 
-def connected_components(edges: DataFrame, scope: str) -> DataFrame:
+def connected_components(edges: DataFrame, *scope: str) -> DataFrame:
     """Label the nodes of an undirected graph so that connected nodes share a `component`.
 
-    `edges` has the columns `a` and `b`, and `scope`, within which node ids are unique. The result
-    has `scope`, `node` and `component` (the id of one of its nodes) for each node with a neighbour.
+    `edges` has the columns `a` and `b`, and any `scope` columns within which node ids are unique.
+    The result has those, `node` and `component` (one of its nodes) for each node with a neighbour.
 
     In each step every node merges into its neighbour with the lowest hash. That shrinks the graph
     by a constant factor whatever its shape, so even a long chain takes few steps. A node's
     neighbours are only ever aggregated, never gathered.
     """
-    edges = scratch_table(edges.select(scope, "a", "b").where("a != b"))
+    edges = scratch_table(edges.select(*scope, "a", "b").where("a != b"))
     merges = []
     while not edges.isEmpty():
         seed = len(merges) // STEPS_PER_HASH
         merges.append(checkpoint(_lowest_neighbours(edges, scope, seed)))
         edges = scratch_table(_contract(edges, merges[-1], scope))
     if not merges:
-        return edges.toDF(scope, "node", "component")
+        return edges.toDF(*scope, "node", "component")
     labels = merges.pop()
     for merged in reversed(merges):
-        later = labels.selectExpr(scope, "node AS component", "component AS root")
-        labels = attach(merged, later, [scope, "component"]).selectExpr(
-            scope, "node", "coalesce(root, component) AS component"
+        later = labels.selectExpr(*scope, "node AS component", "component AS root")
+        labels = attach(merged, later, [*scope, "component"]).selectExpr(
+            *scope, "node", "coalesce(root, component) AS component"
         )
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame, scope: str, seed: int) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
     lower_end = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS lower_end"
     return (
-        edges.selectExpr(scope, lower_end, "explode(array(a, b)) AS node")
-        .groupBy(scope, "node")
+        edges.selectExpr(*scope, lower_end, "explode(array(a, b)) AS node")
+        .groupBy(*scope, "node")
         .agg(F.expr(f"min_by(lower_end, xxhash64({seed}, lower_end)) AS component"))
     )
 
 
-def _contract(edges: DataFrame, merged: DataFrame, scope: str) -> DataFrame:
+def _contract(edges: DataFrame, merged: DataFrame, scope: Sequence[str]) -> DataFrame:
     for end in "ab":
-        renamed = merged.selectExpr(scope, f"node AS {end}", f"component AS merged_{end}")
-        edges = attach(edges, renamed, [scope, end], "inner")
+        renamed = merged.selectExpr(*scope, f"node AS {end}", f"component AS merged_{end}")
+        edges = attach(edges, renamed, [*scope, end], "inner")
     return (
         edges.where("merged_a != merged_b")
-        .selectExpr(scope, "least(merged_a, merged_b) AS a", "greatest(merged_a, merged_b) AS b")
+        .selectExpr(*scope, "least(merged_a, merged_b) AS a", "greatest(merged_a, merged_b) AS b")
         .distinct()
     )
