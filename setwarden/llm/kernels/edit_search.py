@@ -164,17 +164,26 @@ class EditSearch:
     def _align(self, view: np.ndarray, begin: int, offsets: np.ndarray) -> np.ndarray:
         places = np.flatnonzero(self._present.take(self._slots(view)))
         hit, entries = _look_up(self._blocks, view[places])
-        places, owners = places[hit] + begin, self._owners[entries]
-        starts = places - self._shifts[entries]
-        order = np.argsort((owners << 40) + starts)
-        places, owners, starts = places[order], owners[order], starts[order]
-        # Intact blocks of one passage agree on its start to within the number of edits.
-        diagonals, intact = np.append((owners << 40) + starts, 1 << 62), self._intact[owners]
-        spreads = diagonals.take(np.arange(len(starts)) + intact - 1, mode="clip") - diagonals[:-1]
-        agreeing = np.flatnonzero(spreads <= self.budgets[owners])
-        kept = np.unique(ranges(agreeing, intact[agreeing]))
-        text_starts = offsets[np.searchsorted(offsets, places[kept], "right") - 1]
-        return np.stack([np.maximum(starts[kept], text_starts), owners[kept]])
+        diagonals = (self._owners[entries] << 40) + places[hit] - self._shifts[entries]
+        order = np.argsort(diagonals)
+        kept = order[self._agreeing(diagonals[order], entries[order])]
+        places, entries = places[hit[kept]] + begin, entries[kept]
+        text_starts = offsets[np.searchsorted(offsets, places, "right") - 1]
+        starts = np.maximum(places - self._shifts[entries], text_starts)
+        return np.stack([starts, self._owners[entries]])
+
+    def _agreeing(self, diagonals: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The hits of enough different blocks that put an item's start within its edits of each other."""
+        owners = self._owners[entries]
+        sizes = np.searchsorted(diagonals, diagonals + self.budgets[owners], "right")
+        sizes -= np.arange(len(sizes))
+        firsts = np.flatnonzero(sizes >= self._intact[owners])
+        sizes, owners = sizes[firsts], owners[firsts]
+        numbers = self._shifts[entries[ranges(firsts, sizes)]] // BLOCK
+        seen = np.bitwise_or.reduceat(1 << numbers % 63, np.cumsum(sizes) - sizes)
+        blocks_per_bit = -(-(self._lengths[owners] // BLOCK) // 63)
+        varied = np.bitwise_count(seen) * blocks_per_bit >= self._intact[owners]
+        return np.unique(ranges(firsts[varied], sizes[varied]))
 
     def _distance(self, text: bytes, item: int, starts: list[int]) -> int:
         """The least edit distance between the item and a passage around any of these windows."""

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from setwarden.llm.columns import valid_text
 from setwarden.llm.kernels.arrays import ranges, slices_by_weight, text_slices
@@ -22,8 +22,8 @@ ID_BYTES = 4
 # A slice's words are encoded once each, so large slices pay; their ids are then built in parts.
 _SLICE_BYTES, _WORDS_AT_ONCE, _STEMS_AT_ONCE = 32 * 1024**2, 1 << 18, 256
 # Such a stem is one unit to a tokenizer's model, and so is the punctuation after it.
-_PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[.,;:!?]*)$"
-_PROBE = "It's  Zoë's 12 Öl-Übung, señor!\n\tÉté… ΟΔΟΣ 東京 é ́x (ok) Done. Next; so"
+_PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[[:punct:]]*)$"
+_PROBE = "It's  Zoë's 12 Öl-Übung, señor!\n\tÉté… ΟΔΟΣ 東京 e\u0301 \u0301x (ok) Done. Next; so"
 
 
 def tokenize_into_pieces(
@@ -80,6 +80,14 @@ class TextEncoder:
         self._tokenizer = tokenizer
         self.by_word = False
         if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            # Lower-case stems need none of the tokenizer's normalising and splitting.
+            self._of_stems = Tokenizer(tokenizer.model)
+            self._of_stems.pre_tokenizer = pre_tokenizers.Sequence(
+                [
+                    pre_tokenizers.WhitespaceSplit(),
+                    pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+                ]
+            )
             vocabulary = tokenizer.get_vocab()
             self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
@@ -110,17 +118,19 @@ class TextEncoder:
     def _encode_stems(self, stems: pa.Array) -> pa.Array:
         ids = array("I")
         for at in range(0, len(stems), _STEMS_AT_ONCE):
-            ids.extend(self._ids(" ".join(stems[at : at + _STEMS_AT_ONCE].to_numpy(False))))
+            joined = " ".join(stems[at : at + _STEMS_AT_ONCE].to_numpy(zero_copy_only=False))
+            ids.extend(_ids(self._of_stems, joined))
         ends = np.flatnonzero(self._ends_word[np.array(ids, np.int64)]) + 1
         offsets = (np.append(0, ends) * ID_BYTES).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids.tobytes())]
         return pa.Array.from_buffers(pa.binary(), len(stems), buffers)
 
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
-        return pa.array([array("I", self._ids(text.as_py())).tobytes() for text in texts], pa.binary())
+        return pa.array([_ids(self._tokenizer, text.as_py()).tobytes() for text in texts], pa.binary())
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+def _ids(tokenizer: Tokenizer, text: str) -> array:
+    return array("I", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
 
 def _once_each(encode: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
