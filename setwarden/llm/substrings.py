@@ -76,16 +76,15 @@ def remove_repeated_substrings(
     cutter = _Cutter(window, n_buckets)
     max_segments = max(shard_bytes // (2 * window), 2)
     shared = scratch_table(_shared_anchors(texts.drop("doc_id"), cutter, max_segments))
-    crowded = shared.where("crowd > 0").orderBy(F.desc("crowd"), "anchors").limit(MAX_CROWDED_ANCHORS)
-    crowded_anchors = crowded.select(F.col("anchors")[0]).toArrow().column(0).to_numpy()
-    n_segments = shared.agg(F.sum(F.size("anchors"))).first()[0] or 1
-    n_shards = math.ceil(n_segments * (window + windows_per_segment(window)) / shard_bytes)
+    crowded = shared.where("crowd > 0").orderBy(F.desc("crowd"), "anchor").limit(MAX_CROWDED_ANCHORS)
+    crowded_anchors = crowded.select("anchor").toArrow()["anchor"].to_numpy()
+    n_shards = math.ceil(shared.count() * (window + windows_per_segment(window)) / shard_bytes) or 1
 
     of_key = F.struct("doc_id", "text_hash").alias(key)
     wanted = (
         shared.where("crowd = 0")
         .groupBy("text_hash")
-        .agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+        .agg(F.collect_list("anchor").alias("anchors"))
         .join(copies.where("doc_id = first_id").distinct(), "text_hash")
         .select(of_key, "anchors")
     )
@@ -99,17 +98,16 @@ def remove_repeated_substrings(
         )
     )
     repeats = segments.groupBy("shard").applyInArrow(
-        lambda shard: _repeated_spans(shard, window),
-        "doc_id BIGINT, text_hash BIGINT, spans ARRAY<BIGINT>",
+        lambda shard: _repeated_spans(shard, window), "doc_id BIGINT, text_hash BIGINT, span BIGINT"
     )
     whole_copies = copies.where("doc_id > first_id").selectExpr(
-        "doc_id", "text_hash", "array(n_bytes) AS spans"
+        "doc_id", "text_hash", "n_bytes AS span"
     )
     spans = unused_name(keyed, "_spans")
     per_document = (
         repeats.unionByName(whole_copies)
         .groupBy(of_key)
-        .agg(F.flatten(F.collect_list("spans")).alias(spans))
+        .agg(F.collect_list("span").alias(spans))
     )
     joined = keyed.join(per_document.hint("shuffle_hash"), key, "left")
     return with_fields(joined, _cut_out(text, F.col(spans)), ["kept", "removed"]).drop(key, spans)
@@ -160,7 +158,7 @@ def _deal(
 
 
 def _shared_anchors(texts: DataFrame, cutter: _Cutter, max_segments: int) -> DataFrame:
-    """Lists of the `anchors` that a text shares with another, and rows for the crowded anchors."""
+    """Each `anchor` that a text shares with another, and the `crowd` of each crowded anchor."""
 
     def deal_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
@@ -190,16 +188,12 @@ def _shared_anchors(texts: DataFrame, cutter: _Cutter, max_segments: int) -> Dat
         crowded = anchors[firsts[crowds > max_segments]]
         varied = np.minimum.reduceat(hashes, firsts) != np.maximum.reduceat(hashes, firsts)
         shared = np.flatnonzero(np.repeat(varied, np.diff(firsts, append=len(anchors))))
-        shared = shared[np.argsort(hashes[shared], kind="stable")]
-        lists = run_starts(hashes[shared])
+        shared = shared[np.argsort(hashes[shared])]
         return pa.table(
             {
-                "text_hash": np.append(hashes[shared[lists]], np.zeros_like(crowded)),
-                "anchors": grouped_lists(
-                    np.append(anchors[shared], crowded),
-                    np.append(lists, len(shared) + np.arange(len(crowded))),
-                ),
-                "crowd": np.append(np.zeros_like(lists), crowds[crowds > max_segments]),
+                "text_hash": np.append(hashes[shared], np.zeros_like(crowded)),
+                "anchor": np.append(anchors[shared], crowded),
+                "crowd": np.append(np.zeros_like(shared), crowds[crowds > max_segments]),
             }
         )
 
@@ -207,7 +201,7 @@ def _shared_anchors(texts: DataFrame, cutter: _Cutter, max_segments: int) -> Dat
         deal_anchors,
         "bucket BIGINT, anchors ARRAY<BIGINT>, text_hashes ARRAY<BIGINT>, weights ARRAY<INT>",
     )
-    schema = "text_hash BIGINT, anchors ARRAY<BIGINT>, crowd BIGINT"
+    schema = "text_hash BIGINT, anchor BIGINT, crowd BIGINT"
     return dealt.groupBy("bucket").applyInArrow(find_shared, schema)
 
 
@@ -262,11 +256,8 @@ def _repeated_spans(shard: pa.Table, window: int) -> pa.Table:
     begins = starts[rows] + places[repeated] - offsets[content[rows]]
     firsts = run_starts(rows)
     spans = begins[firsts] << 32 | np.maximum.reduceat(begins, firsts) + window
-    doc_ids, hashes = doc_ids[rows[firsts]], hashes[rows[firsts]]
-    lists = run_starts(doc_ids, hashes)
-    return pa.table(
-        {"doc_id": doc_ids[lists], "text_hash": hashes[lists], "spans": grouped_lists(spans, lists)}
-    )
+    rows = rows[firsts]
+    return pa.table({"doc_id": doc_ids[rows], "text_hash": hashes[rows], "span": spans})
 
 
 def _cut_out(text: Column, spans: Column) -> Column:
