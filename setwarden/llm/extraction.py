@@ -36,16 +36,16 @@ NOTICE = re.compile(r"cookie|all rights reserved|©|privacy policy|subscribe|sig
 
 # The classifier: what each feature of a block adds to its log-odds of being content.
 WEIGHTS = {
-    "bias": -2.5,
+    "bias": -3.2,
     "in_furniture": -15.0,
-    "in_article": 4.5,
-    "in_named_content": 1.0,
+    "in_article": 5.2,
+    "in_named_content": 1.5,
     "beside_declared_content": -3.0,
-    "in_densest_element": 3.5,
+    "in_densest_element": 4.2,
     "link_share": -9.0,
     "length": 0.6,
     "ends_sentence": 0.5,
-    "headline": 4.0,
+    "headline": 5.0,
     "notice": -2.0,
 }
 # The cost of labelling two blocks differently.
