@@ -142,19 +142,22 @@ def _mark_copies(texts: DataFrame) -> DataFrame:
 
 
 def _deal(
-    keys: np.ndarray, homes: np.ndarray, salt: int, n_parts: int
+    keys: np.ndarray, holders: np.ndarray, homes: np.ndarray, salt: int, n_parts: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Deal records, sorted by key, so that a key's home part gets one from each batch.
+    """Deal records, sorted by key, so that a key's home part gets one holder's from each batch.
 
-    The first record of a key goes home, and stands for as many as there are. If there are several,
-    they all go together to a part chosen by `salt` as well, and are compared with each other there.
-    Returns which records are sent, their parts, and how many records each stands for at home.
+    The records of a key's first holder go home. If the key has other holders, all its records also
+    go to a part chosen by `salt`, and are compared with each other there. Returns which records
+    are sent, their parts, and weights that add up, at home, to the key's number of records.
     """
     firsts = run_starts(keys)
-    sizes = np.diff(firsts, append=len(keys))
-    company = np.flatnonzero(np.repeat(sizes > 1, sizes))
-    parts = np.append(homes[firsts], (homes[company] + salt) % n_parts)
-    return np.append(firsts, company), parts, np.append(sizes, np.zeros_like(company))
+    sizes, weights = np.diff(firsts, append=len(keys)), np.zeros(len(keys), np.int32)
+    weights[firsts] = sizes
+    is_home = holders == np.repeat(holders[firsts], sizes)
+    home = np.flatnonzero(is_home)
+    company = np.flatnonzero(np.repeat(~np.logical_and.reduceat(is_home, firsts), sizes))
+    parts = np.append(homes[home], (homes[company] + salt) % n_parts)
+    return np.append(home, company), parts, np.append(weights[home], np.zeros(len(company), np.int32))
 
 
 def _shared_anchors(texts: DataFrame, cutter: _Cutter, max_segments: int) -> DataFrame:
@@ -167,7 +170,7 @@ def _shared_anchors(texts: DataFrame, cutter: _Cutter, max_segments: int) -> Dat
             order = np.argsort(segments.anchors)
             anchors, rows = segments.anchors[order], segments.rows[order]
             salt = xxhash.xxh32_intdigest(data)
-            sent, buckets, weights = _deal(anchors, anchors >> 32, salt, cutter.n_buckets)
+            sent, buckets, weights = _deal(anchors, rows, anchors >> 32, salt, cutter.n_buckets)
             # Runs of one text's hash are what makes the lists compress well.
             order = np.argsort(buckets * len(batch) + rows[sent])
             sent, buckets, weights = sent[order], buckets[order], weights[order]
@@ -175,7 +178,7 @@ def _shared_anchors(texts: DataFrame, cutter: _Cutter, max_segments: int) -> Dat
             lists = {
                 "anchors": anchors[sent],
                 "text_hashes": batch["text_hash"].to_numpy()[rows[sent]],
-                "weights": weights.astype(np.int32),
+                "weights": weights,
             }
             columns = {name: grouped_lists(values, firsts) for name, values in lists.items()}
             yield pa.record_batch({"bucket": buckets[firsts], **columns})
@@ -225,7 +228,8 @@ def _deal_segments(
         pieces = pa.array([data[start : start + size] for start, size in bounds], pa.binary())
         contents = pieces.dictionary_encode().indices.to_numpy()
         order = np.argsort(contents, kind="stable")
-        sent, shards, _ = _deal(contents[order], homes[order], xxhash.xxh32_intdigest(data), n_shards)
+        holders, salt = batch["doc_id"].to_numpy()[segments.rows], xxhash.xxh32_intdigest(data)
+        sent, shards, _ = _deal(contents[order], holders[order], homes[order], salt, n_shards)
         sent = order[sent]
         rows = segments.rows[sent]
         yield pa.record_batch(
