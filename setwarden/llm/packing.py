@@ -35,8 +35,12 @@ def pack_pieces(
     n_shards = math.ceil(pieces.count() / shard_pieces) or 1
     # The place in the stored table spreads even rows that are equal in every column.
     place = F.xxhash64("doc_id", "piece", pieces.metadataColumn("_metadata").row_index)
-    unplaced = pieces.withColumns(
-        {"sequence_id": F.pmod(place, F.lit(n_shards)), "offset": F.lit(None).cast("long")}
+    unplaced = pieces.select(
+        "doc_id",
+        "piece",
+        "length",
+        F.struct("*").alias("row"),
+        F.pmod(place, F.lit(n_shards)).alias("shard"),
     )
 
     def pack_shard(shard: pa.Table) -> pa.Table:
@@ -53,14 +57,14 @@ def pack_pieces(
                 row = waiting[length].pop()
                 numbers[row], offsets[row] = number, offset
                 offset += length
-        sequence_ids = numbers * n_shards + shard["sequence_id"].to_numpy()
-        placed = shard.drop_columns(["sequence_id", "offset"])
-        placed = placed.append_column("sequence_id", pa.array(sequence_ids, mask=numbers < 0))
-        return placed.append_column("offset", pa.array(offsets, mask=numbers < 0))
+        sequence_ids = numbers * n_shards + shard["shard"].to_numpy()
+        places = [pa.array(values, mask=numbers < 0) for values in (sequence_ids, offsets)]
+        return pa.table([shard["row"], *places], ["row", "sequence_id", "offset"])
 
+    schema = unplaced.select("row").schema.add("sequence_id", "long").add("offset", "long")
     # The rows are small and the search is not, so adaptive execution must not merge the shards.
-    shards = unplaced.repartition(n_shards, "sequence_id").groupBy("sequence_id")
-    return shards.applyInArrow(pack_shard, unplaced.schema)
+    shards = unplaced.repartition(n_shards, "shard").groupBy("shard")
+    return shards.applyInArrow(pack_shard, schema).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
