@@ -49,7 +49,7 @@ WITHOUT_INTENT, NEGATED, REPORTED = 0.35, 0.05, 0.1
 
 ATTACKS = tuple(TARGETED)
 ALPHABET = (*WORD_CLASSES, "insult", "other", *ATTACKS)
-STEM_LENGTHS = (4, 5, 6)
+SHORTEST_STEM, LONGEST_STEM = 4, 10
 
 LETTERS = re.compile(r"[^\W\d_]+")
 _TOKEN = re.compile(r"[^\W\d_]+(?:'t\b)?|[\"“”„«»,]")
@@ -57,8 +57,8 @@ _CLAUSE = re.compile(r"[^.!?;\n]+")
 
 
 def terms_of(word: str) -> list[str]:
-    """The lexicon entries that fit a word: its stems, and the word itself followed by a space."""
-    return [word + " ", *(word[:length] for length in STEM_LENGTHS if length <= len(word))]
+    """The lexicon entries that fit a word: itself followed by a space, and its shorter stems."""
+    return [word + " ", *(word[:n] for n in range(SHORTEST_STEM, min(len(word), LONGEST_STEM + 1)))]
 
 
 def clause_grammar() -> Transducer:

@@ -62,7 +62,7 @@ def learn_lexicon(
     max_labelled: int = 20_000,
     max_terms: int = 2_000,
     min_toxic_texts: int = 3,
-    min_precision: float = 0.7,
+    min_precision: float = 0.5,
 ) -> dict[str, float]:
     """Learn the strengths of insulting words and stems from `labels` (`doc_id`, `toxic`).
 
@@ -92,10 +92,21 @@ def learn_lexicon(
         .orderBy(F.desc("n_toxic"), "term")
         .limit(max_terms)
     )
-    terms = [row.term for row in candidates.collect()]
+    terms = _most_specific({row.term: row.n_texts for row in candidates.collect()})
     return _fit_strengths(terms, _term_uses(sample, terms)) if terms else {}
 
 
+def _most_specific(n_texts: Mapping[str, int]) -> list[str]:
+    """Leave out each stem that is in no more texts than one of the longer terms that it begins."""
+    needless = {
+        term[:length]
+        for term, count in n_texts.items()
+        for length in range(len(term))
+        if n_texts.get(term[:length]) == count
+    }
+    return [term for term in n_texts if term not in needless]
+
+
 def _one_of_each_copy(labelled: DataFrame) -> DataFrame:
     """Keep one of the texts that share a label and the smallest hash of their five-word runs."""
 
