@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The file system and folder of each table that `scratch_table` has made in this run.
+_scratch_folders: WeakKeyDictionary[DataFrame, tuple[Any, Any]] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
@@ -54,11 +59,24 @@ def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Write `rows` to shared storage and read them back, for use inside loops.
+    """Write `rows` to a new folder in shared storage, which goes when the application ends.
 
     A checkpoint inherits the size estimate of its plan. Each join multiplies such estimates, until
-    planning stalls on numbers with millions of digits. A written table has its true size.
+    planning stalls on numbers with millions of digits. A written table has its true size, and is
+    also compressed and read by column.
     """
-    folder = fresh_folder(rows.sparkSession, "scratch")
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, "scratch")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.deleteOnExit(path)
+    _scratch_folders[table] = files, path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Free a result of `scratch_table` early, once all that was computed from it is stored."""
+    files, path = _scratch_folders.pop(table)
+    files.delete(path, True)

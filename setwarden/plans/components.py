@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setwarden.plans.checkpoints import checkpoint, scratch_table
+from setwarden.plans.checkpoints import checkpoint, discard, scratch_table
 from setwarden.plans.joins import attach
 
 # Keeping a hash for a few steps finishes stars and other compact shapes; changing it then breaks up
@@ -30,7 +30,9 @@ def connected_components(edges: DataFrame, *scope: str) -> DataFrame:
     while not edges.isEmpty():
         seed = len(merges) // STEPS_PER_HASH
         merges.append(checkpoint(_lowest_neighbours(edges, scope, seed)))
-        edges = scratch_table(_contract(edges, merges[-1], scope))
+        contracted = scratch_table(_contract(edges, merges[-1], scope))
+        discard(edges)
+        edges = contracted
     if not merges:
         return edges.toDF(*scope, "node", "component")
     labels = merges.pop()

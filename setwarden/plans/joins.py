@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_KEYS_SETTING = "spark.setwarden.maxBroadcastKeys"
 DEFAULT_BROADCAST_KEYS = 8_000_000
+MAX_PUSHED_VALUES = 1_000
 
 _HASH = "_join_hash"
 
@@ -35,9 +36,16 @@ def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count
     byte per key is broadcast, which lets about 3% of the other rows through. Beyond it, all rows
     are kept. The caller's result must therefore not depend on unwanted rows being gone.
     """
+    return divide(rows, wanted, keys, wanted_count)[0]
+
+
+def divide(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that `narrow` keeps, and those that it drops, whose key is surely not wanted."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
     if wanted_count > limit:
-        return rows
+        return rows, rows.limit(0)
     key_hash = F.xxhash64(*keys)
     word = f"pmod({_HASH}, {wanted_count // 8 + 1}) AS _word"
     bits = " | ".join(f"shiftleft(1L, int(({_HASH} >> {at}) & 63))" for at in (40, 46, 52, 58))
@@ -46,15 +54,53 @@ def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count
         .groupBy(F.expr(word))
         .agg(F.expr(f"bit_or({bits}) AS _bits"))
     )
-    return (
-        rows.withColumn(_HASH, key_hash)
-        .selectExpr("*", word)
-        .join(F.broadcast(words), "_word")
-        .where(f"({bits}) & ~_bits = 0")
-        .drop(_HASH, "_word", "_bits")
+    probed = rows.withColumn(_HASH, key_hash).selectExpr("*", word)
+    probed = probed.join(F.broadcast(words), "_word", "left")
+    return tuple(
+        probed.where(f"({bits}) & ~coalesce(_bits, 0) {test} 0").drop(_HASH, "_word", "_bits")
+        for test in ("=", "!=")
     )
 
 
+def scan_filter(wanted: DataFrame, column: str) -> Column:
+    """A filter that keeps the numbers in a column of `wanted`, in a form that Parquet can skip by.
+
+    With more than `MAX_PUSHED_VALUES` different numbers it keeps everything.
+    """
+    found = wanted.select(column).dropna().distinct().limit(MAX_PUSHED_VALUES + 1).collect()
+    if len(found) > MAX_PUSHED_VALUES or not found:
+        return F.lit(bool(found))
+    return F.expr(f"{column} IN ({', '.join(f'{number:d}L' for number, in sorted(found))})")
+
+
+def pair_up(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 2_048
+) -> DataFrame:
+    """An inner join on `keys` whose output can be far larger than its input.
+
+    Adaptive execution sizes tasks by their input, and would leave a key's whole product to one.
+    Here both sides of a key are dealt into blocks, and the pairs of blocks are spread over tasks.
+    """
+    sides = {"_left": left, "_right": right}
+    blocks = (
+        stack(*(rows.select(*keys, F.lit(1).alias(name)) for name, rows in sides.items()))
+        .groupBy(*keys)
+        .agg(*(F.ceil(F.count(name) / block_rows).alias(name) for name in sides))
+        .where("_left > 0 AND _right > 0")
+    )
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(own: str, other: str) -> DataFrame:
+        return (
+            attach(sides[own], blocks, keys, "inner")
+            .withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), F.col(own)))
+            .withColumn(other, F.expr(f"explode(sequence(0L, {other} - 1))"))
+            .repartition(partitions, *keys, *sides)
+        )
+
+    return dealt("_left", "_right").join(dealt("_right", "_left"), [*keys, *sides]).drop(*sides)
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """Union by column name, with nulls where a part lacks a column.
 

@@ -185,6 +185,14 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *stages: St
     return Ordering.plan(stored, keys, order, row_count).scan(stored, *stages)
 
 
+def has_heavy_key(rows: DataFrame, keys: Sequence[str], weight: Column, total_weight: int) -> bool:
+    """Whether the rows of some key weigh more, in all, than one task should get."""
+    limit = _slice_rows(rows.sparkSession, total_weight)
+    if total_weight <= limit:
+        return False
+    return not rows.groupBy(*keys).agg(F.sum(weight).alias("sum")).where(f"sum > {limit}").isEmpty()
+
+
 def _slice_rows(spark: SparkSession, row_count: int) -> int:
     floor = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
