@@ -63,6 +63,24 @@ class RequestLog:
             return Ordering(MEMBER, ["seq"])
         return Ordering.plan(self.listings, MEMBER, ["seq"], self.listed_count)
 
+    @cached_property
+    def has_heavy_bucket(self) -> bool:
+        """Whether one bucket's requests, be they few or many, list too many values for one task."""
+        return scans.has_heavy_key(self.accepted, BUCKET, F.size("values"), self.listed_count)
+
+    def scan_buckets(self, requests: DataFrame, *stages: Stage) -> DataFrame:
+        """Scan accepted requests, and any rows without a `seq`, in the order of each bucket.
+
+        Returns the requests. If a bucket is heavy, the `values` stay out of the scan and are joined
+        back by `seq`, which spreads them evenly.
+        """
+        if not self.has_heavy_bucket:
+            return self.by_bucket.scan(requests, *stages).where("seq IS NOT NULL")
+        scanned = self.by_bucket.scan(self.by_bucket.pin(requests.drop("values")), *stages)
+        partitions = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        values = self.accepted.select("seq", "values").repartition(partitions, "seq")
+        return values.join(scanned.hint("merge"), "seq")
+
     def maybe_edited(self, rows: DataFrame) -> DataFrame:
         """At least those rows whose bucket an accepted request names."""
         return narrow(rows, self.accepted, BUCKET, self.accepted_count)
@@ -77,7 +95,7 @@ class RequestLog:
             "cleared_seq": scans.greatest(_of_replace("seq")),
             "next_replace": scans.least(_of_replace("struct(seq, ts)"), later=True),
         }
-        return intake.listings(self.by_bucket.scan(self.accepted, neighbours))
+        return intake.listings(self.scan_buckets(self.accepted, neighbours))
 
 
 def _of_replace(expression: str) -> Column:
@@ -153,12 +171,12 @@ def request_effects(
         sizes.selectExpr(*BUCKET, "value_count AS growth"),
     )
     # A replace sets the size outright, so it records how far that is from the running total.
-    sized = log.by_bucket.scan(
-        log.by_bucket.pin(steps),
+    sized = log.scan_buckets(
+        steps,
         {"grown": scans.total(F.col("growth"))},
         {"reset": scans.greatest(_of_replace("struct(seq, listed_count - grown AS offset)"))},
     )
-    return sized.where("seq IS NOT NULL").selectExpr(
+    return sized.selectExpr(
         *intake.ACCEPTED_COLUMNS,
         "listed_count",
         "held_count",
