@@ -14,12 +14,14 @@ from setwarden.plans.checkpoints import checkpoint
 from setwarden.plans.joins import attach, stack
 
 SET = ("env", "set_id")
+SET_FACTS = (*SET, "size", "copies", "bitmap")
 VALUE = ("env", "bucket_value")
 SIDES = ("small", "large")
 PAIR = ("env", *(f"{side}_{fact}" for side in SIDES for fact in ("id", "size", "copies")))
 SMALL_COMES_FIRST = "(small_size < large_size OR small_size = large_size AND small_id < large_id)"
 
 COPIES_PER_BLOCK = 256
+BITMAP_WORDS = ("w0", "w1", "w2", "w3")
 
 
 def group_by_content(members: DataFrame) -> DataFrame:
@@ -27,15 +29,20 @@ def group_by_content(members: DataFrame) -> DataFrame:
 
     Contents are compared by their size and three sums of 40-bit hashes, which combine before the
     shuffle. The odds of any accidental match among ten billion buckets are below 1 in 10^16.
-    `signature` has one of 64 bits set per value, so a subset has no bit that its superset lacks.
+    `bitmap` has one of 256 bits set per value, so a subset has no bit that its superset lacks.
     """
     content = ["env", "size", "fingerprint"]
     sums = ", ".join(f"sum(shiftright(xxhash64({seed}, bucket_value), 24))" for seed in range(3))
+    bit = "int(xxhash64(0, bucket_value) & 255)"
+    words = ", ".join(
+        f"bit_or(IF({bit} DIV 64 = {number}, shiftleft(1L, {bit} & 63), 0)) AS {word}"
+        for number, word in enumerate(BITMAP_WORDS)
+    )
     buckets = checkpoint(
         members.groupBy(*BUCKET).agg(
             F.expr("count(*) AS size"),
             F.expr(f"struct({sums}) AS fingerprint"),
-            F.expr("bit_or(shiftleft(1L, int(xxhash64(0, bucket_value) & 63))) AS signature"),
+            F.expr(f"struct({words}) AS bitmap"),
         )
     )
     groups = buckets.groupBy(*content).agg(

@@ -8,24 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setwarden.model import BUCKET
-from setwarden.operators.contents import SET, VALUE
-from setwarden.operators.similarity import HALF, PrefixSearch, SharedValues
+from setwarden.operators.contents import SET
+from setwarden.operators.similarity import CROWD, HALF, PrefixSearch, SharedValues, meetings
 from setwarden.plans.checkpoints import checkpoint, counted_checkpoint
 from setwarden.plans.components import connected_components
 from setwarden.plans.joins import attach, stack
 
 _FAMILY = ("env", "component")
+_KEY = ("env", "key")
 
 
-def bucket_families(members: DataFrame, threshold: Fraction = HALF, crowd: int = 200) -> DataFrame:
+def bucket_families(
+    members: DataFrame, threshold: Fraction = HALF, crowd: int = CROWD
+) -> DataFrame:
     """Per bucket: the smallest id in its family, and the family's buckets and distinct values.
 
-    Families need only enough links to connect them. Where over `crowd` sets meet on one value,
+    Families need only enough links to connect them. Where over `crowd` sets meet on one key,
     each is first compared with just one of them, and sets found to be related in that way are
     never compared with each other. A large group of near-copies thus costs linear work.
     """
     sets = SharedValues(members)
-    links = _connecting_links(PrefixSearch(sets, threshold), crowd)
+    links = _connecting_links(PrefixSearch(sets, threshold, crowd))
     placed = checkpoint(_with_component(sets.buckets, links).select(*BUCKET, "component"))
     values = attach(sets.members, placed, BUCKET, "inner").select(*_FAMILY, "bucket_value")
     families = (
@@ -40,24 +43,35 @@ def bucket_families(members: DataFrame, threshold: Fraction = HALF, crowd: int =
     return attach(placed, families, _FAMILY, "inner").drop("component")
 
 
-def _connecting_links(search: PrefixSearch, crowd: int) -> DataFrame:
+def _connecting_links(search: PrefixSearch) -> DataFrame:
     """Similar pairs of sets that connect everything that all similar pairs would connect."""
-    small, large = search.sides(search.prefixes)
-    smallest = F.expr("min(struct(small_size, small_id, small_copies, small_rest)) AS hub")
+    small, large = search.sides(search.keys)
+    crowds = small.groupBy(*_KEY).count().where(F.col("count") > search.crowd)
+    facts = "small_size, small_id, small_copies, small_reach, small_bitmap"
     hubs, hub_count = counted_checkpoint(
-        small.groupBy(*VALUE)
-        .agg(F.count("*").alias("sets"), smallest)
-        .where(f"sets > {crowd}")
-        .select(*VALUE, "hub.*")
+        attach(small, crowds, _KEY, "left_semi")
+        .groupBy(*_KEY)
+        .agg(F.expr(f"min(struct({facts})) AS hub"))
+        .select(*_KEY, "hub.*")
     )
     if not hub_count:
-        return search.similar_pairs(small, large)
-    spokes = checkpoint(search.similar_pairs(hubs, large))
-    small, large = search.sides(checkpoint(_with_component(search.prefixes, spokes)), "component")
-    components = small.select(*VALUE, "small_component").distinct()
-    met = attach(large, components, VALUE, "inner")
-    strangers = met.where("small_component != large_component")
-    return stack(spokes, search.similar_pairs(small, strangers, "small_component"))
+        return search.similar_pairs(meetings(small, large))
+    spokes = checkpoint(search.similar_pairs(attach(large, hubs, _KEY, "inner")))
+    placed = checkpoint(_with_component(search.keys, spokes))
+    leading = placed.groupBy(*_KEY, "component").count().groupBy(*_KEY)
+    leading = leading.agg(F.max(F.struct("count", "component"))["component"].alias("leading"))
+    small, large = search.sides(
+        checkpoint(attach(placed, leading, _KEY).withColumn("inner", F.expr("component = leading"))),
+        "component",
+        "inner",
+    )
+    # The largest component of a key gets a key of its own, which only the others come to.
+    visited = F.expr("explode(IF(large_inner, array(false), array(false, true)))")
+    met = meetings(
+        small.withColumn("key", F.xxhash64("key", "small_inner")),
+        large.withColumn("visited", visited).withColumn("key", F.xxhash64("key", "visited")),
+    )
+    return stack(spokes, search.similar_pairs(met.where("small_component != large_component")))
 
 
 def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:

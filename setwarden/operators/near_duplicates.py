@@ -1,7 +1,8 @@
-"""Near-duplicate buckets from one bounded sample per bucket, by MinHash banding.
+"""Near-duplicate buckets by MinHash banding.
 
-Unlike the exact search, this doesn't group or join the members by value. Once the samples are
-drawn it works on a single row per set.
+A set's MinHash values are minima over all its values, which combine before the shuffle. Unlike the
+exact search, this neither counts nor orders the members by value. One method and one threshold hold
+for buckets of every size.
 """
 
 from __future__ import annotations
@@ -11,109 +12,37 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setwarden.model import BUCKET
-from setwarden.operators.contents import (
-    PAIR,
-    SET,
-    SIDES,
-    SMALL_COMES_FIRST,
-    DistinctSets,
-    as_side,
-    non_blank,
-)
-from setwarden.operators.similarity import similar_buckets
-from setwarden.plans.checkpoints import checkpoint, counted_checkpoint
-from setwarden.plans.joins import attach, stack
+from setwarden.operators.contents import SET_FACTS, SIDES, DistinctSets, as_side, non_blank
+from setwarden.operators.similarity import meetings, plausible_pairs, verified_pairs
+from setwarden.plans.checkpoints import checkpoint
 
 # A pair that is just this similar shares one of these bands with a chance of 99%.
-THRESHOLD = 0.8
+THRESHOLD = Fraction(4, 5)
 BANDS, HASHES_PER_BAND = 15, 6
 
-# Sets up to this size are compared whole. Larger ones are compared on about 800 to 2,000 values,
-# and may fall short of the threshold by some 3.5 standard errors.
-SAMPLE_SIZE = 2_048
-SAMPLING_ALLOWANCE = 0.05
 
-_BAND = ("env", "level", "band")
-_BUCKET_PAIR = ("env", "bucket_a", "bucket_b")
-
-
-def near_duplicate_buckets(members: DataFrame, crowd: int = 1_000) -> DataFrame:
+def near_duplicate_buckets(members: DataFrame) -> DataFrame:
     """Nearly all pairs of buckets with a similarity of 0.8 or more, and all identical pairs.
 
-    `estimated_similarity` is exact unless one of the buckets is larger than `SAMPLE_SIZE`. A very
-    popular value can put over `crowd` unrelated sets into one band. Rather than being paired up,
-    these are left to the exact search, which popular values don't slow down.
-    """
-    sets = DistinctSets(non_blank(members).withColumn("bucket_value", F.xxhash64("bucket_value")))
-    samples = checkpoint(_samples(sets))
-    bands = _bands(samples)
-    crowded, crowd_count = counted_checkpoint(
-        bands.groupBy(*_BAND).count().where(F.col("count") > crowd)
-    )
-    if not crowd_count:
-        found = sets.bucket_pairs(_close_pairs(bands, samples))
-        return found.selectExpr(*_BUCKET_PAIR, "similarity AS estimated_similarity")
-    in_crowds = attach(bands, crowded, _BAND, "left_semi")
-    their_buckets = attach(sets.buckets, in_crowds, SET, "left_semi")
-    found = stack(
-        sets.bucket_pairs(_close_pairs(attach(bands, crowded, _BAND, "left_anti"), samples)),
-        similar_buckets(
-            attach(members, their_buckets, BUCKET, "left_semi"), Fraction(str(THRESHOLD))
-        ),
-    )
-    return found.groupBy(*_BUCKET_PAIR).agg(F.max("similarity").alias("estimated_similarity"))
-
-
-def _samples(sets: DistinctSets) -> DataFrame:
-    """Each set's `sample`: the hashes of its values that are multiples of 2 to the `level`.
-
-    Samples compare only at equal levels. A set therefore also gets the level of the largest set
-    that could be similar to it, which is seldom another one.
+    Pairs that share a band are compared on all their values, so no pair below the threshold is
+    reported, and `estimated_similarity` is exact unless two values have one 64-bit hash.
     """
-    own, of_largest_match = (
-        f"greatest(0, int(ceil(log2({size} / {SAMPLE_SIZE}))))"
-        for size in ("size", f"double(size) / {THRESHOLD}")
-    )
-    return (
-        sets.values.selectExpr("*", f"explode(sequence({own}, {of_largest_match})) AS level")
-        .where("pmod(bucket_value, shiftleft(1L, level)) = 0")
-        .groupBy("set_id", "env", "size", "copies", "level")
-        .agg(F.collect_set("bucket_value").alias("sample"))
+    hashed = non_blank(members).withColumn("bucket_value", F.xxhash64("bucket_value"))
+    sets = DistinctSets(checkpoint(hashed.distinct()))
+    bands = _bands(sets.values)
+    met = meetings(*(as_side(bands, side, "key", f"bitmap AS {side}_bitmap") for side in SIDES))
+    as_sets = sets.members.withColumnRenamed("bucket_id", "set_id")
+    close = verified_pairs(plausible_pairs(met, THRESHOLD), as_sets, THRESHOLD)
+    return sets.bucket_pairs(close).selectExpr(
+        "env", "bucket_a", "bucket_b", "similarity AS estimated_similarity"
     )
 
 
-def _bands(samples: DataFrame) -> DataFrame:
-    """One row per sample and `band`, a hash of several of its MinHash values."""
-    minima = [f"min(xxhash64(value ^ {seed}))" for seed in range(BANDS * HASHES_PER_BAND)]
-    bands = [f"xxhash64({', '.join(minima[band::BANDS])})" for band in range(BANDS)]
+def _bands(values: DataFrame) -> DataFrame:
+    """One row per set and band, whose `key` is a hash of several of its MinHash values."""
+    minima = [f"min(xxhash64(bucket_value ^ {seed}))" for seed in range(BANDS * HASHES_PER_BAND)]
+    bands = ", ".join(f"xxhash64({', '.join(minima[band::BANDS])})" for band in range(BANDS))
     # A set so small that one more value takes it below the threshold can only match its equals.
-    is_tiny = f"count(*) < (count(*) + 1) * {THRESHOLD}"
-    signatures = checkpoint(
-        samples.withColumn("size", F.expr("IF(level = 0, size(sample), size)"))
-        .selectExpr("*", "explode(sample) AS value")
-        .groupBy(*SET, "size", "copies", "level")
-        .agg(F.expr(f"IF({is_tiny}, array(bit_xor(value)), array({', '.join(bands)})) AS bands"))
-    )
-    return signatures.selectExpr("* EXCEPT (bands)", "explode(bands) AS band")
-
-
-def _close_pairs(bands: DataFrame, samples: DataFrame) -> DataFrame:
-    """The pairs that share a band and, on their finest such samples, reach the threshold."""
-    small, large = (as_side(bands, side, "level", "band") for side in SIDES)
-    pairs = (
-        attach(large, small, _BAND, "inner")
-        .where(f"{SMALL_COMES_FIRST} AND small_size >= large_size * {THRESHOLD}")
-        .groupBy(*PAIR)
-        .agg(F.min("level").alias("level"))
-    )
-    for side in SIDES:
-        own = samples.selectExpr("env", f"set_id AS {side}_id", "level", f"sample AS {side}")
-        pairs = attach(pairs, own, ["env", f"{side}_id", "level"], "inner")
-    compared = pairs.selectExpr(
-        *PAIR,
-        f"{THRESHOLD} - IF(level > 0, {SAMPLING_ALLOWANCE}, 0) AS needed",
-        "size(array_intersect(small, large)) AS shared_count",
-        "size(small) + size(large) - shared_count AS union_count",
-    )
-    return compared.where("shared_count >= needed * union_count")
+    can_differ = f"size * {THRESHOLD.denominator} >= (size + 1) * {THRESHOLD.numerator}"
+    signatures = values.where(can_differ).groupBy(*SET_FACTS).agg(F.expr(f"array({bands}) AS bands"))
+    return checkpoint(signatures).selectExpr(*SET_FACTS, "explode(bands) AS key")

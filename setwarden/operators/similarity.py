@@ -1,7 +1,8 @@
 """Buckets that are edits or subsets of one another.
 
-Each search finds candidate pairs through an equi-join on something rare that a pair must have in
-common, and counts the true overlap of the candidates alone. Similarity is the Jaccard index.
+Each search lets sets meet on a `key`, something rare that a pair must have in common. Bitmaps of
+their values then rule out nearly all pairs that met by chance, and the true overlap is counted
+for the remaining candidates alone. No step can lose a pair. Similarity is the Jaccard index.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 from setwarden.model import BUCKET
 from setwarden.operators.contents import (
+    BITMAP_WORDS,
     PAIR,
     SET,
+    SET_FACTS,
     SIDES,
     SMALL_COMES_FIRST,
     VALUE,
@@ -24,11 +27,17 @@ from setwarden.operators.contents import (
 )
 from setwarden.plans import scans
 from setwarden.plans.checkpoints import checkpoint, counted_checkpoint
-from setwarden.plans.joins import attach
+from setwarden.plans.joins import attach, pair_up, stack
 from setwarden.plans.scans import Ordering
 
 HALF = Fraction(1, 2)
 
+# These only choose how candidates are found. A key that over `CROWD` unrelated sets meet on is
+# extended by a further value, up to `MAX_KEY_VALUES`, for sets so short that this takes few keys.
+CROWD = 200
+MAX_KEY_VALUES = 3
+SHORT_SET = 32
+
 
 class SharedValues(DistinctSets):
     """The distinct sets, and the `shared_values` that have several of them as `holders`."""
@@ -44,76 +53,105 @@ class SharedValues(DistinctSets):
 class PrefixSearch:
     """The prefix and position filters of PPJoin (Xiao, Wang, Lin and Yu, WWW 2008).
 
-    With each set's values ordered from rare to common, two sets that reach `threshold` must meet
-    on one of their first values. Only these `prefixes` are joined, which misses no pair and keeps
-    popular values out of the join.
+    With each set's values ordered from rare to common, two sets that reach `threshold` must have
+    their first common value, and their second and third, among the first few of each. They meet on
+    the first one, or where that is crowded on the first two or three (Wang, Li and Feng, 2012).
+
+    `keys` has a row for each set and `key`. Its `reach` is the most that the set can share with
+    one that it meets there, and `leads` says whether it is there as the small set of a pair too.
     """
 
-    def __init__(self, sets: SharedValues, threshold: Fraction):
-        self.threshold = threshold
+    def __init__(self, sets: SharedValues, threshold: Fraction, crowd: int = CROWD):
+        self.threshold, self.crowd = threshold, crowd
         self._values = sets.shared_values
+        self._small_share = 2 * threshold / (1 + threshold)
         by_rarity = Ordering.plan(self._values, SET, ["holders", "bucket_value"], sets.shared_count)
-        # `rest` counts a set's values from this one on, and so bounds what a pair can still share.
-        self.prefixes = checkpoint(
-            by_rarity.scan(self._values, {"commoner": scans.total(F.lit(1), later=True)})
-            .selectExpr(*SET, "size", "copies", "bucket_value", "commoner + 1 AS rest")
-            .where(_at_least("rest", threshold, "size"))
+        # `rest` counts a set's values from this one on.
+        ranked = by_rarity.scan(self._values, {"commoner": scans.total(F.lit(1), later=True)})
+        ranked = ranked.selectExpr(
+            *SET_FACTS, "xxhash64(env, bucket_value) AS key", "int(commoner) + 1 AS rest"
         )
-
-    def sides(self, prefixes: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame]:
-        """The prefixes for a pair's small set, which needs a shorter one, and for its large set."""
+        levels = [self._level(ranked, 1)]
+        while len(levels) < MAX_KEY_VALUES:
+            # A pair that needs no further common value has to meet on the key as it is.
+            needs_more = f"NOT {_at_least(str(len(levels)), self._small_share, 'size')}"
+            can_wait = f"leads AND size <= {SHORT_SET} AND {needs_more}"
+            crowded, count = counted_checkpoint(self._chance_crowds(levels[-1].where(can_wait)))
+            if not count:
+                break
+            marked = checkpoint(attach(levels.pop(), crowded, ["key"]))
+            stays = F.expr(f"leads AND NOT (crowded IS TRUE AND {can_wait})")
+            levels.append(marked.withColumn("leads", stays).drop("crowded"))
+            longer = self._extended(marked.where("crowded"), ranked)
+            levels.append(self._level(longer, len(levels) + 1))
+        self.keys = stack(*levels)
+
+    def sides(self, keys: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame]:
+        """The keys for a pair's small set, which needs fewer, and for its large set."""
 
         def side(rows: DataFrame, name: str) -> DataFrame:
-            renamed = [f"{column} AS {name}_{column}" for column in ("rest", *carried)]
-            return as_side(rows, name, "bucket_value", *renamed)
+            renamed = [f"{column} AS {name}_{column}" for column in ("reach", "bitmap", *carried)]
+            return as_side(rows, name, "key", *renamed)
 
-        is_early = _at_least("rest", 2 * self.threshold / (1 + self.threshold), "size")
-        return side(prefixes.where(is_early), "small"), side(prefixes, "large")
+        return side(keys.where("leads"), "small"), side(keys, "large")
 
-    def similar_pairs(self, small: DataFrame, large: DataFrame, *also_on: str) -> DataFrame:
-        """The pairs that meet on a value of the two sides and do reach the threshold."""
+    def candidates(self, met: DataFrame) -> DataFrame:
+        """The distinct pairs, of those that met, that may reach the threshold."""
         needed = self.threshold / (1 + self.threshold)
-        can_reach = _at_least("least(small_rest, large_rest)", needed, "small_size + large_size")
-        meetings = attach(large, small, [*VALUE, *also_on], "inner")
-        candidates = meetings.where(f"{SMALL_COMES_FIRST} AND {can_reach}").select(*PAIR).distinct()
+        can_reach = _at_least("least(small_reach, large_reach)", needed, "small_size + large_size")
+        return plausible_pairs(met.where(can_reach), self.threshold)
+
+    def similar_pairs(self, met: DataFrame) -> DataFrame:
+        """The pairs, of those that met, that do reach the threshold."""
+        return verified_pairs(self.candidates(met), self._values, self.threshold)
+
+    def _level(self, keyed: DataFrame, n_values: int) -> DataFrame:
+        return checkpoint(
+            keyed.selectExpr(*SET_FACTS, "key", "rest", f"rest + {n_values - 1} AS reach")
+            .where(_at_least("reach", self.threshold, "size"))
+            .withColumn("leads", F.expr(_at_least("reach", self._small_share, "size")))
+        )
+
+    def _chance_crowds(self, keys: DataFrame) -> DataFrame:
+        """The keys with a crowd of which few resemble the first. Longer keys can't part near-copies."""
+        crowds = keys.groupBy("key").count().where(F.col("count") > self.crowd)
+        in_crowds = attach(keys, crowds, ["key"], "left_semi")
+        firsts = in_crowds.groupBy("key").agg(F.min_by("bitmap", "set_id").alias("first_bitmap"))
+        differing = _differing_bits("bitmap", "first_bitmap")
+        resembles = _at_least(f"2 * size - ({differing})", self._small_share, "2 * size")
+        return (
+            attach(in_crowds, firsts, ["key"], "inner")
+            .groupBy("key")
+            .agg(F.expr(f"avg(int({resembles})) < 0.25 AS crowded"))
+            .where("crowded")
+        )
+
+    def _extended(self, keys: DataFrame, ranked: DataFrame) -> DataFrame:
+        """Each key with each later value of its set, for the sets that can match a short one."""
+        tails = (
+            ranked.where(_at_least(str(SHORT_SET), self.threshold, "size"))
+            .groupBy(*SET)
+            .agg(F.expr("sort_array(collect_list(struct(rest, key))).key AS commonest_first"))
+        )
         return (
-            _with_shared_count(candidates, self._values)
-            .withColumn("union_count", F.expr("small_size + large_size - shared_count"))
-            .where(_at_least("shared_count", self.threshold, "union_count"))
+            attach(keys, tails, SET, "inner")
+            .selectExpr("*", "posexplode(slice(commonest_first, 1, rest - 1)) AS (at, value)")
+            .selectExpr(*SET_FACTS, "xxhash64(key, value) AS key", "at + 1 AS rest")
         )
 
 
-def similar_buckets(members: DataFrame, threshold: Fraction = HALF) -> DataFrame:
+def similar_buckets(members: DataFrame, threshold: Fraction = HALF, crowd: int = CROWD) -> DataFrame:
     """Every pair of buckets whose similarity reaches `threshold`, exactly."""
     sets = SharedValues(members)
-    search = PrefixSearch(sets, threshold)
-    return sets.bucket_pairs(search.similar_pairs(*search.sides(search.prefixes)))
+    search = PrefixSearch(sets, threshold, crowd)
+    return sets.bucket_pairs(search.similar_pairs(meetings(*search.sides(search.keys))))
 
 
 def contained_buckets(members: DataFrame) -> DataFrame:
-    """The buckets that a larger one covers wholly, with the number of these and the closest one.
-
-    Only sets that hold a set's rarest value can cover it.
-    """
+    """The buckets that a larger one covers wholly, with the number of these and the closest one."""
     sets = SharedValues(members)
-    shared = sets.shared_values
-    # The value is picked by its hash, because a minimum of numbers needs no sort to aggregate.
-    rarity = "shiftleft(least(holders, 32767), 48) + shiftrightunsigned(xxhash64(bucket_value), 16)"
-    rarest = (
-        shared.groupBy(*SET, "size", "copies", "signature")
-        .agg(F.count("*").alias("shared"), F.expr(f"min({rarity}) AS rarity"))
-        .where("shared = size")
-    )
-    small = as_side(rarest, "small", "signature AS small_signature", "rarity")
-    large = as_side(shared, "large", "signature AS large_signature", f"{rarity} AS rarity")
-    candidates = (
-        attach(small, large, ["env", "rarity"], "inner")
-        .where("small_size < large_size AND small_signature & ~large_signature = 0")
-        .select(*PAIR)
-        .distinct()
-    )
     covered = (
-        _with_shared_count(candidates, shared)
+        _with_shared_count(covering_candidates(sets), sets.shared_values)
         .where("shared_count = small_size")
         .groupBy("env", F.col("small_id").alias("set_id"))
         .agg(
@@ -130,6 +168,47 @@ def contained_buckets(members: DataFrame) -> DataFrame:
     )
 
 
+def covering_candidates(sets: SharedValues) -> DataFrame:
+    """The pairs whose large set has the small one's rarest value and every bit of its bitmap."""
+    # The value is picked by its hash, because a minimum of numbers needs no sort to aggregate.
+    rarity = "shiftleft(least(holders, 32767), 48) + shiftrightunsigned(xxhash64(bucket_value), 16)"
+    rarest = (
+        sets.shared_values.groupBy(*SET_FACTS)
+        .agg(F.count("*").alias("shared"), F.expr(f"min({rarity}) AS key"))
+        .where("shared = size")
+    )
+    small = as_side(rarest, "small", "bitmap AS small_bitmap", "key")
+    large = as_side(sets.shared_values, "large", "bitmap AS large_bitmap", f"{rarity} AS key")
+    covers = " AND ".join(f"small_bitmap.{word} & ~large_bitmap.{word} = 0" for word in BITMAP_WORDS)
+    return meetings(small, large).where(f"small_size < large_size AND {covers}").select(*PAIR).distinct()
+
+
+def meetings(small: DataFrame, large: DataFrame) -> DataFrame:
+    """Join the two sides on `env` and `key`, with a crowded key spread over many tasks."""
+    return pair_up(small, large, ["env", "key"])
+
+
+def plausible_pairs(met: DataFrame, threshold: Fraction) -> DataFrame:
+    """The distinct pairs that their sizes and bitmaps allow to reach `threshold`.
+
+    Each bit in which two bitmaps differ stands for a value that only one set has (Sandes, Teodoro
+    and Melo, 2020).
+    """
+    differing = f"greatest({_differing_bits('small_bitmap', 'large_bitmap')}, large_size - small_size)"
+    allowed = (1 - threshold) / (1 + threshold)
+    is_close = f"{differing} * {allowed.denominator} <= (small_size + large_size) * {allowed.numerator}"
+    return met.where(f"{SMALL_COMES_FIRST} AND {is_close}").select(*PAIR).distinct()
+
+
+def verified_pairs(candidates: DataFrame, values: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates that reach `threshold`, with their `shared_count` and `union_count`."""
+    return (
+        _with_shared_count(candidates, values)
+        .withColumn("union_count", F.expr("small_size + large_size - shared_count"))
+        .where(_at_least("shared_count", threshold, "union_count"))
+    )
+
+
 def _with_shared_count(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Count each pair's common values row by row, so that no set has to fit into one task."""
     small, large = (values.selectExpr(*VALUE, f"set_id AS {side}_id") for side in SIDES)
@@ -138,6 +217,10 @@ def _with_shared_count(pairs: DataFrame, values: DataFrame) -> DataFrame:
     return common.groupBy(*PAIR).agg(F.count("*").alias("shared_count"))
 
 
+def _differing_bits(one: str, other: str) -> str:
+    return " + ".join(f"bit_count({one}.{word} ^ {other}.{word})" for word in BITMAP_WORDS)
+
+
 def _at_least(part: str, share: Fraction, whole: str) -> str:
     """The SQL for `part >= share * whole`, in integers so that borderline pairs are exact."""
-    return f"({part}) * {share.denominator} >= ({whole}) * {share.numerator}"
+    return f"(({part}) * {share.denominator} >= ({whole}) * {share.numerator})"

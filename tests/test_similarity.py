@@ -92,18 +92,49 @@ def test_approximate_search_finds_nearly_all_close_pairs_and_only_real_ones(spar
     assert 1.0 not in missed
 
 
-def test_large_buckets_are_compared_on_samples_even_across_a_sampling_level(spark):
+def test_large_buckets_are_compared_on_all_their_values(spark):
     sizes = [1_900, 2_200, 4_000, 4_090, 30_000, 36_000, 60_000]
     values = f"CAST(sequence(1, array{tuple(sizes)}[id]) AS ARRAY<STRING>)"
-    rows = rows_of(near_duplicate_buckets(many_buckets(spark, len(sizes), values)))
-    assert sorted(rows) == [
-        ("prod", a, a + 1, pytest.approx(sizes[a] / sizes[a + 1], abs=0.04)) for a in (0, 2, 4)
-    ]
+    found = near_duplicate_buckets(many_buckets(spark, len(sizes), values))
+    assert_rows(found, [("prod", a, a + 1, sizes[a] / sizes[a + 1]) for a in (0, 2, 4)])
 
 
-def test_crowded_bands_are_left_to_the_exact_search(spark):
-    crowd = {n: [*range(10), f"own {n // 2}"] for n in range(40)}
-    members = member_rows({**crowd, 50: range(20, 40), 51: range(20, 41)})
+def test_one_threshold_holds_for_small_and_large_buckets(spark):
+    sizes = [780, 1_000, 7_800, 10_000, 900, 1_000, 9_000, 10_000]
+    values = f"transform(sequence(1, array{tuple(sizes)}[id]), n -> concat(id DIV 2, ':', n))"
+    found = near_duplicate_buckets(many_buckets(spark, len(sizes), values))
+    assert_rows(found, [("prod", 4, 5, 0.9), ("prod", 6, 7, 0.9)])
+
+
+def test_a_crowded_band_is_searched_like_any_other(spark):
+    crowd = {n: [*range(40), f"own {n // 2}"] for n in range(40)}
+    members = member_rows({**crowd, 50: range(50, 70), 51: range(50, 71)})
     close = expected.similar_buckets({"members": members}, Fraction(4, 5))
-    found = near_duplicate_buckets(frame(spark, "members", members), crowd=5)
+    found = near_duplicate_buckets(frame(spark, "members", members))
     assert_rows(found, [(*row[:3], row[-1]) for row in close])
+
+
+def test_keys_of_several_values_miss_no_pair(spark):
+    rng = random.Random(2)
+    contents = {n: rng.sample(range(60), rng.randint(1, 14)) for n in range(400)}
+    contents |= {400 + n: rng.sample(range(60), rng.randint(25, 50)) for n in range(30)}
+    members = frame(spark, "members", member_rows(contents))
+    search = similarity.PrefixSearch(similarity.SharedValues(members), similarity.HALF, crowd=2)
+    assert search.keys.where("reach = rest + 2").count() > 0
+    tables = {"members": member_rows(contents)}
+    assert_rows(similarity.similar_buckets(members, crowd=2), expected.similar_buckets(tables))
+    assert_rows(bucket_families(members, crowd=2), expected.bucket_families(tables))
+
+
+@pytest.mark.parametrize("count", [2_500, 10_000])
+def test_buckets_of_popular_values_give_hardly_more_candidates_than_pairs(spark, count):
+    rng, planted = random.Random(3), range(0, count, 100)
+    contents = {n: rng.sample(range(300), 20) for n in range(count)}
+    contents |= {n + 1: contents[n][:15] for n in planted}
+    sets = similarity.SharedValues(frame(spark, "members", member_rows(contents)))
+    search = similarity.PrefixSearch(sets, similarity.HALF)
+    met = similarity.meetings(*search.sides(search.keys))
+    for candidates in (search.candidates(met), similarity.covering_candidates(sets)):
+        pairs = set(rows_of(candidates.select("small_id", "large_id")))
+        assert pairs >= {(n + 1, n) for n in planted}
+        assert len(pairs) <= 1.1 * len(planted)
