@@ -42,14 +42,16 @@ def suggest_bucket_values(
 ) -> DataFrame:
     """Suggest `count` values for each prod bucket, and say which of them a request later added.
 
-    The model learns from the members alone. Writes it as `companions` and `popularity`, and its
-    hits, beside those of simply suggesting the most widely held values, as `evaluation`.
+    The model learns from the members alone. Writes it as `circles`, `companions` and `popularity`,
+    and its hits, beside those of simply suggesting the most widely held values, as `evaluation`.
     """
     inputs = Inputs(spark, source)
     holdings = suggestions.Holdings(inputs.members())
-    companions = checkpoint(suggestions.learn_companions(holdings))
+    circles = checkpoint(suggestions.deal_circles(holdings))
+    companions = checkpoint(suggestions.learn_companions(holdings, circles))
+    suggested = suggestions.suggest(holdings, circles, companions, count)
     picks = stack(
-        suggestions.suggest(holdings, companions, count).withColumn("method", F.lit("companions")),
+        suggested.withColumn("method", F.lit("companions")),
         suggestions.most_held_lacking(holdings, count).withColumn("method", F.lit("most_held")),
     )
     listed = intake.listings(inputs.accepted_requests())
@@ -57,9 +59,8 @@ def suggest_bucket_values(
     evaluation = checked.groupBy("method").agg(
         F.count("*").alias("suggestion_count"), F.count_if("later_added").alias("hit_count")
     )
-    Store(spark, output).commit(
-        {"companions": companions, "popularity": holdings.popularity, "evaluation": evaluation}
-    )
+    model = {"circles": circles, "companions": companions, "popularity": holdings.popularity}
+    Store(spark, output).commit({**model, "evaluation": evaluation})
     return checked.where("method = 'companions'").select(
         "bucket_id", "place", "bucket_value", "score", "later_added"
     )

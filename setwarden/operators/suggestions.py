@@ -1,10 +1,11 @@
 """Suggest values that a prod bucket lacks, from what is listed together in other buckets.
 
-A bucket is described by its *anchors*, the few most widely held of its values. The model gives
-each anchor its likeliest *companions*, weighted by the share of the anchor's buckets that hold
-them. A value's score for a bucket is the sum of its weights under the bucket's anchors, plus a
-tiny prior for popularity. Learning is thus linear in the members, where counting all pairs of
-values would be quadratic in the size of a bucket.
+Buckets are dealt into *circles* several times, each time by a MinHash over all their values, so two
+buckets share a circle about as often as they are similar. The model is the share of a circle's
+buckets that hold each value. Each of a bucket's circles nominates its best values that the bucket
+lacks, and a value's score is the sum of its nominations, plus a tiny prior for popularity. Every
+member counts, and the work is linear in the members, where counting all pairs of values would be
+quadratic in the size of a bucket.
 """
 
 from __future__ import annotations
@@ -17,12 +18,8 @@ from setwarden.plans import scans
 from setwarden.plans.checkpoints import checkpoint, measured_checkpoint
 from setwarden.plans.joins import attach, stack
 
-ANCHORS_PER_BUCKET = 8
-COMPANIONS_PER_ANCHOR = 50
-
-# Imaginary buckets that hold the anchor alone. They damp the weights of rarely seen anchors.
-SMOOTHING_BUCKETS = 5
 POPULARITY_PRIOR = 1e-6
+_POSITIONS_PER_BLOCK = 10_000
 
 
 class Holdings:
@@ -48,26 +45,35 @@ class Holdings:
                 {"held_ahead": scans.total(F.lit(1)), "next_rank": scans.following(F.col("rank"))},
             )
         )
-        leading = self.ranks.where(f"held_ahead < {ANCHORS_PER_BUCKET}")
-        self.anchors = leading.selectExpr("bucket_id", "rank AS anchor")
 
 
-def learn_companions(holdings: Holdings) -> DataFrame:
-    """The model: per `anchor`, the `rank` and `weight` of its likeliest companions.
+def deal_circles(holdings: Holdings, dealings: int = 8) -> DataFrame:
+    """Each bucket's `size` and its `circle` in each dealing.
+
+    A value that no other bucket holds can bring none together, so it hashes after all others.
+    """
+    is_own = f"IF(rank > {holdings.shared_count}, shiftleft(1L, 62), 0)"
+    minima = (f"min({is_own} + shiftrightunsigned(xxhash64(rank, {n}), 2))" for n in range(dealings))
+    return (
+        holdings.ranks.groupBy("bucket_id")
+        .agg(F.count("*").alias("size"), F.expr(f"array({', '.join(minima)}) AS circles"))
+        .selectExpr("bucket_id", "size", "explode(circles) AS circle")
+    )
+
+
+def learn_companions(holdings: Holdings, circles: DataFrame, smoothing: int = 10) -> DataFrame:
+    """The model: per `circle`, each held value's `rank`, `weight`, and `position` by that weight.
 
-    Values that meet in just one bucket are no evidence of anything.
+    `smoothing` imaginary buckets that hold nothing damp the weights of a small circle.
     """
-    shared = holdings.ranks.where(f"rank <= {holdings.shared_count}")
-    together = (
-        attach(shared, holdings.anchors, ["bucket_id"], "inner")
-        .where("rank != anchor")
-        .groupBy("anchor", "rank")
-        .agg(F.count("*").alias("together"))
-        .where("together > 1")
+    held = (
+        attach(holdings.ranks, circles, ["bucket_id"], "inner")
+        .groupBy("circle", "rank")
+        .agg(F.expr("-count(*) AS rarity"))
     )
-    likeliest = _best(together, "anchor", F.col("together"), COMPANIONS_PER_ANCHOR)
-    return likeliest.join(holdings.anchors.groupBy("anchor").count(), "anchor").selectExpr(
-        "anchor", "rank", f"together / (count + {SMOOTHING_BUCKETS}) AS weight"
+    ordered = scans.scan(held, ["circle"], ["rarity", "rank"], {"position": scans.total(F.lit(1))})
+    return attach(ordered, circles.groupBy("circle").count(), ["circle"], "inner").selectExpr(
+        "circle", "rank", f"-rarity / (count + {smoothing}) AS weight", "position"
     )
 
 
@@ -89,20 +95,33 @@ def most_held_lacking(holdings: Holdings, count: int) -> DataFrame:
     )
 
 
-def suggest(holdings: Holdings, companions: DataFrame, count: int) -> DataFrame:
+def suggest(holdings: Holdings, circles: DataFrame, companions: DataFrame, count: int) -> DataFrame:
     """Per bucket, the `rank`, `score` and `place` of the `count` best values that it lacks.
 
-    This is the exact top of all lacking values: those that are no companion differ by popularity
-    alone, so only the most widely held of them can make it.
+    A circle's best `count` lacking values are among its first `size + count`, whatever the bucket
+    holds, so no bucket meets all values of a circle.
     """
-    votes = attach(holdings.anchors, companions, ["anchor"], "inner")
+    partitions = int(circles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last = f"size + {count - 1}"
+    asked = (
+        circles.selectExpr("*", f"explode(sequence(0L, {last}, {_POSITIONS_PER_BLOCK})) AS first")
+        .repartition(partitions, "bucket_id", "circle", "first")
+        .selectExpr(
+            "bucket_id",
+            "circle",
+            f"explode(sequence(first, least(first + {_POSITIONS_PER_BLOCK - 1}, {last}))) AS position",
+        )
+    )
+    lacking = attach(asked, companions, ["circle", "position"], "inner").join(
+        holdings.ranks, ["bucket_id", "rank"], "left_anti"
+    )
+    nominations = _best(lacking, ["bucket_id", "circle"], F.col("weight"), count)
     scored = (
-        stack(votes, most_held_lacking(holdings, count))
+        stack(nominations, most_held_lacking(holdings, count))
         .groupBy("bucket_id", "rank")
-        .agg(F.expr(f"coalesce(sum(weight), 0) + {POPULARITY_PRIOR} / rank AS score"))
-        .join(holdings.ranks, ["bucket_id", "rank"], "left_anti")
+        .agg(F.expr(f"round(coalesce(sum(weight), 0), 9) + {POPULARITY_PRIOR} / rank AS score"))
     )
-    return _best(scored, "bucket_id", F.col("score"), count)
+    return _best(scored, ["bucket_id"], F.col("score"), count)
 
 
 def check_against_adds(picks: DataFrame, holdings: Holdings, listed: DataFrame) -> DataFrame:
@@ -116,7 +135,7 @@ def check_against_adds(picks: DataFrame, holdings: Holdings, listed: DataFrame)
     )
 
 
-def _best(rows: DataFrame, key: str, merit: Column, count: int) -> DataFrame:
+def _best(rows: DataFrame, keys: list[str], merit: Column, count: int) -> DataFrame:
     """The top rows per key. Spark also limits them before the shuffle, so a hot key is cheap."""
-    place = F.row_number().over(Window.partitionBy(key).orderBy(merit.desc(), "rank"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(merit.desc(), "rank"))
     return rows.withColumn("place", place).where(f"place <= {count}")
