@@ -16,6 +16,7 @@ from setwarden.model import (
     VERBS,
 )
 from setwarden.operators.intake import NOT_ROUTED
+from setwarden.plans.joins import stack
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -39,16 +40,16 @@ def outcome_rollup(checked: DataFrame) -> DataFrame:
         "error_id",
         F.expr(_ACCEPTED_BUCKET),
     ).count()
-    return (
-        tallies.rollup(*levels)
-        .agg(
-            F.expr("sum(count) AS request_count"),
-            F.expr("sum(IF(error_id IS NULL, count, 0)) AS accepted_count"),
-            *_count_each("error_id", _ERROR_COUNTS, weight="count"),
-            F.count_distinct("bucket").alias("bucket_count"),
-        )
-        .fillna("all", subset=levels)
+    rollup = tallies.rollup(*levels).agg(
+        F.expr("sum(count) AS request_count"),
+        F.expr("sum(IF(error_id IS NULL, count, 0)) AS accepted_count"),
+        *_count_each("error_id", _ERROR_COUNTS, weight="count"),
+        F.count_distinct("bucket").alias("bucket_count"),
     )
+    # A rollup of no rows has no grand total, so an empty one is added to it.
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rollup.columns[len(levels) :]]
+    completed = stack(rollup, checked.sparkSession.range(1)).groupBy(*levels).agg(*sums)
+    return completed.fillna("all", subset=levels)
 
 
 def caller_report(calls: DataFrame) -> DataFrame:

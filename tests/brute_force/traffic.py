@@ -167,7 +167,7 @@ def outcome_rollup(tables):
         counts = [errors[error_id] for error_id in (None, UNKNOWN, INVALID, FAILED)]
         edited = {r.bucket for _, r in within if not r.error_id}
         rows.append((*key, len(within), *counts, len(edited)))
-    return rows
+    return rows or [("all", "all", "all", 0, 0, 0, 0, 0, 0)]
 
 
 def caller_report(tables):
