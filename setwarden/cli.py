@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 import setwarden.jobs
+from setwarden.jobs._inputs import MEMBERS_STORE_SETTING
 from setwarden.session import build_session, local_session
 from setwarden.sources.store import Store
 
@@ -36,6 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser(jobs).parse_args(arguments))
     name, cores, result_root = options.pop("job"), options.pop("local"), options.pop("result")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf") or [])
+    if members_store := options.pop("members_from"):
+        settings[MEMBERS_STORE_SETTING] = members_store
     spark = local_session(cores, settings=settings) if cores else build_session(settings)
     result = jobs[name](spark, **options)
     if result_root:
@@ -53,6 +56,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             _add_option(command, parameter)
+        command.add_argument("--members-from", metavar="DIR", help="take members from this store")
         command.add_argument("--result", metavar="DIR", help="save the returned rows in this store")
         command.add_argument("--local", metavar="CORES", type=int, help="run on this machine")
         command.add_argument("--conf", metavar="KEY=VALUE", action="append", help="a Spark setting")
@@ -62,7 +66,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if default is parameter.empty:
-        command.add_argument(flag, required=True)
+        command.add_argument(flag, required=True, type=int if parameter.annotation == "int" else str)
     elif default is None:
         command.add_argument(flag)
     else:

@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from setwarden.operators import intake
 from setwarden.operators.replay import RequestLog
+from setwarden.sources.membership import read_members
+from setwarden.sources.store import Store
 from setwarden.sources.tables import read_table
 
+MEMBERS_STORE_SETTING = "spark.setwarden.membersStore"
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -22,7 +26,9 @@ class Inputs:
         return read_table(self.spark, self.source, name)
 
     def members(self) -> DataFrame:
-        return self.table("members")
+        """The source's `members`, or the membership of the store that the session names."""
+        root = self.spark.conf.get(MEMBERS_STORE_SETTING, None)
+        return read_members(Store(self.spark, root).latest()) if root else self.table("members")
 
     def checked_requests(self) -> DataFrame:
         return intake.check_requests(self.table("requests"))

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from setwarden.jobs._inputs import Inputs
 from setwarden.model import ADD, DELETE, MEMBER, REPLACE
 from setwarden.operators import compaction, sets, uploads
-from setwarden.sources.membership import read_members, snapshot
-from setwarden.sources.store import Store
+from setwarden.sources.membership import current_members, read_members, snapshot
+from setwarden.sources.store import Store, append
+
+UPLOAD_QUARANTINE = "upload_quarantine"
 
 
 def scan_members(spark: SparkSession, source: str) -> DataFrame:
@@ -62,23 +64,29 @@ def replace_report(spark: SparkSession, source: str) -> DataFrame:
 def merge_staged_uploads(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Apply all staged uploads in the order of their ids, and return the net difference.
 
-    Within one upload, replace comes first, then add, then delete. Writes `members`, and the
-    unusable rows as `quarantine`.
+    Within one upload, replace comes first, then add, then delete. Starts from the membership in
+    `output` if there is one. Writes `members`, and adds the unusable rows to `upload_quarantine`.
     """
-    inputs = Inputs(spark, source)
-    members, staged = inputs.members(), inputs.table("staged_values")
-    changes = uploads.usable_uploads(staged).withColumnRenamed("upload_id", "seq")
-    merged = compaction.apply_listings(members, changes)
+    inputs, version = Inputs(spark, source), Store(spark, output).latest()
+    members, staged = current_members(version, inputs.members), inputs.table("staged_values")
+    listed = uploads.usable_uploads(staged).withColumnRenamed("upload_id", "seq")
+    marks, cleared = compaction.value_marks(listed), compaction.last_replaces(listed)
+    change = compaction.NetChange(compaction.marked_operations(marks, cleared))
     unusable = uploads.unusable_uploads(staged)
-    Store(spark, output).commit({**snapshot(merged), "quarantine": unusable})
-    return compaction.net_difference(members, changes)
+    if UPLOAD_QUARANTINE in version.tables:
+        unusable = unusable.exceptAll(version.read(UPLOAD_QUARANTINE))
+    version.commit({**snapshot(change.apply(members)), UPLOAD_QUARANTINE: append(unusable)})
+    return change.difference(members)
 
 
 def promote_dev_buckets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Release the picked dev buckets by copying them over their prod twins. Writes `members`."""
-    inputs = Inputs(spark, source)
-    promoted = sets.promote_buckets(inputs.members(), inputs.table("bucket_picks"))
-    return read_members(Store(spark, output).commit(snapshot(promoted)))
+    """Release the picked dev buckets by copying them over their prod twins.
+
+    Starts from the membership in `output` if there is one. Writes `members`.
+    """
+    inputs, version = Inputs(spark, source), Store(spark, output).latest()
+    members, picks = current_members(version, inputs.members), inputs.table("bucket_picks")
+    return read_members(version.commit(snapshot(sets.promote_buckets(members, picks))))
 
 
 def restore_from_copy(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -7,15 +7,18 @@ import json
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from setwarden.functions.times import utc_day
+from setwarden.functions.times import DAY_SECONDS, period_number
 from setwarden.jobs._inputs import Inputs
-from setwarden.operators.compaction import value_marks
+from setwarden.operators import spool
+from setwarden.operators.compaction import net_operations
+from setwarden.operators.intake import check_requests
 from setwarden.operators.replay import RequestLog, request_outcomes
 from setwarden.sources import membership
-from setwarden.sources.store import Store
+from setwarden.sources.store import Store, Version
 
+# Days are kept as numbers since 1970, since Python has no date for an absurd timestamp.
 _LEDGER_ENTRY = (
-    "STRUCT<run_day DATE, first_seq BIGINT, last_seq BIGINT, request_count BIGINT,"
+    "STRUCT<run_day INT, first_seq BIGINT, last_seq BIGINT, request_count BIGINT,"
     " accepted_count BIGINT, member_count BIGINT>"
 )
 
@@ -25,27 +28,47 @@ def apply_daily_runs(spark: SparkSession, source: str, output: str | None = None
 
     A run begins with the first request stamped on a later day than all before it, so late-stamped
     requests keep their place in the order. Each run publishes the membership together with its
-    ledger entry; after a stop, the job resumes behind the last entry.
+    ledger entry; after a stop, the job resumes behind the last entry. Other jobs may change the
+    membership in `output` before and between runs.
     """
     inputs = Inputs(spark, source)
-    version = membership.seeded(Store(spark, output), inputs.members())
-    members, ledger = membership.read_members(version), version.note.get("ledger", [])
-    waiting = inputs.checked_requests()
+    version = membership.seeded(Store(spark, output), inputs.members)
+    return _apply_runs(version, inputs.checked_requests(), "ledger")
+
+
+def apply_spooled_runs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Apply the requests of spooled JSON lines in daily runs, which have a ledger of their own.
+
+    Writes the corrupt and repeated lines as `line_quarantine`.
+    """
+    inputs = Inputs(spark, source)
+    lines = spool.load_lines(inputs.table("request_lines"))
+    version = membership.seeded(Store(spark, output), inputs.members)
+    version = version.commit({"line_quarantine": spool.set_aside(lines)})
+    return _apply_runs(version, check_requests(spool.loaded_requests(lines)), "spool_ledger")
+
+
+def _apply_runs(version: Version, waiting: DataFrame, ledger_name: str) -> DataFrame:
+    members, ledger = membership.read_members(version), version.note.get(ledger_name, [])
     log = RequestLog(waiting.where(F.col("seq") > ledger[-1]["last_seq"]) if ledger else waiting)
-    member_count = ledger[-1]["member_count"] if ledger else members.count()
-    for run in _waiting_runs(members, log, ledger):
+    runs = _waiting_runs(members, log, ledger)
+    member_count = members.count() if runs else 0
+    for run in runs:
         entry = run.asDict()
         member_count += entry.pop("growth")
         ledger = _with_entry(ledger, {**entry, "member_count": member_count})
-        marks = value_marks(log.listings.where(F.col("seq").between(run.first_seq, run.last_seq)))
-        version = version.commit(membership.amended(version, marks), ledger=ledger)
-    return spark.tvf.inline(F.from_json(F.lit(json.dumps(ledger)), f"ARRAY<{_LEDGER_ENTRY}>"))
+        due = log.accepted.where(F.col("seq").between(run.first_seq, run.last_seq))
+        changes = membership.amended(version, net_operations(due))
+        version = version.commit(changes, **{ledger_name: ledger})
+    entries = F.from_json(F.lit(json.dumps(ledger)), f"ARRAY<{_LEDGER_ENTRY}>")
+    rows = version.store.spark.tvf.inline(entries)
+    return rows.withColumn("run_day", F.date_from_unix_date("run_day"))
 
 
 def _waiting_runs(members: DataFrame, log: RequestLog, ledger: list[dict]) -> list[Row]:
     """Sum up all runs that are due from a single replay. One row per day leaves the cluster."""
-    last_run_day = F.lit(ledger[-1]["run_day"] if ledger else None).cast("date")
-    first_seqs = log.requests.groupBy(F.greatest(utc_day("ts"), last_run_day)).min("seq").collect()
+    day = F.greatest(period_number("ts", DAY_SECONDS), F.lit(ledger[-1]["run_day"] if ledger else None))
+    first_seqs = log.requests.groupBy(day).min("seq").collect()
     if not first_seqs:
         return []
     runs = (
@@ -64,7 +87,7 @@ def _waiting_runs(members: DataFrame, log: RequestLog, ledger: list[dict]) -> li
 
 def _run_day(first_seqs: list[Row]) -> Column:
     """The latest day whose first request isn't after this one, given each day's lowest `seq`."""
-    reached = [f"IF(seq >= {first_seq}, '{day}', NULL)" for day, first_seq in first_seqs]
+    reached = [f"IF(seq >= {first_seq}, {day}, NULL)" for day, first_seq in first_seqs]
     return F.expr(f"array_max(array({', '.join(reached)})) AS run_day")
 
 

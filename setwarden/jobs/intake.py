@@ -9,7 +9,6 @@ from setwarden.functions.params import raw_params
 from setwarden.jobs._inputs import Inputs
 from setwarden.model import BUCKET, MEMBER
 from setwarden.operators import intake, spool
-from setwarden.plans.checkpoints import checkpoint
 from setwarden.sources.store import Store
 
 
@@ -24,12 +23,9 @@ def load_request_files(spark: SparkSession, source: str, output: str | None = No
 
     Writes `requests`, and the corrupt and repeated lines as `quarantine`.
     """
-    parsed = spool.parse_lines(Inputs(spark, source).table("request_lines"))
-    lines = checkpoint(spool.judge_lines(checkpoint(parsed)))
-    is_loaded = F.col("verdict") == spool.LOADED
-    requests = lines.where(is_loaded).select(*spool.REQUEST_COLUMNS)
-    set_aside = lines.where(~is_loaded).drop(*spool.REQUEST_COLUMNS)
-    Store(spark, output).commit({"requests": requests, "quarantine": set_aside})
+    lines = spool.load_lines(Inputs(spark, source).table("request_lines"))
+    tables = {"requests": spool.loaded_requests(lines), "quarantine": spool.set_aside(lines)}
+    Store(spark, output).commit(tables)
     flat_request = ["seq", "ts", "action", *raw_params(F.col("params")), "payload"]
     return lines.select("line_id", "verdict", *flat_request)
 

@@ -17,8 +17,6 @@ from setwarden.sources.membership import read_members, snapshot
 from setwarden.sources.store import Changes, Store, Write, replace
 from setwarden.sources.tables import escape_glob, read_files, table_path
 
-DEFAULT_INSTANT = "2025-03-06T12:00:00Z"
-
 
 def serve_calls(
     spark: SparkSession,
@@ -76,7 +74,7 @@ def apply_requests(spark: SparkSession, source: str, output: str | None = None)
 
 
 def restore_members_as_of(
-    spark: SparkSession, source: str, output: str | None = None, instant: str = DEFAULT_INSTANT
+    spark: SparkSession, source: str, instant: str, output: str | None = None
 ) -> DataFrame:
     """Rebuild the membership from the requests stamped up to `instant`, to roll back later ones.
 
@@ -88,7 +86,7 @@ def restore_members_as_of(
     return read_members(Store(spark, output).commit(snapshot(result)))
 
 
-def rollback_changes(spark: SparkSession, source: str, instant: str = DEFAULT_INSTANT) -> DataFrame:
+def rollback_changes(spark: SparkSession, source: str, instant: str) -> DataFrame:
     """List the adds and deletes that take the present membership back to that of `instant`.
 
     This is `restore_members_as_of` for copies that can be edited but not overwritten.

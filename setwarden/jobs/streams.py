@@ -19,7 +19,7 @@ def stream_requests(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the membership current as requests arrive, and record their `outcomes`."""
-    store, members = Store(spark, output), Inputs(spark, source).members()
+    store, members = Store(spark, output), Inputs(spark, source).members
     requests = stream_table(spark, source, "requests", whole_backlog=True)
     membership.apply_request_stream(requests, members, store, every=every).awaitTermination()
     return read_members(store.latest())
@@ -30,7 +30,7 @@ def stream_calls(
 ) -> DataFrame:
     """Keep the membership right when logged calls arrive late, out of order or more than once."""
     store, calls = Store(spark, output), stream_table(spark, source, "call_log")
-    members = Inputs(spark, source).members()
+    members = Inputs(spark, source).members
     membership.apply_call_stream(calls, members, store, every=every).awaitTermination()
     return read_members(store.latest())
 
@@ -76,9 +76,7 @@ def stream_lookup_hits(
 ) -> DataFrame:
     """Check arriving lookups against the members, and keep `hourly_hits` per bucket."""
     store, asked = Store(spark, output), stream_table(spark, source, "lookups")
-    lookups.count_hits(
-        asked, Inputs(spark, source).members(), store, every=every
-    ).awaitTermination()
+    lookups.count_hits(asked, Inputs(spark, source).members, store, every=every).awaitTermination()
     return lookups.HOURLY_HITS.read(store)
 
 

@@ -10,8 +10,8 @@ from setwarden.functions.text import match_key
 from setwarden.model import BUCKET, DELETE, REPLACE
 from setwarden.operators.compaction import last_replaces
 from setwarden.operators.intake import listings
-from setwarden.plans.checkpoints import checkpoint
-from setwarden.plans.joins import attach, stack
+from setwarden.plans.checkpoints import counted_checkpoint
+from setwarden.plans.joins import attach, divide, stack
 
 _KEY = (*BUCKET, "match_key")
 
@@ -35,7 +35,7 @@ def apply_requests_ignoring_case(members: DataFrame, requests: DataFrame) -> Dat
     lists one key twice would violate the key, and changes nothing.
     """
     violates_key = (F.col("action") == REPLACE) & has_repeats(F.transform("values", match_key))
-    applied = checkpoint(requests.where(~violates_key).drop("ts"))
+    applied, applied_count = counted_checkpoint(requests.where(~violates_key).drop("ts"))
     listed, cleared = _keyed(listings(applied)), last_replaces(applied)
     last_deletes = (
         listed.where(f"action = '{DELETE}'").groupBy(*_KEY).agg(F.max("seq").alias("delete_seq"))
@@ -46,16 +46,15 @@ def apply_requests_ignoring_case(members: DataFrame, requests: DataFrame) -> Dat
         .where("cleared_seq IS NULL OR seq >= cleared_seq")
         .selectExpr(*_KEY, "struct(seq, bucket_value) AS put")
     )
-    stored = _keyed(members).withColumnRenamed("bucket_value", "stored")
-    contenders = (
+    endangered, others = divide(members, cleared, BUCKET, applied_count)
+    spared = stack(others, attach(endangered, cleared, BUCKET, "left_anti"))
+    stored = _keyed(spared).withColumnRenamed("bucket_value", "stored")
+    spelling = "coalesce(IF(delete_seq IS NULL, stored, NULL), put.bucket_value) AS bucket_value"
+    return (
         stack(stored, lasting_puts, last_deletes)
         .groupBy("match_key", *BUCKET)
         .agg(*(F.min(name).alias(name) for name in ("stored", "put", "delete_seq")))
-    )
-    never_removed = "IF(delete_seq IS NULL AND cleared_seq IS NULL, stored, NULL)"
-    return (
-        attach(contenders, cleared, BUCKET)
-        .selectExpr(*_KEY, f"coalesce({never_removed}, put.bucket_value) AS bucket_value")
+        .selectExpr(*_KEY, spelling)
         .where("bucket_value IS NOT NULL")
     )
 

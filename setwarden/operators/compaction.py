@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from setwarden.model import BUCKET, DELETE, MEMBER, REPLACE
 from setwarden.operators.intake import listings
-from setwarden.plans.joins import attach, stack
+from setwarden.plans.checkpoints import measured_checkpoint
+from setwarden.plans.joins import attach, divide, narrow, stack
 
 INSERTED, DELETED = "inserted", "deleted"
 
@@ -47,37 +48,61 @@ def last_replaces(changes: DataFrame) -> DataFrame:
     return replaces.groupBy(*BUCKET).agg(F.max("seq").alias("cleared_seq"))
 
 
-def apply_requests(members: DataFrame, requests: DataFrame) -> DataFrame:
-    """The membership after applying accepted requests in the order of their `seq`."""
-    marks = value_marks(stack(members, listings(requests)))
-    return _survivors(marks, last_replaces(requests))
+class NetChange:
+    """The net operations of a log, computed once and stored, to apply to any membership.
 
+    Members that they can't affect are told apart at the scan and are never shuffled. Of the others,
+    those of replaced buckets are shuffled by bucket, and those that are listed by value.
+    """
 
-def apply_listings(members: DataFrame, listed: DataFrame) -> DataFrame:
-    """The same for changes that come as rows rather than as requests."""
-    return _survivors(value_marks(stack(members, listed)), last_replaces(listed))
+    def __init__(self, operations: DataFrame):
+        self._operations, self._counts = measured_checkpoint(
+            operations.drop("last_seq"), listed=F.count("*"), cleared=F.count_if("cleared")
+        )
+        self._cleared = self._operations.where("cleared").select(*BUCKET)
+        self._present = self._operations.where("present").select(*MEMBER)
+
+    def apply(self, members: DataFrame) -> DataFrame:
+        """The membership after the change."""
+        endangered, others = divide(members, self._cleared, BUCKET, self._counts["cleared"])
+        listed, untouched = divide(others, self._operations, MEMBER, self._counts["listed"])
+        spared = attach(endangered, self._cleared.distinct(), BUCKET, "left_anti")
+        unlisted = stack(listed, spared).join(self._operations, list(MEMBER), "left_anti")
+        return stack(untouched, unlisted, self._present).select(*MEMBER)
+
+    def difference(self, members: DataFrame) -> DataFrame:
+        """The rows that `apply` inserts into or deletes from `members`, with that `change`."""
+        endangered, others = divide(members, self._cleared, BUCKET, self._counts["cleared"])
+        dropped = self._cleared.distinct().withColumn("dropped", F.lit(True))
+        affected = stack(
+            attach(endangered, dropped, BUCKET),
+            narrow(others, self._operations, MEMBER, self._counts["listed"]),
+        )
+        return (
+            stack(affected, self._operations)
+            .groupBy(*MEMBER)
+            .agg(
+                F.expr("any(present IS NULL) AS stored"),
+                F.expr("coalesce(any(present), NOT any(dropped), true) AS stays"),
+            )
+            .where("stored != stays")
+            .selectExpr(*MEMBER, f"IF(stored, '{DELETED}', '{INSERTED}') AS change")
+        )
+
+
+def apply_requests(members: DataFrame, requests: DataFrame) -> DataFrame:
+    """The membership after applying accepted requests in the order of their `seq`."""
+    return NetChange(net_operations(requests)).apply(members)
 
 
 def overlay_marks(members: DataFrame, marks: DataFrame) -> DataFrame:
     """The membership after the changes that `marks`, merged or not, sum up.
 
-    This joins where the other ways group, so `members` is not shuffled while the marks are few.
+    This starts no job, and `members` is not shuffled while the marks are few.
     """
     unmarked = members.join(marks, list(MEMBER), "left_anti")
-    replaced = marks.where("replace_seq IS NOT NULL")
-    cleared = replaced.groupBy(*BUCKET).agg(F.max("replace_seq").alias("cleared_seq"))
-    return _survivors(stack(unmarked, merge_marks(marks)), cleared)
-
-
-def net_difference(members: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows that `apply_listings` inserts into or deletes from `members`, with that `change`."""
-    stored = F.expr("any(seq IS NULL) AS stored")
-    marks = stack(members, listed).groupBy(*MEMBER).agg(stored, *_mark_columns())
-    return (
-        attach(marks, last_replaces(listed), BUCKET)
-        .where(f"stored != ({NOT_DELETED} AND {_NOT_CLEARED})")
-        .selectExpr(*MEMBER, f"IF(stored, '{DELETED}', '{INSERTED}') AS change")
-    )
+    undeleted = stack(unmarked, merge_marks(marks)).where(NOT_DELETED)
+    return attach(undeleted, marked_replaces(marks), BUCKET).where(_NOT_CLEARED).select(*MEMBER)
 
 
 def repairs(members: DataFrame, actual: DataFrame, meant: DataFrame) -> DataFrame:
@@ -99,8 +124,13 @@ def net_operations(requests: DataFrame) -> DataFrame:
 
     To apply them: empty the `cleared` buckets, insert the `present` values and remove the others.
     """
+    return marked_operations(value_marks(listings(requests)), last_replaces(requests))
+
+
+def marked_operations(marks: DataFrame, cleared: DataFrame) -> DataFrame:
+    """The `net_operations` of merged marks, given the `cleared_seq` of each replaced bucket."""
     return (
-        attach(value_marks(listings(requests)), last_replaces(requests), BUCKET)
+        attach(marks, cleared, BUCKET)
         .withColumn("last_seq", F.greatest("put_seq", "delete_seq"))
         .where("cleared_seq IS NULL OR last_seq >= cleared_seq")
         .selectExpr(
@@ -109,6 +139,12 @@ def net_operations(requests: DataFrame) -> DataFrame:
     )
 
 
+def marked_replaces(marks: DataFrame) -> DataFrame:
+    """The `cleared_seq` of each bucket that marks, merged or not, show to be replaced."""
+    replaced = marks.where("replace_seq IS NOT NULL")
+    return replaced.groupBy(*BUCKET).agg(F.max("replace_seq").alias("cleared_seq"))
+
+
 def operation_marks(operations: DataFrame, seq: int) -> DataFrame:
     """Net operations as marks that all carry one `seq`, to order whole logs behind one another."""
     return operations.selectExpr(
@@ -121,7 +157,3 @@ def operation_marks(operations: DataFrame, seq: int) -> DataFrame:
 
 def _mark_columns() -> list[Column]:
     return [F.expr(f"max(IF({applies}, seq, NULL)) AS {name}") for name, applies in _MARKS.items()]
-
-
-def _survivors(marks: DataFrame, cleared: DataFrame) -> DataFrame:
-    return attach(marks.where(NOT_DELETED), cleared, BUCKET).where(_NOT_CLEARED).selectExpr(*MEMBER)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setwarden.model import BUCKET, DEV, MEMBER, PROD
-from setwarden.plans.joins import attach, stack
+from setwarden.plans.joins import attach, narrow, scan_filter, stack
 
 
 def add_values(members: DataFrame, values: DataFrame) -> DataFrame:
@@ -29,8 +29,12 @@ def replace_values(members: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def select_buckets(members: DataFrame, picks: DataFrame) -> DataFrame:
-    """The members of the picked buckets, each once however often its bucket is picked."""
-    return attach(members, _picked(picks), BUCKET, "left_semi")
+    """The members of the picked buckets, each once however often its bucket is picked.
+
+    Few ids are pushed into the scan, and most other members are dropped before any shuffle.
+    """
+    near = narrow(members.where(scan_filter(picks, "bucket_id")), picks, BUCKET, picks.count())
+    return attach(near, _picked(picks), BUCKET, "left_semi")
 
 
 def promote_buckets(members: DataFrame, picks: DataFrame) -> DataFrame:
@@ -46,7 +50,8 @@ def bucket_sizes(members: DataFrame) -> DataFrame:
 
 def count_buckets(members: DataFrame, picks: DataFrame) -> DataFrame:
     """The `value_count` of each picked bucket, 0 if it has no members."""
-    sized = _picked(picks).join(bucket_sizes(members), list(BUCKET), "left")
+    sizes = bucket_sizes(members.where(scan_filter(picks, "bucket_id")))
+    sized = _picked(picks).join(sizes, list(BUCKET), "left")
     return sized.fillna(0, subset="value_count")
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from setwarden.plans.checkpoints import checkpoint
+
 LOADED, REPEAT, CORRUPT = "loaded", "repeat", "corrupt"
 REQUEST_COLUMNS = ("seq", "ts", "action", "params", "payload")
 
@@ -15,28 +17,63 @@ _STRICT_JSON = {
 }
 
 # A string field takes any JSON value as text; a variant remembers whether a number was quoted.
-_FIELDS = "seq VARIANT, ts STRING, action STRING, params STRING, payload STRING"
+_FIELDS = "seq VARIANT, ts STRING, action STRING, params STRING"
+_TEXT_FIELDS = "action STRING, params STRING, payload STRING"
 
 _ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 
+# The next number outside any string, and all that comes before it.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+_QUOTED_BRACE = r'"(?:\{|\\u007[bB])'
+
+
+def load_lines(lines: DataFrame) -> DataFrame:
+    """Parse and judge spooled lines, and keep the result for several readers."""
+    return checkpoint(judge_lines(checkpoint(parse_lines(lines))))
+
+
+def loaded_requests(judged: DataFrame) -> DataFrame:
+    """The requests of the lines that are loaded."""
+    return judged.where(F.col("verdict") == LOADED).select(*REQUEST_COLUMNS)
+
+
+def set_aside(judged: DataFrame) -> DataFrame:
+    """The corrupt and repeated lines as they were read, with their verdict."""
+    return judged.where(F.col("verdict") != LOADED).drop(*REQUEST_COLUMNS)
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the request columns that each `raw_line` holds, all null if the line is not sound.
 
     A sound line is exactly one JSON object with an integer `seq`, a real ISO 8601 `ts` that names
-    its offset, and `params` that are an object if they are there at all.
+    its offset, and `params` that are an object if they are there at all. Another JSON value in
+    place of a string is kept as compact JSON text, with every number spelled as it was sent.
     """
     line = F.col("raw_line")
-    parsed = _with_sole_object(lines, line).withColumn(
-        "entries", F.from_json(line, "params MAP<STRING, STRING>", _STRICT_JSON)["params"]
+    # The reader would round a number and spell it anew, so each is passed through as a marked string.
+    mark = F.concat(F.lit("#"), F.md5(line))
+    marked = F.regexp_replace(line, _NEXT_NUMBER, F.format_string('$1"%s$2%s"', mark, mark))
+
+    def unmarked(text: Column) -> Column:
+        for piece in (F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"')), mark):
+            text = F.replace(text, piece)
+        return text
+
+    # Where no string begins with a brace, `params` that begin with one are an object.
+    parsed = (
+        _with_sole_object(lines, F.regexp_replace(line, _QUOTED_BRACE, '"_'))
+        .withColumn("texts", F.from_json(marked, _TEXT_FIELDS, _STRICT_JSON))
+        .withColumn("entries", F.from_json("texts.params", "MAP<STRING, STRING>", _STRICT_JSON))
     )
     typed = parsed.withColumns(
         {
             "seq": F.expr("IF(schema_of_variant(sent.seq) = 'BIGINT', sent.seq::BIGINT, NULL)"),
             "ts": F.when(F.col("sent.ts").rlike(_ISO_TIME), F.col("sent.ts").try_cast("timestamp")),
-            "action": F.col("sent.action"),
-            "params": _last_entry_wins(F.col("entries")),
-            "payload": F.col("sent.payload"),
+            "action": unmarked(F.col("texts.action")),
+            "params": F.transform_values(
+                _last_entry_wins(F.col("entries")), lambda _, value: unmarked(value)
+            ),
+            "payload": unmarked(F.col("texts.payload")),
         }
     )
     sound = F.expr(

@@ -1,16 +1,19 @@
 """The membership as a store keeps it: a snapshot by env, and the marks of changes made since.
 
 One-off jobs write a new snapshot. Streams and daily runs can't afford that for every step, so
-they only append the step's marks, and `read_members` applies whatever marks are pending.
+they only append the step's marks, and `read_members` applies whatever marks are pending. Marks
+carry the number of the version that they follow, so the steps of all jobs fall into one order.
+All files are sorted by bucket, and a reader of few buckets skips the rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from setwarden.operators.compaction import overlay_marks
+from setwarden.model import MEMBER
+from setwarden.operators.compaction import operation_marks, overlay_marks
 from setwarden.plans.joins import stack
 from setwarden.sources.store import Changes, Store, Version, append, replace
 
@@ -19,40 +22,62 @@ PENDING = "pending_marks"
 # A writer may keep the buckets' sizes too. Any change that doesn't renew them drops them.
 SIZES = "bucket_sizes"
 
+BY_BUCKET = ("bucket_id",)
 STEPS_PER_COMPACTION = 20
 
+# The members of a new store, or a function that reads them if they turn out to be needed.
+StartingMembers = DataFrame | Callable[[], DataFrame]
+
 
 def read_members(
-    version: Version, prefilter: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    version: Version,
+    buckets: Column | str = "true",
+    prefilter: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """The membership of a version.
+    """The membership of a version, or of the `buckets` that pass a test of `env` and `bucket_id`.
 
     A reader that needs few values can `prefilter` the snapshot, so that the rest is never joined.
     """
-    members = prefilter(version.read(SNAPSHOT))
-    return overlay_marks(members, version.read(PENDING)) if version.folders(PENDING) else members
+    members = prefilter(version.read(SNAPSHOT).where(buckets))
+    if not version.folders(PENDING):
+        return members
+    return overlay_marks(members, version.read(PENDING).where(buckets))
+
+
+def current_members(version: Version, otherwise: Callable[[], DataFrame]) -> DataFrame:
+    """What earlier jobs left in a store, or the `otherwise` members if it has no membership yet."""
+    return read_members(version) if SNAPSHOT in version.tables else otherwise()
 
 
 def snapshot(members: DataFrame) -> Changes:
     """The changes that make `members` a store's whole membership."""
-    return {SNAPSHOT: replace(members, partition_by="env"), PENDING: None, SIZES: None}
+    stored = replace(members, partition_by="env", sort_by=BY_BUCKET)
+    return {SNAPSHOT: stored, PENDING: None, SIZES: None}
 
 
-def seeded(store: Store, members: DataFrame) -> Version:
+def seeded(store: Store, members: StartingMembers) -> Version:
     """The store's newest version, which holds `members` if the store had no membership yet."""
     version = store.latest()
-    return version if SNAPSHOT in version.tables else version.commit(snapshot(members.distinct()))
+    if SNAPSHOT in version.tables:
+        return version
+    rows = members if isinstance(members, DataFrame) else members()
+    return version.commit(snapshot(_clustered(rows).distinct()))
 
 
 def amended(
-    version: Version, marks: DataFrame, compact_after: int = STEPS_PER_COMPACTION
+    version: Version, operations: DataFrame, compact_after: int = STEPS_PER_COMPACTION
 ) -> Changes:
-    """The changes that apply `marks`, whose seqs must be above those of all pending marks.
+    """The changes that apply net `operations` to the membership of a version.
 
     Every `compact_after` steps, the pending marks are folded into a new snapshot.
     """
-    pending_steps = len(version.folders(PENDING))
+    marks, pending_steps = operation_marks(operations, version.number), len(version.folders(PENDING))
     if pending_steps + 1 < compact_after:
-        return {PENDING: append(marks), SIZES: None}
+        return {PENDING: append(marks, sort_by=BY_BUCKET), SIZES: None}
     all_marks = stack(version.read(PENDING), marks) if pending_steps else marks
-    return snapshot(overlay_marks(version.read(SNAPSHOT), all_marks))
+    return snapshot(_clustered(overlay_marks(version.read(SNAPSHOT), all_marks)))
+
+
+def _clustered(members: DataFrame) -> DataFrame:
+    """Put each bucket into as few files as hold it. Ranges of values split a very large one."""
+    return members.repartitionByRange(*MEMBER)

@@ -5,17 +5,20 @@
 
 Spark writes new files to a folder of their own, and one small file then publishes them. Readers
 only follow published versions, so they never see an unfinished write, and since nothing is
-overwritten or removed, earlier versions stay readable. A store has one writer at a time.
+overwritten or removed, earlier versions stay readable.
+
+A store must have one writer at a time. A second one is refused for certain only where a rename
+never overwrites, as on HDFS. On local disks and S3, two writers that publish at the same moment can
+both succeed and one version is then lost, so there the scheduler has to keep them apart.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from datetime import date
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -25,7 +28,9 @@ from pyspark.sql.types import StructType
 from setwarden.plans.checkpoints import fresh_folder
 from setwarden.sources.tables import escape_glob
 
-_DAY = "utc_day"
+_PERIOD = "period"
+# Small row groups and pages, so that a filter on a sorted column skips nearly all other rows.
+_SKIPPABLE = {"parquet.block.size": str(32 * 1024**2), "parquet.page.row.count.limit": "1000"}
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -34,30 +39,33 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Write:
-    """New rows for a table, and which of its present folders stay beside them."""
+    """New rows for a table, and which of its present folders stay beside them.
+
+    `period` is a whole number, such as a day since 1970, under which each row is filed. Each file
+    is sorted by `sort_by`, which lets readers skip by those columns.
+    """
 
     rows: DataFrame
     keeps: Callable[[str], bool]
     partition_by: str | None = None
-    day: Column | None = None
+    period: Column | None = None
+    sort_by: Sequence[str] = ()
     file_format: str = "parquet"
 
 
-def replace(
-    rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
-) -> Write:
-    """Make `rows` the table's whole content."""
-    return Write(rows, lambda folder: False, partition_by, file_format=file_format)
+def replace(rows: DataFrame, **layout: Any) -> Write:
+    """Make `rows` the table's whole content. `layout` sets the other fields of a `Write`."""
+    return Write(rows, lambda folder: False, **layout)
 
 
-def append(rows: DataFrame, day: Column | None = None) -> Write:
-    """Add `rows` to the table, filed by `day` if readers want to pick days."""
-    return Write(rows, lambda folder: True, day=day)
+def append(rows: DataFrame, **layout: Any) -> Write:
+    """Add `rows` to the table."""
+    return Write(rows, lambda folder: True, **layout)
 
 
-def replace_days(rows: DataFrame, day: Column, days: Collection[date]) -> Write:
-    """Make `rows` the content of the given `days`, leaving all other days as they are."""
-    return Write(rows, lambda folder: _day_of(folder) not in days, day=day)
+def replace_periods(rows: DataFrame, periods: Collection[int], **layout: Any) -> Write:
+    """Make `rows` the content of the given `periods`, leaving all others as they are."""
+    return Write(rows, lambda folder: _period_of(folder) not in periods, **layout)
 
 
 # Per table name: a write, a DataFrame as shorthand for `replace`, or None to drop the table.
@@ -77,17 +85,17 @@ class Version:
         """The folders of a table, relative to the store's root."""
         return self.tables[name]["folders"] if name in self.tables else []
 
-    def days(self, name: str) -> set[date]:
-        """The days for which a table that is filed by day has rows."""
-        return set(map(_day_of, self.folders(name)))
+    def periods(self, name: str) -> set[int]:
+        """The periods for which a table that is filed by period has rows."""
+        return set(map(_period_of, self.folders(name)))
 
-    def read(self, name: str, days: Collection[date] | None = None) -> DataFrame:
-        """A table's rows, or those of some days only."""
+    def read(self, name: str, periods: Collection[int] | None = None) -> DataFrame:
+        """A table's rows, or those of some periods only."""
         if name not in self.tables:
             raise LookupError(f"version {self.number} of {self.store.root} has no table {name}")
         spark, table = self.store.spark, self.tables[name]
         schema = StructType.fromJson(table["schema"])
-        folders = [each for each in table["folders"] if days is None or _day_of(each) in days]
+        folders = [f for f in table["folders"] if periods is None or _period_of(f) in periods]
         if not folders:
             return spark.createDataFrame([], schema).limit(0)
         paths = [escape_glob(f"{self.store.root}/{folder}") for folder in folders]
@@ -127,13 +135,17 @@ class Version:
     def _write(self, name: str, write: Write, attempt: str) -> dict:
         folder = f"{attempt}/{name}"
         path = f"{self.store.root}/{folder}"
-        if write.day is None:
-            write.rows.write.save(path, write.file_format, partitionBy=write.partition_by)
-            added = [folder]
-        else:
-            dated = write.rows.withColumn(_DAY, write.day)
-            dated.write.save(path, write.file_format, partitionBy=_DAY)
-            added = [f"{folder}/{day}" for day in self.store.list_names(f"{folder}/{_DAY}=*")]
+        rows, partition_by, options = write.rows, write.partition_by, {}
+        if write.period is not None:
+            rows, partition_by = rows.withColumn(_PERIOD, write.period), _PERIOD
+            rows = rows.hint("rebalance", _PERIOD)
+        if write.sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, [partition_by, *write.sort_by]))
+            options = _SKIPPABLE
+        rows.write.save(path, write.file_format, partitionBy=partition_by, **options)
+        added = [folder]
+        if write.period is not None:
+            added = [f"{folder}/{each}" for each in self.store.list_names(f"{folder}/{_PERIOD}=*")]
         return {
             "format": write.file_format,
             "partition_by": write.partition_by,
@@ -205,5 +217,5 @@ class Store:
         return self._hadoop_path(f"{self.root}/{relative}")
 
 
-def _day_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
+def _period_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

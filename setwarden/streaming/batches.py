@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from setwarden.functions.times import utc_day
+from setwarden.functions.times import DAY_SECONDS, period_number
 from setwarden.plans.checkpoints import checkpoint
 from setwarden.plans.joins import narrow
-from setwarden.sources.store import Changes, Store, Version, Write, append, replace_days
+from setwarden.sources.store import Changes, Store, Version, Write, append, replace_periods
+
+# The most time ranges in a filter. Further periods are read whole.
+_MAX_RANGES = 100
 
 Step = Callable[[DataFrame, Version], Changes]
 
@@ -53,65 +56,87 @@ def commit_batches(
 
 
 @dataclass(frozen=True)
-class DailyTable:
-    """A table filed by the UTC day of `time_column`, so that a batch only touches its own days.
+class TimedTable:
+    """A table filed by the UTC day, or other period, of `time_column`, and sorted by that time.
 
-    Such tables also hold the streams' state. Unlike state behind a watermark they take rows of any
-    lateness, and unlike state without one they cost nothing for the days that a batch leaves alone.
+    A batch only touches its own periods. Such tables also hold the streams' state. Unlike state
+    behind a watermark they take rows of any lateness, and unlike state without one they cost
+    nothing for the periods that a batch leaves alone. Periods are numbers and never calendar
+    dates, so a row with an absurd time is filed like any other.
     """
 
     name: str
     time_column: str
+    period_seconds: int = DAY_SECONDS
 
     @property
-    def day(self) -> Column:
-        """A row's day. Rows without a time are filed under the first day of 1970."""
-        return utc_day(F.coalesce(self.time_column, F.timestamp_seconds(F.lit(0))))
+    def period(self) -> Column:
+        """A row's period. Rows without a time are filed under period 0."""
+        return F.coalesce(period_number(self.time_column, self.period_seconds), F.lit(0))
 
     def read(self, store: Store) -> DataFrame:
         """The whole table, as last published."""
         return store.latest().read(self.name)
 
-    def pin(self, rows: DataFrame) -> tuple[DataFrame, set[date]]:
-        """Checkpoint rows that are meant for this table, and find the days they fall on."""
+    def pin(self, rows: DataFrame) -> tuple[DataFrame, set[int]]:
+        """Checkpoint rows that are meant for this table, and find the periods they fall in."""
         seen = Observation()
-        pinned = checkpoint(rows.observe(seen, F.collect_set(self.day).alias("days")))
-        return pinned, set(seen.get["days"])
-
-    def stored(self, version: Version, days: Collection[date], like: DataFrame) -> DataFrame:
-        """The table's rows of some days, or no rows with the columns of `like` if it is new."""
-        return version.read(self.name, days) if self.name in version.tables else like.limit(0)
+        pinned = checkpoint(rows.observe(seen, F.collect_set(self.period).alias("periods")))
+        return pinned, set(seen.get["periods"])
+
+    def stored(self, version: Version, periods: Collection[int], like: DataFrame) -> DataFrame:
+        """The table's rows of some periods, or no rows with the columns of `like` if it is new."""
+        return version.read(self.name, periods) if self.name in version.tables else like.limit(0)
+
+    def around(self, version: Version, rows: DataFrame, seconds: int = 0) -> DataFrame:
+        """At least the stored rows within `seconds` of one of `rows`; the scan skips most others."""
+        if not version.folders(self.name):
+            return rows.limit(0)
+        time, length = F.col(self.time_column), self.period_seconds
+        second = F.coalesce(F.unix_seconds(time), F.lit(0))
+        found = rows.groupBy(self.period).agg(F.min(second), F.max(second)).collect()
+        spans = [(first - seconds, last + seconds) for _, first, last in found]
+        periods = {n for first, last in spans for n in range(first // length, last // length + 1)}
+        stored = version.read(self.name, periods)
+        if len(spans) > _MAX_RANGES:
+            return stored
+        ranges = (time.between(_instant(first), _instant(last + 1)) for first, last in spans)
+        return stored.where(reduce(lambda either, other: either | other, ranges, time.isNull()))
 
     def append(self, rows: DataFrame) -> dict[str, Write]:
-        return {self.name: append(rows, self.day)}
+        return {self.name: append(rows, period=self.period, sort_by=[self.time_column])}
 
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> dict[str, Write]:
-        return {self.name: replace_days(rows, self.day, days)}
+    def replace_periods(self, rows: DataFrame, periods: Collection[int]) -> dict[str, Write]:
+        return {self.name: replace_periods(rows, periods, period=self.period)}
 
     def upserted(
-        self, version: Version, rows: DataFrame, keys: Sequence[str], days: Collection[date]
+        self, version: Version, rows: DataFrame, keys: Sequence[str], periods: Collection[int]
     ) -> DataFrame:
-        """The content of `days` once `rows` have replaced the stored rows of their `keys`."""
-        others = self.stored(version, days, rows).join(rows, list(keys), "left_anti")
+        """The content of `periods` once `rows` have replaced the stored rows of their `keys`."""
+        others = self.stored(version, periods, rows).join(rows, list(keys), "left_anti")
         return rows.unionByName(others)
 
     def increased(
-        self, version: Version, rows: DataFrame, keys: Sequence[str], days: Collection[date]
+        self, version: Version, rows: DataFrame, keys: Sequence[str], periods: Collection[int]
     ) -> DataFrame:
-        """The content of `days` once the numbers in `rows` are added to those stored by `keys`."""
+        """The content of `periods` once the numbers in `rows` are added to those stored by `keys`."""
         sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
-        return rows.unionByName(self.stored(version, days, rows)).groupBy(*keys).agg(*sums)
+        return rows.unionByName(self.stored(version, periods, rows)).groupBy(*keys).agg(*sums)
 
     def first_deliveries(
         self, version: Version, rows: DataFrame, id_column: str
-    ) -> tuple[DataFrame, set[date]]:
-        """The rows whose id this table lacks, each once, and the days that they may fall on.
+    ) -> tuple[DataFrame, set[int]]:
+        """The rows whose id this table lacks, each once, and the periods that they may fall in.
 
-        A repeated delivery has the time of the first one, so only the rows' own days are searched.
+        A repeated delivery has the time of the first one, so only the rows' own times are searched.
         """
-        distinct, days = self.pin(rows.dropDuplicates([id_column]))
-        if days.isdisjoint(version.days(self.name)):
-            return distinct, days
-        known = narrow(version.read(self.name, days), distinct, [id_column], distinct.count())
+        distinct, periods = self.pin(rows.dropDuplicates([id_column]))
+        if periods.isdisjoint(version.periods(self.name)):
+            return distinct, periods
+        known = narrow(self.around(version, distinct), distinct, [id_column], distinct.count())
         unseen = distinct.join(known, id_column, "left_anti").select(*rows.columns)
-        return checkpoint(unseen), days
+        return checkpoint(unseen), periods
+
+
+def _instant(second: int) -> Column:
+    return F.timestamp_micros(F.lit(max(min(second * 1_000_000, 2**63 - 1), 1 - 2**63)))

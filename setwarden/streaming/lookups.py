@@ -2,43 +2,46 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from setwarden.functions.times import period_number
+from setwarden.functions.times import HOUR_SECONDS, period_number
 from setwarden.model import BUCKET, CACHE_REFRESH_SECONDS, MEMBER
 from setwarden.operators import intake
 from setwarden.operators.lookups import IS_COMPLETE, cache_invalidations, hourly_hits, stale_lookups
-from setwarden.plans.joins import attach, narrow, stack
+from setwarden.plans.checkpoints import checkpoint
+from setwarden.plans.joins import attach, narrow, scan_filter, stack
+from setwarden.sources.membership import StartingMembers, read_members, seeded
 from setwarden.sources.store import Changes, Store, Version
-from setwarden.streaming.batches import DailyTable, commit_batches
+from setwarden.streaming.batches import TimedTable, commit_batches
 
-SEEN_LOOKUPS = DailyTable("seen_lookups", "ts")
-HOURLY_HITS = DailyTable("hourly_hits", "hour_start")
-EVENTS = DailyTable("lookups_and_changes", "ts")
-STALE_LOOKUPS = DailyTable("stale_lookups", "ts")
+SEEN_LOOKUPS = TimedTable("seen_lookups", "ts")
+HOURLY_HITS = TimedTable("hourly_hits", "hour_start", HOUR_SECONDS)
+EVENTS = TimedTable("lookups_and_changes", "ts")
+STALE_LOOKUPS = TimedTable("stale_lookups", "ts")
 
 
 def count_hits(
-    lookups: DataFrame, members: DataFrame, store: Store, *, every: str | None = None
+    lookups: DataFrame, members: StartingMembers, store: Store, *, every: str | None = None
 ) -> StreamingQuery:
     """Keep lookups and hits per hour and bucket, counting each lookup once.
 
-    Lookups without a time, bucket or value go to a quarantine table.
+    Lookups without a time, bucket or value go to a quarantine table. A new store gets a copy of
+    `members` that is sorted by bucket, of which a batch reads only the buckets that it asks about.
     """
-    quarantine = DailyTable("quarantine", "ts")
+    seeded(store, members)
+    quarantine = TimedTable("quarantine", "ts")
 
     def add_batch(batch: DataFrame, version: Version) -> Changes:
-        new, days = SEEN_LOOKUPS.first_deliveries(version, batch, "lookup_id")
-        hits = hourly_hits(new.where(IS_COMPLETE), narrow(members, new, MEMBER, new.count()))
-        totals = HOURLY_HITS.increased(version, hits, ["hour_start", *BUCKET], days)
+        new, _ = SEEN_LOOKUPS.first_deliveries(version, batch, "lookup_id")
+        asked = narrow(read_members(version, scan_filter(new, "bucket_id")), new, MEMBER, new.count())
+        hits, hours = HOURLY_HITS.pin(hourly_hits(new.where(IS_COMPLETE), asked))
+        totals = HOURLY_HITS.increased(version, hits, ["hour_start", *BUCKET], hours)
         return {
             **SEEN_LOOKUPS.append(new.select("lookup_id", "ts")),
             **quarantine.append(new.where(f"NOT ({IS_COMPLETE})")),
-            **HOURLY_HITS.replace_days(totals, days),
+            **HOURLY_HITS.replace_periods(totals, hours),
         }
 
     return commit_batches(lookups, store, add_batch, every=every)
@@ -59,9 +62,8 @@ def flag_stale_lookups(
 
 
 def _judge_batch(batch: DataFrame, version: Version) -> Changes:
-    new, days = EVENTS.pin(batch)
-    nearby_days = {day + timedelta(shift) for day in days for shift in (-1, 0, 1)}
-    known = EVENTS.stored(version, nearby_days, new)
+    new = checkpoint(batch)
+    known = EVENTS.around(version, new, 2 * CACHE_REFRESH_SECONDS)
     # A new change reaches lookups up to one cell later, and a lookup needs the changes of its own
     # cell and the one before.
     reached = _near(known.where("seq IS NULL"), new.where("seq IS NOT NULL"), cells=(0, 1))
@@ -72,7 +74,7 @@ def _judge_batch(batch: DataFrame, version: Version) -> Changes:
     )
     stale, stale_days = STALE_LOOKUPS.pin(stale)
     flagged = STALE_LOOKUPS.upserted(version, stale, ["lookup_id"], stale_days)
-    return {**EVENTS.append(new), **STALE_LOOKUPS.replace_days(flagged, stale_days)}
+    return {**EVENTS.append(new), **STALE_LOOKUPS.replace_periods(flagged, stale_days)}
 
 
 def _near(events: DataFrame, others: DataFrame, cells: tuple[int, ...]) -> DataFrame:

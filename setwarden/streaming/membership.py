@@ -1,6 +1,7 @@
 """Keep a store's membership current as requests or logged calls arrive.
 
-A batch writes only its own marks, which readers see as soon as the batch is published.
+A batch reads only the buckets that it names and writes only its own marks, which readers see as
+soon as the batch is published.
 """
 
 from __future__ import annotations
@@ -11,32 +12,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from setwarden.model import BUCKET
+from setwarden.model import BUCKET, MEMBER
 from setwarden.operators import intake
-from setwarden.operators.compaction import merge_marks, net_operations, operation_marks, value_marks
+from setwarden.operators.compaction import (
+    marked_operations,
+    marked_replaces,
+    merge_marks,
+    net_operations,
+    value_marks,
+)
 from setwarden.operators.replay import RequestLog, request_outcomes
 from setwarden.operators.sets import bucket_sizes
 from setwarden.plans.checkpoints import checkpoint
-from setwarden.plans.joins import stack
+from setwarden.plans.joins import attach, scan_filter, stack
 from setwarden.sources.membership import (
-    PENDING,
+    BY_BUCKET,
     SIZES,
     SNAPSHOT,
     STEPS_PER_COMPACTION,
+    StartingMembers,
     amended,
     read_members,
     seeded,
 )
-from setwarden.sources.store import Changes, Store, Version, append
-from setwarden.streaming.batches import DailyTable, commit_batches
+from setwarden.sources.store import Changes, Store, Version, append, replace
+from setwarden.streaming.batches import TimedTable, commit_batches
 
 OUTCOMES = "outcomes"
-QUARANTINE = DailyTable("quarantine", "ts")
+CALL_MARKS = "call_marks"
+QUARANTINE = TimedTable("quarantine", "ts")
 
 
 def apply_request_stream(
     requests: DataFrame,
-    members: DataFrame,
+    members: StartingMembers,
     store: Store,
     *,
     every: str | None = None,
@@ -54,9 +63,10 @@ def apply_request_stream(
 
 def _apply_batch(compact_after: int, batch: DataFrame, version: Version) -> Changes:
     log = RequestLog(intake.check_requests(batch))
-    listed = read_members(version, log.maybe_listed)
+    is_named = scan_filter(log.accepted, "bucket_id")
+    listed = read_members(version, is_named, log.maybe_listed)
     old_sizes = _stored_sizes(version)
-    sizes = _newest(log.maybe_edited(old_sizes))
+    sizes = _newest(log.maybe_edited(old_sizes.where(is_named)))
     outcomes = checkpoint(request_outcomes(listed, log, sizes))
     new_sizes = (
         outcomes.where("status = 1")
@@ -64,14 +74,16 @@ def _apply_batch(compact_after: int, batch: DataFrame, version: Version) -> Chan
         .agg(F.max_by("size_after", "seq").alias("value_count"))
         .withColumn("as_of", F.lit(version.number))
     )
-    marks = operation_marks(net_operations(log.accepted), version.number)
-    membership = amended(version, marks, compact_after)
-    rewrites_sizes = SNAPSHOT in membership or SIZES not in version.tables
+    membership = amended(version, net_operations(log.accepted), compact_after)
+    if SNAPSHOT in membership or SIZES not in version.tables:
+        stored_sizes = replace(_newest(stack(old_sizes, new_sizes)), sort_by=BY_BUCKET)
+    else:
+        stored_sizes = append(new_sizes, sort_by=BY_BUCKET)
     return {
         **membership,
         **QUARANTINE.append(log.rejected),
         OUTCOMES: append(outcomes),
-        SIZES: _newest(stack(old_sizes, new_sizes)) if rewrites_sizes else append(new_sizes),
+        SIZES: stored_sizes,
     }
 
 
@@ -89,7 +101,7 @@ def _newest(sizes: DataFrame) -> DataFrame:
 
 def apply_call_stream(
     calls: DataFrame,
-    members: DataFrame,
+    members: StartingMembers,
     store: Store,
     *,
     every: str | None = None,
@@ -97,8 +109,9 @@ def apply_call_stream(
 ) -> StreamingQuery:
     """Apply logged calls in the order of their ids, however late or often they arrive.
 
-    Marks carry the call ids and merge in any order, so a late call finds its place. For that they
-    are never folded into the snapshot, only merged with each other every `compact_after` batches.
+    Marks carry the call ids and merge in any order, so a late call finds its place. They are kept
+    for that as `call_marks`, which readers of the membership never need: each batch also stores
+    what it changes, and every `compact_after` batches those changes make a new snapshot.
     """
     seeded(store, members)
     return commit_batches(calls, store, partial(_merge_batch, compact_after), every=every)
@@ -107,7 +120,32 @@ def apply_call_stream(
 def _merge_batch(compact_after: int, batch: DataFrame, version: Version) -> Changes:
     log = RequestLog(intake.check_calls(batch))
     newly_rejected, _ = QUARANTINE.first_deliveries(version, log.rejected, "seq")
-    marks = value_marks(log.listings)
-    is_due = len(version.folders(PENDING)) >= compact_after
-    pending = merge_marks(stack(version.read(PENDING), marks)) if is_due else append(marks)
-    return {PENDING: pending, **QUARANTINE.append(newly_rejected)}
+    marks = checkpoint(value_marks(log.listings))
+    earlier = version.read(CALL_MARKS) if CALL_MARKS in version.tables else marks.limit(0)
+    if len(version.folders(CALL_MARKS)) >= compact_after:
+        kept = replace(merge_marks(stack(earlier, marks)), sort_by=BY_BUCKET)
+    else:
+        kept = append(marks, sort_by=BY_BUCKET)
+    of_named_buckets = log.maybe_edited(earlier.where(scan_filter(marks, "bucket_id")))
+    return {
+        **amended(version, _late_operations(of_named_buckets, marks), compact_after),
+        **QUARANTINE.append(newly_rejected),
+        CALL_MARKS: kept,
+    }
+
+
+def _late_operations(earlier: DataFrame, marks: DataFrame) -> DataFrame:
+    """What new `marks` do to a membership that the `earlier` ones have already been applied to.
+
+    A bucket that they replace is written anew from all its marks. In any other, only the values
+    that they list can change, and an earlier replace must not clear it again.
+    """
+    both = stack(earlier, marks)
+    operations = marked_operations(merge_marks(both), marked_replaces(both)).drop("cleared")
+    listed = marks.select(*MEMBER, F.lit(True).alias("listed"))
+    return (
+        attach(operations, marked_replaces(marks), BUCKET)
+        .join(listed, list(MEMBER), "left")
+        .where("listed OR cleared_seq IS NOT NULL")
+        .selectExpr(*MEMBER, "present", "cleared_seq IS NOT NULL AS cleared")
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from setwarden.operators import counters, intake, traffic
 from setwarden.plans.checkpoints import checkpoint
 from setwarden.sources.store import Changes, Store, Version
-from setwarden.streaming.batches import DailyTable, commit_batches
+from setwarden.streaming.batches import TimedTable, commit_batches
 
-MINUTE_COUNTERS = DailyTable("minute_counters", "window_start")
-ALERTS = DailyTable("alerts", "window_start")
-SEEN_FLUSHES = DailyTable("seen_flushes", "window_start")
-NODE_HOURS = DailyTable("hourly_counters_per_node", "hour_start")
-HOURLY_COUNTERS = DailyTable("hourly_counters", "hour_start")
-SESSIONS = DailyTable("sessions", "last_ts")
+MINUTE_COUNTERS = TimedTable("minute_counters", "window_start")
+ALERTS = TimedTable("alerts", "window_start")
+SEEN_FLUSHES = TimedTable("seen_flushes", "window_start")
+NODE_HOURS = TimedTable("hourly_counters_per_node", "hour_start")
+HOURLY_COUNTERS = TimedTable("hourly_counters", "hour_start")
+SESSIONS = TimedTable("sessions", "last_ts")
 
 
 def count_requests(
@@ -33,7 +33,7 @@ def count_requests(
     def upsert(batch: DataFrame, version: Version) -> Changes:
         changed, days = MINUTE_COUNTERS.pin(batch)
         rows = MINUTE_COUNTERS.upserted(version, changed, ["window_start", "counter"], days)
-        return MINUTE_COUNTERS.replace_days(rows, days)
+        return MINUTE_COUNTERS.replace_periods(rows, days)
 
     per_minute = counters.count_per_interval(_checked(requests, max_lateness))
     return commit_batches(per_minute, store, upsert, mode="update", every=every)
@@ -58,7 +58,7 @@ def raise_error_alerts(
     def upsert(batch: DataFrame, version: Version) -> Changes:
         changed, days = ALERTS.pin(batch)
         windows = ALERTS.upserted(version, changed, ["window_start"], days)
-        return ALERTS.replace_days(windows.where(is_alarming), days)
+        return ALERTS.replace_periods(windows.where(is_alarming), days)
 
     rates = traffic.error_rates(_checked(requests, max_lateness))
     return commit_batches(rates, store, upsert, mode="update", every=every)
@@ -81,8 +81,8 @@ def roll_up_flushes(
         per_node = checkpoint(NODE_HOURS.increased(version, added, key, days))
         return {
             **SEEN_FLUSHES.append(new.select("flush_id", "window_start")),
-            **NODE_HOURS.replace_days(per_node, days),
-            **HOURLY_COUNTERS.replace_days(counters.hourly_totals(per_node), days),
+            **NODE_HOURS.replace_periods(per_node, days),
+            **HOURLY_COUNTERS.replace_periods(counters.hourly_totals(per_node), days),
         }
 
     return commit_batches(flushes, store, add_batch, every=every)
@@ -101,9 +101,9 @@ def track_edit_sessions(
         edits = intake.accepted(intake.check_requests(batch))
         bursts, days = SESSIONS.pin(traffic.edit_bursts(edits))
         # Only sessions that ended on the day before the earliest new request, or later, can grow.
-        earliest = min(days, default=date.max)
-        days |= {day for day in version.days(SESSIONS.name) if (earliest - day).days <= 1}
+        earliest = min(days, default=math.inf)
+        days |= {day for day in version.periods(SESSIONS.name) if day >= earliest - 1}
         parts = bursts.unionByName(SESSIONS.stored(version, days, bursts))
-        return SESSIONS.replace_days(traffic.merge_sessions(parts), days)
+        return SESSIONS.replace_periods(traffic.merge_sessions(parts), days)
 
     return commit_batches(requests, store, merge_batch, every=every)

@@ -20,14 +20,25 @@ def read_requests(tables):
     return [(r.seq, r.ts, r.raw_action, *_raw(r.params), r.payload) for r in routed]
 
 
+class _Number(str):
+    """A JSON number as it was spelled."""
+
+
+def _json_text(value):
+    if isinstance(value, list):
+        return f"[{','.join(map(_json_text, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k)}:{_json_text(v)}" for k, v in value.items()) + "}"
+    return str(value) if isinstance(value, _Number) else json.dumps(value)
+
+
 def _spooled(line):
     def text(value):
-        is_text = value is None or isinstance(value, str)
-        return value if is_text else json.dumps(value, separators=(",", ":"))
+        return value if value is None or type(value) is str else _json_text(value)
 
     try:
-        sent = json.loads(line, parse_constant=int)
-        seq, ts, params = sent["seq"], sent["ts"], sent.get("params")
+        sent = json.loads(line, parse_constant=int, parse_int=_Number, parse_float=_Number)
+        seq, ts, params = json.loads(line)["seq"], sent["ts"], sent.get("params")
         moment = datetime.fromisoformat(ts)
     except (TypeError, ValueError, KeyError):
         return None
@@ -136,6 +147,24 @@ def apply_daily_runs(tables):
     return ledger
 
 
+def spooled_requests(tables):
+    return [
+        {
+            "seq": seq,
+            "ts": ts.astimezone(UTC),
+            "action": action,
+            "params": [("bucket_id", bucket_id), ("isdev", isdev)],
+            "payload": payload,
+        }
+        for _, verdict, seq, ts, action, bucket_id, isdev, payload in load_request_files(tables)
+        if verdict == "loaded"
+    ]
+
+
+def apply_spooled_runs(tables):
+    return apply_daily_runs({**tables, "requests": spooled_requests(tables)})
+
+
 def compact_requests(tables):
     last, cleared = defaultdict(dict), set()
     for r in accepted(tables):

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -97,6 +98,22 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_stages(spark):
+    """Gives a list that, after the block, holds Spark's record of each stage that ran in it."""
+    context, java = spark.sparkContext._jsc.sc(), spark._jvm
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(java.double, 0)
+        found = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return java.scala.jdk.javaapi.CollectionConverters.asJava(found)
+
+    newest, ran = next((stage.stageId() for stage in stages()), -1), []
+    yield ran
+    ran.extend(takewhile(lambda stage: stage.stageId() > newest, stages()))
+
+
 def request(seq, action, payload, bucket_id="1", ts=NOON, **params):
     """A row of the requests table."""
     params = params if bucket_id is None else {"bucket_id": bucket_id, **params}

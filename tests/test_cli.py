@@ -28,3 +28,10 @@ def test_a_jobs_parameters_are_options(spark, odd, tmp_path, capsys):
     assert "bucket_value" in capsys.readouterr().out
     restored = read_members(Store(spark, str(tmp_path)).latest())
     assert_rows(restored, map(triple, odd.tables["members"]))
+
+
+@pytest.mark.parametrize("job", ["restore_members_as_of", "rollback_changes"])
+def test_a_rollback_needs_its_instant(odd, job, capsys):
+    with pytest.raises(SystemExit):
+        cli.main([job, "--source", odd.folder])
+    assert "required: --instant" in capsys.readouterr().err

@@ -8,12 +8,12 @@ import pytest
 from setwarden.cli import all_jobs
 from setwarden.jobs import sql
 from tests import helpers
-from tests.brute_force import members, requests, traffic
+from tests.brute_force import chain, members, requests, traffic
 
 JOBS = all_jobs()
 EXPECTED = {
     name: getattr(module, name)
-    for module in (members, requests, traffic)
+    for module in (chain, members, requests, traffic)
     for name in JOBS
     if hasattr(module, name)
 }
@@ -21,6 +21,10 @@ STATED_IN_SQL = sorted(
     each.name.removesuffix(".sql") for each in files(sql).iterdir() if each.name.endswith(".sql")
 )
 
+ARGUMENTS = dict.fromkeys(
+    ["restore_members_as_of", "rollback_changes"], {"instant": "2025-03-06T12:00:00Z"}
+)
+
 # These may return any of several results, and have tests of their guarantees instead.
 INEXACT = {name for name in JOBS if name.startswith("approx_")} | {
     "copy_sync_requests",
@@ -42,7 +46,7 @@ def results(request, spark, sample, odd, empty):
     }
 
     def run(name, session, source):
-        return JOBS[name](session, source.folder).toArrow()
+        return JOBS[name](session, source.folder, **ARGUMENTS.get(name, {})).toArrow()
 
     pool = ThreadPoolExecutor(6)
     yield {
@@ -59,7 +63,8 @@ def result(request, results):
 
 
 def test_no_job_goes_untested():
-    assert set(JOBS) - set(EXPECTED) - INEXACT == {"serve_calls"}
+    tested_on_stores = {"serve_calls", "read_bucket", "count_bucket", "lookup_in_store"}
+    assert set(JOBS) - set(EXPECTED) - INEXACT == tested_on_stores
 
 
 @pytest.mark.parametrize("name", EXPECTED)

@@ -117,8 +117,9 @@ def test_calls_apply_by_id_in_any_order_and_are_quarantined_once(spark, odd, inb
         arriving = stream_table(spark, inbox, "call_log")
     membership.apply_call_stream(arriving, members, store, compact_after=2).awaitTermination()
     version = store.latest()
-    assert (version.note["batch_id"], len(version.folders(PENDING))) == (3, 2)
-    assert_rows(read_members(version), expected.stream_calls(odd.tables))
+    assert (version.note["batch_id"], len(version.folders(membership.CALL_MARKS))) == (3, 2)
+    assert not version.folders(PENDING)
+    assert_rows(version.read(SNAPSHOT), expected.stream_calls(odd.tables))
     refused = [(call["call_id"],) for call, r in model.calls(odd.tables) if not r or r.error_id]
     assert_rows(version.read("quarantine").select("seq"), refused)
 
