@@ -34,12 +34,15 @@ class LeakSettings:
     A passage leaks an item if at most `edit_rate` edits per byte of the item turn one into the
     other. Unedited passages are always found, and those with the most edits allowed with
     probability `recall`. Items of under `min_item_bytes`, which any text may hold by chance, are
-    not looked for. One index takes about `block_bytes` of items, and is some 15 times that size.
+    not looked for. One of over `max_item_bytes` is cut into equal parts, each of which is looked
+    for and counts as the item. One index takes about `block_bytes` of items, and is some 30 times
+    that size.
     """
 
     edit_rate: float = 0.1
     recall: float = 0.95
     min_item_bytes: int = 20
+    max_item_bytes: int = 1_000
     block_bytes: int = 4 * 1024**2
     seed: int = 0
 
@@ -96,8 +99,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Dat
     passes = []
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
-        cleaned = [(normalise(row.text), row.item_id) for row in block.distinct().collect()]
-        usable = [item for item in cleaned if len(item[0]) >= settings.min_item_bytes]
+        usable = {
+            (part, row.item_id)
+            for row in block.distinct().collect()
+            for part in _parts(normalise(row.text), settings.max_item_bytes)
+            if len(part) >= settings.min_item_bytes
+        }
         if usable:
             patterns, item_ids = zip(*sorted(usable, key=lambda item: item[0]))
             index = EditSearch(patterns, settings.edit_rate, settings.recall, settings.seed)
@@ -106,6 +113,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Dat
     return stack(*passes) if passes else docs.sparkSession.createDataFrame([], schema)
 
 
+def _parts(item: bytes, max_bytes: int) -> list[bytes]:
+    count = math.ceil(len(item) / max_bytes)
+    return [item[n * len(item) // count : (n + 1) * len(item) // count] for n in range(count)]
+
+
 def _search(
     batches: Iterator[pa.RecordBatch], index: EditSearch, item_ids: tuple[int | None, ...]
 ) -> Iterator[pa.RecordBatch]:

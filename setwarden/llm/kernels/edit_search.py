@@ -8,8 +8,8 @@ and repeating that over several walks finds a similar string with any wanted pro
 
 A search has three steps:
 
-1. Item-sized windows are laid where an item could begin. An item cut into blocks keeps some of them
-   intact under the allowed edits, so no passage is lost here, and few windows need embedding.
+1. Item-sized windows are laid where an item could begin. An item has more different blocks than
+   it may have edits, unless it is very repetitive, so some stay intact and show where it begins.
 2. Each window is embedded, and its keys are looked up among those of the items.
 3. Where a key is shared, the edit distance is computed exactly.
 """
@@ -21,6 +21,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import xxhash
 
 from setwarden.llm.kernels.arrays import (
     MULTIPLIERS,
@@ -28,6 +29,7 @@ from setwarden.llm.kernels.arrays import (
     octets,
     offsets_of,
     ranges,
+    run_starts,
     slices_by_weight,
 )
 
@@ -49,8 +51,9 @@ class WalkIndex:
         random = np.random.default_rng(seed)
         self.n_walks = n_walks
         self._width = max(map(len, items))
-        self._moves = random.integers(0, 2, (_STEPS_PER_BYTE * self._width, n_walks * 256), np.uint8)
-        self._moves = np.packbits(self._moves, axis=1)
+        # For each step, one bit for each walk and byte.
+        self._moves = random.integers(256, size=(_STEPS_PER_BYTE * self._width, n_walks * 32))
+        self._moves = self._moves.astype(np.uint8)
         self._places = random.random((n_samples, n_walks, KEYS_PER_WALK, 1))
         offsets = offsets_of(map(len, items))
         parts = self._keys(b"".join(items), offsets[:-1], np.diff(offsets), offsets)
@@ -65,7 +68,8 @@ class WalkIndex:
         found = set()
         for first, keys in self._keys(data, starts, lengths, offsets):
             at, entries = _look_up(self._sorted_keys, keys.ravel())
-            found.update(zip((first + at // keys.shape[1]).tolist(), self._owners[entries].tolist()))
+            windows = first + at // keys.shape[1]
+            found.update(zip(windows.tolist(), self._owners[entries].tolist()))
         return found
 
     def embed(self, windows: np.ndarray) -> np.ndarray:
@@ -113,13 +117,15 @@ class EditSearch:
         self._lengths = np.array([len(item) for item in items], np.int64)
         n_blocks = self._lengths // BLOCK
         self.budgets = np.minimum((self._lengths * edit_rate + 1e-9).astype(np.int64), n_blocks - 1)
-        self._intact = n_blocks - self.budgets
 
         owners = np.repeat(np.arange(len(items)), n_blocks)
         shifts = ranges(np.zeros_like(n_blocks), n_blocks) * BLOCK
         blocks = octets(b"".join(items))[offsets_of(self._lengths)[owners] + shifts]
         order = np.argsort(blocks, kind="stable")
+        # A block that an item repeats is listed at its first place only.
+        order = order[run_starts(blocks[order], owners[order])]
         self._blocks, self._owners, self._shifts = blocks[order], owners[order], shifts[order]
+        self._intact = np.maximum(np.bincount(self._owners) - self.budgets, 1)
         self._spare_bits = 64 - (len(blocks).bit_length() + 6)
         self._present = np.zeros(1 << (64 - self._spare_bits), bool)
         self._present[self._slots(blocks)] = True
@@ -137,10 +143,11 @@ class EditSearch:
         for starts, owners in self._windows(data, offsets):
             for size_class, (members, index) in self._indexes.items():
                 chosen = self._size_class[owners] == size_class
-                at, lengths = starts[chosen], self._lengths[owners[chosen]]
-                for window, member in index.collisions(data, at, lengths, offsets):
-                    text = int(np.searchsorted(offsets, at[window], "right")) - 1
-                    candidates[text, int(members[member])].append(int(at[window] - offsets[text]))
+                at, laid_for = starts[chosen], owners[chosen]
+                for window, member in index.collisions(data, at, self._lengths[laid_for], offsets):
+                    if (item := int(members[member])) == laid_for[window]:
+                        text = int(np.searchsorted(offsets, at[window], "right")) - 1
+                        candidates[text, item].append(int(at[window] - offsets[text]))
         measured = (
             (text, item, self._distance(texts[text], item, starts))
             for (text, item), starts in sorted(candidates.items())
@@ -158,9 +165,20 @@ class EditSearch:
             waiting.append(self._align(view[begin : begin + reach], begin, offsets))
             n_waiting += waiting[-1].shape[1]
             if n_waiting >= _SCAN_BYTES or begin + _SCAN_BYTES >= len(view):
-                yield tuple(np.unique(np.concatenate(waiting, axis=1), axis=1))
+                starts, owners = np.unique(np.concatenate(waiting, axis=1), axis=1)
+                needed = self._distinct(data, offsets, starts, owners)
+                yield starts[needed], owners[needed]
                 waiting, n_waiting = [], 0
 
+    def _distinct(
+        self, data: bytes, offsets: np.ndarray, starts: np.ndarray, owners: np.ndarray
+    ) -> list[int]:
+        """One of the windows of a text and item that are equal, their surroundings included."""
+        texts, slack = np.searchsorted(offsets, starts, "right"), self.budgets[owners]
+        bounds = zip(np.maximum(starts - slack, 0), starts + self._lengths[owners] + slack)
+        contents = (xxhash.xxh128_intdigest(data[low:high]) for low, high in bounds)
+        return list({key: n for n, key in enumerate(zip(texts, owners, contents))}.values())
+
     def _align(self, view: np.ndarray, begin: int, offsets: np.ndarray) -> np.ndarray:
         places = np.flatnonzero(self._present.take(self._slots(view)))
         hit, entries = _look_up(self._blocks, view[places])
@@ -173,17 +191,18 @@ class EditSearch:
         return np.stack([starts, self._owners[entries]])
 
     def _agreeing(self, diagonals: np.ndarray, entries: np.ndarray) -> np.ndarray:
-        """The hits of enough different blocks that put an item's start within its edits of each other."""
+        """Which hits are among enough different blocks that agree on where an item begins."""
         owners = self._owners[entries]
-        sizes = np.searchsorted(diagonals, diagonals + self.budgets[owners], "right")
-        sizes -= np.arange(len(sizes))
-        firsts = np.flatnonzero(sizes >= self._intact[owners])
-        sizes, owners = sizes[firsts], owners[firsts]
-        numbers = self._shifts[entries[ranges(firsts, sizes)]] // BLOCK
-        seen = np.bitwise_or.reduceat(1 << numbers % 63, np.cumsum(sizes) - sizes)
+        ends = np.searchsorted(diagonals, diagonals + self.budgets[owners], "right")
+        firsts = np.flatnonzero(ends - np.arange(len(ends)) >= self._intact[owners])
+        ends, owners = ends[firsts], owners[firsts]
+        bits = np.append(1 << self._shifts[entries] // BLOCK % 63, 0)
+        seen = np.bitwise_or.reduceat(bits, np.stack([firsts, ends], axis=1).ravel())[::2]
         blocks_per_bit = -(-(self._lengths[owners] // BLOCK) // 63)
         varied = np.bitwise_count(seen) * blocks_per_bit >= self._intact[owners]
-        return np.unique(ranges(firsts[varied], sizes[varied]))
+        reach = np.zeros(len(entries), np.int64)
+        reach[firsts[varied]] = ends[varied]
+        return np.maximum.accumulate(reach) > np.arange(len(entries))
 
     def _distance(self, text: bytes, item: int, starts: list[int]) -> int:
         """The least edit distance between the item and a passage around any of these windows."""

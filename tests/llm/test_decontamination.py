@@ -83,3 +83,11 @@ def test_empty_tables(spark):
     benchmark = frame(spark, SCHEMAS["benchmark"], [(1, "some text of a sufficient length")])
     assert not collected(flag_contaminated(docs, benchmark.limit(0)))[0]["contaminated"]
     assert collected(flag_contaminated(docs.limit(0), benchmark)) == []
+
+
+def test_very_long_and_very_repetitive_items(spark):
+    [long], zeros = texts(5, 1, 30_000), "0 " * 400
+    docs = documents(spark, enumerate([long, long[50_000:52_500], "0 " * 500_000, "0 " * 100]))
+    benchmark = frame(spark, SCHEMAS["benchmark"], [(1, long), (2, zeros)])
+    found = collected(flag_contaminated(docs, benchmark))
+    assert [row["item_ids"] for row in found] == [[1], [1], [2], []]
