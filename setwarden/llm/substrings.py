@@ -92,6 +92,7 @@ def remove_repeated_substrings(
         keyed.select("doc_id", "text", key)
         .join(wanted.hint("shuffle_hash"), key)
         .select(F.col("doc_id").cast("long"), f"{key}.text_hash", text.alias("text"), "anchors")
+        .sortWithinPartitions("doc_id", "text_hash")
         .mapInArrow(
             partial(_deal_segments, cutter=cutter, crowded=crowded_anchors, n_shards=n_shards),
             "shard BIGINT, segment BINARY, doc_id BIGINT, text_hash BIGINT, start BIGINT",
@@ -149,6 +150,9 @@ def _deal(
     The records of a key's first holder go home. If the key has other holders, all its records also
     go to a part chosen by `salt`, and are compared with each other there. Returns which records
     are sent, their parts, and weights that add up, at home, to the key's number of records.
+
+    Where a record goes depends on its batch. Tasks therefore sort their texts first, so that one
+    which runs again after the loss of an executor forms the same batches.
     """
     firsts = run_starts(keys)
     sizes, weights = np.diff(firsts, append=len(keys)), np.zeros(len(keys), np.int32)
@@ -200,7 +204,7 @@ def _shared_anchors(texts: DataFrame, cutter: _Cutter, max_segments: int) -> Dat
             }
         )
 
-    dealt = texts.mapInArrow(
+    dealt = texts.sortWithinPartitions("text_hash").mapInArrow(
         deal_anchors,
         "bucket BIGINT, anchors ARRAY<BIGINT>, text_hashes ARRAY<BIGINT>, weights ARRAY<INT>",
     )
@@ -211,10 +215,9 @@ def _shared_anchors(texts: DataFrame, cutter: _Cutter, max_segments: int) -> Dat
 def _deal_segments(
     batches: Iterator[pa.RecordBatch], cutter: _Cutter, crowded: np.ndarray, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
-    """Send the segments that have a shared anchor to their shards."""
+    """Send the segments that have a shared anchor to their shards. Texts come in order of id."""
     window = cutter.window
     for batch in text_slices(batches, _SLICE_BYTES // 4):
-        batch = batch.sort_by("doc_id")
         data, offsets, segments = cutter.cut(batch)
         is_shared = pc.is_in(segments.anchors, batch["anchors"].flatten())
         segments = segments.select(np.flatnonzero(is_shared))
