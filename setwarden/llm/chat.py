@@ -142,7 +142,7 @@ def text_under_mask(
     """What the loss spans cover, unescaped and joined with nothing between."""
 
     def covered(wide: Column, span: Column) -> Column:
-        # Reading from one character earlier keeps a leading U+FEFF from passing as a byte order mark.
+        # One more character in front keeps a leading U+FEFF from passing as a byte order mark.
         piece = F.substring(wide, (span.start.cast("int") - 1) * 4 + 1, (span.length + 1) * 4)
         return template.unescape(F.substr(F.decode(piece, "UTF-32"), F.lit(2)))
 

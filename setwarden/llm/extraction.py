@@ -26,10 +26,10 @@ FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 ADVERT_NAMES = frozenset("ad ads adsbygoogle advert advertisement promo sponsor sponsored".split())
 FURNITURE_NAMES = ADVERT_NAMES | frozenset(
     """alert aside banner breadcrumb breadcrumbs byline comment comments complementary consent
-    contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr header legal login
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup recommended
-    related replies reply respond search share sharing side sidebar signup social subscribe tags
-    toolbar topbar widget""".split()
+    contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr header legal
+    login masthead menu modal nav navbar navigation newsletter notice pager pagination popup
+    recommended related replies reply respond search share sharing side sidebar signup social
+    subscribe tags toolbar topbar widget""".split()
 )
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 NOTICE = re.compile(r"cookie|all rights reserved|©|privacy policy|subscribe|sign in|advertisement")
@@ -48,6 +48,8 @@ WEIGHTS = {
     "headline": 5.0,
     "notice": -2.0,
 }
+# How much more an element's prose counts if the element also holds a headline.
+HEADED_BONUS = 5
 # The cost of labelling two blocks differently.
 ADJACENT, SIBLINGS, COUSINS = 0.4, 1.0, 0.4
 
@@ -151,15 +153,14 @@ def _densest(blocks: list[Block], declared: set[Element] | None) -> set[Element]
             scores[block.element] += 0.9 * _prose(block)
             scores[parent] += _prose(block)
             scores[parent.parent or parent] += _prose(block) / 2
-    headed = {block.element.parent for block in blocks if block.element.tag == "h1"}
-    best = max(scores, key=lambda element: scores[element] * (1 + 4 * (element in headed)), default=None)
-    return {
-        element
-        for element in scores
-        if element is best
-        or (element.parent, element.tag, element.names) == (best.parent, best.tag, best.names)
-        and (best.names or best.tag == "section")
-    }
+    for headed in scores.keys() & {b.element.parent for b in blocks if b.element.tag == "h1"}:
+        scores[headed] *= HEADED_BONUS
+    if not scores:
+        return set()
+    best = max(scores, key=scores.get)
+    if not best.names and best.tag != "section":
+        return {best}
+    return {e for e in scores if (e.parent, e.tag, e.names) == (best.parent, best.tag, best.names)}
 
 
 def _within(page: Page, roots: set[Element]) -> set[Element]:

@@ -27,8 +27,8 @@ WORD_CLASSES = {
         nicht nie niemals kein keine pas jamais nunca jamás""",
     "report": """said says say wrote writes called calls claimed claims told shouted yelled quoted
         sagte sagt nannte schrieb dit disait écrit traité dijo dice llamó escribió""",
-    "filler": """a an the is are am was were be re s m to such so very really just all total complete
-        absolute ein eine bist ist seid un une es est êtes tan muy una""",
+    "filler": """a an the is are am was were be re s m to such so very really just all total
+        complete absolute ein eine bist ist seid un une es est êtes tan muy una""",
     "violence": """kill murder stab shoot strangle hurt beat burn destroy töten umbringen
         erschießen tuer frapper égorger matar golpear apuñalar""",
     "quote": '" “ ” „ « »',
@@ -119,9 +119,10 @@ def _reported_speech(state: str, symbol: str) -> Iterable[Arc]:
     """Weaken an attack after "she said", or in a quote before it. "I said" reports nobody else."""
     if symbol in ATTACKS:
         yield (symbol, REPORTED, "settled") if state == "reporting" else (symbol, 1.0, "spoken")
+    elif (state, symbol) == ("direct", "report"):
+        yield symbol, 1.0, "reporting"
     elif state in ("direct", "speaker"):
-        reports = symbol == "report" and state == "direct"
-        yield symbol, 1.0, "reporting" if reports else "speaker" if symbol == "speaker" else "direct"
+        yield symbol, 1.0, "speaker" if symbol == "speaker" else "direct"
     elif (state, symbol) == ("spoken", "quote"):
         yield symbol, 1.0, "quoted"
     elif state == "quoted" and symbol in ("report", "speaker"):

@@ -126,7 +126,7 @@ class _Search:
                     self._add(size, copies)
 
     def _dominated(self, others: Bin, waste: int) -> bool:
-        """Whether an unpacked item fits in beside `others`, or in place of some that it outweighs."""
+        """Whether an unpacked item fits beside `others`, or in place of some that it outweighs."""
         singles = several = 0
         for size in others:
             singles, several = singles | 1 << size, several | (singles | several) << size

@@ -6,6 +6,7 @@ import html
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from typing import NamedTuple
 
 # Kinds of elements in the HTML standard.
 _BLOCK_TAGS = frozenset(
@@ -54,6 +55,13 @@ class Block:
     element: Element
 
 
+class _OpenTag(NamedTuple):
+    name: str
+    element: Element
+    linked: bool
+    hidden: bool
+
+
 class Page:
     """The `blocks` and the `elements` of a page in document order, and its `title`.
 
@@ -65,8 +73,7 @@ class Page:
         self.elements = [Element("", frozenset(), None)]
         self.blocks: list[Block] = []
         self._skipped_names = skipped_names
-        # For each open tag: its name, its block-level element, and whether it is linked or hidden.
-        self._open = [("", self.elements[0], False, False)]
+        self._open = [_OpenTag("", self.elements[0], linked=False, hidden=False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._linked_chars = 0
@@ -90,7 +97,7 @@ class Page:
     def _start_tag(self, tag: str, attribute_text: str) -> None:
         if tag in _BLOCK_TAGS:
             self._end_block()
-            while (open_tag := self._open[-1][1].tag) == "p" or open_tag in _CLOSES_OPEN.get(tag, ()):
+            while (open_tag := self._open[-1].element.tag) in ("p", *_CLOSES_OPEN.get(tag, ())):
                 self._end_tag(open_tag)
         if tag in _VOID_TAGS or (attribute_text.endswith("/") and tag not in _BLOCK_TAGS | {"a"}):
             self._add_text(" " * (tag == "br"))
@@ -102,14 +109,14 @@ class Page:
             naming = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop"))
             names = frozenset(map(str.lower, _NAME_PART.findall(naming)))
             linked = linked or (tag == "a" and "href" in given)
-            hidden = hidden or "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
+            hidden |= "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
         if tag in _BLOCK_TAGS:
             element = Element(tag, names, element)
             self.elements.append(element)
         else:
             hidden = hidden or tag in _UNREAD_TAGS or bool(names & self._skipped_names)
         self._depths[tag].append(len(self._open))
-        self._open.append((tag, element, linked, hidden))
+        self._open.append(_OpenTag(tag, element, linked, hidden))
 
     def _end_tag(self, tag: str) -> None:
         if not self._depths[tag]:
@@ -118,7 +125,7 @@ class Page:
         depth = self._depths[tag][-1]
         if tag in _BLOCK_TAGS:
             self._end_block()
-        elif self._open[depth][1] is not self._open[-1][1] and tag not in _UNREAD_TAGS:
+        elif self._open[depth].element is not self._open[-1].element and tag not in _UNREAD_TAGS:
             return
         while len(self._open) > depth:
             self._depths[self._open.pop()[0]].pop()
@@ -131,7 +138,8 @@ class Page:
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(Block(text, min(self._linked_chars / len(text), 1), self._open[-1][1]))
+            link_share = min(self._linked_chars / len(text), 1)
+            self.blocks.append(Block(text, link_share, self._open[-1].element))
         self._parts, self._linked_chars = [], 0
 
 

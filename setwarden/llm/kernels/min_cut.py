@@ -20,7 +20,7 @@ def label_by_min_cut(margins: Sequence[int], edges: Iterable[tuple[int, int, int
     for a, b, weight in (*terminals, *edges):
         residuals[a][b] = residuals[b][a] = residuals[a].get(b, 0) + weight
     while sink in (levels := _levels(residuals, source)):
-        _push_blocking_flow(residuals, levels, source, sink)
+        _saturate(residuals, levels, source, sink)
     return [node in levels for node in range(source)]
 
 
@@ -35,7 +35,7 @@ def _levels(residuals: Residuals, source: int) -> dict[int, int]:
     return levels
 
 
-def _push_blocking_flow(residuals: Residuals, levels: dict[int, int], source: int, sink: int) -> None:
+def _saturate(residuals: Residuals, levels: dict[int, int], source: int, sink: int) -> None:
     """Saturate every shortest path from the source to the sink."""
     onward = {
         node: [other for other in residuals[node] if levels.get(other) == level + 1]

@@ -28,7 +28,7 @@ class Ring:
 
     @classmethod
     def sized_for(cls, n_fingerprints: int, max_distance: int) -> Ring:
-        """The coarsest ring whose keys are long enough that few fingerprints share one by chance."""
+        """The coarsest ring whose keys are so long that few fingerprints share one by chance."""
         for n_equal in (2, 3, 4):
             key_bits = 64 * n_equal / (max_distance + n_equal)
             if n_fingerprints <= 32 * 2**key_bits:
@@ -61,7 +61,7 @@ class Ring:
         ]
 
     def viable(self, differences: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The indexes of the XORed pairs whose chains, short of the whole ring, keep their budgets."""
+        """Which XORed pairs keep the budgets of all chains short of the whole ring, by index."""
         chains = [list(accumulate(self.segments_from(start))) for start in range(self.n_segments)]
         alive = np.arange(len(differences))
         for length, masks in enumerate(np.array(chains, np.uint64).T[:-1], 1):
@@ -72,7 +72,7 @@ class Ring:
     def close_pairs(
         self, prints: np.ndarray, starts: np.ndarray, firsts: np.ndarray, counts: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Test each fingerprint against the `counts` from `firsts` on, a bounded number at a time."""
+        """Test each fingerprint against the `counts` others from `firsts` on, in bounded parts."""
         for part in slices_by_weight(counts, _PAIRS_AT_ONCE):
             left = np.repeat(np.arange(part.start, part.stop), counts[part])
             right = ranges(firsts[part], counts[part])

@@ -24,7 +24,7 @@ def suffix_array(data: bytes) -> np.ndarray:
 
 
 def permuted_lcp(data: bytes, order: np.ndarray) -> np.ndarray:
-    """For each position, the prefix length that its suffix shares with the one before it in `order`.
+    """For each position, how many bytes its suffix shares with the one before it in `order`.
 
     Where both suffixes follow the same byte, the length is one less than at the position before,
     so only the other, irreducible, positions are compared (Kärkkäinen, Manzini and Puglisi, 2009).
@@ -66,7 +66,7 @@ def _sort(text: np.ndarray) -> np.ndarray:
 
 
 def _name_substrings(text: np.ndarray, lms: np.ndarray, ranking: np.ndarray) -> np.ndarray:
-    """Number the LMS substrings, which `ranking` lists in order, so that equal ones share a name."""
+    """Number the LMS substrings, which `ranking` lists in order, with one name for equal ones."""
     starts, lengths = lms[ranking], (np.diff(lms, append=lms[-1]) + 1)[ranking]
     alike = np.flatnonzero(lengths[1:] == lengths[:-1])
     sizes = lengths[alike]

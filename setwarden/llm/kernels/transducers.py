@@ -64,6 +64,7 @@ class Transducer:
             ahead: dict[int, float] = defaultdict(float)
             for state, so_far in reached.items():
                 for written, weight, following in self.arcs[state, symbol]:
-                    ahead[following] += so_far * weight * (rewrite_weight if written != symbol else 1)
+                    own = rewrite_weight if written != symbol else 1
+                    ahead[following] += so_far * weight * own
             reached = ahead
         return sum(weight * self.final_weights[state] for state, weight in reached.items())

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setwarden.llm.columns import annotate, bind, document_key, whole_text, words_of
-from setwarden.plans.checkpoints import scratch_table
+from setwarden.plans.checkpoints import discard, scratch_table
 from setwarden.plans.joins import attach
 
 WILDCARD = "<*>"
@@ -47,16 +47,17 @@ def drop_template_lines(
     lines into boilerplate. Blank lines stay, a line of nothing but variable tokens is compared
     unmasked, and a null text stays null. No row is dropped, even if all its lines are.
     """
-    lines = scratch_table(_parse_lines(docs, leading_tokens))
-    busy_leaves = _recurring(lines, "leaf", min_texts).select("leaf")
-    lines = scratch_table(attach(lines, busy_leaves, ["leaf"], "inner"))
+    all_lines = scratch_table(_parse_lines(docs, leading_tokens))
+    busy_leaves = _recurring(all_lines, "leaf", min_texts).select("leaf")
+    lines = scratch_table(attach(all_lines, busy_leaves, ["leaf"], "inner"))
+    discard(all_lines)
     lines = lines.withColumn("variant", F.xxhash64("leaf", "fields"))
 
     templates = _templates(lines, min_texts, similarity)
     matched = attach(lines.drop("leaf", "fields"), templates, ["variant"], "inner")
     dropped = attach(matched, _recurring(matched, "template", min_texts), ["template"], "inner")
     if keep_first:
-        dropped = dropped.where("text_hash != first_text_hash")
+        dropped = dropped.where("text_hash != first_text")
     per_document = dropped.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(
         F.sort_array(F.collect_set("line_number")).alias("dropped_lines")
     )
@@ -97,9 +98,11 @@ def _parse_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
 
 
 def _masked(line: Column, words: Column) -> Column:
-    masked = F.transform(words, lambda word: F.when(word.rlike(_VARIABLE), WILDCARD).otherwise(word))
+    def mask(word: Column) -> Column:
+        return F.when(word.rlike(_VARIABLE), WILDCARD).otherwise(word)
+
     mixed = line.rlike(_VARIABLE) & F.exists(words, lambda word: ~word.rlike(_VARIABLE))
-    return F.when(mixed, masked).otherwise(words)
+    return F.when(mixed, F.transform(words, mask)).otherwise(words)
 
 
 def _recurring(lines: DataFrame, node: str, min_texts: int) -> DataFrame:
@@ -110,7 +113,7 @@ def _recurring(lines: DataFrame, node: str, min_texts: int) -> DataFrame:
         .groupBy(node)
         .agg(
             F.count("*").alias("n_texts"),
-            F.coalesce(F.min_by("text_hash", "doc_id"), F.min("text_hash")).alias("first_text_hash"),
+            F.coalesce(F.min_by("text_hash", "doc_id"), F.min("text_hash")).alias("first_text"),
         )
         .where(F.col("n_texts") >= min_texts)
     )
@@ -121,7 +124,7 @@ def _templates(lines: DataFrame, min_texts: int, similarity: float) -> DataFrame
     fields = (
         lines.groupBy("variant", "leaf", "fields")
         .agg(F.count_distinct("text_hash").alias("n_texts"))
-        .select("*", F.size("fields").alias("n_fields"), F.posexplode("fields").alias("at", "value"))
+        .selectExpr("*", "size(fields) AS n_fields", "posexplode(fields) AS (at, value)")
         .select("variant", "n_texts", "n_fields", F.xxhash64("leaf", "at", "value").alias("field"))
     )
     constant = fields.groupBy("field").agg(F.sum("n_texts").alias("support"))

@@ -80,7 +80,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.expr("aggregate(parts.ids, X'', (ids, more) -> concat(ids, more)) AS ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

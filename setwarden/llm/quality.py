@@ -21,7 +21,7 @@ REPEAT_WINDOW = 8
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 # The coordinates of a text's vector, each with the deviation that is ordinary in any cohort. Square
-# roots steady the variance of shares, and the added lines keep a share of very few from being large.
+# roots steady the variance of shares, and the added lines temper the share in a text of very few.
 FEATURES = {
     "ln(word_chars / n_words)": 0.08,
     "sqrt(n_symbols / word_chars)": 0.04,
@@ -78,7 +78,7 @@ def text_statistics(text: Column) -> Column:
 
     `word_chars` counts the code points in words, `n_lines` the lines with a word, `n_dup_lines`
     those of them that equal an earlier line, and `n_repeat_words` the words in windows of
-    `REPEAT_WINDOW` words that occur more than once.
+    `REPEAT_WINDOW` words that occur more than once. Windows are compared by a 64-bit hash.
     """
 
     def count(words: Column, lines: Column) -> Column:
@@ -90,7 +90,7 @@ def text_statistics(text: Column) -> Column:
             F.size(lines) - F.size(F.array_distinct(lines)),
             _repeated_words(words),
         ]
-        return F.struct(*(value.cast("long").alias(name) for name, value in zip(STATISTICS, values)))
+        return F.struct(*(n.cast("long").alias(name) for name, n in zip(STATISTICS, values)))
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return bind(words_of(text), lambda words: bind(worded_lines, lambda lines: count(words, lines)))
@@ -116,7 +116,7 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     def count(hashes: Column) -> Column:
-        windows = F.transform(hashes, lambda one, at: F.struct(one.alias("hash"), at.alias("start")))
+        windows = F.transform(hashes, lambda h, at: F.struct(h.alias("hash"), at.alias("start")))
         return F.when(F.size(F.array_distinct(hashes)) == n_windows, 0).otherwise(
             bind(bind(F.sort_array(windows), repeated_starts), covered)
         )

@@ -7,6 +7,7 @@ and counts of it, which is enough to audit a run or to compare two.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +30,27 @@ URL_RULES = (
     (urls.BLOCK, "example.com", "/de/"),
     (urls.ALLOW, "org", "/fr/"),
 )
+# The result of `url_verdicts` in DuckDB's SQL, by a test of every rule.
+URL_VERDICTS_SQL = f"""
+WITH located AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, suffix || prefix AS rule, coalesce(decision, 'allow') AS verdict
+FROM located LEFT JOIN (VALUES {", ".join(map(str, URL_RULES))}) AS rules(decision, suffix, prefix)
+    ON ends_with('.' || host, '.' || suffix) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC, decision DESC) = 1
+"""
 TOXIC_SCORE = 0.5
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2_048
 
 
 def chat_digests(formatted: DataFrame) -> DataFrame:
-    """Read formatted conversations back, and digest their turns and the text under the loss mask."""
+    """Read formatted conversations back, and digest their turns and the text under the mask."""
     text = F.col("formatted")
     read_back = formatted.withColumns(
         {
@@ -152,4 +167,4 @@ def packed_documents(spark: SparkSession, source: str) -> DataFrame:
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of every page."""
     extracted = extract_main_text(read_corpus_table(spark, source, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")

@@ -24,6 +24,7 @@ from setwarden.plans.joins import attach
 MAX_BROADCAST_GROUPS = 30_000
 _RINGS_PER_E_FOLD = 64
 _REWEIGHTING_SHARE = 0.975
+_QUARTILE_Z = 0.6745
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
@@ -86,10 +87,8 @@ class RobustCovariance:
         classical = self._estimate(everything, share=1)
         quartiles = [f"percentile_approx(vector[{i}], array(.25, .5, .75))" for i in self._axes]
         # The nearer quartile holds when over a quarter of a cohort lies far out on one side.
-        spreads = [
-            f"hypot(least(q[{i}][1] - q[{i}][0], q[{i}][2] - q[{i}][1]) / 0.6745, {self._noise[i]}D)"
-            for i in self._axes
-        ]
+        gaps = [f"least(q[{i}][1] - q[{i}][0], q[{i}][2] - q[{i}][1])" for i in self._axes]
+        spreads = [f"hypot({gap} / {_QUARTILE_Z}, {sd}D)" for gap, sd in zip(gaps, self._noise)]
         diagonal = [spreads[row] if row == column else "0D" for row, column in self._cells]
         robust = (
             vectors.groupBy("cohort")
@@ -131,7 +130,7 @@ class RobustCovariance:
         return [F.expr(moment) for moment in ("count(*) AS n", *first, *second)]
 
     def _estimate(self, moments: DataFrame, share: float) -> DataFrame:
-        """Turn the moments of the innermost `share` of each group into an estimate for all of it."""
+        """Turn the moments of the innermost `share` of a group into an estimate for all of it."""
         keys = moments.columns[: moments.columns.index("n")]
         degrees = len(self._axes)
         widening = share / chi_square_cdf(chi_square_quantile(share, degrees), degrees + 2)

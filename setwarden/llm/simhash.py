@@ -81,12 +81,12 @@ def drop_near_duplicates(
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, tile_size: int) -> DataFrame:
     simhash = fingerprint(whole_text(), shingle_words).alias("fingerprint")
     prints = scratch_table(docs.select(document_key().alias("key"), simhash).distinct())
-    components = link_fingerprints(prints.select("fingerprint", "key.doc_id"), max_distance, tile_size)
-    return attach(prints, components, ["fingerprint"])
+    nodes = prints.select("fingerprint", "key.doc_id")
+    return attach(prints, link_fingerprints(nodes, max_distance, tile_size), ["fingerprint"])
 
 
 def link_fingerprints(nodes: DataFrame, max_distance: int, tile_size: int = 2_048) -> DataFrame:
-    """For each distinct `fingerprint` of `nodes`, the smallest linked `doc_id` as `component_id`."""
+    """For each `fingerprint` of `nodes`, the smallest linked `doc_id` as `component_id`."""
     firsts = nodes.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
     firsts, count = counted_checkpoint(firsts)
     ring = Ring.sized_for(count, max_distance)

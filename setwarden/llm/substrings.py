@@ -76,8 +76,8 @@ def remove_repeated_substrings(
     cutter = _Cutter(window, n_buckets)
     max_segments = max(shard_bytes // (2 * window), 2)
     shared = scratch_table(_shared_anchors(texts.drop("doc_id"), cutter, max_segments))
-    crowded = shared.where("crowd > 0").orderBy(F.desc("crowd"), "anchor").limit(MAX_CROWDED_ANCHORS)
-    crowded_anchors = crowded.select("anchor").toArrow()["anchor"].to_numpy()
+    crowded = shared.where("crowd > 0").orderBy(F.desc("crowd"), "anchor").select("anchor")
+    crowded_anchors = crowded.limit(MAX_CROWDED_ANCHORS).toArrow()["anchor"].to_numpy()
     n_shards = math.ceil(shared.count() * (window + windows_per_segment(window)) / shard_bytes) or 1
 
     of_key = F.struct("doc_id", "text_hash").alias(key)
@@ -161,7 +161,7 @@ def _deal(
     home = np.flatnonzero(is_home)
     company = np.flatnonzero(np.repeat(~np.logical_and.reduceat(is_home, firsts), sizes))
     parts = np.append(homes[home], (homes[company] + salt) % n_parts)
-    return np.append(home, company), parts, np.append(weights[home], np.zeros(len(company), np.int32))
+    return np.append(home, company), parts, np.pad(weights[home], (0, len(company)))
 
 
 def _shared_anchors(texts: DataFrame, cutter: _Cutter, max_segments: int) -> DataFrame:

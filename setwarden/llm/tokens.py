@@ -48,14 +48,14 @@ def tokenize_into_pieces(
         for batch in text_slices(batches, _SLICE_BYTES):
             for rows, encoded in encoder.encode(batch["text"]):
                 documents = [ids + ending for ids in encoded.to_pylist()]
-                counts = np.array([-(-len(ids) // size) for ids in documents])
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][rows].take(np.arange(len(counts)).repeat(counts)),
-                        "piece": ranges(np.zeros_like(counts), counts).astype(np.int32),
-                        "ids": [d[at : at + size] for d in documents for at in range(0, len(d), size)],
-                    }
-                )
+                cuts = [range(0, len(ids), size) for ids in documents]
+                counts = np.array(list(map(len, cuts)))
+                columns = [
+                    batch["doc_id"][rows].take(np.arange(len(counts)).repeat(counts)),
+                    ranges(np.zeros_like(counts), counts).astype(np.int32),
+                    [ids[at : at + size] for ids, starts in zip(documents, cuts) for at in starts],
+                ]
+                yield pa.record_batch(columns, ["doc_id", "piece", "ids"])
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     return texts.mapInArrow(cut, "doc_id BIGINT, piece INT, ids BINARY").selectExpr(
@@ -126,7 +126,8 @@ class TextEncoder:
         return pa.Array.from_buffers(pa.binary(), len(stems), buffers)
 
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
-        return pa.array([_ids(self._tokenizer, text.as_py()).tobytes() for text in texts], pa.binary())
+        packed = [_ids(self._tokenizer, text.as_py()).tobytes() for text in texts]
+        return pa.array(packed, pa.binary())
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> array:

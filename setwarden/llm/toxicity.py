@@ -122,7 +122,7 @@ def _one_of_each_copy(labelled: DataFrame) -> DataFrame:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice of labelled texts, how many of them have each term, and how many toxic ones."""
+    """For each slice of labelled texts, how many have each term, and how many toxic ones do."""
     for batch in text_slices(batches, _SLICE_BYTES):
         texts, toxic_texts = Counter(), Counter()
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):

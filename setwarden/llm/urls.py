@@ -91,7 +91,9 @@ def _hashed_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
     return rules.distinct().select(prefix, digest.alias("rule_digest"), ranked.alias("ranked"))
 
 
-def _expressions(locations: DataFrame, host_depths: list[int], path_lengths: list[int]) -> DataFrame:
+def _expressions(
+    locations: DataFrame, host_depths: list[int], path_lengths: list[int]
+) -> DataFrame:
     depths, lengths = (F.lit(sorted(n)).cast("array<int>") for n in (host_depths, path_lengths))
     suffixes = F.transform(
         depths, lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), -depth)

@@ -27,13 +27,13 @@ def texts(seed, count, n_words):
 
 
 def documents(spark, rows, schema=DOCUMENTS):
-    """These rows in several partitions, each with the `CLASHING` columns holding their own names."""
+    """These rows in several partitions, with the `CLASHING` columns holding their own names."""
     extra = [f"'{name}' AS `{name}`" for name in CLASHING]
     return frame(spark, schema, list(rows)).repartition(3).selectExpr("*", *extra)
 
 
 def collected(result):
-    """The rows as dicts in the order of their ids, having checked that the extra columns survive."""
+    """The rows as dicts in order of id, having checked that the extra columns survive."""
     rows = result.toArrow().to_pylist()
     assert len(set(result.columns)) == len(result.columns)
     assert all(row.pop(name) == name for row in rows for name in CLASHING)

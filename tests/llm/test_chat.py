@@ -20,11 +20,11 @@ def turns(spark, rows):
 
 @pytest.mark.parametrize("template", TEMPLATES)
 def test_any_mix_of_markers_and_escape_signs_parses_back(spark, template):
-    rng = random.Random(1)
+    rng, roles = random.Random(1), ["user", "assistant", template.close]
     parts = [*template.markers, template.escape, *"<|/t\n\r\ufeff😀", "### Assistant: ", "turn>"]
     said = {
         conv_id: [
-            (rng.choice(["user", "assistant", template.close]), "".join(rng.choices(parts, k=n % 7)))
+            (rng.choice(roles), "".join(rng.choices(parts, k=n % 7)))
             for n in rng.sample(range(50), rng.randint(1, 6))
         ]
         for conv_id in range(300)
@@ -56,7 +56,7 @@ def test_content_is_escaped_only_as_far_as_it_conflicts(spark):
 def test_nulls_ties_repeats_long_texts_and_extra_columns(spark):
     long = "<\\t" * 300_000
     rows = [(1, None, "user", "last"), (1, 5, None, None), (None, 0, "user", "lost")]
-    rows += [(1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (2, 0, "assistant", long)]
+    rows += [*((1, 2, "user", content) for content in "baa"), (2, 0, "assistant", long)]
     extra = turns(spark, rows).withColumns(dict.fromkeys(["source", "span", "turns"], F.lit(0)))
     digests = chat_digests(format_conversations(extra))
     said = {1: "user\na\nuser\na\nuser\nb\n\n\nuser\nlast\n", 2: f"assistant\n{long}\n"}
@@ -73,7 +73,7 @@ def test_no_turns_give_no_conversations(spark):
     assert_rows(format_conversations(turns(spark, [])), [])
 
 
-@pytest.mark.parametrize("markers", [("##", "<a>", "<b>"), ("<a>", "<a>", "<b>"), ("<\\>", "ab", "cd")])
+@pytest.mark.parametrize("markers", ["## <a> <b>", "<a> <a> <b>", "<\\> ab cd"])
 def test_an_ambiguous_template_is_refused(markers):
     with pytest.raises(ValueError):
-        ChatTemplate(*markers)
+        ChatTemplate(*markers.split())

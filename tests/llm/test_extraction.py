@@ -17,10 +17,10 @@ MENU = "<ul>" + '<li><a href="/a">Section</a></li>' * 6 + "</ul>"
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article>{BODY}</article>"
     f"<aside><p>{ASIDE}</p></aside></main><footer>{ASIDE}</footer>",
-    "classes": f'<div class="cookie-notice">{ASIDE}</div><div class="has-sidebar"><div id="content">'
-    f'{BODY}</div><div class="sideBar"><p>{ASIDE}</p></div></div>',
-    "no hints": f"<div>{MENU}</div><div>We use cookies.</div><div><div>{BODY}</div><div><p>{ASIDE}</p>"
-    f"{MENU}</div></div><div>© A publisher</div>",
+    "classes": f'<div class="cookie-notice">{ASIDE}</div><div class="has-sidebar">'
+    f'<div id="content">{BODY}</div><div class="sideBar"><p>{ASIDE}</p></div></div>',
+    "no hints": f"<div>{MENU}</div><div>We use cookies.</div><div><div>{BODY}</div>"
+    f"<div><p>{ASIDE}</p>{MENU}</div></div><div>© A publisher</div>",
     "tables": f"<table><tr><td>{MENU}<td>{BODY}<td>{MENU}<tr><td>All rights reserved.</table>",
     "long comments": f'<article>{BODY}<section id="comments"><h2>Comments</h2>'
     + f'<article><div class="content"><p>{COMMENT}</p></div></article>' * 9
@@ -29,8 +29,8 @@ LAYOUTS = {
     + f'<div><a href="/u">ann</a><p>{COMMENT}</p></div>' * 5
     + "</div>",
     "inside a form": f"<form><div>{MENU}</div><div>{BODY}</div></form>",
-    "interrupted": "<article>"
-    + BODY.replace("<h1>The title</h1>", "<header><h1>The title</h1><p>By Ann</p></header>").replace(
+    "interrupted": "<article><header>"
+    + BODY.replace("</h1>", "</h1><p>By Ann</p></header>").replace(
         "<h2>", f'<div class="ad">{ASIDE}</div><p hidden>x</p><script>a="</p>"</script><h2>'
     )
     + "<button>Share</button></article>",
@@ -70,7 +70,8 @@ def test_references_white_space_and_broken_markup():
 
 def test_odd_pages_and_an_empty_table(spark):
     long, deep = "<article>" + "<p>A line." * 20_000, "<div>" * 20_000 + FIRST
-    rows = [(1, None), (2, ""), (3, f"<nav>{MENU}</nav>"), (4, long), (5, deep), (5, deep), (None, FIRST)]
+    rows = [(1, None), (2, ""), (3, f"<nav>{MENU}</nav>"), (4, long)]
+    rows += [(5, deep), (5, deep), (None, FIRST)]
     pages = documents(spark, rows, "page_id BIGINT, html STRING")
     found = [row["text"] for row in collected(extract_main_text(pages))]
     assert found == ["", "", "", "\n".join(["A line."] * 20_000), FIRST, FIRST, FIRST]

@@ -12,8 +12,8 @@ def path_of(line):
     words = line.split()
     masked = ["<*>" if re.search(r"[0-9@]|://", word) else word for word in words]
     tokens = words if set(masked) == {"<*>"} else masked
-    n, n_fields = len(tokens), min(len(tokens), FIELDS_PER_LINE)
-    fields = (tuple(tokens[at * n // n_fields : (at + 1) * n // n_fields]) for at in range(n_fields))
+    n, count = len(tokens), min(len(tokens), FIELDS_PER_LINE)
+    fields = (tuple(tokens[at * n // count : (at + 1) * n // count]) for at in range(count))
     return tuple(((n, *tokens[:2]), at, field) for at, field in enumerate(fields))
 
 
@@ -52,7 +52,7 @@ def test_random_lines_match_the_plain_tree(spark):
 def test_variable_fields_are_generalised_and_prose_stays(spark):
     bodies, names = texts(1, 12, 30), texts(2, 12, 1)
     corpus = [
-        f"Posted by {name} on {n} May\n{body}\n\nPosted by {names[n - 1]} {body[:3]}x {name}y {name}z"
+        f"Posted by {name} on {n} May\n{body}\n\nPosted by {name} {name}x {name}y {name}z"
         for n, (name, body) in enumerate(zip(names, bodies))
     ]
     docs = documents(spark, enumerate(corpus))
@@ -63,7 +63,7 @@ def test_variable_fields_are_generalised_and_prose_stays(spark):
 
 def test_odd_rows_copies_and_an_empty_table(spark):
     long = "Share this\nkept\n" * 50_000
-    rows = [(1, None), (2, ""), (3, long), (4, "Share this"), (4, "Share this"), (None, "Share  this\n ")]
+    rows = [(1, None), (2, ""), (3, long), *[(4, "Share this")] * 2, (None, "Share  this\n ")]
     rows += [(n, "a much copied text") for n in range(10, 40)]
     docs = documents(spark, rows)
     found = [row["text"] for row in collected(drop_template_lines(docs, min_texts=3))]

@@ -68,16 +68,17 @@ def test_a_large_search_saves_bins_and_one_without_steps_keeps_the_incumbent():
     assert len(pack_sizes(sizes, 2_048, 10**6)) <= lower_bound(sizes, 2_048) + 1 < len(incumbent)
 
 
-@pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-def test_encoding_by_word_gives_the_tokenizers_own_ids(name, by_word):
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoding_by_word_gives_the_tokenizers_own_ids(name):
     rng, tokenizer = random.Random(3), Tokenizer.from_file(tokenizer_file(name))
-    parts = [*map(chr, range(256)), *"İΣ東😀\u0301\u2003", *["the", "'s", " ", "\n", "<|endoftext|>"] * 30]
+    parts = [*map(chr, range(256)), *"İΣ東😀\u0301\u2003"]
+    parts += ["the", "'s", " ", "\n", "<|endoftext|>"] * 30
     corpus = ["".join(rng.choices(parts, k=n % 25)) for n in range(4_000)]
     encoder = TextEncoder(tokenizer)
     found = [ids for _, part in encoder.encode(pa.array(corpus)) for ids in part.to_pylist()]
     wanted = [tokenizer.encode(text, add_special_tokens=False).ids for text in corpus]
     assert [array("I", ids).tolist() for ids in found] == wanted
-    assert encoder.by_word == by_word
+    assert encoder.by_word == name.startswith("word")
 
 
 def test_documents_can_be_read_back_from_their_sequences(spark):
@@ -85,14 +86,15 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
     pieces = tokenize_into_pieces(documents(spark, enumerate(corpus)), tokenizer_file(), 32)
     packed = pack_pieces(pieces, 32, shard_pieces=100)
     rows = packed.orderBy("doc_id", "piece").toArrow().to_pylist()
-    assembled = {row.sequence_id: array("I", row.ids) for row in assemble_sequences(packed).collect()}
+    assembled = {row[0]: array("I", row.ids) for row in assemble_sequences(packed).collect()}
     assert assembled.keys() == sequences_of(rows, 32).keys()
     read_back = defaultdict(list)
     for row in rows:
         assert row["start"] == len(read_back[row["doc_id"]]) == 32 * row["piece"]
         read_back[row["doc_id"]] += assembled[row["sequence_id"]][row["offset"] :][: row["length"]]
     encode = Tokenizer.from_file(tokenizer_file()).encode
-    assert list(read_back.values()) == [encode(t or "", add_special_tokens=False).ids + [0] for t in corpus]
+    wanted = [encode(text or "", add_special_tokens=False).ids + [0] for text in corpus]
+    assert list(read_back.values()) == wanted
 
 
 def test_odd_pieces_and_an_empty_table(spark):

@@ -6,6 +6,7 @@ import zlib
 from array import array
 from hashlib import sha256
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -37,7 +38,11 @@ def corpus():
 
 def test_url_verdicts(spark):
     wanted = [(n, *judged(url, queries.URL_RULES)) for n, url in table("pages", "page_id", "url")]
-    assert_rows(queries.url_verdicts(spark, sample_folder()), wanted)
+    found = queries.url_verdicts(spark, sample_folder()).toArrow()
+    assert_rows(found, wanted)
+    with duckdb.connect() as connection:
+        connection.register("pages", pq.read_table(f"{sample_folder()}/pages.parquet"))
+        assert_rows(found, connection.execute(queries.URL_VERDICTS_SQL).fetchall())
 
 
 def test_texts_without_boilerplate(spark, corpus):
@@ -47,7 +52,7 @@ def test_texts_without_boilerplate(spark, corpus):
 
 def test_near_duplicate_groups(spark, corpus):
     ids, prints = list(corpus), list(map(simhash, corpus.values()))
-    wanted = [(n, f"{bits:016x}", ids[first]) for n, bits, first in zip(ids, prints, components(prints))]
+    wanted = zip(ids, (f"{bits:016x}" for bits in prints), (ids[n] for n in components(prints)))
     assert_rows(queries.near_duplicate_groups(spark, sample_folder()), wanted)
 
 
@@ -57,8 +62,9 @@ def test_quality_verdicts(spark, corpus):
         words, chars, symbols, _, lines, repeats = statistics(text)
         failed = words < 20 or 100 * repeats > 30 * words
         assert rows[doc_id][1:7] == (words, chars, symbols, lines, repeats, failed)
+    labels = table("labels", "doc_id", "quality")
     for label in (0, 1):
-        verdicts = [rows[n].kept for n, good in table("labels", "doc_id", "quality") if good == label]
+        verdicts = [rows[doc_id].kept for doc_id, quality in labels if quality == label]
         assert verdicts.count(bool(label)) >= 0.95 * len(verdicts)
 
 
@@ -89,7 +95,7 @@ def test_packed_documents(spark, corpus):
 
 def test_page_texts(spark):
     def article(source):
-        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", source, re.DOTALL)[1])
+        blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", source)[1])
         lines = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
         return "\n".join(filter(None, lines))
 
@@ -113,8 +119,8 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     rows = [(n, text, None, "web", None) for n, text in enumerate(corpus)]
     folder = write_corpus(spark, tmp_path, documents=[*rows, rows[5]], benchmark=[(1, item)])
 
-    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", "1 AS score", "1 AS key")
-    left = set(range(len(corpus)))
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs, left = docs.selectExpr("*", "1 AS score", "1 AS key"), set(range(len(corpus)))
     for (_, stage), lost in zip(corpus_pipeline.STAGES, [{1}, set(), {14, 15, 17}, {2}]):
         docs, left = scratch_table(stage(spark, docs, folder)), left - lost
         assert docs.columns == corpus_pipeline.DOCUMENT_COLUMNS

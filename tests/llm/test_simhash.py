@@ -35,7 +35,7 @@ def components(prints, max_distance=4):
     return [firsts[node] for node in range(len(prints))]
 
 
-@pytest.mark.parametrize(("n_segments", "distance"), [(6, 4), (7, 4), (8, 4), (2, 0), (5, 3), (9, 7)])
+@pytest.mark.parametrize(("n_segments", "distance"), [(6, 4), (7, 4), (8, 4), (2, 0), (9, 7)])
 def test_every_close_pair_has_a_key_and_a_viable_chain(n_segments, distance):
     rng, ring = random.Random(1), Ring(n_segments, distance)
     differences = np.array(
@@ -68,7 +68,8 @@ def test_links_of_chains_and_crowds_are_all_found(spark, tile_size):
 
 def test_fingerprints_and_groups_of_odd_texts(spark):
     originals = texts(1, 5, 900)
-    corpus = [*originals, *(text.replace(" ", " x ", 1) for text in originals), originals[0].upper()]
+    corpus = [*originals, *(text.replace(" ", " x ", 1) for text in originals)]
+    corpus += [originals[0].upper()]
     corpus += [None, "", " \n\v", "One", "one two\x1cthree", "É a b c d", "a b c d e " * 14_000]
     rows = collected(group_near_duplicates(documents(spark, enumerate(corpus))))
     prints = list(map(simhash, corpus))

@@ -44,7 +44,8 @@ def test_suffix_array_and_common_prefixes(parts):
     data = b"".join(parts)
     order = suffix_array(data)
     assert order.tolist() == sorted(range(len(data)), key=lambda at: data[at:])
-    shared = [len(os.path.commonprefix([data[a:], data[b:]])) for a, b in pairwise([len(data), *order])]
+    neighbours = pairwise([len(data), *order])
+    shared = [len(os.path.commonprefix([data[a:], data[b:]])) for a, b in neighbours]
     assert permuted_lcp(data, order)[order].tolist() == shared
 
 
@@ -61,11 +62,12 @@ def test_shared_passages_across_shards_and_crowded_anchors(spark, window, shard_
     common = prose(rng, 12)
 
     def text():
-        parts = [rng.choice(passages)[rng.randrange(40) :][: rng.randint(40, 130)] for _ in range(2)]
+        parts = [rng.choice(passages)[rng.randrange(40) :][: rng.randint(40, 130)] for _ in "ab"]
         return prose(rng, rng.randint(0, 2)).join([*parts, common * (rng.random() < 0.5)])
 
     corpus = [text() for _ in range(120)]
-    assert_exact(spark, list(zip(rng.sample(range(-99, 99), 150), corpus + corpus[:30])), window, shard_bytes=shard_bytes)
+    rows = list(zip(rng.sample(range(-99, 99), 150), corpus + corpus[:30]))
+    assert_exact(spark, rows, window, shard_bytes=shard_bytes)
 
 
 def test_odd_rows_and_the_edges_of_a_window(spark):

@@ -4,7 +4,6 @@ import random
 import zlib
 from itertools import product
 
-import pyarrow.parquet as pq
 import pytest
 
 from setwarden.llm.kernels.abuse_grammar import ClauseScorer
@@ -77,7 +76,9 @@ def test_a_composition_weighs_like_its_parts_one_after_another():
 
 def test_stems_are_learned_but_not_the_words_of_one_much_copied_text(spark):
     rng = random.Random(2)
-    rows = [prose(rng, 40) + f" zork{prose(rng, 1)} zork{prose(rng, 1)}" * (n < 15) for n in range(150)]
+    rows = [
+        prose(rng, 40) + f" zork{prose(rng, 1)} zork{prose(rng, 1)}" * (n < 15) for n in range(150)
+    ]
     rows += [rows[0]] * 40 + [None]
     labels = [(n, int(n < 15 or n >= 150)) for n in range(len(rows))] + [(None, 1), (20, None)]
     lexicon = learn_lexicon(documents(spark, enumerate(rows)), frame(spark, LABELS, labels * 2))
@@ -96,10 +97,10 @@ def test_odd_rows_and_empty_tables(spark):
 @pytest.mark.parametrize(("scale", "least"), [("sf0.01", 0.8), ("sf0.1", 0.9)])
 def test_precision_and_recall_on_held_out_labels(spark, scale, least):
     folder = sample_folder(scale)
-    labels = {row["doc_id"]: row["toxic"] for row in pq.read_table(f"{folder}/labels.parquet").to_pylist()}
-    held_out = [row for row in toxicity_scores(spark, folder).where("held_out").collect() if row.doc_id in labels]
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").collect()
     predicted = {row.doc_id for row in held_out if row.predicted}
-    toxic = {row.doc_id for row in held_out if labels[row.doc_id]}
+    toxic = {row.doc_id for row in held_out if row.toxic}
     assert len(predicted & toxic) >= least * max(len(predicted), len(toxic)) > 0
 
 

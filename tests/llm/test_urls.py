@@ -32,7 +32,8 @@ def assert_judged(result, addresses, rules):
 def test_odd_urls_under_the_standard_rules(spark):
     addresses = [None, "", "example.net/", "://", "http://example.net", "http://net/"]
     addresses += ["HTTP://A.Example.NET/en/", "http://example.net/EN/", "http://myexample.net/en/"]
-    addresses += ["x://É.org/fr/?a=://b.net/", "http://example.net:80/", "http://a.net?/x", "a://b.net#/"]
+    addresses += ["x://É.org/fr/?a=://b.net/", "http://example.net:80/"]
+    addresses += ["http://a.net?/x", "a://b.net#/"]
     addresses += ["http://" + "a." * 50_000 + "example.com/de/" + "b/" * 50_000] * 2
     pages = documents(spark, enumerate(addresses), PAGES)
     assert_judged(urls.judge_urls(pages, urls.rule_table(spark, URL_RULES)), addresses, URL_RULES)
