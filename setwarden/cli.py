@@ -66,7 +66,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if default is parameter.empty:
-        command.add_argument(flag, required=True, type=int if parameter.annotation == "int" else str)
+        kind = int if parameter.annotation == "int" else str
+        command.add_argument(flag, required=True, type=kind)
     elif default is None:
         command.add_argument(flag)
     else:

@@ -67,7 +67,8 @@ def _apply_runs(version: Version, waiting: DataFrame, ledger_name: str) -> DataF
 
 def _waiting_runs(members: DataFrame, log: RequestLog, ledger: list[dict]) -> list[Row]:
     """Sum up all runs that are due from a single replay. One row per day leaves the cluster."""
-    day = F.greatest(period_number("ts", DAY_SECONDS), F.lit(ledger[-1]["run_day"] if ledger else None))
+    last_run_day = F.lit(ledger[-1]["run_day"] if ledger else None)
+    day = F.greatest(period_number("ts", DAY_SECONDS), last_run_day)
     first_seqs = log.requests.groupBy(day).min("seq").collect()
     if not first_seqs:
         return []

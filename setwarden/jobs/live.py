@@ -27,7 +27,7 @@ def count_bucket(spark: SparkSession, store: str, env: str, bucket_id: int) -> D
 def lookup_in_store(
     spark: SparkSession, source: str, store: str, table: str = "lookup_answers"
 ) -> DataFrame:
-    """Answer the source's lookups from the membership of a store, and write them there as `table`."""
+    """Answer the source's lookups from a store's membership, and write them there as `table`."""
     version, asked = Store(spark, store).latest(), Inputs(spark, source).table("lookups")
     answers = lookups.answer_lookups(asked, read_members(version, scan_filter(asked, "bucket_id")))
     return version.commit({table: answers}).read(table)

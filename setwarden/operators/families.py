@@ -60,11 +60,8 @@ def _connecting_links(search: PrefixSearch) -> DataFrame:
     placed = checkpoint(_with_component(search.keys, spokes))
     leading = placed.groupBy(*_KEY, "component").count().groupBy(*_KEY)
     leading = leading.agg(F.max(F.struct("count", "component"))["component"].alias("leading"))
-    small, large = search.sides(
-        checkpoint(attach(placed, leading, _KEY).withColumn("inner", F.expr("component = leading"))),
-        "component",
-        "inner",
-    )
+    placed = attach(placed, leading, _KEY).withColumn("inner", F.expr("component = leading"))
+    small, large = search.sides(checkpoint(placed), "component", "inner")
     # The largest component of a key gets a key of its own, which only the others come to.
     visited = F.expr("explode(IF(large_inner, array(false), array(false, true)))")
     met = meetings(

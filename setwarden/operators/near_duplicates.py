@@ -44,5 +44,5 @@ def _bands(values: DataFrame) -> DataFrame:
     bands = ", ".join(f"xxhash64({', '.join(minima[band::BANDS])})" for band in range(BANDS))
     # A set so small that one more value takes it below the threshold can only match its equals.
     can_differ = f"size * {THRESHOLD.denominator} >= (size + 1) * {THRESHOLD.numerator}"
-    signatures = values.where(can_differ).groupBy(*SET_FACTS).agg(F.expr(f"array({bands}) AS bands"))
-    return checkpoint(signatures).selectExpr(*SET_FACTS, "explode(bands) AS key")
+    banded = values.where(can_differ).groupBy(*SET_FACTS).agg(F.expr(f"array({bands}) AS bands"))
+    return checkpoint(banded).selectExpr(*SET_FACTS, "explode(bands) AS key")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setwarden.model import BUCKET, DEV, MEMBER, PROD
-from setwarden.plans.joins import attach, narrow, scan_filter, stack
+from setwarden.plans.joins import MAX_PUSHED_VALUES, attach, narrow, scan_filter, stack
 
 
 def add_values(members: DataFrame, values: DataFrame) -> DataFrame:
@@ -31,9 +31,12 @@ def replace_values(members: DataFrame, values: DataFrame) -> DataFrame:
 def select_buckets(members: DataFrame, picks: DataFrame) -> DataFrame:
     """The members of the picked buckets, each once however often its bucket is picked.
 
-    Few ids are pushed into the scan, and most other members are dropped before any shuffle.
+    Few picks are pushed into the scan. With many, most other members go before any shuffle.
     """
-    near = narrow(members.where(scan_filter(picks, "bucket_id")), picks, BUCKET, picks.count())
+    if (pick_count := picks.count()) <= MAX_PUSHED_VALUES:
+        near = members.where(scan_filter(picks, "bucket_id"))
+    else:
+        near = narrow(members, picks, BUCKET, pick_count)
     return attach(near, _picked(picks), BUCKET, "left_semi")
 
 

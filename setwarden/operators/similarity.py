@@ -113,7 +113,7 @@ class PrefixSearch:
         )
 
     def _chance_crowds(self, keys: DataFrame) -> DataFrame:
-        """The keys with a crowd of which few resemble the first. Longer keys can't part near-copies."""
+        """The keys with a crowd of which few resemble the first; no key parts near-copies."""
         crowds = keys.groupBy("key").count().where(F.col("count") > self.crowd)
         in_crowds = attach(keys, crowds, ["key"], "left_semi")
         firsts = in_crowds.groupBy("key").agg(F.min_by("bitmap", "set_id").alias("first_bitmap"))
@@ -140,7 +140,9 @@ class PrefixSearch:
         )
 
 
-def similar_buckets(members: DataFrame, threshold: Fraction = HALF, crowd: int = CROWD) -> DataFrame:
+def similar_buckets(
+    members: DataFrame, threshold: Fraction = HALF, crowd: int = CROWD
+) -> DataFrame:
     """Every pair of buckets whose similarity reaches `threshold`, exactly."""
     sets = SharedValues(members)
     search = PrefixSearch(sets, threshold, crowd)
@@ -179,8 +181,9 @@ def covering_candidates(sets: SharedValues) -> DataFrame:
     )
     small = as_side(rarest, "small", "bitmap AS small_bitmap", "key")
     large = as_side(sets.shared_values, "large", "bitmap AS large_bitmap", f"{rarity} AS key")
-    covers = " AND ".join(f"small_bitmap.{word} & ~large_bitmap.{word} = 0" for word in BITMAP_WORDS)
-    return meetings(small, large).where(f"small_size < large_size AND {covers}").select(*PAIR).distinct()
+    covers = " AND ".join(f"small_bitmap.{w} & ~large_bitmap.{w} = 0" for w in BITMAP_WORDS)
+    possible = meetings(small, large).where(f"small_size < large_size AND {covers}")
+    return possible.select(*PAIR).distinct()
 
 
 def meetings(small: DataFrame, large: DataFrame) -> DataFrame:
@@ -194,9 +197,9 @@ def plausible_pairs(met: DataFrame, threshold: Fraction) -> DataFrame:
     Each bit in which two bitmaps differ stands for a value that only one set has (Sandes, Teodoro
     and Melo, 2020).
     """
-    differing = f"greatest({_differing_bits('small_bitmap', 'large_bitmap')}, large_size - small_size)"
-    allowed = (1 - threshold) / (1 + threshold)
-    is_close = f"{differing} * {allowed.denominator} <= (small_size + large_size) * {allowed.numerator}"
+    bits, both = _differing_bits("small_bitmap", "large_bitmap"), "small_size + large_size"
+    twice_shared = f"{both} - greatest({bits}, large_size - small_size)"
+    is_close = _at_least(twice_shared, 2 * threshold / (1 + threshold), both)
     return met.where(f"{SMALL_COMES_FIRST} AND {is_close}").select(*PAIR).distinct()
 
 

@@ -50,7 +50,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     place of a string is kept as compact JSON text, with every number spelled as it was sent.
     """
     line = F.col("raw_line")
-    # The reader would round a number and spell it anew, so each is passed through as a marked string.
+    # The reader would round a number and spell it anew, so each goes through as a marked string.
     mark = F.concat(F.lit("#"), F.md5(line))
     marked = F.regexp_replace(line, _NEXT_NUMBER, F.format_string('$1"%s$2%s"', mark, mark))
 

@@ -53,7 +53,8 @@ def deal_circles(holdings: Holdings, dealings: int = 8) -> DataFrame:
     A value that no other bucket holds can bring none together, so it hashes after all others.
     """
     is_own = f"IF(rank > {holdings.shared_count}, shiftleft(1L, 62), 0)"
-    minima = (f"min({is_own} + shiftrightunsigned(xxhash64(rank, {n}), 2))" for n in range(dealings))
+    hashes = (f"shiftrightunsigned(xxhash64(rank, {seed}), 2)" for seed in range(dealings))
+    minima = (f"min({is_own} + {each})" for each in hashes)
     return (
         holdings.ranks.groupBy("bucket_id")
         .agg(F.count("*").alias("size"), F.expr(f"array({', '.join(minima)}) AS circles"))
@@ -106,11 +107,8 @@ def suggest(holdings: Holdings, circles: DataFrame, companions: DataFrame, count
     asked = (
         circles.selectExpr("*", f"explode(sequence(0L, {last}, {_POSITIONS_PER_BLOCK})) AS first")
         .repartition(partitions, "bucket_id", "circle", "first")
-        .selectExpr(
-            "bucket_id",
-            "circle",
-            f"explode(sequence(first, least(first + {_POSITIONS_PER_BLOCK - 1}, {last}))) AS position",
-        )
+        .withColumn("last", F.expr(f"least(first + {_POSITIONS_PER_BLOCK - 1}, {last})"))
+        .selectExpr("bucket_id", "circle", "explode(sequence(first, last)) AS position")
     )
     lacking = attach(asked, companions, ["circle", "position"], "inner").join(
         holdings.ranks, ["bucket_id", "rank"], "left_anti"

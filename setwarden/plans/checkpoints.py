@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from typing import Any
@@ -19,7 +21,8 @@ _scratch_folders: WeakKeyDictionary[DataFrame, tuple[Any, Any]] = WeakKeyDiction
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
-    Only a session that runs on one machine may leave it unset; it then gets a temporary folder.
+    Only a session that runs on one machine may leave it unset; it then gets a new temporary folder,
+    which is removed when the program ends.
     """
     context = spark.sparkContext
     current = context.getCheckpointDir()
@@ -28,6 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="setwarden-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if current is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

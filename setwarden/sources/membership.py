@@ -71,7 +71,8 @@ def amended(
 
     Every `compact_after` steps, the pending marks are folded into a new snapshot.
     """
-    marks, pending_steps = operation_marks(operations, version.number), len(version.folders(PENDING))
+    marks = operation_marks(operations, version.number)
+    pending_steps = len(version.folders(PENDING))
     if pending_steps + 1 < compact_after:
         return {PENDING: append(marks, sort_by=BY_BUCKET), SIZES: None}
     all_marks = stack(version.read(PENDING), marks) if pending_steps else marks

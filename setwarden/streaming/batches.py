@@ -89,7 +89,7 @@ class TimedTable:
         return version.read(self.name, periods) if self.name in version.tables else like.limit(0)
 
     def around(self, version: Version, rows: DataFrame, seconds: int = 0) -> DataFrame:
-        """At least the stored rows within `seconds` of one of `rows`; the scan skips most others."""
+        """At least the stored rows within `seconds` of any of `rows`; the scan skips others."""
         if not version.folders(self.name):
             return rows.limit(0)
         time, length = F.col(self.time_column), self.period_seconds
@@ -119,7 +119,7 @@ class TimedTable:
     def increased(
         self, version: Version, rows: DataFrame, keys: Sequence[str], periods: Collection[int]
     ) -> DataFrame:
-        """The content of `periods` once the numbers in `rows` are added to those stored by `keys`."""
+        """The content of `periods` with the numbers in `rows` added to those stored by `keys`."""
         sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
         return rows.unionByName(self.stored(version, periods, rows)).groupBy(*keys).agg(*sums)
 

@@ -35,7 +35,8 @@ def count_hits(
 
     def add_batch(batch: DataFrame, version: Version) -> Changes:
         new, _ = SEEN_LOOKUPS.first_deliveries(version, batch, "lookup_id")
-        asked = narrow(read_members(version, scan_filter(new, "bucket_id")), new, MEMBER, new.count())
+        of_named_buckets = read_members(version, scan_filter(new, "bucket_id"))
+        asked = narrow(of_named_buckets, new, MEMBER, new.count())
         hits, hours = HOURLY_HITS.pin(hourly_hits(new.where(IS_COMPLETE), asked))
         totals = HOURLY_HITS.increased(version, hits, ["hour_start", *BUCKET], hours)
         return {

@@ -83,7 +83,8 @@ def test_one_bucket_is_read_without_the_others(spark, sample, streamed, bucket):
 def test_picked_ids_are_pushed_into_the_scan(spark, tmp_path):
     picks = [{"env": "prod", "bucket_id": number} for number in (2, 5)]
     tables = {"members": member_rows({1: "a", 2: "b"}), "bucket_picks": picks}
-    assert "In(bucket_id, [2,5])" in final_plan(bulk.scan_members(spark, write_source(tmp_path, tables)))
+    picked = bulk.scan_members(spark, write_source(tmp_path, tables))
+    assert "In(bucket_id, [2,5])" in final_plan(picked)
 
 
 @pytest.mark.parametrize("name", ["stream_requests", "stream_lookup_hits", "stream_stale_lookups"])
@@ -139,8 +140,9 @@ def test_few_long_requests_on_one_bucket_are_spread_over_tasks(spark):
 
 def test_an_absurd_time_stops_no_job(spark, tmp_path):
     source = write_source(tmp_path, {"members": []})
-    # Made up: the second request's milliseconds were taken for seconds.
-    sent = frame(spark, "requests", [request(1, ADD, "a"), request(2, ADD, "b"), request(3, "?", "")])
+    # Made up: after the first request, milliseconds were taken for seconds.
+    rows = [request(1, ADD, "a"), request(2, ADD, "b"), request(3, "?", "")]
+    sent = frame(spark, "requests", rows)
     far = F.expr("IF(seq = 1, ts, timestamp_seconds(unix_millis(ts)))")
     sent.withColumn("ts", far).write.parquet(table_path(source, "requests"))
     counters = streams.stream_counters(spark, source).where("counter = 'add_success'")
