@@ -18,7 +18,15 @@ from setwarden.plans.joins import attach
 
 SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
-STATISTICS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
+STATISTICS = [
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_lines",
+    "n_dup_lines",
+    "n_repeat_words",
+    "n_echo_words",
+]
 
 # The coordinates of a text's vector, each with the deviation that is ordinary in any cohort. Square
 # roots steady the variance of shares, and the added lines temper the share in a text of very few.
@@ -27,6 +35,7 @@ FEATURES = {
     "sqrt(n_symbols / word_chars)": 0.04,
     "sqrt(n_dup_lines / (n_lines + 4))": 0.15,
     "sqrt(n_repeat_words / n_words)": 0.15,
+    "sqrt(n_echo_words / n_words)": 0.1,
 }
 
 
@@ -77,8 +86,9 @@ def text_statistics(text: Column) -> Column:
     """The `STATISTICS` of a text as a struct, computed within its row.
 
     `word_chars` counts the code points in words, `n_lines` the lines with a word, `n_dup_lines`
-    those of them that equal an earlier line, and `n_repeat_words` the words in windows of
-    `REPEAT_WINDOW` words that occur more than once. Windows are compared by a 64-bit hash.
+    those of them that equal an earlier line, `n_repeat_words` the words in windows of
+    `REPEAT_WINDOW` words that occur more than once, and `n_echo_words` the words that equal the
+    one before. Windows are compared by a 64-bit hash.
     """
 
     def count(words: Column, lines: Column) -> Column:
@@ -89,6 +99,7 @@ def text_statistics(text: Column) -> Column:
             F.size(lines),
             F.size(lines) - F.size(F.array_distinct(lines)),
             _repeated_words(words),
+            F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         ]
         return F.struct(*(n.cast("long").alias(name) for name, n in zip(STATISTICS, values)))
 

@@ -25,7 +25,8 @@ def statistics(text):
     counts = Counter(windows)
     repeated = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(8)}
     symbols, dup_lines = len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines))
-    return len(words), len("".join(words)), symbols, len(lines), dup_lines, len(repeated)
+    echoes = sum(word == before for before, word in zip(words, words[1:]))
+    return len(words), len("".join(words)), symbols, len(lines), dup_lines, len(repeated), echoes
 
 
 def test_statistics_of_random_and_long_texts(spark):
@@ -68,6 +69,7 @@ def test_each_source_has_its_own_norm_and_small_ones_borrow_theirs(spark):
     rows += [(text, None, str(n % 9) if n else None, True) for n, text in enumerate(plain[60:])]
     rows += [(tables[60], "en", "news", False), (junk, None, "1", False)]
     rows += [(junk, "en", "news", False)] * 200
+    rows += [(re.sub(r"\S+ ", r"\g<0>" * 4, plain[0]), "en", "news", False)]
     rows += [(text, "en", "news", False) for text in (None, "", "too short", "a b c " * 50)]
     numbered = [(n, *row[:3]) for n, row in enumerate(rows)]
     found = collected(judge_quality(documents(spark, [*numbered, numbered[-1]], WITH_COHORT)))

@@ -59,7 +59,7 @@ def test_near_duplicate_groups(spark, corpus):
 def test_quality_verdicts(spark, corpus):
     rows = {row.doc_id: row for row in queries.quality_verdicts(spark, sample_folder()).collect()}
     for doc_id, text in corpus.items():
-        words, chars, symbols, _, lines, repeats = statistics(text)
+        words, chars, symbols, _, lines, repeats, _ = statistics(text)
         failed = words < 20 or 100 * repeats > 30 * words
         assert rows[doc_id][1:7] == (words, chars, symbols, lines, repeats, failed)
     labels = table("labels", "doc_id", "quality")
