@@ -2,10 +2,14 @@
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder that also
 holds the `labels` and the `benchmark`. All but the last return the columns of `documents`.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,8 @@ from setwarden.llm.queries import TOXIC_SCORE, corpus_lexicon, packing_plan
 from setwarden.llm.simhash import drop_near_duplicates
 from setwarden.llm.tables import read_corpus_table
 from setwarden.llm.toxicity import score_toxicity
-from setwarden.plans.checkpoints import scratch_table
+from setwarden.plans.checkpoints import discard, scratch_table
+from setwarden.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -63,7 +68,23 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each reads what the one before wrote to shared storage."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = scratch_table(stage(spark, docs, sf_dir))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    first, *middle, last = (stage for _, stage in STAGES)
+    docs = scratch_table(first(spark, read_corpus_table(spark, sf_dir, "documents"), sf_dir))
+    for stage in middle:
+        kept = scratch_table(stage(spark, docs, sf_dir))
+        discard(docs)
+        docs = kept
+    return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline, and write its packing plan to a new folder."""
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
