@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,6 +41,7 @@ WEIGHTS = {
     "in_article": 5.2,
     "in_named_content": 1.5,
     "beside_declared_content": -3.0,
+    "in_reply": -8.0,
     "in_densest_element": 4.2,
     "link_share": -9.0,
     "length": 0.6,
@@ -82,23 +83,22 @@ def main_text(source: str) -> str:
 
 
 def _features(page: Page) -> Iterator[dict[str, float]]:
-    articles = _within(page, {e for e in page.elements if _is_article(e)})
-    named = _within(page, {e for e in page.elements if _is_named_content(e)})
-    furniture = _furniture(page)
-    candidates = [block for block in page.blocks if block.element not in furniture]
-    holders = {block.element for block in candidates}
-    declared = next((part for part in (articles, named) if part & holders), None)
-    densest = _within(page, _densest(candidates, declared))
+    layout = _Layout(page)
+    article, named = layout.declared(_is_article), layout.declared(_is_named_content)
+    declared, replies = article or named, layout.replies()
+    densest = layout.densest(declared)
+    n_headlines = sum(e.tag == "h1" and e not in layout.furniture for e in page.elements)
     for block in page.blocks:
         text, element = block.text, block.element
-        in_article_header = element in articles and element.parent.tag in ("header", "hgroup")
-        headline = element.tag == "h1" and (element in articles or text[:30] in page.title)
+        is_title = element in article or text[:30] in page.title or n_headlines == 1
+        headline = element.tag == "h1" and is_title
         yield {
             "bias": 1,
-            "in_furniture": element in furniture and not (headline and in_article_header),
-            "in_article": element in articles,
+            "in_furniture": element in layout.furniture and not (headline and element in declared),
+            "in_article": element in article,
             "in_named_content": element in named,
-            "beside_declared_content": declared is not None and element not in declared,
+            "beside_declared_content": bool(declared) and element not in declared and not headline,
+            "in_reply": element in replies and element not in article,
             "in_densest_element": element in densest,
             "link_share": block.link_share**2,
             "length": min(max(math.log2(len(text) / 40), -2), 3),
@@ -121,65 +121,112 @@ def _smoothness(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
             latest[family] = number
 
 
-def _furniture(page: Page) -> set[Element]:
-    """The elements inside menus, adverts, comments and the like.
+class _Layout:
+    """Regions of a page. Each is a set of elements that also holds everything inside them."""
 
-    A wrapper such as `<div class="has-sidebar">` is none of those. It shows by holding the
-    headline or the main element, and most of the page's prose.
-    """
-    prose, holds_core = Counter(), set()
-    for block in page.blocks:
-        prose[block.element] += _prose(block) * (block.element.tag != "h1")
-    for element in reversed(page.elements):
-        prose[element.parent] += prose[element]
-        if element.tag in ("h1", "main") or element in holds_core:
-            holds_core |= {element, element.parent}
-    marked = {
-        element
-        for element in page.elements
-        if (element.tag in FURNITURE_TAGS or element.names & FURNITURE_NAMES)
-        and not _is_frame(element)
-        and not (element in holds_core and 2 * prose[element] > prose[None])
-    }
-    return _within(page, marked)
-
-
-def _densest(blocks: list[Block], declared: set[Element] | None) -> set[Element]:
-    """The element that holds the most prose near its own level, and those of its kind beside it."""
-    scores = Counter()
-    for block in blocks:
-        if declared is None or block.element in declared:
-            parent = block.element.parent or block.element
-            scores[block.element] += 0.9 * _prose(block)
-            scores[parent] += _prose(block)
-            scores[parent.parent or parent] += _prose(block) / 2
-    for headed in scores.keys() & {b.element.parent for b in blocks if b.element.tag == "h1"}:
-        scores[headed] *= HEADED_BONUS
-    if not scores:
-        return set()
-    best = max(scores, key=scores.get)
-    if not best.names and best.tag != "section":
-        return {best}
-    return {e for e in scores if (e.parent, e.tag, e.names) == (best.parent, best.tag, best.names)}
-
-
-def _within(page: Page, roots: set[Element]) -> set[Element]:
-    """The given elements and everything inside them."""
-    inside = set(roots)
-    for element in page.elements:
-        if element.parent in inside:
-            inside.add(element)
-    return inside
+    def __init__(self, page: Page) -> None:
+        self._page = page
+        self._headlines = self._totals(lambda block: block.element.tag == "h1")
+        self.furniture = self._find_furniture()
+        self._prose = self._totals(lambda b: _prose(b) * (b.element not in self.furniture))
+
+    def declared(self, is_marked: Callable[[Element], bool]) -> set[Element]:
+        """The weightiest element that is marked as content, unless it is a mere teaser."""
+        marked = (e for e in self._page.elements if is_marked(e) and e not in self.furniture)
+        weights = {
+            element: self._prose[element] * (HEADED_BONUS if self._headlines[element] else 1)
+            for element in marked
+            if self._prose[element] > (0 if self._headlines[element] else self._prose[None] / 3)
+        }
+        return self._within({max(weights, key=weights.get)} if weights else set())
+
+    def densest(self, declared: set[Element]) -> set[Element]:
+        """The element with the most prose near its own level, and those of its kind beside it."""
+        scores, headed = Counter(), set()
+        for block in self._page.blocks:
+            element = block.element
+            if element not in self.furniture and (not declared or element in declared):
+                parent = element.parent or element
+                for holder, share in ((element, 0.9), (parent, 1), (parent.parent or parent, 0.5)):
+                    scores[holder] += share * _prose(block)
+                headed |= {parent} if element.tag == "h1" else set()
+        if not scores:
+            return set()
+        best = max(scores, key=lambda e: scores[e] * (HEADED_BONUS if e in headed else 1))
+        if not best.names and best.tag != "section":
+            return self._within({best})
+        return self._within({element for element in scores if _kind(element) == _kind(best)})
+
+    def replies(self) -> set[Element]:
+        """Unmarked reader comments: three or more like boxes, each a byline and a little text."""
+        counts, firsts = self._totals(lambda block: 1), {}
+        for block in self._page.blocks:
+            element = block.element
+            while element and element not in firsts:
+                firsts[element], element = block, element.parent
+        boxes = [
+            element
+            for element, first in firsts.items()
+            if element.tag == "div" and 2 <= counts[element] <= 5 and _is_byline(first)
+        ]
+        kinds = Counter(map(_kind, boxes))
+        return self._within({box for box in boxes if kinds[_kind(box)] >= 3})
+
+    def _find_furniture(self) -> set[Element]:
+        """Menus, adverts, comments and the like.
+
+        A wrapper such as `<div class="has-sidebar">` is none of those. It shows by holding the
+        headline or the main element, and most of the page's prose.
+        """
+        main = self._within({element for element in self._page.elements if element.tag == "main"})
+        of_main = self._totals(lambda block: block.element in main)
+        prose = self._totals(_prose)
+
+        def is_wrapper(element: Element) -> bool:
+            holds_core = self._headlines[element] or of_main[element] and element.parent not in main
+            return _is_frame(element) or bool(holds_core) and 2 * prose[element] > prose[None]
+
+        marked = filter(_is_named_furniture, self._page.elements)
+        return self._within({element for element in marked if not is_wrapper(element)})
+
+    def _totals(self, weigh: Callable[[Block], float]) -> dict[Element | None, float]:
+        """The weight of the blocks inside each element, and under None that of all blocks."""
+        totals = dict.fromkeys([None, *self._page.elements], 0)
+        for block in self._page.blocks:
+            totals[block.element] += weigh(block)
+        for element in reversed(self._page.elements):
+            totals[element.parent] += totals[element]
+        return totals
+
+    def _within(self, roots: set[Element]) -> set[Element]:
+        inside = set(roots)
+        for element in self._page.elements if roots else ():
+            if element.parent in inside:
+                inside.add(element)
+        return inside
+
+
+def _kind(element: Element) -> tuple:
+    return element.parent, element.tag, element.names
+
+
+def _is_byline(block: Block) -> bool:
+    is_short = len(block.text) < 50 and block.text[-1] not in ".?!"
+    return is_short and block.element.tag in ("div", "p")
 
 
 def _prose(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
+    return 0 if block.element.tag == "h1" else len(block.text) * (1 - block.link_share)
 
 
 def _is_frame(element: Element | None) -> bool:
     return element is None or element.tag in ("", "html", "body")
 
 
+def _is_named_furniture(element: Element) -> bool:
+    return element.tag in FURNITURE_TAGS or bool(element.names & FURNITURE_NAMES)
+
+
 def _is_article(element: Element) -> bool:
     return element.tag == "article" or element.names >= {"article", "body"}
 

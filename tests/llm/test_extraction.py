@@ -28,6 +28,14 @@ LAYOUTS = {
     "unmarked comments": f"<div>{BODY}</div><div><h3>Replies</h3>"
     + f'<div><a href="/u">ann</a><p>{COMMENT}</p></div>' * 5
     + "</div>",
+    "comments under the headline": f"<div>{BODY}<div>"
+    + f"<div><div>ann, 3 May</div><p>{COMMENT}</p></div>" * 4
+    + "</div></div>",
+    "teasers": f"<article>{BODY}</article>" + f"<article><h2>More</h2><p>{ASIDE}</article>" * 3,
+    "only teasers are articles": f"<div>{BODY}</div><div><article><p>{ASIDE[:200]}</article></div>",
+    "title beside the body": BODY.replace("<h1>", '<h1 class="post-title">').replace(
+        "</h1>", '</h1><div class="post-content">'
+    ),
     "inside a form": f"<form><div>{MENU}</div><div>{BODY}</div></form>",
     "interrupted": "<article><header>"
     + BODY.replace("</h1>", "</h1><p>By Ann</p></header>").replace(
