@@ -57,7 +57,9 @@ class NetChange:
 
     def __init__(self, operations: DataFrame):
         self._operations, self._counts = measured_checkpoint(
-            operations.drop("last_seq"), listed=F.count("*"), cleared=F.count_if("cleared")
+            operations.drop("last_seq"),
+            listed=F.count("*"),
+            cleared=F.approx_count_distinct(F.when(F.col("cleared"), F.xxhash64(*BUCKET))),
         )
         self._cleared = self._operations.where("cleared").select(*BUCKET)
         self._present = self._operations.where("present").select(*MEMBER)

@@ -32,8 +32,8 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
 def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int) -> DataFrame:
     """Drop most rows whose key isn't in `wanted` right at the scan, if that can be done cheaply.
 
-    `wanted_count` is an upper bound on the wanted keys. Up to the limit, a Bloom filter with one
-    byte per key is broadcast, which lets about 3% of the other rows through. Beyond it, all rows
+    `wanted_count` is about the number of wanted keys, or more. Up to the limit, a Bloom filter of
+    that many bytes is broadcast, which lets about 3% of the other rows through. Beyond it, all rows
     are kept. The caller's result must therefore not depend on unwanted rows being gone.
     """
     return divide(rows, wanted, keys, wanted_count)[0]
