@@ -88,6 +88,20 @@ class ChatTemplate:
 DEFAULT_TEMPLATE = ChatTemplate()
 
 
+def format_turns(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+    """Render `(conv_id, turn, role, text)` rows one by one, without a shuffle.
+
+    Returns `conv_id`, `turn`, the `source` role and text with nulls as empty, both as `written`
+    after escaping, and the `rendered` turn. They suit a conversation of any length.
+    """
+    source = _turn(valid_text("role"), valid_text("text"))
+    return (
+        turns.select("conv_id", "turn", source.alias("source"))
+        .withColumn("written", _escape_until_identical(F.col("source"), template))
+        .withColumn("rendered", template.render(F.col("written.role"), F.col("written.text")))
+    )
+
+
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, trained_role: str = "assistant"
 ) -> DataFrame:
@@ -102,11 +116,9 @@ def format_conversations(
     as are other columns. Turns are escaped where they are read, and meet in one shuffle; a
     conversation is one row of the result, so it must fit in an executor's memory.
     """
-    source = _turn(valid_text("role"), valid_text("text"))
-    escaped = (
-        turns.where(F.col("conv_id").isNotNull())
-        .select("conv_id", "turn", source.alias("source"))
-        .withColumn("escaped", _escape_until_identical(F.col("source"), template))
+    # Only a turn that escaping has changed goes through the shuffle in both forms.
+    escaped = format_turns(turns.where(F.col("conv_id").isNotNull()), template).selectExpr(
+        "conv_id", "turn", "source", "IF(written = source, NULL, written) AS escaped"
     )
     written = F.coalesce("escaped", "source")
     rendered = template.render(written.role, written.text)
@@ -154,7 +166,7 @@ def text_under_mask(
 
 
 def _escape_until_identical(source: Column, template: ChatTemplate) -> Column:
-    """The lightest escaping of a turn that survives the round trip; null if it needs none."""
+    """A turn under the lightest escaping that survives the round trip."""
 
     def attempt(escaping: Callable[[Column], Column]) -> Column:
         return bind(
@@ -165,8 +177,7 @@ def _escape_until_identical(source: Column, template: ChatTemplate) -> Column:
         )
 
     failure = F.raise_error(F.lit("a turn does not parse back under any escaping"))
-    lightest = F.coalesce(*map(attempt, template.escapings()), failure)
-    return bind(lightest, lambda turn: F.when(turn != source, turn))
+    return F.coalesce(*map(attempt, template.escapings()), failure)
 
 
 def _turn(role: Column, text: Column) -> Column:
