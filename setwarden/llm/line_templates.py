@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from setwarden.llm.columns import annotate, bind, document_key, whole_text, words_of
+from setwarden.llm.columns import annotate, bind, document_key, words_of
 from setwarden.plans.checkpoints import discard, scratch_table
 from setwarden.plans.joins import attach
 

@@ -76,9 +76,6 @@ def remove_repeated_substrings(
     cutter = _Cutter(window, n_buckets)
     max_segments = max(shard_bytes // (2 * window), 2)
     shared = scratch_table(_shared_anchors(texts.drop("doc_id"), cutter, max_segments))
-    crowded = shared.where("crowd > 0").orderBy(F.desc("crowd"), "anchor").select("anchor")
-    crowded_anchors = crowded.limit(MAX_CROWDED_ANCHORS).toArrow()["anchor"].to_numpy()
-    n_shards = math.ceil(shared.count() * (window + windows_per_segment(window)) / shard_bytes) or 1
 
     of_key = F.struct("doc_id", "text_hash").alias(key)
     wanted = (
@@ -88,16 +85,13 @@ def remove_repeated_substrings(
         .join(copies.where("doc_id = first_id").distinct(), "text_hash")
         .select(of_key, "anchors")
     )
-    segments = (
+    # This join and the last one take the same columns, so that one shuffle of the text serves both.
+    suspects = (
         keyed.select("doc_id", "text", key)
         .join(wanted.hint("shuffle_hash"), key)
         .select(F.col("doc_id").cast("long"), f"{key}.text_hash", text.alias("text"), "anchors")
-        .sortWithinPartitions("doc_id", "text_hash")
-        .mapInArrow(
-            partial(_deal_segments, cutter=cutter, crowded=crowded_anchors, n_shards=n_shards),
-            "shard BIGINT, segment BINARY, doc_id BIGINT, text_hash BIGINT, start BIGINT",
-        )
     )
+    segments = _sharded_segments(suspects, shared, cutter, shard_bytes)
     repeats = segments.groupBy("shard").applyInArrow(
         lambda shard: _repeated_spans(shard, window), "doc_id BIGINT, text_hash BIGINT, span BIGINT"
     )
@@ -212,6 +206,20 @@ def _shared_anchors(texts: DataFrame, cutter: _Cutter, max_segments: int) -> Dat
     return dealt.groupBy("bucket").applyInArrow(find_shared, schema)
 
 
+def _sharded_segments(
+    suspects: DataFrame, shared: DataFrame, cutter: _Cutter, shard_bytes: int
+) -> DataFrame:
+    """Each `segment` of the suspect texts that has one of their `anchors`, with its `shard`."""
+    crowded = shared.where("crowd > 0").orderBy(F.desc("crowd"), "anchor").select("anchor")
+    crowded_anchors = crowded.limit(MAX_CROWDED_ANCHORS).toArrow()["anchor"].to_numpy()
+    segment_bytes = cutter.window + windows_per_segment(cutter.window)
+    n_shards = math.ceil(shared.count() * segment_bytes / shard_bytes) or 1
+    return suspects.sortWithinPartitions("doc_id", "text_hash").mapInArrow(
+        partial(_deal_segments, cutter=cutter, crowded=crowded_anchors, n_shards=n_shards),
+        "shard BIGINT, segment BINARY, doc_id BIGINT, text_hash BIGINT, start BIGINT",
+    )
+
+
 def _deal_segments(
     batches: Iterator[pa.RecordBatch], cutter: _Cutter, crowded: np.ndarray, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
