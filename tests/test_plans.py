@@ -1,6 +1,7 @@
 """The building blocks that keep hot keys out of single tasks."""
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,9 +9,22 @@ from pyspark.sql import functions as F
 
 from setwarden.jobs import bulk, intake
 from setwarden.plans import scans
-from setwarden.plans.checkpoints import SHARED_FOLDER_SETTING, counted_checkpoint, shared_folder
+from setwarden.plans.checkpoints import (
+    SHARED_FOLDER_SETTING,
+    counted_checkpoint,
+    discard,
+    scratch_table,
+    shared_folder,
+)
 from setwarden.plans.components import connected_components
-from setwarden.plans.joins import BROADCAST_KEYS_SETTING, attach, narrow
+from setwarden.plans.joins import (
+    BROADCAST_KEYS_SETTING,
+    MAX_PUSHED_VALUES,
+    attach,
+    narrow,
+    pair_up,
+    scan_filter,
+)
 from setwarden.plans.scans import SLICE_ROWS_SETTING, Ordering
 from tests.brute_force.service import grouped
 from tests.helpers import assert_rows, final_plan, frame, rows_of, settings
@@ -164,3 +178,27 @@ def test_checking_and_cleaning_need_no_shuffle_and_no_python(spark, sample, job)
     plan = final_plan(job(spark, sample.folder))
     assert "Exchange" not in plan
     assert "Python" not in plan
+
+
+def test_the_product_of_one_key_is_whole_and_spread_over_tasks(spark):
+    left, right = (spark.range(600).selectExpr("id DIV 500 AS key", f"id AS {s}") for s in "ab")
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        pairs = pair_up(left, right, ["key"], block_rows=50)
+        rows = rows_of(pairs.select("a", "b", F.spark_partition_id()))
+    assert len(rows) == len({row[:2] for row in rows}) == 500**2 + 100**2
+    assert max(map(len, grouped(rows, lambda row: row[2]).values())) < len(rows) / 8
+
+
+@pytest.mark.parametrize(("wanted", "kept"), [(0, 0), (3, 3), (MAX_PUSHED_VALUES + 1, 5_000)])
+def test_a_scan_filter_keeps_everything_beyond_its_limit(spark, wanted, kept):
+    assert spark.range(5_000).where(scan_filter(spark.range(wanted), "id")).count() == kept
+
+
+def test_only_a_scratch_table_can_be_discarded(spark):
+    table = scratch_table(spark.range(3))
+    folder = Path(table.inputFiles()[0].removeprefix("file:")).parent
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    discard(table)
+    assert not folder.exists()
