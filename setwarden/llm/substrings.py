@@ -126,6 +126,11 @@ class _Cutter:
         return data, offsets, segments._replace(anchors=anchors)
 
 
+def _short(anchors: np.ndarray) -> np.ndarray:
+    """Anchors without their bucket number, which is all of them that is shuffled."""
+    return anchors.astype(np.int32)
+
+
 def _mark_copies(texts: DataFrame) -> DataFrame:
     """Give each document the `first_id` of its text. Later copies go whole, and need no search."""
     digests = texts.selectExpr(
@@ -174,7 +179,7 @@ def _shared_anchors(texts: DataFrame, cutter: _Cutter, max_segments: int) -> Dat
             sent, buckets, weights = sent[order], buckets[order], weights[order]
             firsts = run_starts(buckets)
             lists = {
-                "anchors": anchors[sent],
+                "anchors": _short(anchors[sent]),
                 "text_hashes": batch["text_hash"].to_numpy()[rows[sent]],
                 "weights": weights,
             }
@@ -200,9 +205,9 @@ def _shared_anchors(texts: DataFrame, cutter: _Cutter, max_segments: int) -> Dat
 
     dealt = texts.sortWithinPartitions("text_hash").mapInArrow(
         deal_anchors,
-        "bucket BIGINT, anchors ARRAY<BIGINT>, text_hashes ARRAY<BIGINT>, weights ARRAY<INT>",
+        "bucket BIGINT, anchors ARRAY<INT>, text_hashes ARRAY<BIGINT>, weights ARRAY<INT>",
     )
-    schema = "text_hash BIGINT, anchor BIGINT, crowd BIGINT"
+    schema = "text_hash BIGINT, anchor INT, crowd BIGINT"
     return dealt.groupBy("bucket").applyInArrow(find_shared, schema)
 
 
@@ -227,11 +232,12 @@ def _deal_segments(
     window = cutter.window
     for batch in text_slices(batches, _SLICE_BYTES // 4):
         data, offsets, segments = cutter.cut(batch)
-        is_shared = pc.is_in(segments.anchors, batch["anchors"].flatten())
+        is_shared = pc.is_in(_short(segments.anchors), batch["anchors"].flatten())
         segments = segments.select(np.flatnonzero(is_shared))
         # All windows of a segment must overlap, so that its repeated ones form a single span.
-        segments = segments.split(np.where(np.isin(segments.anchors, crowded), 1, window))
-        homes, single = segments.anchors.astype(np.uint64), np.isin(segments.anchors, crowded)
+        segments = segments.split(np.where(np.isin(_short(segments.anchors), crowded), 1, window))
+        homes = segments.anchors.astype(np.uint64)
+        single = np.isin(_short(segments.anchors), crowded)
         homes[single] = window_hashes(data, segments.starts[single], window)
         homes = (homes % np.uint64(n_shards)).view(np.int64)
 
