@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from setwarden.model import BUCKET, DELETE, MEMBER, REPLACE
 from setwarden.operators.intake import listings
 from setwarden.plans.checkpoints import measured_checkpoint
-from setwarden.plans.joins import attach, divide, narrow, stack
+from setwarden.plans.joins import attach, can_broadcast, divide, narrow, stack
 
 INSERTED, DELETED = "inserted", "deleted"
 
+_BYTES_PER_ROW = 48
 _MARKS = {
     "put_seq": f"action != '{DELETE}'",
     "delete_seq": f"action = '{DELETE}'",
@@ -51,14 +52,16 @@ def last_replaces(changes: DataFrame) -> DataFrame:
 class NetChange:
     """The net operations of a log, computed once and stored, to apply to any membership.
 
-    Members that they can't affect are told apart at the scan and are never shuffled. Of the others,
-    those of replaced buckets are shuffled by bucket, and those that are listed by value.
+    Few operations are broadcast. With more, the members that they can't affect are told apart at
+    the scan and are never shuffled. Of the others, those of replaced buckets are shuffled by
+    bucket, and those that are listed by value.
     """
 
     def __init__(self, operations: DataFrame):
         self._operations, self._counts = measured_checkpoint(
             operations.drop("last_seq"),
             listed=F.count("*"),
+            n_bytes=F.sum(F.octet_length("bucket_value") + _BYTES_PER_ROW),
             cleared=F.approx_count_distinct(F.when(F.col("cleared"), F.xxhash64(*BUCKET))),
         )
         self._cleared = self._operations.where("cleared").select(*BUCKET)
@@ -66,6 +69,10 @@ class NetChange:
 
     def apply(self, members: DataFrame) -> DataFrame:
         """The membership after the change."""
+        if can_broadcast(members.sparkSession, self._counts["n_bytes"]):
+            spared = members.join(F.broadcast(self._cleared), list(BUCKET), "left_anti")
+            unlisted = spared.join(F.broadcast(self._operations), list(MEMBER), "left_anti")
+            return stack(unlisted, self._present).select(*MEMBER)
         endangered, others = divide(members, self._cleared, BUCKET, self._counts["cleared"])
         listed, untouched = divide(others, self._operations, MEMBER, self._counts["listed"])
         spared = attach(endangered, self._cleared.distinct(), BUCKET, "left_anti")

@@ -53,8 +53,9 @@ def bucket_sizes(members: DataFrame) -> DataFrame:
 
 def count_buckets(members: DataFrame, picks: DataFrame) -> DataFrame:
     """The `value_count` of each picked bucket, 0 if it has no members."""
-    sizes = bucket_sizes(members.where(scan_filter(picks, "bucket_id")))
-    sized = _picked(picks).join(sizes, list(BUCKET), "left")
+    if picks.count() <= MAX_PUSHED_VALUES:
+        members = members.where(scan_filter(picks, "bucket_id"))
+    sized = _picked(picks).join(bucket_sizes(members), list(BUCKET), "left")
     return sized.fillna(0, subset="value_count")
 
 

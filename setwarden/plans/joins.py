@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_KEYS_SETTING = "spark.setwarden.maxBroadcastKeys"
@@ -29,6 +29,11 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return hashed_rows.join(hashed_facts, [_HASH, *keys], how).drop(_HASH)
 
 
+def can_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether a side of this measured size is within the session's limit for broadcast joins."""
+    return n_bytes <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int) -> DataFrame:
     """Drop most rows whose key isn't in `wanted` right at the scan, if that can be done cheaply.
 
