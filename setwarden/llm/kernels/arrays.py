@@ -52,6 +52,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
         sizes = pc.binary_length(batch["text"]).to_numpy()
         for rows in slices_by_weight(sizes, max_bytes):
             yield batch[rows]
+            # Workers outlive their tasks, and would otherwise keep their largest working set.
+            pa.default_memory_pool().release_unused()
 
 
 def octets(data: bytes) -> np.ndarray:
