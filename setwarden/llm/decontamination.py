@@ -1,4 +1,4 @@
-"""Find the documents that hold a benchmark item, word for word or lightly edited.
+"""Find the documents that hold a benchmark item or an excerpt, word for word or lightly edited.
 
 Items are indexed by their CGK embeddings (`kernels/edit_search.py`), and the index goes to the
 documents, which are searched where they are read. A benchmark too large for one index is cut into
@@ -8,12 +8,13 @@ blocks, each of which takes one pass over the documents.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from setwarden.llm.columns import annotate, document_key, unused_name, valid_text
@@ -26,6 +27,9 @@ _SLICE_BYTES = 8 * 1024**2
 _BYTES_PER_ITEM = 64
 _SEPARATORS_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
+# The id of the item that a pattern comes from, and whether the pattern counts as all of it.
+_Source = tuple[int | None, bool]
+
 
 @dataclass(frozen=True)
 class LeakSettings:
@@ -35,20 +39,29 @@ class LeakSettings:
     other. Unedited passages are always found, and those with the most edits allowed with
     probability `recall`. Items of under `min_item_bytes`, which any text may hold by chance, are
     not looked for. One of over `max_item_bytes` is cut into equal parts, each of which is looked
-    for and counts as the item. One index takes about `block_bytes` of items, and is some 30 times
-    that size.
+    for and counts as the item.
+
+    A text may quote only some of an item, or have lost one of its lines to an earlier filter. So
+    overlapping excerpts of `excerpt_bytes` are looked for too, which finds any unedited passage
+    that is a quarter longer than that. Repetitive excerpts prove nothing and are left out, and
+    None asks for whole items only.
+
+    One index takes about `block_bytes` of items, and is some 100 times that size.
     """
 
     edit_rate: float = 0.1
     recall: float = 0.95
     min_item_bytes: int = 20
     max_item_bytes: int = 1_000
-    block_bytes: int = 4 * 1024**2
+    excerpt_bytes: int | None = 64
+    block_bytes: int = 1024**2
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not 0 <= self.edit_rate < 1 / BLOCK or self.min_item_bytes < BLOCK:
             raise ValueError(f"edit_rate must be under 1/{BLOCK}, and items have {BLOCK} bytes")
+        if self.excerpt_bytes is not None and self.excerpt_bytes < self.min_item_bytes:
+            raise ValueError("excerpt_bytes must be at least min_item_bytes")
 
 
 DEFAULT_SETTINGS = LeakSettings()
@@ -62,7 +75,8 @@ def normalise(text: str) -> bytes:
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Add the leaked `item_ids`, their least `edit_distance` (or null) and `contaminated`.
+    """Add the leaked `item_ids`, `contaminated`, and the least `edit_distance` of a whole item,
+    which is null where a text holds no more than excerpts.
 
     `benchmark` has `item_id` and `text`. Null and empty texts hold and match nothing, and an empty
     benchmark flags nothing. An item without an id contaminates but is not listed. Repeated rows
@@ -71,11 +85,12 @@ def flag_contaminated(
     leaks = _leaks(docs, benchmark, settings).groupBy("key").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.min("edit_distance").alias("edit_distance"),
+        F.lit(True).alias("contaminated"),
     )
     return annotate(docs, document_key(), scratch_table(leaks)).withColumns(
         {
             "item_ids": F.coalesce("item_ids", F.array().cast("array<long>")),
-            "contaminated": F.col("edit_distance").isNotNull(),
+            "contaminated": F.col("contaminated").isNotNull(),
         }
     )
 
@@ -99,35 +114,57 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Dat
     passes = []
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
-        usable = {
-            (part, row.item_id)
-            for row in block.distinct().collect()
-            for part in _parts(normalise(row.text), settings.max_item_bytes)
-            if len(part) >= settings.min_item_bytes
-        }
-        if usable:
-            patterns, item_ids = zip(*sorted(usable, key=lambda item: item[0]))
+        sources = _patterns(block.distinct().collect(), settings)
+        if patterns := sorted(sources):
             index = EditSearch(patterns, settings.edit_rate, settings.recall, settings.seed)
-            search = partial(_search, index=index, item_ids=item_ids)
+            search = partial(_search, index=index, sources=[tuple(sources[p]) for p in patterns])
             passes.append(scratch_table(texts.mapInArrow(search, schema)))
     return stack(*passes) if passes else docs.sparkSession.createDataFrame([], schema)
 
 
+def _patterns(items: Iterable[Row], settings: LeakSettings) -> dict[bytes, set[_Source]]:
+    """The strings to look for, each with the items that it stands for."""
+    sources = defaultdict(set)
+    for item_id, text in items:
+        item = normalise(text)
+        for part in _parts(item, settings.max_item_bytes):
+            if len(part) >= settings.min_item_bytes:
+                sources[part].add((item_id, True))
+        for excerpt in _excerpts(item, settings.excerpt_bytes):
+            sources[excerpt].add((item_id, False))
+    return sources
+
+
 def _parts(item: bytes, max_bytes: int) -> list[bytes]:
     count = math.ceil(len(item) / max_bytes)
     return [item[n * len(item) // count : (n + 1) * len(item) // count] for n in range(count)]
 
 
+def _excerpts(item: bytes, size: int | None) -> Iterator[bytes]:
+    if size is None or len(item) <= size:
+        return
+    for start in (*range(0, len(item) - size, size // 4), len(item) - size):
+        excerpt = item[start : start + size]
+        if 2 * len({excerpt[at : at + 4] for at in range(size - 3)}) > size:
+            yield excerpt
+
+
 def _search(
-    batches: Iterator[pa.RecordBatch], index: EditSearch, item_ids: tuple[int | None, ...]
+    batches: Iterator[pa.RecordBatch], index: EditSearch, sources: list[tuple[_Source, ...]]
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES):
-        if matches := index.search([normalise(text.as_py()) for text in batch["text"]]):
-            rows, items, distances = zip(*matches)
+        matches = index.search([normalise(text.as_py()) for text in batch["text"]])
+        leaks = [
+            (row, item_id, distance if is_whole else None)
+            for row, pattern, distance in matches
+            for item_id, is_whole in sources[pattern]
+        ]
+        if leaks:
+            rows, item_ids, distances = zip(*leaks)
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(list(rows)),
-                    "item_id": pa.array([item_ids[item] for item in items], pa.int64()),
+                    "item_id": pa.array(item_ids, pa.int64()),
                     "edit_distance": pa.array(distances, pa.int32()),
                 }
             )

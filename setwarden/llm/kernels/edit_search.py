@@ -59,7 +59,8 @@ class WalkIndex:
         parts = self._keys(b"".join(items), offsets[:-1], np.diff(offsets), offsets)
         keys = np.concatenate([keys for _, keys in parts]).ravel()
         order = np.argsort(keys)
-        self._sorted_keys, self._owners = keys[order], order // (n_walks * KEYS_PER_WALK)
+        self._sorted_keys = keys[order]
+        self._owners = (order // (n_walks * KEYS_PER_WALK)).astype(np.int32)
 
     def collisions(
         self, data: bytes, starts: np.ndarray, lengths: np.ndarray, offsets: np.ndarray
@@ -101,7 +102,7 @@ class WalkIndex:
             for places in self._places:
                 steps = (places * _STEPS_PER_BYTE * lengths[part]).astype(np.int64)
                 keys = (keys + embedded[steps, walks, np.arange(len(at))]) * MULTIPLIERS[0]
-            yield part.start, keys.reshape(-1, len(at)).T
+            yield part.start, (keys >> 32).astype(np.uint32).reshape(-1, len(at)).T
 
 
 class EditSearch:
@@ -126,7 +127,7 @@ class EditSearch:
         order = order[run_starts(blocks[order], owners[order])]
         self._blocks, self._owners, self._shifts = blocks[order], owners[order], shifts[order]
         self._intact = np.maximum(np.bincount(self._owners) - self.budgets, 1)
-        self._spare_bits = 64 - (len(blocks).bit_length() + 6)
+        self._spare_bits = 64 - (len(run_starts(self._blocks)).bit_length() + 6)
         self._present = np.zeros(1 << (64 - self._spare_bits), bool)
         self._present[self._slots(blocks)] = True
 

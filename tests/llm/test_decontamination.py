@@ -68,14 +68,27 @@ def test_leaks_are_flagged_in_blocks_whatever_their_case_and_place(spark):
     rows += [(6, "and so on " * 200_000 + items[2].replace(" ", "", 2)), (None, items[3])]
     listed = [*zip([0, 1, 2, None], items), (0, items[0]), (7, None), (8, ""), (9, "yes")]
     docs, benchmark = documents(spark, rows), frame(spark, SCHEMAS["benchmark"], listed)
-    found = collected(flag_contaminated(docs, benchmark, LeakSettings(block_bytes=600)))
+    in_blocks = LeakSettings(block_bytes=600)
+    found = collected(flag_contaminated(docs, benchmark, in_blocks))
     assert [(row["contaminated"], row["item_ids"], row["edit_distance"]) for row in found] == [
-        *[(False, [], None)] * 4,
+        *[(False, [], None)] * 3,
+        (True, [0], None),
         *[(True, [0, 1], 0)] * 2,
         (True, [2], 2),
         (True, [], 0),
     ]
-    assert [row["doc_id"] for row in collected(drop_contaminated(docs, benchmark))] == [1, 2, 3, 4]
+    for chosen, kept in ((in_blocks, [1, 2, 3]), (LeakSettings(excerpt_bytes=None), [1, 2, 3, 4])):
+        left = collected(drop_contaminated(docs, benchmark, chosen))
+        assert [row["doc_id"] for row in left] == kept
+
+
+def test_any_long_passage_of_an_item_is_a_leak_and_no_short_one(spark):
+    item, before, after = (text.replace("é", "e") for text in texts(6, 3, 50))
+    passages = [item[at : at + size] for size in (80, 40) for at in range(len(item) - size + 1)]
+    docs = documents(spark, enumerate(f"{before} {passage} {after}" for passage in passages))
+    benchmark = frame(spark, SCHEMAS["benchmark"], [(1, item), (2, item.upper())])
+    found = [row["item_ids"] for row in collected(flag_contaminated(docs, benchmark))]
+    assert found == [[1, 2] if len(passage) == 80 else [] for passage in passages]
 
 
 def test_empty_tables(spark):

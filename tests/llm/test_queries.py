@@ -130,5 +130,14 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, folder), queries.packing_plan(docs))
 
 
+def test_a_leak_is_caught_after_line_dedup_has_cut_a_line_out_of_it(spark, tmp_path):
+    item, bodies = "\n".join(texts(3, 3, 16)), texts(4, 13, 100)
+    # Made up: twelve texts that share the item's middle line, and a clean one.
+    corpus = [f"{body} {item} {body[::-1]}" for body in bodies[:12]] + bodies[12:]
+    rows = [(n, text, "en", "web", len(text)) for n, text in enumerate(corpus)]
+    folder = write_corpus(spark, tmp_path, documents=rows, benchmark=[(1, item)])
+    assert_rows(corpus_pipeline.run(spark, folder).select("doc_id"), [(12,)])
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, write_corpus(spark, tmp_path)), [])
