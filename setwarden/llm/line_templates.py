@@ -41,7 +41,7 @@ def drop_template_lines(
     Adds `dropped_lines`, the numbers from 0 of the removed lines; the others stay as they were,
     joined by line feeds. `similarity` is the share of a line's fields that must be constant. With
     `keep_first`, the text with the smallest `doc_id` among a template's texts keeps its lines,
-    so that widely copied prose survives once.
+    so that widely copied prose survives once; between texts with the same id, a hash decides.
 
     Equal texts count once and get equal results, so copies and repeated rows don't turn their own
     lines into boilerplate. Blank lines stay, a line of nothing but variable tokens is compared
@@ -107,13 +107,15 @@ def _masked(line: Column, words: Column) -> Column:
 
 def _recurring(lines: DataFrame, node: str, min_texts: int) -> DataFrame:
     """The nodes of the tree that enough different texts reach, each with the first such text."""
+    # Orders by id and then by hash. A struct would do that too, but is aggregated by sorting.
+    rank = F.col("doc_id").cast("decimal(19, 0)") * 10**17 + F.pmod("text_hash", F.lit(10**17))
     return (
         lines.groupBy(node, "text_hash")
         .agg(F.min("doc_id").alias("doc_id"))
         .groupBy(node)
         .agg(
             F.count("*").alias("n_texts"),
-            F.coalesce(F.min_by("text_hash", "doc_id"), F.min("text_hash")).alias("first_text"),
+            F.coalesce(F.min_by("text_hash", rank), F.min("text_hash")).alias("first_text"),
         )
         .where(F.col("n_texts") >= min_texts)
     )

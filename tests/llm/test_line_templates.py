@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 from setwarden.llm.line_templates import FIELDS_PER_LINE, drop_template_lines
+from tests.helpers import settings
 from tests.llm.helpers import collected, documents, prose, texts
 
 
@@ -69,3 +70,13 @@ def test_odd_rows_copies_and_an_empty_table(spark):
     found = [row["text"] for row in collected(drop_template_lines(docs, min_texts=3))]
     assert found == [None, "", "kept\n" * 50_000, "", "", *["a much copied text"] * 30, " "]
     assert collected(drop_template_lines(docs.limit(0))) == []
+
+
+def test_the_same_text_is_first_in_any_order_of_rows_that_share_an_id(spark):
+    rows = [(2**63 - 1, f"{body}\nShare this") for body in texts(3, 12, 5)]
+    results = []
+    for ordered, n_partitions in ((rows, "1"), (rows[::-1], "7")):
+        with settings(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+            found = collected(drop_template_lines(documents(spark, ordered), keep_first=True))
+        results.append([row["text"] for row in found if not row["dropped_lines"]])
+    assert results[0] == results[1] and len(results[0]) == 1
