@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from setwarden.llm.kernels.bin_completion import pack_sizes
 from setwarden.plans.checkpoints import scratch_table
 
+# With more shards than this, a task packs several of them, one after another.
+_MAX_TASKS = 20_000
+
 
 def pack_pieces(
     pieces: DataFrame, max_tokens: int = 2_048, shard_pieces: int = 20_000, effort: int = 200
@@ -63,7 +66,7 @@ def pack_pieces(
 
     schema = unplaced.select("row").schema.add("sequence_id", "long").add("offset", "long")
     # The rows are small and the search is not, so adaptive execution must not merge the shards.
-    shards = unplaced.repartition(n_shards, "shard").groupBy("shard")
+    shards = unplaced.repartition(min(n_shards, _MAX_TASKS), "shard").groupBy("shard")
     return shards.applyInArrow(pack_shard, schema).select("row.*", "sequence_id", "offset")
 
 
