@@ -64,23 +64,37 @@ def group_near_duplicates(
     A null text is empty, and all texts without words share the fingerprint zero. Repeated rows get
     the same result. A row without a `doc_id` links like any other but never names its group.
     """
-    return annotate(docs, document_key(), _groups(docs, shingle_words, max_distance, tile_size))
+    groups = _groups(docs, shingle_words, max_distance, tile_size)
+    return annotate(docs, document_key(), groups.drop("n_rows"))
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_size: int = 2_048
 ) -> DataFrame:
-    """Keep the row with the smallest `doc_id` of each group, once, with its columns unchanged."""
-    key = unused_name(docs, "_key")
+    """Keep the row with the smallest `doc_id` of each group, once, with its columns unchanged.
+
+    Of rows that agree in both id and text, any one stays. Only those are shuffled a second time.
+    """
     groups = _groups(docs, shingle_words, max_distance, tile_size)
-    keepers = groups.where("key.doc_id <=> component_id").select(F.col("key").alias(key))
-    kept = docs.withColumn(key, document_key()).join(keepers, key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    keepers = scratch_table(
+        groups.where("key.doc_id <=> component_id").select("key", F.expr("n_rows > 1 AS repeated"))
+    )
+    key = unused_name(docs, "_key")
+    keyed = docs.withColumn(key, document_key())
+    single, repeated = (
+        keyed.join(keepers.where(kind).select(F.col("key").alias(key)), key, "left_semi")
+        for kind in ("NOT repeated", "repeated")
+    )
+    return single.unionByName(repeated.dropDuplicates([key])).drop(key)
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, tile_size: int) -> DataFrame:
     simhash = fingerprint(whole_text(), shingle_words).alias("fingerprint")
-    prints = scratch_table(docs.select(document_key().alias("key"), simhash).distinct())
+    prints = scratch_table(
+        docs.select(document_key().alias("key"), simhash)
+        .groupBy("key", "fingerprint")
+        .agg(F.count("*").alias("n_rows"))
+    )
     nodes = prints.select("fingerprint", "key.doc_id")
     return attach(prints, link_fingerprints(nodes, max_distance, tile_size), ["fingerprint"])
 

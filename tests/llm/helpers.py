@@ -3,7 +3,7 @@
 import os
 import random
 
-from tests.helpers import frame
+from tests.helpers import LARGE_DATA_SETTINGS, frame, recorded_stages, settings
 
 DOCUMENTS = "doc_id BIGINT, text STRING"
 # Names that the operators use for working columns, and one that needs quoting.
@@ -39,3 +39,15 @@ def collected(result):
     assert all(row.pop(name) == name for row in rows for name in CLASHING)
     first = result.columns[0]
     return sorted(rows, key=lambda row: (row[first] is None, row[first] or 0))
+
+
+def times_shuffled(spark, operator):
+    """How often an operator shuffles the text of a corpus, when no join is broadcast."""
+    docs = frame(spark, DOCUMENTS, list(enumerate(texts(0, 100, 2_000))))
+
+    def shuffled_bytes(apply):
+        with settings(spark, LARGE_DATA_SETTINGS), recorded_stages(spark) as stages:
+            apply(docs).write.format("noop").mode("append").save()
+        return sum(stage.shuffleWriteBytes() for stage in stages)
+
+    return round(shuffled_bytes(operator) / shuffled_bytes(lambda rows: rows.repartition(16)))

@@ -10,7 +10,7 @@ import xxhash
 from setwarden.llm.kernels.pigeonring import Ring
 from setwarden.llm.simhash import drop_near_duplicates, group_near_duplicates, link_fingerprints
 from tests.helpers import assert_rows, frame
-from tests.llm.helpers import collected, documents, texts
+from tests.llm.helpers import collected, documents, texts, times_shuffled
 
 
 def simhash(text):
@@ -84,3 +84,7 @@ def test_one_row_of_each_group_stays(spark):
     kept = [tuple(row.values()) for row in collected(drop_near_duplicates(docs))]
     assert kept == [(1, "A  b"), (4, None), (None, "c")]
     assert collected(drop_near_duplicates(docs.limit(0))) == []
+
+
+def test_dropping_shuffles_the_text_once(spark):
+    assert times_shuffled(spark, drop_near_duplicates) == 1
