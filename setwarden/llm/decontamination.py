@@ -1,8 +1,8 @@
 """Find the documents that hold a benchmark item or an excerpt, word for word or lightly edited.
 
 Items are indexed by their CGK embeddings (`kernels/edit_search.py`), and the index goes to the
-documents, which are searched where they are read. A benchmark too large for one index is cut into
-blocks, each of which takes one pass over the documents.
+documents, which are judged where they are read and are not shuffled. A benchmark too large for one
+index is cut into blocks; each takes one pass, and their findings are joined to the documents.
 """
 
 from __future__ import annotations
@@ -11,10 +11,9 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from setwarden.llm.columns import annotate, document_key, unused_name, valid_text
@@ -25,6 +24,7 @@ from setwarden.plans.joins import stack
 
 _SLICE_BYTES = 8 * 1024**2
 _BYTES_PER_ITEM = 64
+_LEAKS = "ARRAY<STRUCT<item_id: BIGINT, edit_distance: INT>>"
 _SEPARATORS_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 # The id of the item that a pattern comes from, and whether the pattern counts as all of it.
@@ -82,44 +82,47 @@ def flag_contaminated(
     benchmark flags nothing. An item without an id contaminates but is not listed. Repeated rows
     get the same result, and repeated items are listed once.
     """
-    leaks = _leaks(docs, benchmark, settings).groupBy("key").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        F.min("edit_distance").alias("edit_distance"),
-        F.lit(True).alias("contaminated"),
-    )
-    return annotate(docs, document_key(), scratch_table(leaks)).withColumns(
-        {
-            "item_ids": F.coalesce("item_ids", F.array().cast("array<long>")),
-            "contaminated": F.col("contaminated").isNotNull(),
-        }
-    )
+    name = unused_name(docs, "_leaks")
+    leaks = F.col(name)
+    verdict = {
+        "item_ids": F.sort_array(F.array_distinct(F.array_compact(leaks["item_id"]))),
+        "edit_distance": F.array_min(leaks["edit_distance"]),
+        "contaminated": F.size(leaks) > 0,
+    }
+    return _with_leaks(docs, name, benchmark, settings).withColumns(verdict).drop(name)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Keep the rows that `flag_contaminated` leaves unflagged, with their columns unchanged."""
-    key = unused_name(docs, "_key")
-    leaky = _leaks(docs, benchmark, settings).select(F.col("key").alias(key))
-    return docs.withColumn(key, document_key()).join(leaky, key, "left_anti").drop(key)
+    name = unused_name(docs, "_leaks")
+    return _with_leaks(docs, name, benchmark, settings).where(F.size(name) == 0).drop(name)
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
-    """One row for each document `key` and `item_id` that it holds."""
-    texts = docs.select(document_key().alias("key"), valid_text().alias("text"))
+def _with_leaks(
+    docs: DataFrame, name: str, benchmark: DataFrame, settings: LeakSettings
+) -> DataFrame:
+    """Add the column `name`, which lists the `item_id` and `edit_distance` of a text's leaks."""
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"))
     n_bytes = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 1
     n_blocks = math.ceil(n_bytes / settings.block_bytes)
-    schema = "key STRUCT<doc_id: BIGINT, text_hash: BIGINT>, item_id BIGINT, edit_distance INT"
-    passes = []
-    for number in range(n_blocks):
+
+    def leaks_of_block(number: int) -> Column:
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
-        sources = _patterns(block.distinct().collect(), settings)
-        if patterns := sorted(sources):
-            index = EditSearch(patterns, settings.edit_rate, settings.recall, settings.seed)
-            search = partial(_search, index=index, sources=[tuple(sources[p]) for p in patterns])
-            passes.append(scratch_table(texts.mapInArrow(search, schema)))
-    return stack(*passes) if passes else docs.sparkSession.createDataFrame([], schema)
+        return _search(_patterns(block.distinct().collect(), settings), settings)
+
+    if n_blocks == 1:
+        return docs.withColumn(name, leaks_of_block(0))
+    key = document_key()
+    passes = [
+        scratch_table(docs.select(key.alias("key"), F.explode(leaks_of_block(number)).alias(name)))
+        for number in range(n_blocks)
+    ]
+    found = stack(*passes).groupBy("key").agg(F.collect_set(name).alias(name))
+    return annotate(docs, key, scratch_table(found)).withColumn(
+        name, F.coalesce(name, F.array().cast(_LEAKS))
+    )
 
 
 def _patterns(items: Iterable[Row], settings: LeakSettings) -> dict[bytes, set[_Source]]:
@@ -149,22 +152,23 @@ def _excerpts(item: bytes, size: int | None) -> Iterator[bytes]:
             yield excerpt
 
 
-def _search(
-    batches: Iterator[pa.RecordBatch], index: EditSearch, sources: list[tuple[_Source, ...]]
-) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, _SLICE_BYTES):
-        matches = index.search([normalise(text.as_py()) for text in batch["text"]])
-        leaks = [
-            (row, item_id, distance if is_whole else None)
-            for row, pattern, distance in matches
-            for item_id, is_whole in sources[pattern]
-        ]
-        if leaks:
-            rows, item_ids, distances = zip(*leaks)
-            yield pa.record_batch(
-                {
-                    "key": batch["key"].take(list(rows)),
-                    "item_id": pa.array(item_ids, pa.int64()),
-                    "edit_distance": pa.array(distances, pa.int32()),
-                }
-            )
+def _search(sources: dict[bytes, set[_Source]], settings: LeakSettings) -> Column:
+    """The leaks of these patterns in each row's `text`."""
+    if not sources:
+        return F.array().cast(_LEAKS)
+    index = EditSearch(sorted(sources), settings.edit_rate, settings.recall, settings.seed)
+    origins = [tuple(sources[pattern]) for pattern in index.items]
+    record = pa.struct({"item_id": pa.int64(), "edit_distance": pa.int32()})
+
+    @F.arrow_udf(_LEAKS)
+    def search(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        batches = (pa.record_batch({"text": texts}) for texts in columns)
+        for batch in text_slices(batches, _SLICE_BYTES):
+            texts = [normalise(text.as_py()) for text in batch["text"]]
+            leaks = [set() for _ in texts]
+            for row, pattern, distance in index.search(texts):
+                for item_id, is_whole in origins[pattern]:
+                    leaks[row].add((item_id, distance if is_whole else None))
+            yield pa.array(map(list, leaks), pa.list_(record))
+
+    return search(valid_text())

@@ -9,7 +9,7 @@ from setwarden.llm.decontamination import LeakSettings, drop_contaminated, flag_
 from setwarden.llm.kernels.edit_search import EditSearch, WalkIndex, infix_distance
 from setwarden.llm.tables import SCHEMAS
 from tests.helpers import frame
-from tests.llm.helpers import collected, documents, prose, texts
+from tests.llm.helpers import collected, documents, prose, texts, times_shuffled
 
 
 def plain_distance(pattern, text):
@@ -104,3 +104,8 @@ def test_very_long_and_very_repetitive_items(spark):
     benchmark = frame(spark, SCHEMAS["benchmark"], [(1, long), (2, zeros)])
     found = collected(flag_contaminated(docs, benchmark))
     assert [row["item_ids"] for row in found] == [[1], [1], [2], []]
+
+
+def test_texts_are_judged_without_being_shuffled(spark):
+    benchmark = frame(spark, SCHEMAS["benchmark"], [(1, *texts(0, 1, 30))])
+    assert times_shuffled(spark, lambda docs: drop_contaminated(docs, benchmark)) == 0
