@@ -31,13 +31,25 @@ FURNITURE_NAMES = ADVERT_NAMES | frozenset(
     recommended related replies reply respond search share sharing side sidebar signup social
     subscribe tags toolbar topbar widget""".split()
 )
+# What is run together with those words, as in `mainmenu` and `commentlist`.
+_AFFIXES = re.compile(r"^(?:main|page|site|sub|top)|(?:area|bar|box|form|links|list|wrap|wrapper)$")
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 NOTICE = re.compile(r"cookie|all rights reserved|©|privacy policy|subscribe|sign in|advertisement")
+ADVERT_LABELS = frozenset("advertisement sponsored anzeige werbung publicité publicidad".split())
+# Headings, in English, German, French and Spanish, of the sections that follow an article.
+FURNITURE_HEADING = re.compile(
+    r"(?:\d+ |reader )?(?:comments?|replies|kommentare|commentaires|comentarios)(?: \(\d+\))?"
+    r"|leave a (?:comment|reply)|related(?: articles| posts| stories)?|share this(?: \w+)?"
+    r"|you (?:may|might) also like"
+)
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 # The classifier: what each feature of a block adds to its log-odds of being content.
 WEIGHTS = {
     "bias": -3.2,
     "in_furniture": -15.0,
+    "under_furniture_heading": -15.0,
+    "advert_label": -15.0,
     "in_article": 5.2,
     "in_named_content": 1.5,
     "beside_declared_content": -3.0,
@@ -88,13 +100,16 @@ def _features(page: Page) -> Iterator[dict[str, float]]:
     declared, replies = article or named, layout.replies()
     densest = layout.densest(declared)
     n_headlines = sum(e.tag == "h1" and e not in layout.furniture for e in page.elements)
-    for block in page.blocks:
+    for block, is_announced in zip(page.blocks, _under_furniture_heading(page)):
         text, element = block.text, block.element
         is_title = element in article or text[:30] in page.title or n_headlines == 1
         headline = element.tag == "h1" and is_title
+        heads_content = element in declared and (headline or layout.heads_section(element))
         yield {
             "bias": 1,
-            "in_furniture": element in layout.furniture and not (headline and element in declared),
+            "in_furniture": element in layout.furniture and not heads_content,
+            "under_furniture_heading": is_announced,
+            "advert_label": element.tag != "h1" and text[:20].lower() in ADVERT_LABELS,
             "in_article": element in article,
             "in_named_content": element in named,
             "beside_declared_content": bool(declared) and element not in declared and not headline,
@@ -108,6 +123,27 @@ def _features(page: Page) -> Iterator[dict[str, float]]:
         }
 
 
+def _under_furniture_heading(page: Page) -> Iterator[bool]:
+    """For each block, whether a heading such as "3 comments" stands over it.
+
+    A heading reaches to the end of its parent, or to the next heading of its rank or a higher one.
+    """
+    places = {element: place for place, element in enumerate(page.elements)}
+    last_inside = dict(places)
+    for element in reversed(page.elements[1:]):
+        last_inside[element.parent] = max(last_inside[element.parent], last_inside[element])
+    rank, reach = "", range(0)
+    for block in page.blocks:
+        element = block.element
+        if places[element] not in reach or element.tag in HEADINGS and element.tag <= rank:
+            reach = range(0)
+            is_subheading = element.tag in HEADINGS[1:]
+            if is_subheading and FURNITURE_HEADING.fullmatch(block.text.lower().rstrip(":")):
+                rank = element.tag
+                reach = range(places[element.parent], last_inside[element.parent] + 1)
+        yield bool(reach)
+
+
 def _smoothness(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
     """Tie each block to the one before it, and to the last with its parent and grandparent."""
     latest = {}
@@ -127,6 +163,7 @@ class _Layout:
     def __init__(self, page: Page) -> None:
         self._page = page
         self._headlines = self._totals(lambda block: block.element.tag == "h1")
+        self._firsts = self._first_blocks()
         self.furniture = self._find_furniture()
         self._prose = self._totals(lambda b: _prose(b) * (b.element not in self.furniture))
 
@@ -159,23 +196,39 @@ class _Layout:
 
     def replies(self) -> set[Element]:
         """Unmarked reader comments: three or more like boxes, each a byline and a little text."""
-        counts, firsts = self._totals(lambda block: 1), {}
-        for block in self._page.blocks:
-            element = block.element
-            while element and element not in firsts:
-                firsts[element], element = block, element.parent
+        counts = self._totals(lambda block: 1)
         boxes = [
             element
-            for element, first in firsts.items()
+            for element, first in self._firsts.items()
             if element.tag == "div" and 2 <= counts[element] <= 5 and _is_byline(first)
         ]
         kinds = Counter(map(_kind, boxes))
         return self._within({box for box in boxes if kinds[_kind(box)] >= 3})
 
+    def heads_section(self, element: Element) -> bool:
+        """Whether this is the heading in the `header` of a section that is no furniture."""
+        in_header = element.tag in HEADINGS and element.parent.tag == "header"
+        return in_header and element.parent.parent not in self.furniture
+
+    def _first_blocks(self) -> dict[Element, Block]:
+        firsts = {}
+        for block in self._page.blocks:
+            element = block.element
+            while element and element not in firsts:
+                firsts[element], element = block, element.parent
+        return firsts
+
+    def _is_link_target(self, element: Element) -> bool:
+        """Whether a section's id, such as `binary-search`, only spells out its heading."""
+        first = self._firsts.get(element)
+        if not first or element.tag not in ("section", *HEADINGS) or "-" not in element.id:
+            return False
+        return first.element.tag in HEADINGS and first.text.lower().split() == element.id.split("-")
+
     def _find_furniture(self) -> set[Element]:
         """Menus, adverts, comments and the like.
 
-        A wrapper such as `<div class="has-sidebar">` is none of those. It shows by holding the
+        A wrapper such as `<div class="sidebar-layout">` is none of those. It shows by holding the
         headline or the main element, and most of the page's prose.
         """
         main = self._within({element for element in self._page.elements if element.tag == "main"})
@@ -187,7 +240,7 @@ class _Layout:
             return _is_frame(element) or bool(holds_core) and 2 * prose[element] > prose[None]
 
         marked = filter(_is_named_furniture, self._page.elements)
-        return self._within({element for element in marked if not is_wrapper(element)})
+        return self._within({e for e in marked if not (is_wrapper(e) or self._is_link_target(e))})
 
     def _totals(self, weigh: Callable[[Block], float]) -> dict[Element | None, float]:
         """The weight of the blocks inside each element, and under None that of all blocks."""
@@ -224,7 +277,10 @@ def _is_frame(element: Element | None) -> bool:
 
 
 def _is_named_furniture(element: Element) -> bool:
-    return element.tag in FURNITURE_TAGS or bool(element.names & FURNITURE_NAMES)
+    names = element.names | {_AFFIXES.sub("", name) for name in element.names}
+    if element.tag in ("thead", "tr", "th"):
+        names -= {"header"}
+    return element.tag in FURNITURE_TAGS or bool(names & FURNITURE_NAMES)
 
 
 def _is_article(element: Element) -> bool:

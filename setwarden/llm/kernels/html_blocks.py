@@ -35,6 +35,8 @@ _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for ta
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes such as `has-comments` or `tag-social` tell an element's state or topic, not its role.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 
 
 @dataclass(eq=False)
@@ -44,6 +46,7 @@ class Element:
     tag: str
     names: frozenset[str]
     parent: Element | None
+    id: str = ""
 
 
 @dataclass
@@ -103,15 +106,17 @@ class Page:
             self._add_text(" " * (tag == "br"))
             return
         _, element, linked, hidden = self._open[-1]
-        names = frozenset()
+        names, given = frozenset(), {}
         if attribute_text:
             given = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attribute_text)}
             naming = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop"))
-            names = frozenset(map(str.lower, _NAME_PART.findall(naming)))
+            if given.get("aria-label", "").isalpha():
+                naming += " " + given["aria-label"]
+            names = frozenset(map(str.lower, _NAME_PART.findall(_MODIFIER.sub("", naming))))
             linked = linked or (tag == "a" and "href" in given)
             hidden |= "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
         if tag in _BLOCK_TAGS:
-            element = Element(tag, names, element)
+            element = Element(tag, names, element, given.get("id", ""))
             self.elements.append(element)
         else:
             hidden = hidden or tag in _UNREAD_TAGS or bool(names & self._skipped_names)

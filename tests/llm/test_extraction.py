@@ -42,6 +42,20 @@ LAYOUTS = {
         "<h2>", f'<div class="ad">{ASIDE}</div><p hidden>x</p><script>a="</p>"</script><h2>'
     )
     + "<button>Share</button></article>",
+    "classes of state and topic": '<div class="with-sidebar">'
+    f'<article class="post has-comments tag-social">{BODY}</article></div><div id="comments">'
+    + f"<p>{COMMENT}</p>" * 8,
+    "a wrapper named after furniture": f'<div class="sidebar-layout">{BODY}</div>{MENU}',
+    "names run together": f'<article>{BODY}<div id="cookiebar">{ASIDE}</div>'
+    f'<ol class="commentlist"><li>{COMMENT}</ol></article>',
+    "comments known by their heading": f"<article>{BODY}<section><h2>2 Comments</h2>"
+    + f"<article><h3>ann</h3><p>{COMMENT}</p></article>" * 2,
+    "a box amid the article": "<article>"
+    + BODY.replace("<p>Yes.", f"<div><h3>Related:</h3><p>{ASIDE}</p></div><p>Yes."),
+    "labelled adverts": "<article>"
+    + BODY.replace("<h2>", f'<p>Anzeige</p><div aria-label="Advertisement">{ASIDE}</div><h2>'),
+    "a section with a header": "<article>"
+    + BODY.replace("<h2>Part</h2>", "<section><header><h2>Part</h2></header>"),
 }
 
 
@@ -63,6 +77,14 @@ def test_the_article_is_found_in_each_layout(layout):
     assert main_text(f"<title>The title | Site</title><body>{LAYOUTS[layout]}</body>") == ARTICLE
 
 
+def test_sections_and_tables_whose_names_sound_like_furniture_stay():
+    page = f"""<article><h2 id="related-work">Related work</h2><p>{FIRST}</p>
+        <section id="binary-search"><h2>Binary search</h2>
+        <table><tr class="header"><th>steps<tr><td>20</table><p>{SECOND}</section></article>"""
+    wanted = ["Related work", FIRST, "Binary search", "steps", "20", SECOND]
+    assert main_text(page).split("\n") == wanted
+
+
 def test_neighbours_decide_a_block_that_the_classifier_alone_would_lose(monkeypatch):
     page = f"<div><p>{FIRST}</p><p>no</p><p>{SECOND}</p></div><div>{MENU}no</div>"
     assert main_text(page) == f"{FIRST}\nno\n{SECOND}"
