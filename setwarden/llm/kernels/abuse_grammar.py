@@ -19,18 +19,22 @@ from setwarden.llm.kernels.transducers import Arc, Transducer
 
 # Function words of English, German, French and Spanish, by the part that they play in a clause.
 WORD_CLASSES = {
-    "target": """you your yourself u he him she her they them du dich dir ihr euch ihn
+    "target": """you yourself u he him she her they them du dich dir ihr euch ihn
         tu toi vous lui tú usted ustedes eres""",
+    "owner": "your",
     "speaker": "i we ich wir je nous yo nosotros",
-    "intent": "will ll shall gonna going should must werde werden vais allons voy vamos",
+    "intent": "will ll shall gonna going should must werden",
+    "vow": "werde vais allons voy vamos",
     "negation": """not never no nobody hardly isn't aren't wasn't don't won't wouldn't can't ain't
         nicht nie niemals kein keine pas jamais nunca jamás""",
     "report": """said says say wrote writes called calls claimed claims told shouted yelled quoted
         sagte sagt nannte schrieb dit disait écrit traité dijo dice llamó escribió""",
+    "contrast": "but however aber mais pero",
     "filler": """a an the is are am was were be re s m to such so very really just all total
         complete absolute ein eine bist ist seid un une es est êtes tan muy una""",
-    "violence": """kill murder stab shoot strangle hurt beat burn destroy töten umbringen
-        erschießen tuer frapper égorger matar golpear apuñalar""",
+    "violence": """kill murder stab shoot strangle töten umbringen erschießen tuer égorger
+        matar apuñalar""",
+    "harm": "hurt beat burn destroy frapper golpear",
     "quote": '" “ ” „ « »',
 }
 
@@ -45,7 +49,13 @@ MAX_STRENGTH = 1.5
 # What the context multiplies an attack by.
 TARGETED = {"INSULT": 3.0, "THREAT": 1.5}
 UNTARGETED = {"INSULT": 1.0, "THREAT": 0.02}
-WITHOUT_INTENT, NEGATED, REPORTED = 0.35, 0.05, 0.1
+NEGATED, REPORTED = 0.05, 0.1
+# A verb's weight after "I will", after any other "will", and alone. Verbs of harm have everyday
+# senses, as in "this will destroy your data".
+THREATENING = {
+    "violence": {"vow": 1.0, "intent": 1.0, "idle": 0.35},
+    "harm": {"vow": 1.0, "intent": 0.1, "idle": 0.1},
+}
 
 ATTACKS = tuple(TARGETED)
 ALPHABET = (*WORD_CLASSES, "insult", "other", *ATTACKS)
@@ -88,10 +98,18 @@ def _threat(state: str, symbol: str) -> Iterable[Arc]:
     elif state == "done":
         yield symbol, 1.0, state
     else:
-        carries_on = state == "intent" and symbol in ("filler", "target", "negation")
-        yield symbol, 1.0, "intent" if symbol == "intent" or carries_on else "idle"
-        if symbol == "violence":
-            yield "THREAT", 1.0 if state == "intent" else WITHOUT_INTENT, "done"
+        yield symbol, 1.0, _intention(state, symbol)
+        if weights := THREATENING.get(symbol):
+            yield "THREAT", weights.get(state, weights["idle"]), "done"
+
+
+def _intention(state: str, symbol: str) -> str:
+    """Follow "I am going to" and "they will" word by word, to a vow or a mere intent."""
+    if symbol == "intent":
+        return "vow" if state in ("speaker", "vow") else "intent"
+    if symbol in ("speaker", "vow"):
+        return symbol
+    return state if symbol in ("filler", "target", "negation") else "idle"
 
 
 def _target(state: str, symbol: str) -> Iterable[Arc]:
@@ -100,7 +118,8 @@ def _target(state: str, symbol: str) -> Iterable[Arc]:
         if symbol == "insult":
             yield symbol, 1.0, state
         else:
-            yield symbol, (TARGETED if symbol == "target" else UNTARGETED)[state], "none"
+            is_aimed = symbol == "target" or (state, symbol) == ("THREAT", "owner")
+            yield symbol, (TARGETED if is_aimed else UNTARGETED)[state], "none"
     elif symbol in ATTACKS:
         yield (symbol, TARGETED[symbol], "none") if state == "named" else (symbol, 1.0, symbol)
     else:
@@ -111,16 +130,21 @@ def _target(state: str, symbol: str) -> Iterable[Arc]:
 def _negation(in_scope: bool, symbol: str) -> Iterable[Arc]:
     """Weaken an attack that a negation reaches, with nothing but function words between."""
     weight = NEGATED if in_scope and symbol in ATTACKS else 1.0
-    carries_on = in_scope and symbol in ("filler", "insult", "intent")
+    carries_on = in_scope and symbol in ("filler", "insult", "intent", "vow")
     yield symbol, weight, symbol == "negation" or carries_on
 
 
 def _reported_speech(state: str, symbol: str) -> Iterable[Arc]:
-    """Weaken an attack after "she said", or in a quote before it. "I said" reports nobody else."""
+    """Weaken an attack from "she said" up to any "but", or in a quote before "she said".
+
+    "I said" reports nobody else.
+    """
     if symbol in ATTACKS:
         yield (symbol, REPORTED, "settled") if state == "reporting" else (symbol, 1.0, "spoken")
     elif (state, symbol) == ("direct", "report"):
         yield symbol, 1.0, "reporting"
+    elif (state, symbol) == ("reporting", "contrast"):
+        yield symbol, 1.0, "direct"
     elif state in ("direct", "speaker"):
         yield symbol, 1.0, "speaker" if symbol == "speaker" else "direct"
     elif (state, symbol) == ("spoken", "quote"):
@@ -141,7 +165,8 @@ class ClauseScorer:
         for word in SEED_INSULTS:
             self._strengths[word + " "] = lexicon.get(word + " ", 0.0) + SEED_STRENGTH
         self._triggers = ahocorasick.Automaton()
-        for term in (*self._strengths, *WORD_CLASSES["violence"].split()):
+        verbs = (word for word, name in self._classes.items() if name in THREATENING)
+        for term in (*self._strengths, *verbs):
             self._triggers.add_word(term.rstrip(), len(term.rstrip()))
         self._triggers.make_automaton()
 

@@ -80,7 +80,7 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def is_held_out() -> Column:
     """The fifth of the documents whose labels are kept for evaluation and never learned from."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
 def corpus_lexicon(spark: SparkSession, source: str) -> dict[str, float]:
@@ -90,7 +90,7 @@ def corpus_lexicon(spark: SparkSession, source: str) -> dict[str, float]:
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Score every document for toxicity."""
+    """Score every document for toxicity. A row without an id is scored, and is not held out."""
     docs = read_corpus_table(spark, source, "documents")
     return score_toxicity(docs, corpus_lexicon(spark, source)).select(
         "doc_id",

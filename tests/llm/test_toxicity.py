@@ -22,6 +22,9 @@ ABUSIVE = [
     "Ich werde dich töten.",
     "I said you are a moron.",
     "That is not fine, you idiot.",
+    "She said hello, but you are an idiot.",
+    "We will burn your house.",
+    "Someone should shoot you.",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -32,6 +35,10 @@ HARMLESS = [
     "Kill the process and take out the trash.",
     "You should not shoot them. Thank you. Pig farming is hard.",
     "The idiotype was classified.",
+    "This will destroy your data.",
+    "Careful, you will hurt yourself.",
+    "Beat them until fluffy.",
+    "Take out your trash.",
 ]
 
 
