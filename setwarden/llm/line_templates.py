@@ -1,14 +1,16 @@
 """Line deduplication by a fixed-depth template tree, after the Drain log parser (He et al., 2017).
 
 Lines such as "Posted by ann on 3 May" and "Posted by bob on 9 May" are one piece of boilerplate,
-though they differ. A line finds its template in three steps:
+though they differ. A line finds its template in four steps:
 
 1. Tokens that are plainly variable (numbers, URLs, e-mail addresses) are masked.
 2. The line descends a tree, first by its number of tokens and then by its leading tokens.
-3. In its leaf, a field is constant if many texts have the same value at that place, and a wildcard
-   otherwise. If enough of the line is constant, that is its template.
+3. Its fields are ranked by how many texts of its leaf have the same value at that place. The
+   commonest are its core and the others wildcards, however often a large corpus repeats their
+   values. A core that many texts share is a template.
+4. A line with a rare core joins the template whose usual values it shares most, if it shares enough.
 
-Drain takes the third step one line at a time, so its templates depend on the order of the lines.
+Drain takes the last steps one line at a time, so its templates depend on the order of the lines.
 Counting instead gives one answer for any order, and is a sum that splits over any number of
 tasks, however many lines a leaf has. Everything is a Spark SQL expression.
 """
@@ -121,22 +123,65 @@ def _recurring(lines: DataFrame, node: str, min_texts: int) -> DataFrame:
     )
 
 
-def _templates(lines: DataFrame, min_texts: int, similarity: float) -> DataFrame:
-    """The `template` of each distinct masked line that is mostly constant."""
+def _cores(lines: DataFrame, min_texts: int, similarity: float) -> DataFrame:
+    """Each distinct masked line that has enough `common` fields, commonest first, for a `core`."""
     fields = (
         lines.groupBy("variant", "leaf", "fields")
         .agg(F.count_distinct("text_hash").alias("n_texts"))
         .selectExpr("*", "size(fields) AS n_fields", "posexplode(fields) AS (at, value)")
-        .select("variant", "n_texts", "n_fields", F.xxhash64("leaf", "at", "value").alias("field"))
+        .selectExpr("variant", "n_texts", "n_fields", "at", "xxhash64(leaf, at, value) AS field")
+    )
+    common = fields.groupBy("field").agg(F.sum("n_texts").alias("support"))
+    common = common.where(F.col("support") >= min_texts)
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("support"), "at", "field")))
+    n_fields = F.col("n_fields")
+    sizes = F.filter(F.sequence(F.lit(1), n_fields), lambda size: size / n_fields >= similarity)
+    return (
+        attach(fields, common, ["field"], "inner")
+        .groupBy("variant", "n_texts", "n_fields")
+        .agg(ranked["field"].alias("common"))
+        .select("variant", "n_texts", "common", F.get(sizes, 0).alias("core_size"))
+        .where("size(common) >= core_size")
+        .withColumn("core", F.expr("xxhash64(slice(common, 1, core_size))"))
+    )
+
+
+def _templates(lines: DataFrame, min_texts: int, similarity: float) -> DataFrame:
+    """The `template` of each distinct masked line that has one."""
+    variants = scratch_table(_cores(lines, min_texts, similarity))
+    holders = attach(lines, variants.select("variant", "core"), ["variant"], "inner")
+    shared = _recurring(holders, "core", min_texts).selectExpr("core", "core AS template")
+    variants = scratch_table(attach(variants, shared, ["core"]))
+    members, strays = variants.where("template IS NOT NULL"), variants.where("template IS NULL")
+    return members.select("variant", "template").union(_nearest(strays.drop("template"), members))
+
+
+def _nearest(strays: DataFrame, members: DataFrame) -> DataFrame:
+    """The `template` with which each stray line shares most fields, and at least `core_size`.
+
+    A template's usual fields are those that over half of its lines have.
+    """
+    totals = members.groupBy("template").agg(F.sum("n_texts").alias("total"))
+    counts = (
+        members.select("template", "n_texts", F.explode("common").alias("field"))
+        .groupBy("template", "field")
+        .agg(F.sum("n_texts").alias("support"))
+    )
+    usual = (
+        attach(counts, totals, ["template"], "inner")
+        .where("2 * support > total")
+        .groupBy("template", "total")
+        .agg(F.collect_list("field").alias("usual"))
+        .withColumn("field", F.explode("usual"))
     )
-    constant = fields.groupBy("field").agg(F.sum("n_texts").alias("support"))
-    constant = constant.where(F.col("support") >= min_texts).select("field")
+    # A match must share more than the `core_size - 1` commonest fields, so those need no lookup.
+    probes = strays.withColumn("field", F.expr("explode(slice(common, core_size, size(common)))"))
     return (
-        attach(fields, constant, ["field"], "inner")
-        .groupBy("variant", "n_fields")
-        .agg(F.count("*").alias("n_constant"), F.bit_xor("field").alias("template"))
-        .where(F.col("n_constant") / F.col("n_fields") >= similarity)
-        .select("variant", "template")
+        attach(probes, usual, ["field"], "inner")
+        .withColumn("n_shared", F.size(F.array_intersect("common", "usual")))
+        .where("n_shared >= core_size")
+        .groupBy("variant")
+        .agg(F.max(F.struct("n_shared", "total", "template"))["template"].alias("template"))
     )
 
 

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from setwarden.llm.line_templates import FIELDS_PER_LINE, drop_template_lines
 from tests.helpers import settings
 from tests.llm.helpers import collected, documents, prose, texts
@@ -24,16 +26,18 @@ def cleaned(corpus, min_texts, similarity):
         for line in text.split("\n"):
             holders[path_of(line)].add(text)
     support = Counter(field for path, held in holders.items() for field in path for _ in held)
-    templates, users = {}, defaultdict(set)
-    for path, held in holders.items():
-        constant = tuple(field for field in path if support[field] >= min_texts)
-        if path and len(constant) / len(path) >= similarity:
-            templates[path] = constant
-            users[constant] |= held
-    return [
-        "\n".join(x for x in text.split("\n") if len(users[templates.get(path_of(x))]) < min_texts)
-        for text in corpus
-    ]
+    members = defaultdict(list)
+    for path in filter(None, holders):
+        size = next(n for n in range(1, len(path) + 1) if n / len(path) >= similarity)
+        members[frozenset(sorted(path, key=lambda field: -support[field])[:size])].append(path)
+    dropped = set()
+    for core, paths in members.items():
+        if len(set().union(*(holders[path] for path in paths))) >= min_texts:
+            uses = [path for path in paths for _ in holders[path]]
+            counts = Counter(field for path in uses for field in path)
+            usual = {field for field, count in counts.items() if 2 * count > len(uses)}
+            dropped.update(paths, (p for p in holders if len(usual.intersection(p)) >= len(core)))
+    return ["\n".join(x for x in text.split("\n") if path_of(x) not in dropped) for text in corpus]
 
 
 def test_random_lines_match_the_plain_tree(spark):
@@ -62,6 +66,33 @@ def test_variable_fields_are_generalised_and_prose_stays(spark):
     assert [row["text"] for row in once] == [corpus[0], *(t.split("\n", 1)[1] for t in corpus[1:])]
 
 
+@pytest.mark.parametrize("n_docs", [200, 20_000])
+def test_a_template_is_dropped_however_often_its_values_recur(spark, n_docs):
+    rng, names, cities = random.Random(4), texts(5, 200, 1), texts(6, 200, 1)
+    bodies = texts(7, n_docs, 6)
+    corpus = [
+        f"Posted by {rng.choice(names)} in {rng.choice(cities)} on 3 May\n{body}" for body in bodies
+    ]
+    rows = collected(drop_template_lines(documents(spark, enumerate(corpus))))
+    assert [row["text"] for row in rows] == bodies
+
+
+def test_rare_variants_go_with_their_common_line(spark):
+    line = "Sign up for our weekly letter right now"
+    lines = [line] * 30 + [line.replace(word, "other") for word in line.split()[2:]]
+    corpus = [f"{line}\n{body}" for line, body in zip(lines, texts(8, len(lines), 6))]
+    rows = collected(drop_template_lines(documents(spark, enumerate(corpus))))
+    assert [row["dropped_lines"] for row in rows] == [[0]] * len(lines)
+
+
+def test_a_template_with_a_small_share_of_its_leaf_is_told_from_prose(spark):
+    names, cities = texts(9, 12, 1), texts(10, 12, 1)
+    posts = [f"Posted by {name} in {city} on 3 May" for name in names for city in cities]
+    others = [f"Posted by {words}" for words in texts(11, 3_000, 6)]
+    rows = collected(drop_template_lines(documents(spark, enumerate(posts + others))))
+    assert [row["text"] for row in rows] == [""] * len(posts) + others
+
+
 def test_odd_rows_copies_and_an_empty_table(spark):
     long = "Share this\nkept\n" * 50_000
     rows = [(1, None), (2, ""), (3, long), *[(4, "Share this")] * 2, (None, "Share  this\n ")]
