@@ -13,16 +13,18 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from setwarden.llm.columns import document_key
 from setwarden.llm.decontamination import drop_contaminated
-from setwarden.llm.line_templates import drop_template_lines
+from setwarden.llm.line_templates import drop_repeated_lines, drop_template_lines
 from setwarden.llm.queries import TOXIC_SCORE, corpus_lexicon, packing_plan
-from setwarden.llm.simhash import drop_near_duplicates
+from setwarden.llm.simhash import drop_near_duplicates, group_near_duplicates
 from setwarden.llm.tables import read_corpus_table
 from setwarden.llm.toxicity import score_toxicity
 from setwarden.plans.checkpoints import discard, scratch_table
 from setwarden.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+NEAR_COPIES = {"shingle_words": 4, "max_distance": 4}
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,18 +34,23 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each recurring template in its first text only, and count `n_chars` again.
+    """Keep each recurring template and long line in its first text only, and recount `n_chars`.
 
+    Near copies keep the long lines that they share, so that the next stage still recognises them.
     Every row stays, even one that is left empty. A null text stays null and has no characters.
     """
-    cleaned = drop_template_lines(docs, keep_first=True)
+    cleaned = drop_template_lines(docs, keep_first=True, long_line_bytes=None)
+    cleaned = scratch_table(cleaned.select(DOCUMENT_COLUMNS))
+    groups = group_near_duplicates(cleaned.withColumn("key", document_key()), **NEAR_COPIES)
+    groups = scratch_table(groups.select("key", "component_id").distinct())
+    cleaned = drop_repeated_lines(cleaned, groups)
     n_chars = F.coalesce(F.length("text"), F.lit(0)).cast("long")
     return cleaned.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each SimHash group, once. Texts without words are one group."""
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=4, max_distance=4)
+    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), **NEAR_COPIES)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

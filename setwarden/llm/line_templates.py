@@ -20,13 +20,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from setwarden.llm.columns import annotate, bind, document_key, words_of
+from setwarden.llm.columns import WORD, annotate, bind, document_key, words_of
 from setwarden.plans.checkpoints import discard, scratch_table
-from setwarden.plans.joins import attach
+from setwarden.plans.joins import attach, stack
 
 WILDCARD = "<*>"
 # A field is one token. In lines with more tokens than this, neighbouring tokens share a field.
 FIELDS_PER_LINE = 16
+# About ten words. Two texts that have such a line in common hardly do so by chance.
+LONG_LINE_BYTES = 50
 
 _VARIABLE = r"[0-9@]|://"
 
@@ -37,6 +39,7 @@ def drop_template_lines(
     leading_tokens: int = 2,
     similarity: float = 0.6,
     keep_first: bool = False,
+    long_line_bytes: int | None = LONG_LINE_BYTES,
 ) -> DataFrame:
     """Remove from `text` the lines whose template occurs in at least `min_texts` different texts.
 
@@ -45,6 +48,9 @@ def drop_template_lines(
     `keep_first`, the text with the smallest `doc_id` among a template's texts keeps its lines,
     so that widely copied prose survives once; between texts with the same id, a hash decides.
 
+    A line of at least `long_line_bytes` that is repeated exactly needs only two texts, and goes
+    from all but the first. None leaves such lines to `drop_repeated_lines`.
+
     Equal texts count once and get equal results, so copies and repeated rows don't turn their own
     lines into boilerplate. Blank lines stay, a line of nothing but variable tokens is compared
     unmasked, and a null text stays null. No row is dropped, even if all its lines are.
@@ -60,6 +66,48 @@ def drop_template_lines(
     dropped = attach(matched, _recurring(matched, "template", min_texts), ["template"], "inner")
     if keep_first:
         dropped = dropped.where("text_hash != first_text")
+    if long_line_bytes is not None:
+        long_lines = _long_lines(docs, long_line_bytes)
+        repeats = attach(long_lines, _recurring(long_lines, "line", 2), ["line"], "inner")
+        dropped = stack(dropped, repeats.where("text_hash != first_text"))
+    return _remove(docs, dropped)
+
+
+def drop_repeated_lines(
+    docs: DataFrame, groups: DataFrame, long_line_bytes: int = LONG_LINE_BYTES
+) -> DataFrame:
+    """Keep each long, exactly repeated line only in the first group of near copies that has it.
+
+    `groups` has one row for each `document_key`, as `key`, with the smallest `doc_id` of its group
+    as `component_id`. That document stands for the group, so near copies don't cut each other down
+    to fragments. Adds `dropped_lines`, and keeps all rows, blank lines and null texts.
+    """
+    lines = _long_lines(docs, long_line_bytes).withColumn("key", F.struct("doc_id", "text_hash"))
+    lines = attach(lines, groups, ["key"], "inner")
+    firsts = (
+        lines.where("doc_id <=> component_id")
+        .select("line", "component_id")
+        .distinct()
+        .groupBy("line")
+        .agg(F.min("component_id").alias("first_group"), F.count("*").alias("n_groups"))
+        .where("n_groups > 1")
+    )
+    repeats = attach(lines, firsts, ["line"], "inner")
+    return _remove(docs, repeats.where("NOT component_id <=> first_group"))
+
+
+def _long_lines(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """One row for each line of at least `min_bytes` that has a token, with its hash as `line`."""
+    return scratch_table(
+        docs.select(document_key().alias("key"), "text")
+        .select("key.*", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
+        .where((F.octet_length("line") >= min_bytes) & F.col("line").rlike(WORD))
+        .withColumn("line", F.xxhash64("line"))
+    )
+
+
+def _remove(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Take the `dropped` lines out of their texts, and list their numbers in `dropped_lines`."""
     per_document = dropped.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(
         F.sort_array(F.collect_set("line_number")).alias("dropped_lines")
     )

@@ -37,7 +37,13 @@ def cleaned(corpus, min_texts, similarity):
             counts = Counter(field for path in uses for field in path)
             usual = {field for field, count in counts.items() if 2 * count > len(uses)}
             dropped.update(paths, (p for p in holders if len(usual.intersection(p)) >= len(core)))
-    return ["\n".join(x for x in text.split("\n") if path_of(x) not in dropped) for text in corpus]
+    first = {line: text for text in reversed(corpus) for line in text.split("\n")}
+
+    def stays(line, text):
+        repeated = line.split() and len(line.encode()) >= 50 and first[line] != text
+        return path_of(line) not in dropped and not repeated
+
+    return ["\n".join(line for line in text.split("\n") if stays(line, text)) for text in corpus]
 
 
 def test_random_lines_match_the_plain_tree(spark):
@@ -93,6 +99,13 @@ def test_a_template_with_a_small_share_of_its_leaf_is_told_from_prose(spark):
     assert [row["text"] for row in rows] == [""] * len(posts) + others
 
 
+def test_a_long_line_in_two_texts_stays_in_the_first_only(spark):
+    [passage], blank = texts(12, 1, 60), " " * 80
+    corpus = [f"{body}\n{passage}\nThank you.\n{blank}" for body in texts(13, 2, 30)]
+    rows = collected(drop_template_lines(documents(spark, enumerate(corpus * 2))))
+    assert [row["dropped_lines"] for row in rows] == [[], [1], [], [1]]
+
+
 def test_odd_rows_copies_and_an_empty_table(spark):
     long = "Share this\nkept\n" * 50_000
     rows = [(1, None), (2, ""), (3, long), *[(4, "Share this")] * 2, (None, "Share  this\n ")]

@@ -130,6 +130,17 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, folder), queries.packing_plan(docs))
 
 
+def test_a_shared_passage_survives_once_and_a_near_copy_leaves_no_fragment(spark):
+    [passage], (a, b, c) = texts(5, 1, 60), texts(6, 3, 2_000)
+    # Made up: two different texts that share a passage, and a near copy of the second.
+    corpus = [f"{a}\n{passage}", f"{b}\n{passage}\n{c}", f"{b}\n{passage}\n{c} x"]
+    rows = [(n, text, "en", "web", len(text)) for n, text in enumerate(corpus)]
+    docs = frame(spark, SCHEMAS["documents"], rows)
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = scratch_table(stage(spark, docs, ""))
+    assert_rows(docs.select("doc_id", "text"), [(0, corpus[0]), (1, f"{b}\n{c}")])
+
+
 def test_a_leak_is_caught_after_line_dedup_has_cut_a_line_out_of_it(spark, tmp_path):
     item, bodies = "\n".join(texts(3, 3, 16)), texts(4, 13, 100)
     # Made up: twelve texts that share the item's middle line, and a clean one.
