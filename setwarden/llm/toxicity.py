@@ -60,7 +60,6 @@ def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     max_labelled: int = 20_000,
-    max_terms: int = 2_000,
     min_toxic_texts: int = 3,
     min_precision: float = 0.5,
 ) -> dict[str, float]:
@@ -68,8 +67,8 @@ def learn_lexicon(
 
     The fit uses at most `max_labelled` labelled documents, chosen by a hash of their ids. A term
     is a candidate if at least `min_toxic_texts` toxic texts have it and `min_precision` of the
-    texts that have it are toxic. The `max_terms` commonest candidates get the strengths under which
-    the labels are likeliest, which leaves out those that only keep company with real insults.
+    texts that have it are toxic. All candidates get the strengths under which the labels are
+    likeliest, which leaves out those that only keep company with real insults.
 
     Labels with a null are ignored, and a document with several labels is toxic if any says so.
     Copies and most near copies count once. Without toxic labels the lexicon is empty.
@@ -90,7 +89,6 @@ def learn_lexicon(
         .agg(F.sum("n_texts").alias("n_texts"), F.sum("n_toxic").alias("n_toxic"))
         .where(f"n_toxic >= {min_toxic_texts} AND n_toxic >= {min_precision} * n_texts")
         .orderBy(F.desc("n_toxic"), "term")
-        .limit(max_terms)
     )
     terms = _most_specific({row.term: row.n_texts for row in candidates.collect()})
     return _fit_strengths(terms, _term_uses(sample, terms)) if terms else {}

@@ -92,6 +92,14 @@ def test_stems_are_learned_but_not_the_words_of_one_much_copied_text(spark):
     assert list(lexicon) == ["zork"]
 
 
+def test_a_rare_insult_is_learned_beside_thousands_of_commoner_ones(spark):
+    common = ["".join(letters) for letters in product("bcdfghj", repeat=4)]
+    words = common * 4 + ["zorkel"] * 3 + ["fine"] * 5_000
+    docs = documents(spark, [(n, f"{n} {word}") for n, word in enumerate(words)])
+    labels = frame(spark, LABELS, [(n, int(word != "fine")) for n, word in enumerate(words)])
+    assert set(learn_lexicon(docs, labels)) == {f"{word} " for word in [*common, "zorkel"]}
+
+
 def test_odd_rows_and_empty_tables(spark):
     long = "fine words " * 300_000 + "you idiot"
     docs = documents(spark, [(1, None), (2, ""), (3, long), (3, long), (None, "you idiot")])
