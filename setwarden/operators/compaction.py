@@ -33,6 +33,11 @@ NOT_DELETED = "(delete_seq IS NULL OR put_seq > delete_seq) IS TRUE"
 _NOT_CLEARED = "(cleared_seq IS NULL OR put_seq >= cleared_seq) IS TRUE"
 
 
+def total_bytes() -> Column:
+    """About how much memory some members, marks or operations take, as an aggregate."""
+    return F.expr(f"coalesce(sum(coalesce(octet_length(bucket_value), 0) + {_BYTES_PER_ROW}L), 0)")
+
+
 def value_marks(listed: DataFrame, *also_by: str) -> DataFrame:
     """The marks of each listed value."""
     return listed.groupBy(*MEMBER, *also_by).agg(*_mark_columns())
@@ -61,7 +66,7 @@ class NetChange:
         self._operations, self._counts = measured_checkpoint(
             operations.drop("last_seq"),
             listed=F.count("*"),
-            n_bytes=F.sum(F.octet_length("bucket_value") + _BYTES_PER_ROW),
+            n_bytes=total_bytes(),
             cleared=F.approx_count_distinct(F.when(F.col("cleared"), F.xxhash64(*BUCKET))),
         )
         self._cleared = self._operations.where("cleared").select(*BUCKET)

@@ -13,8 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 
 from setwarden.model import MEMBER
-from setwarden.operators.compaction import operation_marks, overlay_marks
+from setwarden.operators.compaction import operation_marks, overlay_marks, total_bytes
+from setwarden.plans.checkpoints import checkpoint
 from setwarden.plans.joins import stack
+from setwarden.plans.sizing import task_count
 from setwarden.sources.store import Changes, Store, Version, append, replace
 
 SNAPSHOT = "members"
@@ -61,7 +63,7 @@ def seeded(store: Store, members: StartingMembers) -> Version:
     if SNAPSHOT in version.tables:
         return version
     rows = members if isinstance(members, DataFrame) else members()
-    return version.commit(snapshot(_clustered(rows).distinct()))
+    return version.commit(snapshot(_clustered(rows, sized_like=rows).distinct()))
 
 
 def amended(
@@ -75,10 +77,16 @@ def amended(
     pending_steps = len(version.folders(PENDING))
     if pending_steps + 1 < compact_after:
         return {PENDING: append(marks, sort_by=BY_BUCKET), SIZES: None}
+    members, marks = version.read(SNAPSHOT), checkpoint(marks)
     all_marks = stack(version.read(PENDING), marks) if pending_steps else marks
-    return snapshot(_clustered(overlay_marks(version.read(SNAPSHOT), all_marks)))
+    changed = overlay_marks(members, all_marks)
+    return snapshot(_clustered(changed, sized_like=stack(members, all_marks)))
 
 
-def _clustered(members: DataFrame) -> DataFrame:
-    """Put each bucket into as few files as hold it. Ranges of values split a very large one."""
-    return members.repartitionByRange(*MEMBER)
+def _clustered(members: DataFrame, sized_like: DataFrame) -> DataFrame:
+    """Put each bucket into as few files as hold it. Ranges of values split a very large one.
+
+    The ranges have a bounded size, going by rows that are cheap to read and at least as large.
+    """
+    ranges = task_count(members.sparkSession, sized_like.agg(total_bytes()).first()[0])
+    return members.repartitionByRange(ranges, *MEMBER)

@@ -8,7 +8,8 @@ from setwarden.jobs._inputs import MEMBERS_STORE_SETTING
 from setwarden.model import ADD, DELETE, REPLACE
 from setwarden.operators import compaction, intake
 from setwarden.operators.replay import RequestLog
-from setwarden.sources.membership import PENDING
+from setwarden.plans.sizing import TASK_BYTES_SETTING
+from setwarden.sources.membership import PENDING, SNAPSHOT
 from setwarden.sources.store import Store
 from setwarden.sources.tables import table_path
 from tests.awkward import NOON
@@ -109,6 +110,27 @@ def test_a_batch_of_one_row_reads_little_of_the_state(spark, store, tmp_path, na
     assert 0 < sum(stage.inputRecords() for stage in stages) < size / 10
 
 
+def most_members_in_a_task(spark, job, folder, size):
+    """Start a new store with a job, and count the members of its snapshot's largest file."""
+    members = member_rows({1: range(size // 2), **dict.fromkeys(range(2, size // 4 + 2), "ab")})
+    tables = {
+        "members": members,
+        "requests": [request(1, ADD, "a")],
+        "lookups": [{"lookup_id": 1, "ts": NOON, **members[0]}],
+    }
+    with settings(spark, {TASK_BYTES_SETTING: "50000"}):
+        job(spark, write_source(folder / "inbox", tables), str(folder / "store"))
+    stored = Store(spark, str(folder / "store")).latest().read(SNAPSHOT)
+    files = stored.select(F.input_file_name().alias("file")).groupBy("file").count().collect()
+    assert sum(row["count"] for row in files) == size
+    return max(row["count"] for row in files)
+
+
+@pytest.mark.parametrize("size", [4_000, 20_000])
+def test_daily_runs_copy_more_members_in_more_tasks(spark, tmp_path, size):
+    assert most_members_in_a_task(spark, daily.apply_daily_runs, tmp_path, size) < 1_500
+
+
 def test_untouched_members_are_never_shuffled(spark):
     members = spark.range(100_000).selectExpr(
         "'prod' AS env", "id % 1000 AS bucket_id", "string(id) AS bucket_value"
