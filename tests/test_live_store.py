@@ -131,6 +131,11 @@ def test_daily_runs_copy_more_members_in_more_tasks(spark, tmp_path, size):
     assert most_members_in_a_task(spark, daily.apply_daily_runs, tmp_path, size) < 1_500
 
 
+@pytest.mark.parametrize("size", [4_000, 20_000])
+def test_a_lookup_stream_copies_more_members_in_more_tasks(spark, tmp_path, size):
+    assert most_members_in_a_task(spark, streams.stream_lookup_hits, tmp_path, size) < 1_500
+
+
 def test_untouched_members_are_never_shuffled(spark):
     members = spark.range(100_000).selectExpr(
         "'prod' AS env", "id % 1000 AS bucket_id", "string(id) AS bucket_value"
