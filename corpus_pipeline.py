@@ -13,11 +13,10 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setwarden.llm.columns import document_key
 from setwarden.llm.decontamination import drop_contaminated
 from setwarden.llm.line_templates import drop_repeated_lines, drop_template_lines
 from setwarden.llm.queries import TOXIC_SCORE, corpus_lexicon, packing_plan
-from setwarden.llm.simhash import drop_near_duplicates, group_near_duplicates
+from setwarden.llm.simhash import drop_near_duplicates, near_copy_groups
 from setwarden.llm.tables import read_corpus_table
 from setwarden.llm.toxicity import score_toxicity
 from setwarden.plans.checkpoints import discard, scratch_table
@@ -41,8 +40,7 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """
     cleaned = drop_template_lines(docs, keep_first=True, long_line_bytes=None)
     cleaned = scratch_table(cleaned.select(DOCUMENT_COLUMNS))
-    groups = group_near_duplicates(cleaned.withColumn("key", document_key()), **NEAR_COPIES)
-    groups = scratch_table(groups.select("key", "component_id").distinct())
+    groups = scratch_table(near_copy_groups(cleaned, **NEAR_COPIES))
     cleaned = drop_repeated_lines(cleaned, groups)
     n_chars = F.coalesce(F.length("text"), F.lit(0)).cast("long")
     return cleaned.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)

@@ -7,7 +7,7 @@ reports only a spanning forest of the links that it finds, never the pairs thems
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import repeat
 
@@ -17,7 +17,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from setwarden.llm.columns import annotate, document_key, unused_name, whole_text
+from setwarden.llm.columns import (
+    annotate,
+    ascii_lower,
+    bind,
+    document_key,
+    unused_name,
+    whole_text,
+    words_of,
+)
 from setwarden.llm.kernels.arrays import slices_by_weight
 from setwarden.llm.kernels.pigeonring import Ring, merge_links
 from setwarden.plans.checkpoints import counted_checkpoint, scratch_table
@@ -88,6 +96,46 @@ def drop_near_duplicates(
     return single.unionByName(repeated.dropDuplicates([key])).drop(key)
 
 
+def near_copy_groups(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_size: int = 2_048
+) -> DataFrame:
+    """One row for each `document_key`, as `key`, with its `component_id`, by Spark SQL alone.
+
+    The groups are those of `group_near_duplicates`, except that malformed UTF-8 reads as U+FFFD.
+    This takes more CPU time, but no Python on the executors.
+    """
+    prints = scratch_table(_fingerprints_in_sql(docs, shingle_words))
+    groups = _components(prints, max_distance, tile_size, _links_in_sql)
+    return attach(prints, groups, ["fingerprint"]).select(
+        F.struct("doc_id", "text_hash").alias("key"), "component_id"
+    )
+
+
+def _fingerprints_in_sql(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """The `fingerprint` per `doc_id` and `text_hash`. Votes are summed before the shuffle."""
+
+    def hashes(words: Column) -> Column:
+        def of_shingle(start: Column) -> Column:
+            return F.xxhash64(F.concat_ws(" ", F.slice(words, start, shingle_words)))
+
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
+        return F.when(F.size(words) > 0, F.transform(starts, of_shingle))
+
+    shingles = F.explode_outer(bind(words_of(ascii_lower(whole_text())), hashes))
+    # Each sum counts the votes of two bits, one in either half of a long.
+    votes = (F.expr(f"sum((shingle >> {bit}) & {1 << 32 | 1}L)") for bit in range(32))
+    in_favour = f"shiftright(votes[bit % 32], bit & 32) & {2**32 - 1}L"
+    with_bit = f"(bits, bit) -> bits | IF(2 * ({in_favour}) > voters, shiftleft(1L, bit), 0L)"
+    return (
+        docs.select(document_key().alias("key"), "text")
+        .select("key.*", shingles.alias("shingle"))
+        .groupBy("doc_id", "text_hash")
+        .agg(F.count("shingle").alias("voters"), F.array(*votes).alias("votes"))
+        .withColumn("fingerprint", F.expr(f"aggregate(sequence(0, 63), 0L, {with_bit})"))
+        .drop("voters", "votes")
+    )
+
+
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, tile_size: int) -> DataFrame:
     simhash = fingerprint(whole_text(), shingle_words).alias("fingerprint")
     prints = scratch_table(
@@ -101,12 +149,19 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, tile_size: i
 
 def link_fingerprints(nodes: DataFrame, max_distance: int, tile_size: int = 2_048) -> DataFrame:
     """For each `fingerprint` of `nodes`, the smallest linked `doc_id` as `component_id`."""
+    return _components(nodes, max_distance, tile_size, _links_in_arrow)
+
+
+def _components(
+    nodes: DataFrame,
+    max_distance: int,
+    tile_size: int,
+    find_links: Callable[[DataFrame, Ring], DataFrame],
+) -> DataFrame:
     firsts = nodes.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
     firsts, count = counted_checkpoint(firsts)
     ring = Ring.sized_for(count, max_distance)
-    links = _tiles(firsts, ring, tile_size).mapInArrow(
-        partial(_spanning_links, ring=ring), "a BIGINT, b BIGINT"
-    )
+    links = find_links(_tiles(firsts, ring, tile_size), ring)
     labels = connected_components(links).withColumnRenamed("node", "fingerprint")
     linked = firsts.join(labels, "fingerprint")
     names = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -143,6 +198,29 @@ def _tiles(prints: DataFrame, ring: Ring, tile_size: int) -> DataFrame:
     )
 
 
+def _links_in_sql(tiles: DataFrame, ring: Ring) -> DataFrame:
+    """Link each fingerprint to the smallest that its tile connects it with."""
+
+    def joined_by(groups: Column, new: Column) -> Column:
+        def is_close(group: Column) -> Column:
+            return F.exists(group, lambda of: F.bit_count(of.bitwiseXOR(new)) <= ring.max_distance)
+
+        merged = F.concat(F.flatten(F.filter(groups, is_close)), F.array(new))
+        return F.concat(F.filter(groups, lambda group: ~is_close(group)), F.array(merged))
+
+    groups = F.aggregate("members", F.array().cast("array<array<bigint>>"), joined_by)
+    return (
+        tiles.select(F.explode(F.filter(groups, lambda group: F.size(group) > 1)).alias("linked"))
+        .select("linked", F.array_min("linked").alias("b"))
+        .select(F.explode("linked").alias("a"), "b")
+        .distinct()
+    )
+
+
+def _links_in_arrow(tiles: DataFrame, ring: Ring) -> DataFrame:
+    return tiles.mapInArrow(partial(_spanning_links, ring=ring), "a BIGINT, b BIGINT")
+
+
 def _spanning_links(batches: Iterator[pa.RecordBatch], ring: Ring) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices_by_weight(batch["members"].value_lengths().to_numpy(), _PRINTS_AT_ONCE):

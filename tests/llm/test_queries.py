@@ -141,6 +141,16 @@ def test_a_shared_passage_survives_once_and_a_near_copy_leaves_no_fragment(spark
     assert_rows(docs.select("doc_id", "text"), [(0, corpus[0]), (1, f"{b}\n{c}")])
 
 
+def test_line_dedup_needs_no_python_on_the_executors(spark, monkeypatch):
+    [passage], (a, b) = texts(5, 1, 60), texts(6, 2, 2_000)
+    corpus = [f"{a}\n{passage}", f"{b}\n{passage}", f"{b} x\n{passage}"]
+    rows = [(n, text, "en", "web", len(text)) for n, text in enumerate(corpus)]
+    docs = frame(spark, SCHEMAS["documents"], rows)
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "/no/such/python")
+    found = corpus_pipeline.remove_boilerplate_lines(spark, docs, "").select("doc_id", "text")
+    assert_rows(found, enumerate([corpus[0], b, f"{b} x"]))
+
+
 def test_a_leak_is_caught_after_line_dedup_has_cut_a_line_out_of_it(spark, tmp_path):
     item, bodies = "\n".join(texts(3, 3, 16)), texts(4, 13, 100)
     # Made up: twelve texts that share the item's middle line, and a clean one.

@@ -8,7 +8,12 @@ import pytest
 import xxhash
 
 from setwarden.llm.kernels.pigeonring import Ring
-from setwarden.llm.simhash import drop_near_duplicates, group_near_duplicates, link_fingerprints
+from setwarden.llm.simhash import (
+    drop_near_duplicates,
+    group_near_duplicates,
+    link_fingerprints,
+    near_copy_groups,
+)
 from tests.helpers import assert_rows, frame
 from tests.llm.helpers import collected, documents, texts, times_shuffled
 
@@ -88,3 +93,17 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_dropping_shuffles_the_text_once(spark):
     assert times_shuffled(spark, drop_near_duplicates) == 1
+
+
+@pytest.mark.parametrize("tile_size", [4, 2_048])
+def test_groups_by_sql_alone_are_those_of_all_pairs(spark, tile_size):
+    rng, corpus = random.Random(7), [None, "", " \t", "One two", "one\x0bTWO", "É", "é"]
+    for text in texts(7, 4, 300):
+        words = text.split()
+        for _ in range(25):
+            words[rng.randrange(len(words))] = "edit"
+            corpus.append(" ".join(words))
+    wanted = list(enumerate(components(list(map(simhash, corpus)))))
+    docs = documents(spark, [*enumerate(corpus), (9, corpus[9]), (None, corpus[3])])
+    found = near_copy_groups(docs, tile_size=tile_size).select("key.doc_id", "component_id")
+    assert_rows(found, [*wanted, (None, 3)])
