@@ -5,7 +5,8 @@ buckets share a circle about as often as they are similar. The model is the shar
 buckets that hold each value. Each of a bucket's circles nominates its best values that the bucket
 lacks, and a value's score is the sum of its nominations, plus a tiny prior for popularity. Every
 member counts, and the work is linear in the members, where counting all pairs of values would be
-quadratic in the size of a bucket.
+quadratic in the size of a bucket. Values travel between buckets and circles in arrays of a bounded
+length, which take a fraction of the space of one row for each.
 """
 
 from __future__ import annotations
@@ -15,17 +16,23 @@ from pyspark.sql import functions as F
 
 from setwarden.model import ADD, PROD
 from setwarden.plans import scans
-from setwarden.plans.checkpoints import checkpoint, measured_checkpoint
+from setwarden.plans.checkpoints import checkpoint, counted_checkpoint, measured_checkpoint
 from setwarden.plans.joins import attach, stack
+from setwarden.plans.sizing import task_count
 
 POPULARITY_PRIOR = 1e-6
-_POSITIONS_PER_BLOCK = 10_000
+# A circle whose buckets fill more blocks than this is counted and ordered by many tasks.
+_BLOCKS_PER_CIRCLE = 64
+_BYTES_PER_HOLDING = 40
 
 
 class Holdings:
-    """The prod buckets, with each value stood in for by its `rank`: 1 for the most widely held."""
+    """The prod buckets, with each value stood in for by its `rank`: 1 for the most widely held.
 
-    def __init__(self, members: DataFrame):
+    `ranks` has one row per bucket and value, and `blocks` the same in arrays of `block_values`.
+    """
+
+    def __init__(self, members: DataFrame, block_values: int = 2_048):
         held = members.where(f"env = '{PROD}' AND bucket_value != ''")
         counted = held.groupBy("bucket_value").agg(F.expr("-count(*) AS rarity"))
         ahead = {"ahead": scans.total(F.lit(1))}
@@ -37,7 +44,7 @@ class Holdings:
         )
         self.value_count, self.shared_count = counts["values"], counts["shared"]
         with_ranks = attach(held, self.popularity, ["bucket_value"], "inner")
-        self.ranks = checkpoint(
+        self.ranks, self.held_count = counted_checkpoint(
             scans.scan(
                 with_ranks.select("bucket_id", "rank").distinct(),
                 ["bucket_id"],
@@ -45,6 +52,11 @@ class Holdings:
                 {"held_ahead": scans.total(F.lit(1)), "next_rank": scans.following(F.col("rank"))},
             )
         )
+        self.block_values = block_values
+        block = F.expr(f"held_ahead div {block_values} AS block")
+        self.blocks = checkpoint(
+            self.ranks.groupBy("bucket_id", block).agg(F.collect_list("rank").alias("ranks"))
+        )
 
 
 def deal_circles(holdings: Holdings, dealings: int = 8) -> DataFrame:
@@ -67,13 +79,29 @@ def learn_companions(holdings: Holdings, circles: DataFrame, smoothing: int = 10
 
     `smoothing` imaginary buckets that hold nothing damp the weights of a small circle.
     """
-    held = (
-        attach(holdings.ranks, circles, ["bucket_id"], "inner")
-        .groupBy("circle", "rank")
-        .agg(F.expr("-count(*) AS rarity"))
+    totals, counts = measured_checkpoint(
+        circles.groupBy("circle").agg(F.count("*").alias("count"), F.sum("size").alias("held")),
+        held=F.sum("held"),
     )
-    ordered = scans.scan(held, ["circle"], ["rarity", "rank"], {"position": scans.total(F.lit(1))})
-    return attach(ordered, circles.groupBy("circle").count(), ["circle"], "inner").selectExpr(
+    tasks = task_count(circles.sparkSession, counts["held"] * _BYTES_PER_HOLDING)
+    most_held = _BLOCKS_PER_CIRCLE * holdings.block_values
+
+    def counted(which: str, *dealt_by: str) -> DataFrame:
+        chosen = attach(circles, totals.where(which), ["circle"], "inner")
+        return (
+            attach(holdings.blocks, chosen, ["bucket_id"], "inner")
+            .repartition(tasks, *dealt_by)
+            .selectExpr("circle", "count", "explode(ranks) AS rank")
+            .groupBy("circle", "count", "rank")
+            .agg(F.expr("-count(*) AS rarity"))
+        )
+
+    order, position = ["rarity", "rank"], {"position": scans.total(F.lit(1))}
+    small = counted(f"held <= {most_held}", "circle").withColumn(
+        "position", F.row_number().over(Window.partitionBy("circle").orderBy(*order)) - 1
+    )
+    large = counted(f"held > {most_held}", "bucket_id", "block")
+    return stack(small, scans.scan(large, ["circle"], order, position)).selectExpr(
         "circle", "rank", f"-rarity / (count + {smoothing}) AS weight", "position"
     )
 
@@ -102,20 +130,23 @@ def suggest(holdings: Holdings, circles: DataFrame, companions: DataFrame, count
     A circle's best `count` lacking values are among its first `size + count`, whatever the bucket
     holds, so no bucket meets all values of a circle.
     """
-    partitions = int(circles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    last = f"size + {count - 1}"
-    asked = (
-        circles.selectExpr("*", f"explode(sequence(0L, {last}, {_POSITIONS_PER_BLOCK})) AS first")
-        .repartition(partitions, "bucket_id", "circle", "first")
-        .withColumn("last", F.expr(f"least(first + {_POSITIONS_PER_BLOCK - 1}, {last})"))
-        .selectExpr("bucket_id", "circle", "explode(sequence(first, last)) AS position")
+    offers = _offers(circles, companions, count, holdings.block_values)
+    fits_one_block = F.col("size") + count <= holdings.block_values
+    first_lacking = f"slice(array_except(offered, ranks), 1, {count})"
+    weighted = "struct(each AS rank, weights[array_position(offered, each) - 1] AS weight)"
+    for_small = (
+        offers.where(fits_one_block & (F.size("offered") > F.col("size")))
+        .join(holdings.blocks.where("block = 0"), "bucket_id")
+        .selectExpr("bucket_id", f"inline(transform({first_lacking}, each -> {weighted}))")
     )
-    lacking = attach(asked, companions, ["circle", "position"], "inner").join(
-        holdings.ranks, ["bucket_id", "rank"], "left_anti"
+    lacking = (
+        offers.where(~fits_one_block)
+        .selectExpr("bucket_id", "circle", "inline(arrays_zip(offered, weights)) AS (rank, weight)")
+        .join(holdings.ranks, ["bucket_id", "rank"], "left_anti")
     )
-    nominations = _best(lacking, ["bucket_id", "circle"], F.col("weight"), count)
+    for_large = _best(lacking, ["bucket_id", "circle"], F.col("weight"), count)
     scored = (
-        stack(nominations, most_held_lacking(holdings, count))
+        stack(for_small, for_large, most_held_lacking(holdings, count))
         .groupBy("bucket_id", "rank")
         .agg(F.expr(f"round(coalesce(sum(weight), 0), 9) + {POPULARITY_PRIOR} / rank AS score"))
     )
@@ -133,6 +164,37 @@ def check_against_adds(picks: DataFrame, holdings: Holdings, listed: DataFrame)
     )
 
 
+def _offers(circles: DataFrame, companions: DataFrame, count: int, length: int) -> DataFrame:
+    """Per bucket and circle, the first `size + count` companions, in blocks of at most `length`.
+
+    A block has their ranks as `offered`, best first, and their `weights`.
+    """
+    key = ["circle", "block"]
+    asked = circles.selectExpr(
+        "*", f"explode(sequence(0L, (size + {count - 1}) div {length})) AS block"
+    ).withColumn("reach", F.expr(f"int(least({length}, size + {count} - block * {length}))"))
+    # A circle has nothing new for a bucket that is alone in it.
+    needed = (
+        asked.groupBy(*key)
+        .agg(F.max("reach").alias("reach"), F.count("*").alias("askers"))
+        .where("askers > 1 OR block > 0")
+    )
+    # Two lists of numbers compress far better than one list of pairs.
+    blocks = (
+        companions.groupBy("circle", F.expr(f"position div {length} AS block"))
+        .agg(F.expr("collect_list(-weight) AS lightness"), F.expr("collect_list(rank) AS ranks"))
+        .join(needed, key)
+        .selectExpr(*key, "slice(sort_array(arrays_zip(lightness, ranks)), 1, reach) AS best")
+        .selectExpr(*key, "best.ranks AS offered", "transform(best.lightness, w -> -w) AS weights")
+    )
+    return attach(asked, blocks, key, "inner").selectExpr(
+        "bucket_id",
+        "circle",
+        "size",
+        *(f"slice({name}, 1, reach) AS {name}" for name in ("offered", "weights")),
+    )
+
+
 def _best(rows: DataFrame, keys: list[str], merit: Column, count: int) -> DataFrame:
     """The top rows per key. Spark also limits them before the shuffle, so a hot key is cheap."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(merit.desc(), "rank"))

@@ -9,12 +9,21 @@ import pytest
 
 from setwarden.jobs.similarity import suggest_bucket_values
 from setwarden.model import ADD, DELETE
-from setwarden.operators import anomalies, intake, traffic
+from setwarden.operators import anomalies, intake, suggestions, traffic
 from setwarden.operators.replay import RequestLog
 from setwarden.sources.store import Store
 from tests.brute_force.members import non_blank_buckets
 from tests.brute_force.service import accepted, grouped
-from tests.helpers import assert_rows, frame, member_rows, request, rows_of, write_source
+from tests.helpers import (
+    assert_rows,
+    frame,
+    member_rows,
+    recorded_stages,
+    request,
+    rows_of,
+    settings,
+    write_source,
+)
 
 
 def hits_of_valid_suggestions(rows, tables):
@@ -62,6 +71,48 @@ def test_a_bucket_that_holds_nearly_everything_gets_the_little_that_is_left(spar
     assert Counter(row[0] for row in rows) == {2: 2, 3: 10}
 
 
+def test_suggestions_shuffle_no_row_for_each_member_and_circle(spark, tmp_path):
+    rng = random.Random(0)
+    members = member_rows({number: rng.sample(range(2_000), 300) for number in range(100)})
+    source = write_source(tmp_path, {"members": members, "requests": []})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with recorded_stages(spark) as stages:
+            assert suggest_bucket_values(spark, source).count() == 1_000
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 8 * len(members)
+
+
+@pytest.mark.parametrize("block_values", [3, 24, 2_048])
+def test_suggestions_follow_the_model_whatever_the_length_of_a_block(spark, block_values):
+    rng = random.Random(1)
+    contents = {number: rng.sample(range(60), rng.randint(1, 40)) for number in range(80)}
+    contents |= {number: [*range(13), number] for number in range(100, 300)} | {-1: ["alone"]}
+    holdings = suggestions.Holdings(frame(spark, "members", member_rows(contents)), block_values)
+    circles = suggestions.deal_circles(holdings)
+    by_bucket = grouped(holdings.ranks.collect(), lambda row: row.bucket_id)
+    held = {bucket_id: {row.rank for row in rows} for bucket_id, rows in by_bucket.items()}
+    model, sums = [], {bucket_id: Counter() for bucket_id in held}
+    for circle, rows in grouped(circles.collect(), lambda row: row.circle).items():
+        holders = Counter(rank for row in rows for rank in held[row.bucket_id])
+        ranks = sorted(holders, key=lambda rank: (-holders[rank], rank))
+        weights = {rank: holders[rank] / (len(rows) + 10) for rank in ranks}
+        model += [(circle, rank, weights[rank], position) for position, rank in enumerate(ranks)]
+        for row in rows:
+            for rank in [rank for rank in ranks if rank not in held[row.bucket_id]][:10]:
+                sums[row.bucket_id][rank] += weights[rank]
+    wanted = []
+    for bucket_id, nominated in sums.items():
+        most_held = sorted(set(range(1, holdings.value_count + 1)) - held[bucket_id])[:10]
+        scores = {
+            rank: round(nominated[rank], 9) + suggestions.POPULARITY_PRIOR / rank
+            for rank in [*nominated, *most_held]
+        }
+        best = sorted(scores, key=lambda rank: (-scores[rank], rank))[:10]
+        wanted += [(bucket_id, rank, scores[rank], place) for place, rank in enumerate(best, 1)]
+    companions = suggestions.learn_companions(holdings, circles)
+    assert_rows(companions, model)
+    assert_rows(suggestions.suggest(holdings, circles, companions.repartition(5), 10), wanted)
+
+
 def test_unusual_changes_are_judged_by_their_own_buckets_habits(spark):
     rng = random.Random(0)
     # Made-up sites and documentation-range addresses.
