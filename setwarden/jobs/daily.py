@@ -49,8 +49,11 @@ def apply_spooled_runs(spark: SparkSession, source: str, output: str | None = No
 
 
 def _apply_runs(version: Version, waiting: DataFrame, ledger_name: str) -> DataFrame:
-    members, ledger = membership.read_members(version), version.note.get(ledger_name, [])
+    ledger = version.note.get(ledger_name, [])
     log = RequestLog(waiting.where(F.col("seq") > ledger[-1]["last_seq"]) if ledger else waiting)
+    if log.accepted_count:
+        version = membership.compacted(version)
+    members = membership.read_members(version)
     runs = _waiting_runs(members, log, ledger)
     member_count = members.count() if runs else 0
     for run in runs:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from setwarden.jobs import bulk, daily, streams
 from setwarden.jobs._inputs import Inputs
+from setwarden.model import MEMBER
 from setwarden.operators import lookups
-from setwarden.plans.joins import scan_filter
-from setwarden.sources.membership import read_members
+from setwarden.plans.joins import narrow, scan_filter
+from setwarden.sources.membership import compacted, read_members
 from setwarden.sources.store import Store
 
 
@@ -28,8 +29,12 @@ def lookup_in_store(
     spark: SparkSession, source: str, store: str, table: str = "lookup_answers"
 ) -> DataFrame:
     """Answer the source's lookups from a store's membership, and write them there as `table`."""
-    version, asked = Store(spark, store).latest(), Inputs(spark, source).table("lookups")
-    answers = lookups.answer_lookups(asked, read_members(version, scan_filter(asked, "bucket_id")))
+    version, asked = compacted(Store(spark, store).latest()), Inputs(spark, source).table("lookups")
+    is_named, asked_count = scan_filter(asked, "bucket_id"), asked.count()
+    candidates = read_members(
+        version, is_named, lambda rows: narrow(rows, asked, MEMBER, asked_count)
+    )
+    answers = lookups.answer_lookups(asked, read_members(version, is_named), candidates)
     return version.commit({table: answers}).read(table)
 
 

@@ -66,6 +66,7 @@ class NetChange:
         self._operations, self._counts = measured_checkpoint(
             operations.drop("last_seq"),
             listed=F.count("*"),
+            edits=F.count_if(~F.col("cleared")),
             n_bytes=total_bytes(),
             cleared=F.approx_count_distinct(F.when(F.col("cleared"), F.xxhash64(*BUCKET))),
         )
@@ -79,9 +80,10 @@ class NetChange:
             unlisted = spared.join(F.broadcast(self._operations), list(MEMBER), "left_anti")
             return stack(unlisted, self._present).select(*MEMBER)
         endangered, others = divide(members, self._cleared, BUCKET, self._counts["cleared"])
-        listed, untouched = divide(others, self._operations, MEMBER, self._counts["listed"])
+        edits = self._operations.where("NOT cleared")
+        listed, untouched = divide(others, edits, MEMBER, self._counts["edits"])
         spared = attach(endangered, self._cleared.distinct(), BUCKET, "left_anti")
-        unlisted = stack(listed, spared).join(self._operations, list(MEMBER), "left_anti")
+        unlisted = stack(listed, spared).join(edits, list(MEMBER), "left_anti")
         return stack(untouched, unlisted, self._present).select(*MEMBER)
 
     def difference(self, members: DataFrame) -> DataFrame:
@@ -169,5 +171,12 @@ def operation_marks(operations: DataFrame, seq: int) -> DataFrame:
     )
 
 
+def step_operations(marks: DataFrame) -> DataFrame:
+    """The net operations that one call of `operation_marks` was given."""
+    return marks.selectExpr(
+        *MEMBER, "put_seq IS NOT NULL AS present", "replace_seq IS NOT NULL AS cleared"
+    )
+
+
 def _mark_columns() -> list[Column]:
     return [F.expr(f"max(IF({applies}, seq, NULL)) AS {name}") for name, applies in _MARKS.items()]

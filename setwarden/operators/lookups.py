@@ -19,15 +19,23 @@ NAMES_A_MEMBER = "env IS NOT NULL AND bucket_id IS NOT NULL AND bucket_value IS
 IS_COMPLETE = f"ts IS NOT NULL AND {NAMES_A_MEMBER}"
 
 
-def answer_lookups(lookups: DataFrame, members: DataFrame) -> DataFrame:
-    """The `result` of each lookup: invalid, empty_bucket, hit or miss."""
-    held = members.selectExpr(*MEMBER, "true AS is_hit")
+def answer_lookups(
+    lookups: DataFrame, members: DataFrame, candidates: DataFrame | None = None
+) -> DataFrame:
+    """The `result` of each lookup: invalid, empty_bucket, hit or miss.
+
+    Given `candidates`, at least those members that are asked for, no others are shuffled by value.
+    """
+    held = (members if candidates is None else candidates).selectExpr(*MEMBER, "true AS is_hit")
     buckets = members.select(*BUCKET).distinct().selectExpr("*", "true AS has_members")
     result = (
-        f"CASE WHEN NOT ({NAMES_A_MEMBER}) THEN 'invalid' WHEN is_hit THEN 'hit'"
+        "CASE WHEN NOT is_valid THEN 'invalid' WHEN is_hit THEN 'hit'"
         " WHEN has_members THEN 'miss' ELSE 'empty_bucket' END"
     )
-    answered = attach(attach(lookups, held, MEMBER), buckets, BUCKET)
+    probed = lookups.join(held, list(MEMBER), "left").selectExpr(
+        "lookup_id", *BUCKET, "is_hit", f"{NAMES_A_MEMBER} AS is_valid"
+    )
+    answered = attach(probed, buckets, BUCKET)
     return answered.selectExpr("lookup_id", f"{result} AS result").distinct()
 
 

@@ -157,10 +157,11 @@ def request_effects(
         .groupBy("seq")
         .agg(F.count("*").alias("held_count"))
     )
-    requests = log.accepted.join(held, "seq", "left").selectExpr(
-        "* EXCEPT (held_count)",
-        "coalesce(held_count, 0) AS held_count",
-        "bigint(size(array_distinct(values))) AS listed_count",
+    # Counting before the join keeps the values out of its shuffle wherever they aren't needed.
+    requests = (
+        log.accepted.selectExpr("*", "bigint(size(array_distinct(values))) AS listed_count")
+        .join(held, "seq", "left")
+        .selectExpr("* EXCEPT (held_count)", "coalesce(held_count, 0) AS held_count")
     )
     growth = (
         f"CASE action WHEN '{ADD}' THEN listed_count - held_count"

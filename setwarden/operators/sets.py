@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setwarden.model import BUCKET, DEV, MEMBER, PROD
-from setwarden.plans.joins import MAX_PUSHED_VALUES, attach, narrow, scan_filter, stack
+from setwarden.plans.joins import MAX_PUSHED_VALUES, attach, divide, narrow, scan_filter, stack
 
 
 def add_values(members: DataFrame, values: DataFrame) -> DataFrame:
@@ -43,7 +43,9 @@ def select_buckets(members: DataFrame, picks: DataFrame) -> DataFrame:
 def promote_buckets(members: DataFrame, picks: DataFrame) -> DataFrame:
     """Copy the picked dev buckets over their prod twins. An empty dev bucket leaves prod alone."""
     tested = select_buckets(members.where(F.col("env") == DEV), picks)
-    return replace_values(members, tested.withColumn("env", F.lit(PROD)))
+    twins = picks.where(F.col("env") == DEV).withColumn("env", F.lit(PROD))
+    endangered, untouched = divide(members, twins, BUCKET, twins.count())
+    return stack(replace_values(endangered, tested.withColumn("env", F.lit(PROD))), untouched)
 
 
 def bucket_sizes(members: DataFrame) -> DataFrame:

@@ -13,7 +13,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 
 from setwarden.model import MEMBER
-from setwarden.operators.compaction import operation_marks, overlay_marks, total_bytes
+from setwarden.operators.compaction import (
+    NetChange,
+    marked_operations,
+    marked_replaces,
+    merge_marks,
+    operation_marks,
+    overlay_marks,
+    step_operations,
+    total_bytes,
+)
 from setwarden.plans.checkpoints import checkpoint
 from setwarden.plans.joins import stack
 from setwarden.plans.sizing import task_count
@@ -26,6 +35,8 @@ SIZES = "bucket_sizes"
 
 BY_BUCKET = ("bucket_id",)
 STEPS_PER_COMPACTION = 20
+# With at most this many members for each pending mark, a new snapshot is worth its cost.
+MEMBERS_PER_MARK = 10
 
 # The members of a new store, or a function that reads them if they turn out to be needed.
 StartingMembers = DataFrame | Callable[[], DataFrame]
@@ -48,7 +59,21 @@ def read_members(
 
 def current_members(version: Version, otherwise: Callable[[], DataFrame]) -> DataFrame:
     """What earlier jobs left in a store, or the `otherwise` members if it has no membership yet."""
-    return read_members(version) if SNAPSHOT in version.tables else otherwise()
+    if SNAPSHOT not in version.tables:
+        return otherwise()
+    return _folded(version) if version.folders(PENDING) else read_members(version)
+
+
+def compacted(version: Version) -> Version:
+    """The same membership, published as a new snapshot first if many marks are pending.
+
+    Every pass over the membership would otherwise shuffle all members to join them to the marks.
+    """
+    n_marks = version.read(PENDING).count() if version.folders(PENDING) else 0
+    if not n_marks or n_marks * MEMBERS_PER_MARK < version.read(SNAPSHOT).count():
+        return version
+    changes = snapshot(_folded(version))
+    return version.commit({name: change for name, change in changes.items() if name != SIZES})
 
 
 def snapshot(members: DataFrame) -> Changes:
@@ -83,6 +108,16 @@ def amended(
     return snapshot(_clustered(changed, sized_like=stack(members, all_marks)))
 
 
+def _folded(version: Version) -> DataFrame:
+    """The whole membership of a version with pending marks. Untouched members aren't shuffled."""
+    marks = version.read(PENDING)
+    if len(version.folders(PENDING)) == 1:
+        operations = step_operations(marks)
+    else:
+        operations = marked_operations(merge_marks(marks), marked_replaces(marks))
+    return NetChange(operations).apply(version.read(SNAPSHOT))
+
+
 def _clustered(members: DataFrame, sized_like: DataFrame) -> DataFrame:
     """Put each bucket into as few files as hold it. Ranges of values split a very large one.
 

@@ -9,7 +9,7 @@ from setwarden.model import ADD, DELETE, REPLACE
 from setwarden.operators import compaction, intake
 from setwarden.operators.replay import RequestLog
 from setwarden.plans.sizing import TASK_BYTES_SETTING
-from setwarden.sources.membership import PENDING, SNAPSHOT
+from setwarden.sources.membership import PENDING, SNAPSHOT, amended, read_members, seeded
 from setwarden.sources.store import Store
 from setwarden.sources.tables import table_path
 from tests.awkward import NOON
@@ -148,6 +148,37 @@ def test_untouched_members_are_never_shuffled(spark):
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 1_000
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        live.lookup_in_store,
+        daily.apply_daily_runs,
+        bulk.merge_staged_uploads,
+        bulk.promote_dev_buckets,
+    ],
+)
+def test_a_job_after_a_large_batch_shuffles_no_untouched_members(spark, store, tmp_path, job):
+    size = 50_000
+    members = spark.range(size).selectExpr(
+        "'prod' AS env", "id % 2000 AS bucket_id", "string(id) AS bucket_value"
+    )
+    deletes = members.where("bucket_id < 200").selectExpr("*", "false present", "false cleared")
+    version = seeded(store, members)
+    version.commit(amended(version, deletes))
+    asked = member_rows({number: [number] for number in range(2000)})
+    tables = {
+        "lookups": [{"lookup_id": number, **row} for number, row in enumerate(asked)],
+        "requests": [request(1, ADD, "300", "300")],
+        "staged_values": [{"upload_id": 1, "action": ADD, **asked[300]}],
+        "bucket_picks": [{"env": "dev", "bucket_id": 300}],
+    }
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with recorded_stages(spark) as stages:
+            job(spark, write_source(tmp_path / "inbox", tables), store.root)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < size * 0.6
+    assert_rows(read_members(store.latest()), members.where("bucket_id >= 200"))
+
+
 def test_few_long_requests_on_one_bucket_are_spread_over_tasks(spark):
     lines = "array_join(sequence(id, id + IF(id % 10 = 0, 199, 0)), '\\n')"
     sent = spark.range(10_000).selectExpr(
