@@ -65,7 +65,7 @@ def current_members(version: Version, otherwise: Callable[[], DataFrame]) -> Dat
 
 
 def compacted(version: Version) -> Version:
-    """The same membership, published as a new snapshot first if many marks are pending.
+    """The same version, on a new snapshot if many marks are pending. Its next commit publishes it.
 
     Every pass over the membership would otherwise shuffle all members to join them to the marks.
     """
@@ -73,7 +73,8 @@ def compacted(version: Version) -> Version:
     if not n_marks or n_marks * MEMBERS_PER_MARK < version.read(SNAPSHOT).count():
         return version
     changes = snapshot(_folded(version))
-    return version.commit({name: change for name, change in changes.items() if name != SIZES})
+    staged = version.stage({name: change for name, change in changes.items() if name != SIZES})
+    return Version(version.store, version.number, staged.tables, version.note)
 
 
 def snapshot(members: DataFrame) -> Changes:
