@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TASK_BYTES_SETTING = "spark.setwarden.taskBytes"
 DEFAULT_TASK_BYTES = 32 * 1024**2
 
 _LEAST_TASK_BYTES = 1024**2
+_BYTES_PER_FIELD = 16
+# About how many times larger rows are in memory than in a shuffle's files.
+_COMPRESSION = 4
 
 
 def task_count(spark: SparkSession, n_bytes: int) -> int:
@@ -18,6 +23,43 @@ def task_count(spark: SparkSession, n_bytes: int) -> int:
     Adaptive execution goes by compressed sizes and only merges the partitions of a sort or an
     aggregation, so left to itself such a task grows with the input.
     """
-    limit = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
     busy_cores = min(spark.sparkContext.defaultParallelism, n_bytes // _LEAST_TASK_BYTES)
-    return max(1, busy_cores, math.ceil(n_bytes / limit))
+    return max(1, busy_cores, math.ceil(n_bytes / _task_bytes(spark)))
+
+
+def in_bounded_tasks(rows: DataFrame, *inputs: DataFrame) -> DataFrame:
+    """The same `rows`, with enough tasks in each of their shuffles for the size of their `inputs`.
+
+    Unlike a `repartition`, this lets an aggregation combine a hot key's rows before it shuffles
+    them. That takes settings, so large `rows` move to a copy of their session, where all that is
+    built on them runs too. The `inputs` are read once more to measure them.
+    """
+    spark = rows.sparkSession
+    n_bytes = reduce(DataFrame.union, map(_row_sizes, inputs)).agg(F.sum("size")).first()[0] or 0
+    if n_bytes <= _task_bytes(spark):
+        return rows
+    settings = {
+        **spark.conf.getAll,
+        "spark.sql.shuffle.partitions": str(task_count(spark, n_bytes)),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(
+            math.ceil(_task_bytes(spark) / _COMPRESSION)
+        ),
+    }
+    session = spark.newSession()
+    for name, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    # A union belongs to the session of its left side.
+    return session.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+
+
+def _row_sizes(rows: DataFrame) -> DataFrame:
+    """About how much memory each row of numbers, times and texts takes."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
+    fields = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long")
+    return rows.select(sum(lengths, fields).alias("size"))

@@ -57,6 +57,12 @@ def read_members(
     return overlay_marks(members, version.read(PENDING).where(buckets))
 
 
+def members_and_marks(version: Version) -> DataFrame:
+    """The rows that `read_members` works on: cheap to read, and no fewer than it returns."""
+    members = version.read(SNAPSHOT)
+    return stack(members, version.read(PENDING)) if version.folders(PENDING) else members
+
+
 def current_members(version: Version, otherwise: Callable[[], DataFrame]) -> DataFrame:
     """What earlier jobs left in a store, or the `otherwise` members if it has no membership yet."""
     if SNAPSHOT not in version.tables:

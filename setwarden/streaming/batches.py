@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from setwarden.functions.times import DAY_SECONDS, period_number
 from setwarden.plans.checkpoints import checkpoint
 from setwarden.plans.joins import narrow
+from setwarden.plans.sizing import in_bounded_tasks
 from setwarden.sources.store import Changes, Store, Version, Write, append, replace_periods
 
 # The most time ranges in a filter. Further periods are read whole.
@@ -121,7 +122,8 @@ class TimedTable:
     ) -> DataFrame:
         """The content of `periods` with the numbers in `rows` added to those stored by `keys`."""
         sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
-        return rows.unionByName(self.stored(version, periods, rows)).groupBy(*keys).agg(*sums)
+        both = rows.unionByName(self.stored(version, periods, rows))
+        return in_bounded_tasks(both.groupBy(*keys).agg(*sums), both)
 
     def first_deliveries(
         self, version: Version, rows: DataFrame, id_column: str
@@ -130,12 +132,13 @@ class TimedTable:
 
         A repeated delivery has the time of the first one, so only the rows' own times are searched.
         """
-        distinct, periods = self.pin(rows.dropDuplicates([id_column]))
+        distinct, periods = self.pin(in_bounded_tasks(rows.dropDuplicates([id_column]), rows))
         if periods.isdisjoint(version.periods(self.name)):
             return distinct, periods
-        known = narrow(self.around(version, distinct), distinct, [id_column], distinct.count())
+        nearby = self.around(version, distinct).select(id_column)
+        known = narrow(nearby, distinct, [id_column], distinct.count())
         unseen = distinct.join(known, id_column, "left_anti").select(*rows.columns)
-        return checkpoint(unseen), periods
+        return checkpoint(in_bounded_tasks(unseen, distinct, nearby)), periods
 
 
 def _instant(second: int) -> Column:

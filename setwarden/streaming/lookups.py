@@ -12,7 +12,8 @@ from setwarden.operators import intake
 from setwarden.operators.lookups import IS_COMPLETE, cache_invalidations, hourly_hits, stale_lookups
 from setwarden.plans.checkpoints import checkpoint
 from setwarden.plans.joins import attach, narrow, scan_filter, stack
-from setwarden.sources.membership import StartingMembers, read_members, seeded
+from setwarden.plans.sizing import in_bounded_tasks
+from setwarden.sources.membership import StartingMembers, members_and_marks, read_members, seeded
 from setwarden.sources.store import Changes, Store, Version
 from setwarden.streaming.batches import TimedTable, commit_batches
 
@@ -35,9 +36,11 @@ def count_hits(
 
     def add_batch(batch: DataFrame, version: Version) -> Changes:
         new, _ = SEEN_LOOKUPS.first_deliveries(version, batch, "lookup_id")
-        of_named_buckets = read_members(version, scan_filter(new, "bucket_id"))
-        asked = narrow(of_named_buckets, new, MEMBER, new.count())
-        hits, hours = HOURLY_HITS.pin(hourly_hits(new.where(IS_COMPLETE), asked))
+        is_named = scan_filter(new, "bucket_id")
+        asked = narrow(read_members(version, is_named), new, MEMBER, new.count())
+        counted = hourly_hits(new.where(IS_COMPLETE), asked)
+        stored = members_and_marks(version).where(is_named)
+        hits, hours = HOURLY_HITS.pin(in_bounded_tasks(counted, new, stored))
         totals = HOURLY_HITS.increased(version, hits, ["hour_start", *BUCKET], hours)
         return {
             **SEEN_LOOKUPS.append(new.select("lookup_id", "ts")),

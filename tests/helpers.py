@@ -114,6 +114,19 @@ def recorded_stages(spark):
     ran.extend(takewhile(lambda stage: stage.stageId() > newest, stages()))
 
 
+def most_shuffled_rows_in_a_task(spark, stages):
+    """The most rows that one task of the recorded stages has read from a shuffle."""
+    records = spark.sparkContext._jsc.sc().statusStore()
+    highest = spark.sparkContext._gateway.new_array(spark._jvm.double, 1)
+    highest[0] = 1.0
+    summaries = (
+        records.taskSummary(stage.stageId(), stage.attemptId(), highest).get()
+        for stage in stages
+        if stage.shuffleReadRecords()
+    )
+    return max(summary.shuffleReadMetrics().readRecords().apply(0) for summary in summaries)
+
+
 def request(seq, action, payload, bucket_id="1", ts=NOON, **params):
     """A row of the requests table."""
     params = params if bucket_id is None else {"bucket_id": bucket_id, **params}

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from setwarden.jobs import sql, streams
 from setwarden.model import ADD, DELETE, REPLACE
+from setwarden.plans.sizing import TASK_BYTES_SETTING
 from setwarden.sources.membership import PENDING, SNAPSHOT, read_members
 from setwarden.sources.store import Store
 from setwarden.sources.tables import BATCH_BYTES_SETTING, stream_table
@@ -15,7 +16,17 @@ from tests.awkward import NOON
 from tests.brute_force import requests as expected
 from tests.brute_force import service as model
 from tests.brute_force import traffic
-from tests.helpers import add_file, assert_rows, frame, request, run_sql, settings
+from tests.helpers import (
+    add_file,
+    assert_rows,
+    frame,
+    member_rows,
+    most_shuffled_rows_in_a_task,
+    recorded_stages,
+    request,
+    run_sql,
+    settings,
+)
 
 
 @pytest.fixture
@@ -75,6 +86,28 @@ def test_late_and_repeated_rows_and_a_repeated_batch(spark, odd, inbox, store, c
     assert_rows(result, getattr(traffic, name)(odd.tables))
 
 
+@pytest.mark.usefixtures("large_data_paths")
+@pytest.mark.parametrize(("n_members", "n_lookups"), [(20_000, 2_000), (4_000, 10_000)])
+def test_lookups_are_counted_in_tasks_of_bounded_size(spark, inbox, store, n_members, n_lookups):
+    def lookup(number, value):
+        ts = NOON + timedelta(seconds=number)
+        return {"lookup_id": number, "ts": ts, **member_rows({value % 2_000: [value]})[0]}
+
+    members = member_rows({n: range(n, n_members, 2_000) for n in range(2_000)})
+    first = [lookup(n, n * 11) for n in range(n_lookups)]
+    of_one_value = [lookup(n_lookups + n, 7) for n in range(3_500)]
+    second = [*first[::2], *first[:1] * 3_500, *of_one_value]
+    add_file(inbox, "members", members)
+    with settings(spark, {TASK_BYTES_SETTING: "100000"}), recorded_stages(spark) as stages:
+        callers_settings = spark.conf.getAll
+        for batch in (first, second):
+            add_file(inbox, "lookups", batch)
+            result = streams.stream_lookup_hits(spark, inbox, store.root)
+        assert spark.conf.getAll == callers_settings
+    assert_rows(result, traffic.stream_lookup_hits({"members": members, "lookups": first + second}))
+    assert most_shuffled_rows_in_a_task(spark, stages) < 3_000
+
+
 def test_requests_take_effect_once_across_stops_and_compactions(spark, odd, inbox, store, crash):
     members = frame(spark, "members", odd.tables["members"])
     ordered = sorted(odd.tables["requests"], key=lambda row: row["seq"])
